@@ -15,7 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from featureworks.functions.hashing import DEFAULT_SEED
-from featureworks.models.trainer import DEFAULT_DROPOUT, FIRST_LAYER, NUM_LAYERS, SCALE_FACTOR
+from featureworks.models.training_settings import (
+    DEFAULT_DROPOUT,
+    FIRST_LAYER,
+    NUM_LAYERS,
+    SCALE_FACTOR,
+)
 from featureworks.operators.batches import BATCH_SIZE, EPOCHS
 from featureworks.operators.features import DIVISOR
 from featureworks.operators.splits import TRAIN_SHARE

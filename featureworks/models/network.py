@@ -13,6 +13,9 @@ Layer = tuple[np.ndarray, np.ndarray]
 # Rows are scored in full tiles of this height, so a row's result does not depend on its neighbours.
 _TILE_ROWS = 384
 
+# Parameters are updated this many at a time, which keeps them in a core's cache.
+_CACHED_PARAMETERS = 1 << 15
+
 
 def parameter_count(sizes: Sequence[int]) -> int:
     """The number of weights and biases between layers of the given sizes."""
@@ -111,18 +114,21 @@ class Learner:
 
     def step(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> np.ndarray:
         """Learn from one batch and return its residuals from before the update."""
-        work, residuals = self.gradient(inputs, targets)
+        gradient, residuals = self.gradient(inputs, targets)
         self._steps += 1
         # Both averages are kept as plain decayed sums; their scale factors are applied to the rate.
-        self._mean *= self.MEAN_DECAY
-        self._mean += work
-        self._square *= self.SQUARE_DECAY
-        self._square += np.square(work, out=work)
         mean_scale = (1 - self.MEAN_DECAY) / (1 - self.MEAN_DECAY**self._steps)
         root_scale = ((1 - self.SQUARE_DECAY) / (1 - self.SQUARE_DECAY**self._steps)) ** 0.5
-        np.sqrt(self._square, out=work)
-        work += self.EPSILON / root_scale
-        np.divide(self._mean, work, out=work)
-        work *= rate * mean_scale / root_scale
-        self._parameters -= work
+        for start in range(0, len(gradient), _CACHED_PARAMETERS):
+            part = slice(start, start + _CACHED_PARAMETERS)
+            work, mean, square = gradient[part], self._mean[part], self._square[part]
+            mean *= self.MEAN_DECAY
+            mean += work
+            square *= self.SQUARE_DECAY
+            square += np.square(work, out=work)
+            np.sqrt(square, out=work)
+            work += self.EPSILON / root_scale
+            np.divide(mean, work, out=work)
+            work *= rate * mean_scale / root_scale
+            self._parameters[part] -= work
         return residuals

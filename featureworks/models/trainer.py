@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.functions.hashing import DEFAULT_SEED
 from featureworks.models.network import (
     Layer,
     Learner,
@@ -33,79 +32,30 @@ from featureworks.models.network import (
     parameter_count,
 )
 from featureworks.models.training_data import Shard, Shards, TrainingData
-from featureworks.operators.batches import BATCH_SIZE, EPOCHS
-from featureworks.runtime.arrays import flat_values
+from featureworks.models.training_settings import TrainingSettings
+from featureworks.runtime.arrays import flat_values, to_binary
 from featureworks.runtime.limits import BROADCAST_BYTES
 from featureworks.runtime.reduce import tree_merge
-from featureworks.runtime.scratch import materialize
+from featureworks.runtime.scratch import materialize, temporary_table
 from featureworks.runtime.session import small_table
 
-# The hidden layers and the dropout rate used when none are given.
-DEFAULT_HIDDEN_UNITS = (1024, 512, 256, 128, 64, 32)
-DEFAULT_DROPOUT = 0.25
-
-# The default arguments of tapered_units, which give layers of 300, 210, 146 and 102 units.
-FIRST_LAYER, NUM_LAYERS, SCALE_FACTOR = 300, 4, 0.7
-
 # The network is copied to every task; this is 512 MB in single precision.
 MOST_PARAMETERS = 1 << 27
 
-# Per wide bucket, an update carries the bucket, its sum of residuals and its count.
-_WIDE_UPDATE_BYTES = 24
+# A network is averaged in pieces of this many parameters, each in a task of its own.
+PIECE_PARAMETERS = 1 << 19
+
+# Per wide bucket, an update carries these three numbers of 8 bytes.
 _WIDE_SUMS = ("buckets", "pulls", "counts")
 _UPDATE_SCHEMA = (
-    "part long, rows long, steps long, network binary, "
+    "part long, piece long, rows long, steps long, network binary, "
     "buckets array<long>, pulls array<double>, counts array<double>"
 )
-
-
-def tapered_units(
-    first_layer: int = FIRST_LAYER, num_layers: int = NUM_LAYERS, scale_factor: float = SCALE_FACTOR
-) -> tuple[int, ...]:
-    """Hidden layers that shrink by ``scale_factor`` each, but never below two units."""
-    return tuple(max(2, math.floor(first_layer * scale_factor**i)) for i in range(num_layers))
-
-
-@dataclass(frozen=True)
-class TrainingSettings:
-    """How to train.
-
-    Attributes:
-        hidden_units: The size of each hidden layer. With none, the model is linear.
-        dropout: The share of hidden units left out at each step; 0 turns dropout off.
-        batch_size: Examples per step.
-        epochs: The most passes over the training rows.
-        max_steps: Stop after this many batches, counted over all shards.
-        eval_steps: Evaluate on at most this many batches instead of all eval rows.
-        patience: Stop once eval RMSE has stalled for this many epochs, and keep the best weights.
-        learning_rate: Adam's rate in the first epoch. It falls linearly from there.
-        wide_inertia: How many examples the standing weight of a wide bucket counts for.
-        seed: Fixes the initial weights, each epoch's order and the dropout.
-    """
-
-    hidden_units: Sequence[int] = DEFAULT_HIDDEN_UNITS
-    dropout: float = DEFAULT_DROPOUT
-    batch_size: int = BATCH_SIZE
-    epochs: int = EPOCHS
-    max_steps: int | None = None
-    eval_steps: int | None = None
-    patience: int | None = None
-    learning_rate: float = 0.0015
-    wide_inertia: float = 50.0
-    seed: int = DEFAULT_SEED
-
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "hidden_units", tuple(self.hidden_units))
-        if not 0 <= self.dropout < 1:
-            raise ValueError(f"dropout must be at least 0 and below 1, not {self.dropout}")
-        optional = [n for n in (self.max_steps, self.eval_steps, self.patience) if n is not None]
-        positive = [self.batch_size, self.epochs, self.learning_rate, self.wide_inertia]
-        if min(*self.hidden_units, *positive, *optional) <= 0:
-            raise ValueError(f"sizes, budgets and rates must be positive in {self}")
+_ERROR_SCHEMA = "part long, piece long, rows long, squares double"
 
 
 class Weights(NamedTuple):
-    """A model in the units of its data: its layers, and ``feature``, ``token_index``, ``weight``."""
+    """A model in the units of its data: layers, and ``feature``, ``token_index``, ``weight``."""
 
     layers: Sequence[Layer]
     tokens: DataFrame
@@ -134,27 +84,26 @@ class Trainer:
         self.settings = settings
         self._spark = data.train.table.sparkSession
         self._sizes = (len(data.layout.deep), *settings.hidden_units, 1)
-        self._wide_bytes = data.layout.wide_size * _WIDE_UPDATE_BYTES
+        self._wide_bytes = data.layout.wide_size * len(_WIDE_SUMS) * 8
         if parameter_count(self._sizes) > MOST_PARAMETERS:
             raise ValueError(f"layers of {settings.hidden_units} are too large to copy to tasks")
 
     def initial_state(self, start: Weights | None = None) -> State:
         """Random weights, or those of ``start``, whose layers must have the same sizes."""
-        fits = self._wide_bytes <= BROADCAST_BYTES.of(self._spark)
+        layout, units = self.data.layout, self.data.units
         if start is None:
             network = initial_parameters(self._sizes, self.settings.seed)
             table = small_table(self._spark, [], "bucket long, weight double")
-            return State(network, np.zeros(self.data.layout.wide_size) if fits else table)
-
-        if tuple(len(weights) for weights, _ in start.layers) != self._sizes[:-1]:
+        elif tuple(len(weights) for weights, _ in start.layers) == self._sizes[:-1]:
+            network = as_parameters(units.into_training(start.layers))
+            weight = (F.col("weight") / units.label_unit).alias("weight")
+            table = layout.to_buckets(start.tokens).select("bucket", weight)
+        else:
             raise ValueError("the starting weights have other layer sizes than the settings")
-        network = as_parameters(self.data.units.into_training(start.layers))
-        table = self.data.layout.to_buckets(start.tokens).select(
-            "bucket", (F.col("weight") / self.data.units.label_unit).alias("weight")
-        )
-        if not fits:
+
+        if self._wide_bytes > BROADCAST_BYTES.of(self._spark):
             return State(network, materialize(table))
-        known, wide = table.toArrow(), np.zeros(self.data.layout.wide_size)
+        known, wide = table.toArrow(), np.zeros(layout.wide_size)
         wide[known["bucket"].to_numpy()] = known["weight"].to_numpy()
         return State(network, wide)
 
@@ -179,57 +128,46 @@ class Trainer:
 
     def run_epoch(self, state: State) -> State:
         """Visit every training row once, or as many as the step budget still allows."""
-        shards, settings, sizes, epoch = self.data.train, self.settings, self._sizes, state.epoch
-        steps_for = _step_shares(settings.max_steps and settings.max_steps - state.steps, shards)
-
-        def train(shard: Shard, network: np.ndarray, wide: np.ndarray) -> dict:
-            return _train_shard(shard, network, wide, sizes, settings, epoch, steps_for(shard.part))
-
-        with self._on_shards(shards, state, train, _UPDATE_SCHEMA) as updates:
-            if isinstance(state.wide, DataFrame):
-                stored = materialize(updates)
-                wide = _updated_table(state.wide, stored, settings.wide_inertia)
-                total = tree_merge(stored.drop(*_WIDE_SUMS), shards.parts, state.network.nbytes, _add)
+        shards, settings, wide = self.data.train, self.settings, state.wide
+        budget = settings.max_steps and settings.max_steps - state.steps
+        work = _ShardPass(self._sizes, settings, state.epoch, budget, shards.parts).train
+        sizes = np.array([state.network.nbytes, state.network[:PIECE_PARAMETERS].nbytes])
+
+        with self._on_shards(shards, state, work, _UPDATE_SCHEMA) as updates:
+            if isinstance(wide, DataFrame):
+                with temporary_table(updates) as stored:
+                    total = tree_merge(stored.drop(*_WIDE_SUMS), _add, shards.parts, *sizes)
+                    wide = _updated_table(wide, stored, settings.wide_inertia)
             else:
-                part_bytes = state.network.nbytes + self._wide_bytes
-                total = tree_merge(updates, shards.parts, part_bytes, _add)
+                total = tree_merge(updates, _add, shards.parts, *(sizes + self._wide_bytes))
                 buckets, pulls, counts = (flat_values(total[name]) for name in _WIDE_SUMS)
-                wide = state.wide.copy()
+                wide = wide.copy()
                 wide[buckets] += pulls / (counts + settings.wide_inertia)
 
         rows, steps = total["rows"][0].as_py(), total["steps"][0].as_py()
-        network = np.frombuffer(total["network"][0].as_buffer(), np.float32) / np.float32(rows)
-        return State(network, wide, epoch + 1, state.steps + steps, state.rows_seen + rows)
+        network = np.concatenate(list(_networks(total))) / np.float32(rows)
+        return State(network, wide, state.epoch + 1, state.steps + steps, state.rows_seen + rows)
 
     def evaluate(self, state: State) -> tuple[int, float | None]:
         """The number of eval rows scored and their RMSE, which is ``None`` unless it is finite."""
-        shards, sizes, batch_size = self.data.held_out, self._sizes, self.settings.batch_size
+        shards, settings = self.data.held_out, self.settings
         if not shards.rows:
             return 0, None
-        steps_for = _step_shares(self.settings.eval_steps, shards)
-
-        def score(shard: Shard, network: np.ndarray, wide: np.ndarray) -> dict:
-            steps = steps_for(shard.part)
-            used = slice(None if steps is None else steps * batch_size)
-            outputs = forward(as_layers(network, sizes), shard.deep[used])
-            errors = shard.labels[used] - wide[shard.slots[used]].sum(axis=1) - outputs
-            return {"part": [shard.part], "rows": [len(errors)], "squares": [errors @ errors]}
-
-        with self._on_shards(shards, state, score, "part long, rows long, squares double") as sums:
-            total = tree_merge(sums, shards.parts, 3 * 8, _add)
-        rows = total["rows"][0].as_py()
-        rmse = math.sqrt(total["squares"][0].as_py() / rows) * self.data.units.label_unit
-        return rows, rmse if math.isfinite(rmse) else None
+        work = _ShardPass(self._sizes, settings, state.epoch, settings.eval_steps, shards.parts)
+        with self._on_shards(shards, state, work.evaluate, _ERROR_SCHEMA) as errors:
+            [total] = tree_merge(errors, _add, shards.parts, 8 * len(errors.columns)).to_pylist()
+        rmse = math.sqrt(total["squares"] / total["rows"]) * self.data.units.label_unit
+        return total["rows"], rmse if math.isfinite(rmse) else None
 
     @contextmanager
     def _on_shards(
         self,
         shards: Shards,
         state: State,
-        work: Callable[[Shard, np.ndarray, np.ndarray], dict],
+        work: Callable[[Shard, np.ndarray, np.ndarray], list[dict]],
         schema: str,
     ) -> Iterator[DataFrame]:
-        """One row of ``work`` per shard, given the network and the weights of the shard's slots."""
+        """The rows of ``work`` for every shard, given the network and the weights of its slots."""
         table, wide = shards.table, state.wide
         if isinstance(wide, DataFrame):
             table, wide = _with_own_weights(shards, wide), None
@@ -237,13 +175,12 @@ class Trainer:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             network, every = shared.value
-            for batch in batches:
-                for row in range(len(batch)):
-                    shard = Shard.at(batch, row)
-                    own = flat_values(batch["own"][row : row + 1]) if every is None else every[shard.buckets]
-                    with np.errstate(over="ignore", invalid="ignore"):
-                        result = work(shard, network, np.append(own, 0.0))
-                    yield pa.record_batch(result)
+            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                shard = Shard.of(row)
+                own = flat_values(row["own"]) if every is None else every[shard.buckets]
+                with np.errstate(over="ignore", invalid="ignore"):
+                    results = work(shard, network, np.append(own, 0.0))
+                yield from map(pa.record_batch, results)
 
         try:
             yield table.mapInArrow(run, schema)
@@ -251,52 +188,67 @@ class Trainer:
             shared.destroy()
 
 
-def _step_shares(budget: int | None, shards: Shards) -> Callable[[int], int | None]:
-    """How many of ``budget`` steps each shard may take."""
-    parts = shards.parts
-    return lambda part: None if budget is None else (budget + parts - 1 - part) // parts
-
-
-def _train_shard(
-    shard: Shard,
-    network: np.ndarray,
-    wide: np.ndarray,
-    sizes: Sequence[int],
-    settings: TrainingSettings,
-    epoch: int,
-    max_steps: int | None,
-) -> dict:
-    """One shard's pass. It depends only on its arguments, so a retried task gives the same."""
-    random = np.random.default_rng([settings.seed, epoch, shard.part])
-    order = random.permutation(len(shard.labels))
-    if max_steps is not None:
-        order = order[: max_steps * settings.batch_size]
-    network = network.copy()
-    learner = Learner(network, sizes, settings.dropout, random)
-    rate = settings.learning_rate * (1 - epoch / settings.epochs)
-    pulls, counts = np.zeros((2, len(wide)))
-
-    starts = range(0, len(order), settings.batch_size)
-    for start in starts:
-        batch = order[start : start + settings.batch_size]
-        slots = shard.slots[batch]
-        drift = pulls[slots] / (counts[slots] + settings.wide_inertia)
-        targets = shard.labels[batch] - (wide[slots] + drift).sum(axis=1)
-        residuals = learner.step(shard.deep[batch], targets.astype(np.float32), rate)
-        np.add.at(pulls, slots, residuals[:, None] + drift)
-        np.add.at(counts, slots, 1.0)
-        pulls[-1] = 0.0
-
-    network *= len(order)
-    return {
-        "part": [shard.part],
-        "rows": [len(order)],
-        "steps": [len(starts)],
-        "network": [network.tobytes()],
-        "buckets": [shard.buckets],
-        "pulls": [pulls[:-1]],
-        "counts": [counts[:-1]],
-    }
+@dataclass(frozen=True)
+class _ShardPass:
+    """What a task does with a shard. It depends on nothing else, so a retry gives the same."""
+
+    sizes: Sequence[int]
+    settings: TrainingSettings
+    epoch: int
+    step_budget: int | None
+    parts: int
+
+    def train(self, shard: Shard, network: np.ndarray, wide: np.ndarray) -> list[dict]:
+        settings = self.settings
+        random = np.random.default_rng([settings.seed, self.epoch, shard.part])
+        order = random.permutation(len(shard.labels))[self._allowed_rows(shard)]
+        network = network.copy()
+        learner = Learner(network, self.sizes, settings.dropout, random)
+        pulls, counts = np.zeros((2, len(wide)))
+
+        starts = range(0, len(order), settings.batch_size)
+        for start in starts:
+            batch = order[start : start + settings.batch_size]
+            slots = shard.slots[batch]
+            drift = pulls[slots] / (counts[slots] + settings.wide_inertia)
+            targets = (shard.labels[batch] - (wide[slots] + drift).sum(axis=1)).astype(np.float32)
+            residuals = learner.step(shard.deep[batch], targets, settings.rate_in(self.epoch))
+            np.add.at(pulls, slots, residuals[:, None] + drift)
+            np.add.at(counts, slots, 1.0)
+            pulls[-1] = 0.0
+
+        network *= len(order)
+        pieces = np.split(network, range(PIECE_PARAMETERS, len(network), PIECE_PARAMETERS))
+        sums = dict(zip(_WIDE_SUMS, (shard.buckets, pulls[:-1], counts[:-1])))
+        return [
+            {
+                "part": [shard.part],
+                "piece": [number],
+                "rows": [len(order)],
+                "steps": [len(starts)],
+                "network": to_binary(piece, np.array([piece.nbytes])),
+                **{name: [values[:0] if number else values] for name, values in sums.items()},
+            }
+            for number, piece in enumerate(pieces)
+        ]
+
+    def evaluate(self, shard: Shard, network: np.ndarray, wide: np.ndarray) -> list[dict]:
+        used = self._allowed_rows(shard)
+        outputs = forward(as_layers(network, self.sizes), shard.deep[used])
+        errors = shard.labels[used] - wide[shard.slots[used]].sum(axis=1) - outputs
+        squares = errors @ errors
+        return [{"part": [shard.part], "piece": [0], "rows": [len(errors)], "squares": [squares]}]
+
+    def _allowed_rows(self, shard: Shard) -> slice:
+        """The rows within the shard's even share of the step budget."""
+        if self.step_budget is None:
+            return slice(None)
+        steps = (self.step_budget + self.parts - 1 - shard.part) // self.parts
+        return slice(steps * self.settings.batch_size)
+
+
+def _networks(updates: pa.Table) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_buffer(), np.float32) for value in updates["network"])
 
 
 def _add(partials: pa.Table) -> pa.Table:
@@ -304,8 +256,7 @@ def _add(partials: pa.Table) -> pa.Table:
     plain = (name for name in partials.column_names if name not in ("network", *_WIDE_SUMS))
     total = {name: [partials[name].to_numpy().sum()] for name in plain}
     if "network" in partials.column_names:
-        networks = (np.frombuffer(value.as_buffer(), np.float32) for value in partials["network"])
-        total["network"] = [sum(networks).tobytes()]
+        total["network"] = [sum(_networks(partials)).tobytes()]
     if "buckets" in partials.column_names:
         buckets, slots = np.unique(flat_values(partials["buckets"]), return_inverse=True)
         total["buckets"] = [buckets]
@@ -316,10 +267,13 @@ def _add(partials: pa.Table) -> pa.Table:
 
 def _with_own_weights(shards: Shards, wide: DataFrame) -> DataFrame:
     """Send each shard only the weights of its own buckets. A hot bucket is one row per shard."""
-    needed = shards.table.select("part", F.explode("buckets").alias("bucket"))
     pairs = F.sort_array(F.collect_list(F.struct("bucket", "weight")))
-    own = needed.join(wide, "bucket", "left").fillna(0.0).groupBy("part").agg(
-        pairs["weight"].alias("own")
+    own = (
+        shards.table.select("part", F.explode("buckets").alias("bucket"))
+        .join(wide, "bucket", "left")
+        .fillna(0.0)
+        .groupBy("part")
+        .agg(pairs["weight"].alias("own"))
     )
     return shards.table.repartition(shards.parts, "part").join(own, "part", "left")
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
 from featureworks.models.network import Layer, forward, in_precision
-from featureworks.models.trainer import MOST_PARAMETERS, Trainer, TrainingSettings, Weights
+from featureworks.models.trainer import MOST_PARAMETERS, Trainer, Weights
 from featureworks.models.training_data import TrainingData
+from featureworks.models.training_settings import TrainingSettings
 from featureworks.operators.assemble import InputLayout, dense_input
 from featureworks.operators.features import AutoFeatures, FeatureSpec, FeatureTransform
 from featureworks.operators.splits import EVAL, TRAIN

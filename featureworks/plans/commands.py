@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StructType
 
 from featureworks.models.exports import ExportFolder
 from featureworks.models.factorization import FOR_PREDICTING, FOR_RANKING, FactorSettings
-from featureworks.models.trainer import TrainingSettings, tapered_units
+from featureworks.models.training_settings import TrainingSettings, tapered_units
 from featureworks.operators.features import AutoFeatures
 from featureworks.operators.interactions import Roles
 from featureworks.operators.top_k import top_k

@@ -179,7 +179,7 @@ def tune_recommender(
     """Judge trials by held-out RMSE. Publishes ``trials`` and the winner's ``factors``."""
     spark, factorizer = train.sparkSession, Factorizer(train)
     ranges = {"vector_length": search.vector_length, "penalty": search.penalty}
-    drawn = draw_trials(ranges, search.trials, settings.seed)
+    drawn = draw_trials(ranges, search.trials)
 
     def run_trial(choice: dict[str, float]) -> tuple[Factors, int, float | None]:
         learned = factorizer.fit(replace(settings, **choice))

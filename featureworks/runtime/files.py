@@ -13,6 +13,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The most that is handed to the JVM in one call.
+_TRANSFER_BYTES = 1 << 18
+
 
 def unique_name(prefix: str) -> str:
     """A file name that no other task, thread or run will choose."""
@@ -84,7 +87,8 @@ class Location:
         draft = Owned(self.spark, (self.parent / unique_name("_draft")).path)
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(content)
+            for start in range(0, len(content), _TRANSFER_BYTES):
+                stream.write(content[start : start + _TRANSFER_BYTES])
         finally:
             stream.close()
         return draft.rename(self)
