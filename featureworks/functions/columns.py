@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,10 +22,19 @@ def require_columns(available: Iterable[str], wanted: Iterable[str]) -> None:
         raise ValueError(f"no column named {', '.join(map(repr, absent))} among {available}")
 
 
-def evaluated_once(expression: Column) -> Column:
-    """Select a costly expression so that it is computed once per row.
+def compute_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
 
     Spark copies a plain projection into every filter that mentions it. The output of a generator
-    is never copied, and a one-element generator changes no rows. Use one per ``select``.
+    is never copied, and a one-element generator changes no rows.
     """
-    return F.explode(F.array(expression))
+    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(column(name))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it.
+
+    The body is interpreted. That suits long expressions that are rarely reached, which would
+    otherwise make a stage's generated method too long for the JVM to compile.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,6 +13,10 @@ _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _DECIMAL = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _NUMBER = r"^ *([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))? *\z"
 
+# Numbers that are sure to pass the parsers below, and that a plain cast reads in the same way.
+PLAIN_INTEGER = "-?[0-9]{1,18}+"
+PLAIN_NUMBER = r"-?[0-9]{1,38}+(?:\.[0-9]++)?+"
+
 # The smallest magnitude that becomes infinite as a 32-bit float.
 FLOAT_OVERFLOW = 2.0**128 - 2.0**103
 
@@ -25,13 +29,13 @@ def split_fields(line: Column, delimiter: str = ",", quote: str | None = '"') ->
     A field may stand in quotes, with inner quotes doubled. With ``quote=None`` quotes are ordinary
     characters and every delimiter splits.
     """
-    separator = _literal(delimiter)
+    separator = literal_pattern(delimiter)
     plain = F.split(line, separator, -1)
     if quote is None:
         return plain
 
     # Possessive quantifiers keep matching iterative, so fields of any length are safe.
-    mark = _literal(quote)
+    mark = literal_pattern(quote)
     field = f"{mark}[^{mark}]*+(?:{mark}{mark}[^{mark}]*+)*+{mark}|[^{mark}{separator}]*+"
     closed = F.concat(line, F.lit(delimiter))
     fields = F.regexp_extract_all(closed, F.lit(f"({field}){separator}"), 1)
@@ -71,6 +75,6 @@ def parse_whole_part(field: Column) -> Column:
     return text.try_cast("long")
 
 
-def _literal(character: str) -> str:
-    """A pattern for one character, valid inside and outside a character class."""
-    return character if character.isalnum() else f"\\{character}"
+def literal_pattern(text: str) -> str:
+    """A pattern for exactly this text, valid inside and outside a character class."""
+    return "".join(c if c.isalnum() else f"\\{c}" for c in text)

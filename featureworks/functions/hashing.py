@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,13 +11,15 @@ DEFAULT_SEED = 42
 CROSS_BUCKETS = 100
 
 
-def key_fraction(*keys: Column, seed: int = DEFAULT_SEED) -> Column:
-    """A uniform number in [0, 1): the first 32 bits of the MD5 of ``seed:key:...``.
+def key_reaches(share: float, *keys: Column, seed: int = DEFAULT_SEED) -> Column:
+    """Whether the first 32 bits of the MD5 of ``seed:key:...``, as a fraction, reach ``share``.
 
     MD5 is used because any database or script can reproduce it.
     """
+    bound = math.ceil(share * 2**32)
     text = F.concat_ws(":", F.lit(str(seed)), *(key.cast("string") for key in keys))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / float(1 << 32)
+    # Hexadecimal digits sort like the numbers that they spell.
+    return F.md5(text) >= f"{bound:08x}" if bound < 2**32 else F.lit(False)
 
 
 def shuffle_key(*keys: Column, seed: int = DEFAULT_SEED) -> Column:

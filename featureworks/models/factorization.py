@@ -236,7 +236,8 @@ def _solve_rows(rows: DataFrame, items: FactorTable, problem: Ridge) -> DataFram
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for solved in _solve_batches(batches, Block(*shared.value), problem):
-            yield solved.users.to_arrow().append_column("cells", pa.array(np.bincount(solved.owners)))
+            cells = pa.array(np.bincount(solved.owners))
+            yield solved.users.to_arrow().append_column("cells", cells)
 
     return rows.mapInArrow(solve, f"{FACTOR_SCHEMA}, cells long")
 

@@ -101,7 +101,7 @@ def fit_linear(
     """
     rows = rows.select(
         finite(column(label)).alias("_label"),
-        *map(column, layout.wide),
+        *(column(name).cast("long").alias(name) for name in layout.wide),
         *(dense_number(column(name)).alias(name) for name in layout.deep),
     ).where(F.col("_label").isNotNull())
     means = rows.agg(*(F.avg(column(name)) for name in [*layout.deep, "_label"])).first()

@@ -10,7 +10,7 @@ import numpy as np
 # A weight matrix of shape (inputs, units), and one bias per unit.
 Layer = tuple[np.ndarray, np.ndarray]
 
-# Rows are scored in full tiles of this height, so a row's result does not depend on its neighbours.
+# Rows are scored this many at a time, which bounds the memory for activations.
 _TILE_ROWS = 384
 
 # Parameters are updated this many at a time, which keeps them in a core's cache.
@@ -52,21 +52,23 @@ def initial_parameters(sizes: Sequence[int], seed: int) -> np.ndarray:
     return parameters
 
 
-def forward(layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
-    """The last unit's value for every row of ``inputs``, without dropout."""
+def forward(layers: Sequence[Layer], inputs: np.ndarray, *, rowwise: bool = True) -> np.ndarray:
+    """The last unit's value for every row of ``inputs``, without dropout.
+
+    One product over many rows adds in an order that depends on a row's position. With ``rowwise``
+    each row has a product of its own, so equal rows get outputs that are equal to the last bit.
+    That takes about twice as long.
+    """
     outputs = np.empty(len(inputs), inputs.dtype)
-    tile = np.zeros((_TILE_ROWS, inputs.shape[1]), inputs.dtype)
-    last_weights, last_bias = layers[-1]
     for start in range(0, len(inputs), _TILE_ROWS):
-        rows = inputs[start : start + _TILE_ROWS]
-        tile[: len(rows)] = rows
-        values = tile
-        for weights, bias in layers[:-1]:
+        tile = slice(start, start + _TILE_ROWS)
+        values = inputs[tile, None] if rowwise else inputs[tile]
+        for depth, (weights, bias) in enumerate(layers):
+            if depth:
+                np.maximum(values, 0, out=values)
             values = values @ weights
             values += bias
-            np.maximum(values, 0, out=values)
-        totals = (values * last_weights[:, 0]).sum(axis=1) + last_bias[0]
-        outputs[start : start + len(rows)] = totals[: len(rows)]
+        outputs[tile] = values.ravel()
     return outputs
 
 

@@ -234,7 +234,7 @@ class _ShardPass:
 
     def evaluate(self, shard: Shard, network: np.ndarray, wide: np.ndarray) -> list[dict]:
         used = self._allowed_rows(shard)
-        outputs = forward(as_layers(network, self.sizes), shard.deep[used])
+        outputs = forward(as_layers(network, self.sizes), shard.deep[used], rowwise=False)
         errors = shard.labels[used] - wide[shard.slots[used]].sum(axis=1) - outputs
         squares = errors @ errors
         return [{"part": [shard.part], "piece": [0], "rows": [len(errors)], "squares": [squares]}]

@@ -41,10 +41,9 @@ class WideDeepModel(Model):
     @classmethod
     def from_weights(cls, features: FeatureTransform, weights: Weights) -> WideDeepModel:
         """Join trained weights to the transform whose output they were trained on."""
-        table = features.vocabulary.table.select("feature", "token", "token_index").join(
-            weights.tokens, ["feature", "token_index"], "left"
-        )
-        weighted = features.vocabulary.with_table(table.fillna(0.0, "weight"))
+        tokens = features.vocabulary.table.select("feature", "token", "token_index")
+        joined = tokens.join(weights.tokens, ["feature", "token_index"], "left").fillna(0.0)
+        weighted = features.vocabulary.with_table(joined.select(*tokens.columns, "weight"))
         return cls(FeatureTransform(features.spec, features.scales, weighted), weights.layers)
 
     @property

@@ -1,7 +1,7 @@
 """Tables of factor vectors, and bringing two of them together block by block.
 
 Scoring every query against every candidate is a matrix product. Its cells never become rows: a
-task multiplies a block of queries with a block of candidates and emits only what it reduces that to.
+task multiplies a block of queries with a block of candidates and emits only a summary of that.
 """
 
 from __future__ import annotations
@@ -51,14 +51,19 @@ class Block(NamedTuple):
 class FactorTable:
     """Unique 64-bit ids with vectors of one length, under the names ``id`` and ``features``."""
 
-    def __init__(self, table: DataFrame, id_column: str = "id", shape: tuple[int, int] | None = None):
+    def __init__(
+        self, table: DataFrame, id_column: str = "id", shape: tuple[int, int] | None = None
+    ):
         self.table = table.select(column(id_column).cast("long").alias("id"), "features")
         self._known_shape = shape
 
     @classmethod
     def from_block(cls, spark: SparkSession, block: Block) -> FactorTable:
         """A table of vectors that are already in memory."""
-        table = spark.createDataFrame(pa.table(block.to_arrow())).coalesce(1)
+        if len(block.ids):
+            table = spark.createDataFrame(pa.table(block.to_arrow())).coalesce(1)
+        else:
+            table = small_table(spark, [], FACTOR_SCHEMA)
         factors = cls(table, shape=block.vectors.shape)
         factors.only_block = block
         return factors
@@ -160,7 +165,8 @@ def broadcast_candidates(
     """Call ``kernel`` on blocks of queries, each with all candidates, which must fit one block."""
     shared, length, rows = candidates.broadcast, queries.length, queries.table
     if excluded is not None:
-        rows = rows.join(_exclusion_lists(excluded, candidates).drop("candidate_block"), "id", "left")
+        lists = _exclusion_lists(excluded, candidates).drop("candidate_block")
+        rows = rows.join(lists, "id", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -191,11 +197,11 @@ def _shuffle_blocks(
     excluded: DataFrame | None,
 ) -> DataFrame:
     length = queries.length
-    left = queries.table.withColumn("query_block", _block_of("id", queries)).withColumn(
-        "candidate_block", _every_block(candidates)
+    left = queries.named("id").withColumns(
+        {"query_block": _block_of("id", queries), "candidate_block": _every_block(candidates)}
     )
-    right = candidates.table.withColumn("candidate_block", _block_of("id", candidates)).withColumn(
-        "query_block", _every_block(queries)
+    right = candidates.named("id").withColumns(
+        {"candidate_block": _block_of("id", candidates), "query_block": _every_block(queries)}
     )
     if excluded is not None:
         left = left.join(_exclusion_lists(excluded, candidates), ["id", "candidate_block"], "left")

@@ -34,14 +34,16 @@ _STATISTICS_SCHEMA = (
 
 def averages(names: Sequence[str], divisor: str = DIVISOR) -> dict[str, Column]:
     """``<x>_avg`` for every ``<x>_sum`` among the numeric columns ``names``."""
+    totals = _totals(names, divisor).items()
+    return {average: ratio(column(total), column(divisor)) for average, total in totals}
+
+
+def _totals(names: Sequence[str], divisor: str) -> dict[str, str]:
+    """The totals among ``names``, by the name of their average."""
     sums = [name for name in names if name.endswith(SUM_SUFFIX)]
     if sums and divisor not in names:
         raise ValueError(f"averaging {sums} needs the numeric column {divisor!r}")
-    return {_average_name(name): ratio(column(name), column(divisor)) for name in sums}
-
-
-def _average_name(name: str) -> str:
-    return name.removesuffix(SUM_SUFFIX) + AVERAGE_SUFFIX
+    return {name.removesuffix(SUM_SUFFIX) + AVERAGE_SUFFIX: name for name in sums}
 
 
 def _kind(data_type: DataType) -> str | None:
@@ -104,7 +106,7 @@ class FeatureSpec:
         """The transform's numeric columns: both scalings of each feature, then the averages."""
         suffixes = (UNIT_RANGE_SUFFIX, Z_SCORE_SUFFIX)
         scaled = [name + suffix for name in self.numeric for suffix in suffixes]
-        return scaled + [_average_name(name) for name in self.numeric if name.endswith(SUM_SUFFIX)]
+        return [*scaled, *_totals(self.numeric, self.divisor)]
 
     @property
     def instance_schema(self) -> StructType:

@@ -11,7 +11,11 @@ from featureworks.runtime.scratch import materialize
 
 
 def hit_rates(
-    users: FactorTable, items: FactorTable, known: DataFrame, held_out: DataFrame, k: int = TOP_ITEMS
+    users: FactorTable,
+    items: FactorTable,
+    known: DataFrame,
+    held_out: DataFrame,
+    k: int = TOP_ITEMS,
 ) -> DataFrame:
     """Hit rate, precision and recall for every list length from 1 to ``k``.
 
@@ -52,7 +56,7 @@ def hit_rates(
 
 
 def exposure(lists: DataFrame, items: FactorTable, cells: DataFrame) -> DataFrame:
-    """For every item in ``indices``: how many ``lists`` hold it and lead with it, and its raters."""
+    """For every item: how many ``lists`` hold it and lead with it, and how many rated it."""
     listed = lists.groupBy("indices").agg(
         F.count("*").alias("times_listed"), F.count_if(F.col("rank") == 1).alias("times_first")
     )

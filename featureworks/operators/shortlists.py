@@ -34,7 +34,8 @@ class Shortlists(NamedTuple):
         clusters = np.where(queries.vectors.any(axis=1), nearest, -1)
         ranked = []
         for cluster in np.unique(clusters):
-            asking, listed = clusters == cluster, self.members[cluster] if cluster >= 0 else slice(k)
+            asking = clusters == cluster
+            listed = self.members[cluster] if cluster >= 0 else slice(k)
             own = Block(queries.ids[asking], queries.vectors[asking])
             shortlist = Block(candidates.ids[listed], candidates.vectors[listed])
             ranked.append(best_in_block(own, shortlist, k))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column, require_columns
-from featureworks.functions.hashing import DEFAULT_SEED, key_fraction
+from featureworks.functions.hashing import DEFAULT_SEED, key_reaches
 from featureworks.runtime.files import Location
 from featureworks.sources.publish import staged
 
@@ -27,8 +27,11 @@ def side_of(
     """
     if not 0 <= train_share <= 1:
         raise ValueError(f"the training share must lie between 0 and 1, not {train_share}")
-    draw = key_fraction(*map(column, keys), seed=seed) if keys else F.rand(seed)
-    return F.when(draw >= train_share, EVAL).otherwise(TRAIN)
+    if keys:
+        is_eval = key_reaches(train_share, *map(column, keys), seed=seed)
+    else:
+        is_eval = F.rand(seed) >= train_share
+    return F.when(is_eval, EVAL).otherwise(TRAIN)
 
 
 def split_by_key(

@@ -87,8 +87,8 @@ def preprocess_ratings(
         max_row_length: Write a longer row as several records. Needed once an item has more raters
             than fit in one record.
     """
-    names = read_header(spark, paths, dialect)
     role_types = {roles.keys: LongType(), roles.indices: LongType(), roles.values: DoubleType()}
+    names = read_header(spark, paths, dialect) or list(role_types)
     require_columns(names, role_types)
     types = {**(other_types or {}), **role_types}
     schema = StructType(

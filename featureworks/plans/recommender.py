@@ -61,7 +61,8 @@ class Factors(NamedTuple):
     def load(cls, folder: Location) -> Factors:
         """The factors stored in ``folder``."""
         paths = ((folder / name).path for name in _FACTOR_TABLES)
-        return cls(*(FactorTable(folder.spark.read.schema(FACTOR_SCHEMA).parquet(p)) for p in paths))
+        reader = folder.spark.read.schema(FACTOR_SCHEMA)
+        return cls(*(FactorTable(reader.parquet(path)) for path in paths))
 
     def score_known(self, cells: DataFrame) -> DataFrame:
         """The cells whose user and item both have a vector, with their ``score``."""
@@ -80,7 +81,8 @@ def split_cells(
 def factorize(train: DataFrame, output: str, settings: FactorSettings = FOR_PREDICTING) -> Factors:
     """Learn factors from distinct cells and publish them under ``output``."""
     learned = Factorizer(train).fit(settings)
-    folder = Versions(train.sparkSession, output).publish(Factors(learned.users, learned.items).save)
+    factors = Factors(learned.users, learned.items)
+    folder = Versions(train.sparkSession, output).publish(factors.save)
     return Factors.load(folder)
 
 

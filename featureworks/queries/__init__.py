@@ -1,6 +1,6 @@
 """Ready-made jobs over one folder of tables, each a function of ``(spark, data_dir)``.
 
 They bind the library to the tables described in :mod:`featureworks.queries.tables`, and double as
-worked examples. Whatever they write goes to the session's shared scratch folder. Where SQL can state
-a result, it stands below the function as a constant in DuckDB's dialect, and the tests compare both.
+worked examples. Whatever they write goes to the session's shared scratch folder. Where SQL can
+state a result, it stands below the function in DuckDB's dialect, and the tests compare the two.
 """

@@ -13,7 +13,8 @@ _SIDES = {"user": "keys", "movie": "indices"}
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many values each text feature has, and how many users and movies there are."""
     texts = estimate_distinct(table(spark, data_dir, "examples"), EXAMPLES.text)
-    return texts.union(estimate_distinct(table(spark, data_dir, "ratings"), ["user_id", "movie_id"]))
+    ids = estimate_distinct(table(spark, data_dir, "ratings"), ["user_id", "movie_id"])
+    return texts.union(ids)
 
 
 def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ WITH sizes AS (
 )
 SELECT id, {sql.finite("y")} AS label,
        [b FOR b IN [x1_id, x1_size + channel_id, x1_size + channel_size + referrer_id,
-                    x1_size + channel_size + referrer_size + is_member_id] IF b IS NOT NULL] AS wide,
+                    x1_size + channel_size + referrer_size + is_member_id]
+                    IF b IS NOT NULL] AS wide,
        {sql.each("$_size", sql.TEXT_FEATURES, " + ")} AS wide_size, deep
 FROM {sql.model_inputs("examples", sql.newest("export_stats"))}, sizes"""
 
@@ -159,7 +160,7 @@ def crossed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_persist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the default transform on the examples, save it, and apply a reloaded copy to instances."""
+    """Fit the default transform on the examples, save it, reload it and apply it to instances."""
     path = scratch_path(spark, "transform")
     FeatureTransform.fit(table(spark, data_dir, "examples"), EXAMPLES).save(path)
     reloaded = FeatureTransform.load(spark, path)

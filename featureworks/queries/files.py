@@ -12,12 +12,12 @@ from featureworks.queries import shared_sql as sql
 from featureworks.queries.tables import EXAMPLE_FILES, EXAMPLES, rating_schema, restored, table
 from featureworks.runtime.parallel import concurrently
 from featureworks.runtime.scratch import scratch_path
-from featureworks.sources.archives import archived_name, data_lines
+from featureworks.sources.archives import RestoredFiles, archived_name, data_lines
 from featureworks.sources.csv import decode_csv, read_csv, split_raw
 from featureworks.sources.csv_schema import check_files, describe_files
 from featureworks.sources.datasets import CSV, MODES, TFRECORDS, TRAIN, Loader, fill_gaps
 from featureworks.sources.instances import read_instances
-from featureworks.sources.tfrecord import audit_archive, read_records, read_schema, write_schema
+from featureworks.sources.tfrecord import audit_archive, read_records
 
 
 def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ WITH lines AS {sql.csv_fields("example_lines")}, headers AS (
     WHERE file_name = (SELECT min(file_name) FROM headers WHERE file_name LIKE 'train-%')
     QUALIFY row_number() OVER (PARTITION BY place ORDER BY line_no) <= 1000
 ), typed AS (
-    SELECT *, place IN (SELECT place FROM head WHERE x <> '' AND NOT {sql.is_number("x")}) AS is_text
+    SELECT *,
+           place IN (SELECT place FROM head WHERE x <> '' AND NOT {sql.is_number("x")}) AS is_text
     FROM fields
 )
 SELECT file_name, column_name, if(is_text, 'string', 'number') AS data_type, count(x) AS checked,
@@ -78,7 +79,7 @@ FROM typed GROUP BY file_name, place, column_name, is_text"""
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed line of the ratings files as a typed record, keyed by its user."""
-    files = f"{restored(spark, data_dir, 'rating_lines')}/*"
+    files = restored(spark, data_dir, "rating_lines").paths()
     lines = read_csv(spark, files, rating_schema(required=False), RATINGS_DIALECT)
     return _with_archived_names(lines.keyed("user_id"))
 
@@ -112,7 +113,7 @@ SELECT file_name, line_no, line, reason FROM {sql.RATING_LINES} WHERE reason IS
 
 def csv_scan_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of all example files, with empty text and 0 in their gaps."""
-    files = f"{restored(spark, data_dir, 'example_lines')}/*"
+    files = restored(spark, data_dir, "example_lines").paths()
     lines = read_csv(spark, files, EXAMPLE_FILES.schema).store(scratch_path(spark, "example-lines"))
     return _with_archived_names(fill_gaps(lines.accepted()))
 
@@ -124,8 +125,7 @@ FROM {sql.EXAMPLE_LINES}"""
 
 def tfrecord_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable record of the example shards, decoded by the schema stored beside them."""
-    folder = restored_shards(spark, data_dir)
-    records = read_records(spark, f"{folder}/*.tfrecords", read_schema(spark, folder), origin=True)
+    records = read_records(spark, restored(spark, data_dir, "example_shards").paths(), origin=True)
     return _with_archived_names(records.drop("payload_bytes"))
 
 
@@ -136,7 +136,7 @@ def tfrecord_shard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_instances_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instances in the JSON files, typed as in training. Other lines are quarantined."""
-    files = f"{restored(spark, data_dir, 'instance_lines')}/*"
+    files = restored(spark, data_dir, "instance_lines").paths()
     decoded = read_instances(spark, files, EXAMPLES.instance_schema)
     return _with_archived_names(decoded.store(scratch_path(spark, "instances")).accepted())
 
@@ -146,34 +146,25 @@ TYPED_INSTANCES_SQL = f"SELECT * EXCLUDE (line_no) FROM {sql.INSTANCES}"
 
 def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the loader gives for each format and mode: features, and but for 'predict' a label."""
-    folders = concurrently(
-        spark,
-        partial(restored, spark, data_dir, "example_lines"),
-        partial(restored_shards, spark, data_dir),
+    archives = concurrently(
+        spark, *(partial(restored, spark, data_dir, f"example_{n}") for n in ("lines", "shards"))
     )
     loader = Loader(EXAMPLE_FILES.schema, EXAMPLE_FILES.label)
 
-    def load(input_format: str, folder: str, mode: str) -> DataFrame:
-        pattern = f"{folder}/{'train' if mode == TRAIN else 'eval'}-*"
-        loaded = loader.load(spark, pattern, input_format, mode)
+    def load(input_format: str, archive: RestoredFiles, mode: str) -> DataFrame:
+        paths = archive.paths("train-*" if mode == TRAIN else "eval-*")
+        loaded = loader.load(spark, paths, input_format, mode)
         tags = F.lit(input_format).alias("input_format"), F.lit(mode).alias("mode")
         return loaded.select(*tags, "features.*", *loaded.columns[1:])
 
     loads = [
-        partial(load, input_format, folder, mode)
-        for input_format, folder in zip((CSV, TFRECORDS), folders)
+        partial(load, input_format, archive, mode)
+        for input_format, archive in zip((CSV, TFRECORDS), archives)
         for mode in MODES
     ]
     unite = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(unite, concurrently(spark, *loads))
 
 
-def restored_shards(spark: SparkSession, data_dir: str) -> str:
-    """Restore the example shards as a data set folder with its schema, and return the folder."""
-    folder = restored(spark, data_dir, "example_shards")
-    write_schema(spark, folder, EXAMPLE_FILES.schema)
-    return folder
-
-
 def _with_archived_names(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_name", archived_name(F.col("file_name")))

@@ -143,7 +143,8 @@ FROM {sql.SOUND_LISTS}"""
 def sparse_rows_tfrecord_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finite entries of sound sparse rows, written as records and read back with their size."""
     path = scratch_path(spark, "sparse-records")
-    write_sparse_records(drop_missing_entries(rating_lists(spark, data_dir).where(is_sound())), path)
+    sound = rating_lists(spark, data_dir).where(is_sound())
+    write_sparse_records(drop_missing_entries(sound), path)
     records = read_sparse_records(spark, path, origin=True)
     return records.select("key_id", "indices", "values", "payload_bytes")
 
@@ -181,7 +182,7 @@ def preprocess_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the ratings files into both sparse orientations, and read those back from the shards."""
     published = preprocess_ratings(
         spark,
-        f"{restored(spark, data_dir, 'rating_lines')}/*",
+        restored(spark, data_dir, "rating_lines").paths(),
         scratch_path(spark, "processed"),
         other_types={"timestamp": LongType()},
     )

@@ -28,7 +28,7 @@ EXAMPLE_PREDICTIONS_SQL = f"SELECT id, prediction FROM {sql.predictions('example
 
 def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the JSON instance files with the newest export, and read back the delivered CSV."""
-    files = f"{restored(spark, data_dir, 'instance_lines')}/*"
+    files = restored(spark, data_dir, "instance_lines").paths()
     delivery = predict(spark, exports(spark, data_dir), files, scratch_path(spark, "predictions"))
     return read_predictions(delivery)
 

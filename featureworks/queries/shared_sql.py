@@ -178,7 +178,9 @@ RATING_LINES = f"""(
 EXAMPLE_LINES = f"""(
     SELECT file_name, try_cast(f[1] AS BIGINT) AS id, try_cast(f[2] AS DOUBLE) AS y,
            f[3] AS x1, f[4] AS channel, f[5] AS referrer, f[6] AS is_member,
-           {", ".join(f"try_cast(f[{i}] AS DOUBLE) AS {n}" for i, n in enumerate(NUMERIC_FEATURES, 7))}
+           try_cast(f[7] AS DOUBLE) AS spend_sum, try_cast(f[8] AS DOUBLE) AS hours_sum,
+           try_cast(f[9] AS DOUBLE) AS transactions, try_cast(f[10] AS DOUBLE) AS risk_summary,
+           try_cast(f[11] AS DOUBLE) AS flat
     FROM {csv_fields("example_lines")}
     WHERE line_no <> 1 AND len(f) = 11 AND {is_integer("f[1]")}
       AND list_bool_and([x = '' OR {is_number("x")} FOR x IN f[2:2] || f[7:11]]))"""

@@ -18,7 +18,8 @@ from featureworks.operators.factors import FactorTable
 from featureworks.operators.features import FeatureSpec, FeatureTransform
 from featureworks.operators.interactions import Roles
 from featureworks.runtime.scratch import scratch_path
-from featureworks.sources.archives import restore_files, restore_lines
+from featureworks.sources.archives import RestoredFiles, restore_files, restore_lines
+from featureworks.sources.tfrecord import write_schema
 
 RATING_ROLES = Roles(keys="user_id", indices="movie_id", values="rating")
 
@@ -111,9 +112,11 @@ def newest_transform(spark: SparkSession, data_dir: str) -> FeatureTransform:
     return exported_transform(EXAMPLES, stats, vocab)
 
 
-def restored(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Restore the files of an archive table, and return the pattern of the folders they are in."""
+def restored(spark: SparkSession, data_dir: str, name: str) -> RestoredFiles:
+    """Restore the files of an archive table. Shards get their schema stored beside them."""
     archive, path = table(spark, data_dir, name), scratch_path(spark, name)
-    if name == "example_shards":
-        return restore_files(archive, path)
-    return restore_lines(archive, path, header=name != "instance_lines")
+    if name != "example_shards":
+        return restore_lines(archive, path, header=name != "instance_lines")
+    shards = restore_files(archive, path)
+    write_schema(spark, path, EXAMPLE_FILES.schema)
+    return shards

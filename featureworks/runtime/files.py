@@ -62,6 +62,10 @@ class Location:
         """Whether anything is stored here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def has_matches(self) -> bool:
+        """Whether the path, taken as a pattern, finds anything."""
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
     def names(self) -> list[str]:
         """The folder's visible entries in order; none if the folder is missing."""
         if not self.exists():

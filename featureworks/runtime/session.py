@@ -33,4 +33,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A few rows of settings or measurements as one partition, without starting Python workers."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns))).coalesce(1)
+    table = pa.Table.from_pylist(records, to_arrow_schema(columns))
+    return spark.createDataFrame(table).coalesce(1)

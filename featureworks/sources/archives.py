@@ -1,12 +1,13 @@
 """Raw files that are archived in tables, and restoring them for jobs that read paths.
 
-A line archive has ``file_name``, ``line_no`` (from 1) and ``line``. A file archive has ``file_name``
+A line archive has ``file_name``, ``line_no`` from 1 and ``line``. A file archive has ``file_name``
 and ``file_bytes``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,19 @@ from featureworks.sources.shards import file_system
 PART_LINES = 100_000
 
 
+@dataclass(frozen=True)
+class RestoredFiles:
+    """Where an archive was restored: its ``root``, and a pattern for the ``folders`` of files."""
+
+    root: Location
+    folders: Location
+
+    def paths(self, pattern: str | None = None) -> list[str]:
+        """What to give a reader for the files whose names match, or for all. Empty if none do."""
+        wanted = self.folders / pattern if pattern else self.folders
+        return [wanted.path] if wanted.has_matches() else []
+
+
 def data_lines(lines: DataFrame, *, header: bool = True) -> DataFrame:
     """The lines of an archive that are neither empty nor a file's header."""
     filled = lines.where(F.col("line") != "")
@@ -32,8 +46,8 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 def restore_lines(
     lines: DataFrame, path: str, *, header: bool, part_lines: int = PART_LINES
-) -> str:
-    """Write a line archive as text files and return the folder pattern that finds them.
+) -> RestoredFiles:
+    """Write a line archive as text files into the new folder ``path``.
 
     A long file is written in parts, ``<path>/<part>/<file name>``, so that it is not the work of
     one task. With ``header`` every part starts with the file's first line.
@@ -47,21 +61,19 @@ def restore_lines(
         parts = parts.join(header_lines(lines), "file_name", "left").withColumn(
             "text", F.concat_ws("\n", repeated, "text")
         )
-    _write_files(
-        parts.select(
-            F.concat_ws("/", "part", _safe_name(F.col("file_name"))).alias("name"),
-            F.concat("text", F.lit("\n")).cast("binary").alias("content"),
-        ),
-        path,
+    files = parts.select(
+        F.concat_ws("/", "part", _safe_name(F.col("file_name"))).alias("name"),
+        F.concat("text", F.lit("\n")).cast("binary").alias("content"),
     )
-    return f"{path}/[0-9]*"
+    root = _write_files(files, path)
+    return RestoredFiles(root, root / "[0-9]*")
 
 
-def restore_files(files: DataFrame, path: str) -> str:
-    """Write a file archive into the folder ``path`` and return that."""
-    name = _safe_name(F.col("file_name"))
-    _write_files(files.select(name.alias("name"), F.col("file_bytes").alias("content")), path)
-    return path
+def restore_files(files: DataFrame, path: str) -> RestoredFiles:
+    """Write a file archive into the new folder ``path``."""
+    name = _safe_name(F.col("file_name")).alias("name")
+    root = _write_files(files.select(name, F.col("file_bytes").alias("content")), path)
+    return RestoredFiles(root, root)
 
 
 def archived_name(file_name: Column) -> Column:
@@ -75,8 +87,9 @@ def _safe_name(file_name: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(escaped, r"^\.", "%2E"), "^_", "%5F")
 
 
-def _write_files(files: DataFrame, path: str) -> None:
-    with staged(Location(files.sparkSession, path)) as draft:
+def _write_files(files: DataFrame, path: str) -> Location:
+    target = Location(files.sparkSession, path)
+    with staged(target) as draft:
         uri = draft.uri
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,3 +105,4 @@ def _write_files(files: DataFrame, path: str) -> None:
                 yield batch.select(["name"])
 
         files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    return target

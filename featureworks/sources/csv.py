@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, StringType, StructType
 
-from featureworks.functions.columns import evaluated_once, require_columns
+from featureworks.functions.columns import compute_once, let, require_columns
 from featureworks.functions.csv_fields import (
     FLOAT_OVERFLOW,
+    PLAIN_INTEGER,
+    PLAIN_NUMBER,
+    literal_pattern,
     parse_integer,
     parse_number,
     parse_whole_part,
@@ -26,7 +30,7 @@ Paths = str | Sequence[str]
 CODEC_SUFFIXES = {"gzip": ".gz", "deflate": ".deflate", "bzip2": ".bz2", "zstd": ".zst"}
 
 # A Unicode noncharacter after a unit separator: a delimiter that splits nothing.
-_NO_DELIMITER = "\x1f﷐"
+_NO_DELIMITER = "\x1f\ufdd0"
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,8 @@ class Dialect:
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1 or len(self.quote or " ") != 1 or self.delimiter == self.quote:
             raise ValueError("the delimiter and the quote must be two different single characters")
+        if self.delimiter in "+-.0123456789" or {self.delimiter, self.quote} & set(self.missing):
+            raise ValueError("the delimiter and the quote cannot occur in numbers or gaps")
         if self.compression not in (None, *CODEC_SUFFIXES):
             raise ValueError(f"compression must be one of {list(CODEC_SUFFIXES)}")
 
@@ -67,15 +73,30 @@ class Dialect:
 
     def parse(self, field: Column, data_type: DataType) -> Column:
         """A field as ``data_type``; null if it is a gap or does not fit the type."""
-        if isinstance(data_type, StringType):
-            value = field
-        elif isinstance(data_type, IntegralType):
+        value = field
+        if data_type == LongType():
             value = parse_whole_part(field) if self.cut_fractions else parse_integer(field)
-        elif isinstance(data_type, FractionalType):
+        elif data_type != StringType():
             value = parse_number(field, FLOAT_OVERFLOW if self.float_range else math.inf)
-        else:
-            raise TypeError(f"CSV columns are text or numbers, not {data_type.simpleString()}")
-        return F.when(~self.is_gap(field), value.try_cast(data_type))
+        return F.when(~self.is_gap(field), value.cast(data_type))
+
+    def plain_line_pattern(self, schema: StructType) -> str:
+        """Matches only lines that are sure to be accepted, and have no quotes or odd numbers."""
+        separator = literal_pattern(self.delimiter)
+        gap = rf"(?:{literal_pattern(self.missing)})?(?={separator}|\z)"
+        values = {
+            StringType(): f"[^{separator}{literal_pattern(self.quote or '')}]++",
+            LongType(): PLAIN_INTEGER,
+            DoubleType(): PLAIN_NUMBER,
+            FloatType(): PLAIN_NUMBER,
+        }
+        patterns = []
+        for field in schema:
+            if field.dataType not in values:
+                raise TypeError(f"a CSV column is string, long, double or float, unlike {field}")
+            value = values[field.dataType]
+            patterns.append(f"(?>{gap}|{value})" if field.nullable else f"(?!{gap}){value}")
+        return rf"^{separator.join(patterns)}\z"
 
 
 DEFAULT_DIALECT = Dialect()
@@ -125,26 +146,46 @@ def decode_csv(
     """
     wanted = list(columns or schema.names)
     require_columns(schema.names, wanted)
-    values, misfit, lacking = [], F.lit(False), F.lit(False)
-    for name in wanted:
-        field = F.get("_fields", schema.names.index(name))
-        values.append(dialect.parse(field, schema[name].dataType).alias(name))
-        if not isinstance(schema[name].dataType, StringType):
-            misfit |= F.col("record")[name].isNull() & ~dialect.is_gap(field)
-        if not schema[name].nullable:
-            lacking |= dialect.is_gap(field)
-
-    reason = (
-        F.when(~F.array_size("_fields").eqNullSafe(len(schema)), "fields")
-        .when(misfit, "number")
-        .when(lacking, "gap")
+    line, pieces = F.col("line"), F.col("_parsed.pieces")
+    places = {name: schema.names.index(name) for name in wanted}
+
+    def record_of(fields: Column, convert: Callable[[Column, DataType], Column]) -> Column:
+        values = (convert(F.get(fields, at), schema[at].dataType) for at in places.values())
+        return F.struct(*(value.alias(name) for name, value in zip(places, values)))
+
+    def judged(fields: Column, record: Column) -> Column:
+        misfit, lacking = F.lit(False), F.lit(False)
+        for name, at in places.items():
+            is_gap = dialect.is_gap(F.get(fields, at))
+            misfit |= record[name].isNull() & ~is_gap
+            if not schema[at].nullable:
+                lacking |= is_gap
+        wrong_width = ~F.array_size(fields).eqNullSafe(len(schema))
+        reason = F.when(wrong_width, "fields").when(misfit, "number").when(lacking, "gap")
+        return F.struct(record.alias("record"), reason.alias("reason"))
+
+    def cast(field: Column, data_type: DataType) -> Column:
+        return F.when(~dialect.is_gap(field), field.cast(data_type))
+
+    # Most lines need one match, a split and casts. Only the others are parsed field by field.
+    careful = let(
+        dialect.fields(line),
+        lambda fields: let(record_of(fields, dialect.parse), partial(judged, fields)),
     )
-    return Decoded(
-        lines.withColumn("_fields", evaluated_once(dialect.fields(F.col("line"))))
-        .withColumn("record", evaluated_once(F.struct(*values)))
-        .withColumn("reason", reason)
-        .drop("_fields")
+    plain = split_fields(line, dialect.delimiter, quote=None)
+    parsed = F.when(
+        line.rlike(dialect.plain_line_pattern(schema)),
+        F.struct(plain.alias("pieces"), F.lit(None).alias("careful")),
+    ).otherwise(F.struct(F.lit(None).alias("pieces"), careful.alias("careful")))
+
+    record = F.when(pieces.isNull(), F.col("_parsed.careful.record"))
+    decoded = compute_once(lines, "_parsed", parsed).withColumns(
+        {
+            "record": record.otherwise(record_of(pieces, cast)),
+            "reason": F.col("_parsed.careful.reason"),
+        }
     )
+    return Decoded(decoded.drop("_parsed"))
 
 
 def read_csv(

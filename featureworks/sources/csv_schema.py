@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from featureworks.functions.columns import evaluated_once
+from featureworks.functions.columns import compute_once
 from featureworks.functions.csv_fields import parse_integer, parse_number
 from featureworks.sources.archives import data_lines, header_lines
 from featureworks.sources.csv import DEFAULT_DIALECT, Dialect, Paths, as_list, read_data_lines
@@ -25,7 +25,10 @@ _KINDS = ("gaps", "integers", "fractions", "words")
 
 
 def read_header(spark: SparkSession, paths: Paths, dialect: Dialect = DEFAULT_DIALECT) -> list[str]:
-    """The column names in the file that is first by name; ``c0``, ``c1``, ... without a header."""
+    """The column names of the first file by name, or none if all files are empty.
+
+    Files without a header get the names ``c0``, ``c1`` and so on.
+    """
     files = map(unquote, spark.read.text(as_list(paths)).inputFiles())
     for path in sorted(files, key=lambda path: (path.rpartition("/")[2], path)):
         literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in path)
@@ -35,7 +38,7 @@ def read_header(spark: SparkSession, paths: Paths, dialect: Dialect = DEFAULT_DI
         if first[0] is None:
             raise ValueError(f"the first line of {path} is badly quoted")
         return first[0] if dialect.header else [f"c{i}" for i in range(len(first[0]))]
-    raise FileNotFoundError(f"no file with any line matches {paths}")
+    return []
 
 
 def infer_schema(
@@ -78,7 +81,7 @@ def check_files(
 ) -> DataFrame:
     """Fix a schema from the head of the first training file and check all of an archive by it.
 
-    One row per file and column: whether it is a 'number' or a 'string', the lines ``checked``, their
+    One row per file and column: whether it is a 'number' or 'string', the lines ``checked``, their
     ``gaps``, and the ``misfits``, which are values of a number column that are no numbers.
     """
     headers = header_lines(lines).withColumn("width", F.array_size(dialect.fields(F.col("header"))))
@@ -115,7 +118,7 @@ def _count_kinds(lines: DataFrame, dialect: Dialect, by: Sequence[str]) -> DataF
         .otherwise("words")
     )
     return (
-        lines.select(*by, evaluated_once(dialect.fields(F.col("line"))).alias("all"))
+        compute_once(lines, "all", dialect.fields(F.col("line")))
         .select(*by, F.size("all").alias("width"), F.posexplode("all").alias("position", "field"))
         .withColumn("kind", kind)
         .groupBy(*by, "width", "position")

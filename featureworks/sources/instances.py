@@ -1,38 +1,29 @@
-"""Prediction instances as JSON lines.
-
-Spark's JSON reader converts between types, so that 7 passes as text and "NaN" as a number. A model
-must not score such rows, so lines are parsed as variants, which keep the type of every value.
-"""
+"""Prediction instances as JSON lines, in which no value is ever converted to another type."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
+    ArrayType,
     FractionalType,
-    IntegralType,
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
-from featureworks.functions.columns import column, evaluated_once
+from featureworks.functions.columns import column, compute_once
 from featureworks.functions.numbers import is_finite
 from featureworks.sources.csv import Paths, as_list
 from featureworks.sources.decoded import Decoded, source_file_name
 
-# For each kind of column, the variant types that a JSON value may have.
-_JSON_TYPES = {
-    StringType: ["STRING"],
-    BooleanType: ["BOOLEAN"],
-    IntegralType: ["BIGINT"],
-    FractionalType: ["BIGINT", "DECIMAL", "DOUBLE"],
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
 }
 
-# The parser stops after the first value. Finding this behind a line proves that it read all of it.
-_END_OF_LINE = "end of line"
-
 
 def decode_instances(lines: DataFrame, schema: StructType) -> Decoded:
     """Decode the non-empty lines, batch or streaming. Fields outside ``schema`` are ignored.
@@ -41,28 +32,39 @@ def decode_instances(lines: DataFrame, schema: StructType) -> Decoded:
     object, 'type' if a field has another type than its column, and 'gap' if a field that the schema
     marks as not nullable is absent or null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(f',"{_END_OF_LINE}"]')))
-    members = F.when(
-        F.try_variant_get("_json", "$[1]", "string") == _END_OF_LINE,
-        F.try_variant_get("_json", "$[0]", "map<string,variant>"),
-    )
-    values, misfit, lacking = [], F.lit(False), F.lit(False)
+    members = F.get("_parsed.objects", 0)
+    parsed_fields, values, misfit, lacking = [], [], F.lit(False), F.lit(False)
     for field in schema:
-        member, value = F.col("_json")[field.name], F.col("record")[field.name]
-        values.append(_typed(member, field).alias(field.name))
-        misfit |= value.isNull() & member.isNotNull() & ~F.is_variant_null(member)
+        value, is_text = members[field.name], field.dataType == StringType()
+        # Spark would read any JSON value as text. A variant remembers which type it had.
+        parsed_fields.append(StructField(field.name, VariantType() if is_text else field.dataType))
+        if is_text:
+            misfit |= ~F.schema_of_variant(value).isin("STRING", "VOID")
+            value = value.try_cast("string")
+        values.append(value.alias(field.name))
         if not field.nullable:
             lacking |= value.isNull()
 
-    reason = F.when(F.col("_json").isNull(), "json").when(misfit, "type").when(lacking, "gap")
-    return Decoded(
-        lines.where(F.col("line") != "")
-        .withColumn("_json", evaluated_once(wrapped))
-        .withColumn("_json", evaluated_once(members))
-        .withColumn("record", evaluated_once(F.struct(*values)))
-        .withColumn("reason", reason)
-        .drop("_json")
+    # The parser stops after one value. Reaching a marker behind the line proves it read all of it.
+    wrapped = F.concat(F.lit('{"objects":['), "line", F.lit('],"end_of_line":true}'))
+    wrapper = (
+        StructType()
+        .add("objects", ArrayType(StructType(parsed_fields)))
+        .add("end_of_line", "boolean")
+        .add("corrupt", "string")
     )
+    is_object = F.schema_of_variant(F.try_parse_json("line")).startswith("OBJECT")
+    is_single = F.col("_parsed.end_of_line") & (F.size("_parsed.objects") == 1)
+    reason = (
+        F.when(F.col("_parsed.corrupt").isNotNull(), F.when(is_object, "type").otherwise("json"))
+        .when(~is_single.eqNullSafe(True) | members.isNull(), "json")
+        .when(misfit, "type")
+        .when(lacking, "gap")
+    )
+    filled = lines.where(F.col("line") != "")
+    parsed = compute_once(filled, "_parsed", F.from_json(wrapped, wrapper, _STRICT_JSON))
+    judged = compute_once(parsed, "reason", reason)
+    return Decoded(judged.select(*lines.columns, F.struct(*values).alias("record"), "reason"))
 
 
 def read_instances(spark: SparkSession, paths: Paths, schema: StructType) -> Decoded:
@@ -81,11 +83,3 @@ def write_instances(rows: DataFrame, schema: StructType, path: str) -> None:
         return value.alias(field.name)
 
     rows.select(*map(present, schema)).write.json(path, ignoreNullFields=True)
-
-
-def _typed(member: Column, field: StructField) -> Column:
-    allowed = [names for kind, names in _JSON_TYPES.items() if isinstance(field.dataType, kind)]
-    if not allowed:
-        raise TypeError(f"an instance cannot hold {field.simpleString()}")
-    found = F.substring_index(F.schema_of_variant(member), "(", 1)
-    return F.when(found.isin(allowed[0]), member.try_cast(field.dataType))

@@ -155,7 +155,8 @@ def _children(data: np.ndarray, parents: _Fields) -> _Fields:
 def _read_varints(data: np.ndarray, cursor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The varint at each cursor, and the offset after it."""
     byte = data.take(cursor, mode="clip")
-    value, after, unfinished = (byte & 0x7F).astype(np.int64), cursor + 1, np.flatnonzero(byte > 127)
+    value, after = (byte & 0x7F).astype(np.int64), cursor + 1
+    unfinished = np.flatnonzero(byte > 127)
     for place in range(1, _VARINT_BYTES):
         if not len(unfinished):
             break

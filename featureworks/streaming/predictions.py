@@ -38,7 +38,8 @@ class PredictionStream(BatchwiseJob):
         self._key = self._model.spec.key
         if not self._key:
             raise ValueError("keeping the latest prediction needs a model with a key")
-        self.predictions = MergeTable(spark, f"{path}/predictions", combine=keep_greatest(self._key))
+        latest = keep_greatest(self._key)
+        self.predictions = MergeTable(spark, f"{path}/predictions", combine=latest)
         self.quarantine = MergeTable(spark, f"{path}/quarantine")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,6 +57,13 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows_of(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark prints for a table."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _leaves(value):
     if isinstance(value, dict):
         value = list(value.values())
