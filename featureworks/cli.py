@@ -29,7 +29,7 @@ from featureworks.plans.commands import MODELS
 from featureworks.plans.preprocess_ratings import DEFAULT_ROLES
 from featureworks.plans.search import TRIALS
 from featureworks.runtime.session import build_session
-from featureworks.sources.csv import CODEC_SUFFIXES
+from featureworks.sources.csv import CODECS
 from featureworks.sources.datasets import CSV, FORMATS
 
 COMMANDS = ("preprocess", "tune", "train", "predict")
@@ -61,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--quote", default='"', help="empty for no quoting")
     option("--header", action=argparse.BooleanOptionalAction, default=True)
     option("--missing", default="", help="a token that stands for a gap")
-    option("--compression", choices=list(CODEC_SUFFIXES))
+    option("--compression", choices=list(CODECS))
 
     option = parser.add_argument_group("columns").add_argument
     option("--label", default="y")

@@ -33,12 +33,12 @@ from featureworks.models.normal_equations import (
     moment_rows,
     run_moments,
     summed_by_id,
-    unpack_moments,
+    total_moments,
 )
 from featureworks.operators.factors import FACTOR_SCHEMA, Block, FactorTable
 from featureworks.operators.interactions import transpose
 from featureworks.operators.skew import SALT, hot_keys, salted
-from featureworks.runtime.arrays import flat_values, list_lengths, to_matrix
+from featureworks.runtime.arrays import cut_by_elements, flat_values, list_lengths, to_matrix
 from featureworks.runtime.limits import BROADCAST_BYTES
 from featureworks.runtime.scratch import materialize
 
@@ -47,8 +47,11 @@ _SOLVED_SCHEMA = f"{FACTOR_SCHEMA}, error double, loss double, fixed_norms doubl
 # The most cells that one task sums, and the fewest that are worth a task.
 _TASK_CELLS = (20_000_000, 100_000)
 
+# The cells whose vectors a task has in memory at a time.
+_BATCH_CELLS = 200_000
+
 # The moments that one task receives in order to solve items.
-_LANE_BYTES = 64 << 20
+_LANE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -223,7 +226,7 @@ def _solve_batches(
     batches: Iterator[pa.RecordBatch], items: Block, problem: Ridge
 ) -> Iterator[_SolvedUsers]:
     gram = items.vectors.T @ items.vectors
-    for batch in filter(len, batches):
+    for batch in cut_by_elements(batches, "indices", _BATCH_CELLS):
         lengths, values = list_lengths(batch["indices"]), flat_values(batch["values"])
         positions = np.searchsorted(items.ids, flat_values(batch["indices"]))
         vectors = problem.solve(run_moments(lengths, items.vectors[positions], values), gram)
@@ -303,7 +306,7 @@ def _solve_moments(partials: DataFrame, problem: Ridge, known_gram: np.ndarray)
 
         def without_gram_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
             count = batch["id"].null_count
-            gram[:] += unpack_moments(batch["moments"][:count], length).sum(axis=0)[:-1, :-1]
+            gram[:] += total_moments(batch["moments"][:count], length)[:-1, :-1]
             return batch.slice(count)
 
         for ids, moments in summed_by_id(map(without_gram_rows, batches), length):

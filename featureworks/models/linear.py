@@ -32,9 +32,7 @@ HEAD_IDS = 1024
 
 _MOST_PASSES = 500
 _WEIGHT_ROW_BYTES = 48
-
-# Directions weaker than this, against the strongest, count as collinear.
-_RANK_TOLERANCE = 1e-12
+_FAINT_RIDGE, _REFINEMENTS = 1e-10, 3
 
 _log = logging.getLogger(__name__)
 
@@ -159,10 +157,7 @@ def _solve_head(
     moments, ids = _moment_matrix(rows, head, centre), head.wide_size
     system, targets = moments[:-1, :-1], moments[:-1, -1]
     system[np.diag_indices(ids)] += penalty
-    # Equal diagonals make collinearity visible whatever the units of the inputs.
-    unit = np.sqrt(np.where(np.diag(system) > 0, np.diag(system), 1.0))
-    inverse = np.linalg.pinv(system / np.outer(unit, unit), _RANK_TOLERANCE, hermitian=True)
-    solution = inverse @ (targets / unit) / unit
+    solution = _solve_collinear(system, targets)
 
     slopes = solution[ids + 1 :]
     intercept = solution[ids] + centre[-1] - slopes @ centre[:-1]
@@ -175,6 +170,18 @@ def _solve_head(
     return model, moments[-1, -1] - solution @ targets
 
 
+def _solve_collinear(system: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """A solution of normal equations that may be singular.
+
+    A faint ridge makes them solvable, and solving again for what is left over removes its effect.
+    """
+    ridge = _FAINT_RIDGE * np.where(np.diag(system) > 0, np.diag(system), 1.0)
+    solution = np.zeros(len(targets))
+    for _ in range(_REFINEMENTS):
+        solution += np.linalg.solve(system + np.diag(ridge), targets - system @ solution)
+    return solution
+
+
 def _moment_matrix(rows: DataFrame, head: InputLayout, centre: Sequence[float]) -> np.ndarray:
     """Sums of products among the head's ids, a constant, the centred numbers and the label.
 

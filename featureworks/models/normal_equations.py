@@ -69,8 +69,9 @@ def run_moments(lengths: np.ndarray, vectors: np.ndarray, values: np.ndarray) ->
 
 
 def moment_rows(ids: np.ndarray | pa.Array, moments: np.ndarray) -> pa.RecordBatch:
-    """Moments as rows of ``MOMENT_SCHEMA``."""
-    packed = to_binary(moments, np.full(len(ids), moments.shape[1] ** 2 * moments.itemsize))
+    """Moments as rows of ``MOMENT_SCHEMA``. They are symmetric, so only one half is sent."""
+    halves = moments[:, *np.triu_indices(moments.shape[1])]
+    packed = to_binary(halves, np.full(len(ids), halves.shape[1] * halves.itemsize))
     return pa.record_batch({"id": ids, "moments": packed})
 
 
@@ -78,17 +79,27 @@ def summed_by_id(
     batches: Iterable[pa.RecordBatch], length: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Add up moment rows that arrive sorted by id, giving each id once, in bounded memory."""
-    held_id, held = np.empty(0, np.int64), np.empty((0, length + 1, length + 1))
+    held_id, held = np.empty(0, np.int64), _halves(pa.array([], pa.binary()), length)
     for batch in filter(len, batches):
         ids = np.concatenate([held_id, batch["id"].to_numpy()])
-        moments = np.concatenate([held, unpack_moments(batch["moments"], length)])
         ids, starts = np.unique(ids, return_index=True)
-        sums = np.add.reduceat(moments, starts)
+        sums = np.add.reduceat(np.concatenate([held, _halves(batch["moments"], length)]), starts)
         held_id, held = ids[-1:], sums[-1:]
-        yield ids[:-1], sums[:-1]
-    yield held_id, held
+        yield ids[:-1], _mirrored(sums[:-1], length)
+    yield held_id, _mirrored(held, length)
 
 
-def unpack_moments(packed: pa.Array, length: int) -> np.ndarray:
-    """The matrices in a ``moments`` column."""
-    return binary_bytes(packed)[0].view(np.float64).reshape(len(packed), length + 1, length + 1)
+def total_moments(packed: pa.Array, length: int) -> np.ndarray:
+    """The sum of the matrices in a ``moments`` column."""
+    return _mirrored(_halves(packed, length).sum(axis=0, keepdims=True), length)[0]
+
+
+def _halves(packed: pa.Array, length: int) -> np.ndarray:
+    return binary_bytes(packed)[0].view(np.float64).reshape(-1, (length + 1) * (length + 2) // 2)
+
+
+def _mirrored(halves: np.ndarray, length: int) -> np.ndarray:
+    rows, columns = np.triu_indices(length + 1)
+    places = np.empty((length + 1, length + 1), int)
+    places[rows, columns] = places[columns, rows] = np.arange(len(rows))
+    return halves.take(places, axis=1)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,10 @@ class WideDeepModel(Model):
         """The weights from which training can continue."""
         return Weights(self.layers, self.features.vocabulary.table.drop("token"))
 
+    @cached_property
+    def _shared_layers(self) -> Broadcast:
+        return self.features.vocabulary.table.sparkSession.sparkContext.broadcast(self.layers)
+
     def score(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the prediction as ``name``, after checking ``rows`` against the input schema."""
         self.spec.check(rows)
@@ -70,8 +76,7 @@ class WideDeepModel(Model):
             scored = self.features.vocabulary.attach(scored, feature, token, "weight", found)
             wide += F.coalesce(F.col(found).cast("double"), F.lit(0.0))
 
-        shared = rows.sparkSession.sparkContext.broadcast(self.layers)
-        width = len(self.spec.dense_names)
+        shared, width = self._shared_layers, len(self.spec.dense_names)
 
         @F.arrow_udf("double")
         def network(inputs: pa.Array) -> pa.Array:

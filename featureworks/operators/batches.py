@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
 from featureworks.functions.hashing import DEFAULT_SEED, shuffle_key
-from featureworks.operators.positions import number_rows
+from featureworks.operators.positions import number_by_hash, number_rows
 
 BATCH_SIZE = 100
 EPOCHS = 10
@@ -58,11 +58,11 @@ def repeat_batches(
     The schedule ends after ``max_steps`` batches if that comes first. Epochs beyond the budget are
     never generated.
     """
-    per_epoch = (batched.agg(F.max("batch_no")).first()[0] or 0) + 1
+    per_epoch = _batch_count(batched)
     if max_steps is not None:
         batched = batched.where(F.col("batch_no") < max_steps)
         epochs = min(epochs, max_steps // per_epoch + 1)
-    step = F.col("epoch").cast("long") * per_epoch + F.col("batch_no")
+    step = _first_step(per_epoch) + F.col("batch_no")
     visits = _in_every_epoch(batched, epochs).withColumn("step", step)
     return visits if max_steps is None else visits.where(F.col("step") < max_steps)
 
@@ -76,8 +76,8 @@ def shuffle_rows(
 ) -> DataFrame:
     """Mix the whole table afresh in every ``epoch``, then add ``position`` and ``batch_no``."""
     key_columns = [*map(column, keys)]
-    order = [shuffle_key(F.col("epoch"), *key_columns, seed=seed), *key_columns]
-    numbered = number_rows(_in_every_epoch(rows, epochs), order, within=["epoch"])
+    hashed = shuffle_key(F.col("epoch"), *key_columns, seed=seed)
+    numbered = number_by_hash(_in_every_epoch(rows, epochs), hashed, key_columns, ["epoch"])
     return numbered.withColumn("batch_no", _batch_no(size))
 
 
@@ -85,8 +85,18 @@ def shuffle_whole_batches(
     batches: DataFrame, epochs: int = EPOCHS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give a table with one row per batch a fresh order in every ``epoch``, as ``step``."""
-    order = ["epoch", shuffle_key(F.col("epoch"), F.col("batch_no"), seed=seed), "batch_no"]
-    return number_rows(_in_every_epoch(batches, epochs), order, name="step")
+    hashed = shuffle_key(F.col("epoch"), F.col("batch_no"), seed=seed)
+    visits = _in_every_epoch(batches, epochs)
+    turns = number_by_hash(visits, hashed, ["batch_no"], ["epoch"], "step")
+    return turns.withColumn("step", _first_step(_batch_count(batches)) + F.col("step"))
+
+
+def _batch_count(batched: DataFrame) -> int:
+    return (batched.agg(F.max("batch_no")).first()[0] or 0) + 1
+
+
+def _first_step(per_epoch: int) -> Column:
+    return F.col("epoch").cast("long") * per_epoch
 
 
 def _batch_no(size: int) -> Column:

@@ -1,4 +1,8 @@
-"""Row numbers over tables of any size."""
+"""Row numbers over tables of any size.
+
+These are ``row_number() - 1`` without sending a group through one task. Rows are numbered within
+ranges of the order, and each range is shifted by the sizes of the ranges before it.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.operators.skew import broadcast_if_small
+from featureworks.runtime.parallel import shuffle_partitions
 from featureworks.runtime.scratch import materialize
 
+# Hash ranges per shuffle partition. Several, so that they spread evenly over the partitions.
+_RANGES_PER_PARTITION = 8
+
+
+def with_rising_serial(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``: a number that rises with ``order`` and has no holes within a partition.
+
+    The input partition breaks ties, so even one huge run of equal rows is spread over many tasks.
+    """
+    keys = [*order, "_origin"]
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(name, F.monotonically_increasing_id())
+        .drop("_origin")
+    )
+
 
 def number_rows(
     rows: DataFrame,
@@ -19,27 +42,46 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``: each row's place from 0 by ``order``, restarting for each ``within`` group.
 
-    This is ``row_number() - 1`` without sending a group through one task. Rows are sorted in
-    ranges and numbered there, and each range is shifted by the sizes of the ranges before it. Ties
-    are numbered in any order, and even one huge run of ties is spread over several ranges.
+    Ties are numbered in any order.
     """
-    keys = [*within, *order, "_origin"]
-    ranged = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    serial = with_rising_serial(rows, [*within, *order], name)
     # Range bounds differ from run to run, so counting and shifting must see one stored copy.
-    stored = materialize(ranged.drop("_origin")).withColumn("_run", F.struct("_range", *within))
+    stored = materialize(serial.withColumn("_range", F.spark_partition_id()))
+    runs = stored.groupBy(*within, "_range").agg(
+        F.count("*").alias("_size"), F.min(name).alias("_first")
+    )
+    return _shifted(stored, runs, within, name)
 
-    runs = stored.groupBy("_run").agg(F.min(name).alias("first"), F.count("*").alias("size"))
-    group = F.struct(F.col("size") > 0, *(F.col("_run")[part] for part in within))
-    earlier = Window.partitionBy(group).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")
-    shifts = broadcast_if_small(runs.select("_run", shift.alias("_shift")))
-    return (
-        stored.join(shifts, "_run")
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop("_run", "_range", "_shift")
+
+def number_by_hash(
+    rows: DataFrame,
+    hashed: Column,
+    ties: Sequence[Column | str],
+    within: Sequence[str] = (),
+    name: str = "position",
+) -> DataFrame:
+    """Like :func:`number_rows`, in the order of a 64-bit hash and then of ``ties``.
+
+    A hash is even, so its leading bits are the ranges, and nothing is sampled or stored. ``rows``
+    are read twice and must be the same both times.
+    """
+    bits = (shuffle_partitions(rows.sparkSession) * _RANGES_PER_PARTITION).bit_length()
+    ranged = rows.withColumn("_range", F.shiftright(hashed, 64 - bits))
+    runs = ranged.groupBy(*within, "_range").agg(
+        F.count("*").alias("_size"), F.lit(1).alias("_first")
+    )
+    in_range = Window.partitionBy(*within, "_range").orderBy(hashed, *ties)
+    return _shifted(ranged.withColumn(name, F.row_number().over(in_range)), runs, within, name)
+
+
+def _shifted(numbered: DataFrame, runs: DataFrame, within: Sequence[str], name: str) -> DataFrame:
+    """Make the numbers of each run, which start at ``_first``, go on from the run before it."""
+    earlier = Window.partitionBy(*within).orderBy("_range")
+    shift = F.sum("_size").over(earlier) - F.col("_size") - F.col("_first")
+    keys = [*within, "_range"]
+    shifts = broadcast_if_small(
+        runs.select(*(F.col(key).alias(f"_run_{key}") for key in keys), shift.alias("_shift"))
     )
+    same_run = [F.col(key).eqNullSafe(F.col(f"_run_{key}")) for key in keys]
+    shifted = numbered.join(shifts, same_run).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop("_range", *shifts.columns)

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from featureworks.functions.columns import column
 
@@ -29,7 +30,9 @@ def estimate_distinct(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     partials, totals = [], []
     for i, name in enumerate(names):
-        value = F.nullif(column(name).cast("string"), F.lit(""))
+        value = column(name)
+        if rows.schema[name].dataType != LongType():
+            value = F.nullif(value.cast("string"), F.lit(""))
         partials.append(F.count(value).alias(f"present_{i}"))
         partials.append(F.theta_sketch_agg(value, _DISTINCT_LOG_ENTRIES).alias(f"sketch_{i}"))
         merged = F.theta_union_agg(f"sketch_{i}", _DISTINCT_LOG_ENTRIES)

@@ -9,16 +9,21 @@ to a single task is to put those finished chunks end to end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.numbers import finite, is_finite
-from featureworks.operators.positions import number_rows
+from featureworks.operators.positions import number_rows, with_rising_serial
 from featureworks.operators.skew import broadcast_if_small, hot_keys
 from featureworks.runtime.limits import HOT_KEY_ROWS
+from featureworks.runtime.parallel import shuffle_partitions
 
 SPARSE_ROW_SCHEMA = "key_id long, indices array<long>, values array<float>"
 
+_ENTRY_ORDER = ("indices", "missing", "values")
+
 
 def group_cells(cells: DataFrame) -> DataFrame:
     """One whole sparse row per key.
@@ -26,8 +31,8 @@ def group_cells(cells: DataFrame) -> DataFrame:
     Spark holds at most 2 GB in a row. Use :func:`chunk_cells` where a key may outgrow that.
     """
     ordinary, hot = _split_hot(cells, "keys")
-    rows = _sorted_entries(ordinary).select("key_id", *_lists(F.col("entries")))
-    return rows if hot is None else rows.unionByName(_whole_hot_rows(hot))
+    rows = _ordinary_rows(ordinary)
+    return rows if hot is None else rows.unionByName(join_chunks(_hot_pieces(hot)))
 
 
 def chunk_cells(cells: DataFrame, length: int) -> DataFrame:
@@ -48,7 +53,7 @@ def chunk_cells(cells: DataFrame, length: int) -> DataFrame:
     if hot is None:
         return chunks
 
-    numbered = _number_entries(hot)
+    numbered = number_rows(_flat_entries(hot), _ENTRY_ORDER, within=["key_id"])
     totals = numbered.groupBy("key_id").agg(F.ceil(F.count("*") / length).alias("chunks"))
     return chunks.unionByName(_cut(numbered, length).join(broadcast_if_small(totals), "key_id"))
 
@@ -67,30 +72,34 @@ def join_chunks(chunks: DataFrame) -> DataFrame:
     )
 
 
-def merge_rows(rows: DataFrame, *, whole: bool = True) -> DataFrame:
-    """Merge sound sparse rows into one row per key. Missing values become null.
+def merge_rows(rows: DataFrame) -> DataFrame:
+    """Merge sound sparse rows into one whole row per key. Missing values become null."""
+    ordinary, hot = _split_hot(rows, "key_id", weight=F.size("indices"))
+    merged = _ordinary_rows(_unfold(ordinary, F.inline_outer))
+    if hot is None:
+        return merged
+    # Long rows compress so well that one file split can hold a task's worth many times over.
+    pieces = _hot_pieces(unfold_rows(hot.repartition(shuffle_partitions(rows.sparkSession))))
+    return merged.unionByName(join_chunks(pieces))
+
+
+def compact_rows(rows: DataFrame) -> DataFrame:
+    """Merge sound sparse rows for storage, where a hot key keeps several rows of bounded length.
 
-    With ``whole=False`` a hot key keeps several rows of bounded length, which suits storage.
+    Rows that are long enough already are left alone, so merging again does not sort them again.
     """
-    ordinary, hot = _split_hot(rows, "key_id", weight=F.size("indices"))
-    entries = F.zip_with("indices", "values", _entry)
-    gathered = F.flatten(F.collect_list(F.when(F.size("indices") > 0, entries)))
-    merged = (
-        ordinary.groupBy("key_id")
-        .agg(F.sort_array(gathered).alias("entries"))
-        .select("key_id", *_lists(F.col("entries")))
-    )
+    limit, size = HOT_KEY_ROWS.of(rows.sparkSession), F.size("indices")
+    is_full = size.between(limit // 2, limit)
+    ordinary, hot = _split_hot(rows.where(~is_full), "key_id", weight=size)
+    merged = _ordinary_rows(_unfold(ordinary, F.inline_outer)).unionByName(rows.where(is_full))
     if hot is None:
         return merged
-    cells = unfold_rows(hot)
-    return merged.unionByName(
-        _whole_hot_rows(cells) if whole else _hot_chunks(cells).drop("chunk_no")
-    )
+    return merged.unionByName(_hot_pieces(unfold_rows(hot)).drop("chunk_no"))
 
 
 def unfold_rows(rows: DataFrame) -> DataFrame:
     """One cell per entry of sound sparse rows."""
-    return rows.select(F.col("key_id").alias("keys"), F.inline(F.arrays_zip("indices", "values")))
+    return _unfold(rows, F.inline)
 
 
 def single_entry_rows(cells: DataFrame) -> DataFrame:
@@ -118,10 +127,8 @@ def drop_missing_entries(rows: DataFrame) -> DataFrame:
     )
 
 
-def _entry(index: Column, value: Column) -> Column:
-    """A struct whose natural order is the order of entries in a row."""
-    value = finite(value, "float")
-    return F.struct(index.alias("indices"), value.isNull().alias("missing"), value.alias("values"))
+def _unfold(rows: DataFrame, generator: Callable[[Column], Column]) -> DataFrame:
+    return rows.select(F.col("key_id").alias("keys"), generator(F.arrays_zip("indices", "values")))
 
 
 def _lists(entries: Column) -> list[Column]:
@@ -137,19 +144,21 @@ def _split_hot(
     return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
 
 
-def _entries(cells: DataFrame) -> DataFrame:
-    entry = _entry(F.col("indices"), F.col("values"))
-    return cells.select(F.col("keys").alias("key_id"), entry.alias("entry"))
+def _flat_entries(cells: DataFrame) -> DataFrame:
+    value = finite(F.col("values"), "float")
+    key = F.col("keys").alias("key_id")
+    return cells.select(key, "indices", value.isNull().alias("missing"), value.alias("values"))
 
 
 def _sorted_entries(cells: DataFrame) -> DataFrame:
-    gathered = F.sort_array(F.collect_list("entry"))
-    return _entries(cells).groupBy("key_id").agg(gathered.alias("entries"))
+    """A cell without an index adds no entry, but still gives its key a row."""
+    entry = F.when(F.col("indices").isNotNull(), F.struct(*_ENTRY_ORDER))
+    gathered = F.sort_array(F.collect_list(entry))
+    return _flat_entries(cells).groupBy("key_id").agg(gathered.alias("entries"))
 
 
-def _number_entries(cells: DataFrame) -> DataFrame:
-    flat = _entries(cells).select("key_id", "entry.*")
-    return number_rows(flat, ["indices", "missing", "values"], within=["key_id"])
+def _ordinary_rows(cells: DataFrame) -> DataFrame:
+    return _sorted_entries(cells).select("key_id", *_lists(F.col("entries")))
 
 
 def _cut(numbered: DataFrame, length: int) -> DataFrame:
@@ -161,9 +170,7 @@ def _cut(numbered: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _hot_chunks(cells: DataFrame) -> DataFrame:
-    return _cut(_number_entries(cells), HOT_KEY_ROWS.of(cells.sparkSession))
-
-
-def _whole_hot_rows(cells: DataFrame) -> DataFrame:
-    return join_chunks(_hot_chunks(cells))
+def _hot_pieces(cells: DataFrame) -> DataFrame:
+    """Sorted pieces of bounded but uneven length, whose ``chunk_no`` rises with holes."""
+    serial = with_rising_serial(_flat_entries(cells), ["key_id", *_ENTRY_ORDER], "position")
+    return _cut(serial, HOT_KEY_ROWS.of(cells.sparkSession))

@@ -8,8 +8,8 @@ from featureworks.models.exports import Exports
 from featureworks.runtime.files import Location
 from featureworks.runtime.parallel import concurrently
 from featureworks.runtime.scratch import scratch_path
-from featureworks.sources.csv import Paths
 from featureworks.sources.instances import read_instances
+from featureworks.sources.paths import Paths
 from featureworks.sources.publish import Versions
 from featureworks.sources.tfrecord import read_schema, write_schema
 

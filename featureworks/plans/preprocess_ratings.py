@@ -26,9 +26,10 @@ from featureworks.operators.sparse_rows import chunk_cells, group_cells
 from featureworks.operators.statistics import fit_scales
 from featureworks.runtime.files import Location
 from featureworks.runtime.parallel import cached, concurrently
-from featureworks.sources.csv import Dialect, Paths, read_csv
+from featureworks.sources.csv import Dialect, read_csv
 from featureworks.sources.csv_schema import read_header
 from featureworks.sources.decoded import Decoded
+from featureworks.sources.paths import Paths
 from featureworks.sources.publish import Versions
 from featureworks.sources.sparse_files import write_sparse_records, write_sparse_text
 from featureworks.sources.tfrecord import write_schema

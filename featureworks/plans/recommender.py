@@ -6,6 +6,7 @@ original ``id`` and its ``features``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -35,6 +36,7 @@ from featureworks.sources.publish import Versions, publish_table
 
 RECOMMENDATIONS, REPORT = "recommendations", "report.json"
 
+_HISTORY = "history.json"
 _FACTOR_TABLES = ("user_factors", "item_factors")
 _SWEEP_SCHEMA = "sweep int, loss double, rmse double"
 _TRIAL_SCHEMA = (
@@ -143,24 +145,31 @@ def refine_factors(
     factorizer = Factorizer(materialize(with_vector(cells, items)))
     if checkpoints.stamps():
         last = checkpoints.newest()
-        items, history = Factors.load(last).items, (last / "history.json").read_json()
+        items, history = Factors.load(last).items, (last / _HISTORY).read_json()
     else:
         items, history = factorizer.own_items(items), []
 
-    def save(factors: Factors, draft: Location) -> None:
-        factors.save(draft)
-        (draft / "history.json").write_json(history)
-
+    # Each checkpoint is written while the next sweep runs.
+    unwritten: list[Callable[[], Location]] = []
     last_sweep = settings.sweeps if stop_after is None else min(stop_after, settings.sweeps)
     while factorizer.cell_count and len(history) < last_sweep:
-        users, items, loss, error = factorizer.sweep(items, settings)
-        history.append((len(history) + 1, loss, error))
-        checkpoints.publish(partial(save, Factors(users, items)))
+        sweep, *_ = concurrently(spark, partial(factorizer.sweep, items, settings), *unwritten)
+        items, history = sweep.items, [*history, (len(history) + 1, sweep.loss, sweep.rmse)]
+        unwritten = [partial(_publish_sweep, checkpoints, Factors(sweep.users, items), history)]
+    concurrently(spark, *unwritten)
     if len(history) >= settings.sweeps and not finals.stamps():
-        finals.publish(partial(save, Factors.load(checkpoints.newest())))
+        _publish_sweep(finals, Factors.load(checkpoints.newest()), history)
     return small_table(spark, history, _SWEEP_SCHEMA)
 
 
+def _publish_sweep(versions: Versions, factors: Factors, history: list[tuple]) -> Location:
+    def write(draft: Location) -> None:
+        factors.save(draft)
+        (draft / _HISTORY).write_json(history)
+
+    return versions.publish(write)
+
+
 @dataclass(frozen=True)
 class FactorSearch:
     """The ranges of two of the :class:`FactorSettings`, and how many trials to run."""

@@ -16,6 +16,7 @@ from featureworks.functions.columns import column
 from featureworks.operators.interactions import Roles
 from featureworks.operators.sparse_rows import (
     SPARSE_ROW_SCHEMA,
+    compact_rows,
     drop_missing_entries,
     is_sound,
     merge_rows,
@@ -71,8 +72,7 @@ class SparseRowStore(RatingStore):
 
     def __init__(self, spark: SparkSession, path: str, roles: Roles, delivery: str = "delivery"):
         super().__init__(spark, path, roles, delivery)
-        in_pieces = partial(merge_rows, whole=False)
-        self.table = MergeTable(spark, f"{path}/rows", SPARSE_ROW_SCHEMA, in_pieces)
+        self.table = MergeTable(spark, f"{path}/rows", SPARSE_ROW_SCHEMA, compact_rows)
         self.unsound_rows = MergeTable(spark, f"{path}/unsound_rows", SPARSE_ROW_SCHEMA)
 
     def seed(self, rows: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featureworks.plans.preprocess_ratings import RATINGS_DIALECT
 from featureworks.queries import shared_sql as sql
 from featureworks.queries.tables import EXAMPLE_FILES, EXAMPLES, rating_schema, restored, table
-from featureworks.runtime.parallel import concurrently
+from featureworks.runtime.parallel import concurrently, spread
 from featureworks.runtime.scratch import scratch_path
 from featureworks.sources.archives import RestoredFiles, archived_name, data_lines
 from featureworks.sources.csv import decode_csv, read_csv, split_raw
@@ -22,11 +22,12 @@ from featureworks.sources.tfrecord import audit_archive, read_records
 
 def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, type and gap count of every column of every CSV file, judged from all its lines."""
-    described = (
-        describe_files(table(spark, data_dir, name)).select(F.lit(name).alias("source"), "*")
-        for name in ("rating_lines", "example_lines")
-    )
-    return reduce(DataFrame.union, described)
+
+    def described(name: str) -> DataFrame:
+        columns = describe_files(spread(table(spark, data_dir, name)))
+        return columns.select(F.lit(name).alias("source"), "*")
+
+    return described("rating_lines").union(described("example_lines"))
 
 
 CSV_COLUMN_TYPES_SQL = f"""
@@ -102,7 +103,7 @@ FROM (SELECT *, string_split(line, ',') AS p FROM rating_lines) WHERE line_no <>
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ratings lines that can become interactions, and list the others with a reason."""
-    lines = data_lines(table(spark, data_dir, "rating_lines"))
+    lines = spread(data_lines(table(spark, data_dir, "rating_lines")))
     decoded = decode_csv(lines, rating_schema(required=True), RATINGS_DIALECT)
     return decoded.store(scratch_path(spark, "rating-lines")).rejected()
 
@@ -131,7 +132,7 @@ def tfrecord_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfrecord_shard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each example shard, its first fault and how many records and bytes come before that."""
-    return audit_archive(table(spark, data_dir, "example_shards"))
+    return audit_archive(spread(table(spark, data_dir, "example_shards")))
 
 
 def json_instances_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = Loader(EXAMPLE_FILES.schema, EXAMPLE_FILES.label)
 
     def load(input_format: str, archive: RestoredFiles, mode: str) -> DataFrame:
-        paths = archive.paths("train-*" if mode == TRAIN else "eval-*")
+        paths = archive.paths(f"{'train' if mode == TRAIN else 'eval'}-*.{input_format}")
         loaded = loader.load(spark, paths, input_format, mode)
         tags = F.lit(input_format).alias("input_format"), F.lit(mode).alias("mode")
         return loaded.select(*tags, "features.*", *loaded.columns[1:])

@@ -23,10 +23,10 @@ from featureworks.queries import shared_sql as sql
 from featureworks.queries.tables import RATING_ROLES, rating_lists, restored, table
 from featureworks.runtime.scratch import materialize, scratch_path
 from featureworks.sources.sparse_files import (
+    publish_sparse_text,
     read_sparse_records,
     read_sparse_text,
     write_sparse_records,
-    write_sparse_text,
 )
 
 CHUNK_LENGTH = 1000
@@ -130,9 +130,9 @@ TRANSPOSED_LISTS_SQL = sql.sparse_rows(f"SELECT movie_id, user_id, rating FROM {
 
 def sparse_rows_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound sparse rows, written as text shards and read back."""
-    path = scratch_path(spark, "sparse-text")
-    write_sparse_text(rating_lists(spark, data_dir).where(is_sound()), path)
-    return read_sparse_text(spark, path)
+    sound = rating_lists(spark, data_dir).where(is_sound())
+    published = publish_sparse_text(sound, scratch_path(spark, "sparse-text"))
+    return read_sparse_text(spark, published.path)
 
 
 SOUND_ROWS_SQL = f"""

@@ -14,13 +14,14 @@ from featureworks.operators.splits import split_by_key
 from featureworks.plans.predict import predict, read_predictions
 from featureworks.queries import shared_sql as sql
 from featureworks.queries.tables import EXAMPLES, exports, newest_transform, restored, table
+from featureworks.runtime.parallel import spread
 from featureworks.runtime.scratch import scratch_path
 from featureworks.sources.instances import decode_instances
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest export's prediction for every example."""
-    return exports(spark, data_dir).load().predict(table(spark, data_dir, "examples"))
+    return exports(spark, data_dir).load().predict(spread(table(spark, data_dir, "examples")))
 
 
 EXAMPLE_PREDICTIONS_SQL = f"SELECT id, prediction FROM {sql.predictions('examples')}"
@@ -103,9 +104,9 @@ SELECT *, outside / nullif(instances - gaps, 0) AS outside_share FROM (
 
 
 def _eval_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_by_key(table(spark, data_dir, "examples"), ["id"])[1]
+    return spread(split_by_key(table(spark, data_dir, "examples"), ["id"])[1])
 
 
 def _instances(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = table(spark, data_dir, "instance_lines")
+    lines = spread(table(spark, data_dir, "instance_lines"))
     return decode_instances(lines, EXAMPLES.instance_schema).rows()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks import cli
 from featureworks.functions.numbers import without_noise
 from featureworks.models.factorization import FactorSettings, fold_in, with_vector
 from featureworks.operators.interactions import mean_cells
@@ -14,7 +15,7 @@ from featureworks.operators.splits import sides, write_split
 from featureworks.operators.top_k import score_cells, score_summary, top_k, top_k_others
 from featureworks.plans import recommender
 from featureworks.queries import shared_sql as sql
-from featureworks.queries.tables import RATING_ROLES, movie_factors, table, user_factors
+from featureworks.queries.tables import RATING_ROLES, movie_factors, restored, table, user_factors
 from featureworks.runtime.scratch import scratch_path
 from featureworks.sources.publish import publish_table
 
@@ -191,5 +192,14 @@ def train_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet((published / recommender.RECOMMENDATIONS).path).toDF(*LIST_COLUMNS)
 
 
+def ratings_to_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the recommender's three commands on the ratings files: ten unrated movies per user."""
+    common = ["--model", "recommender", "--workspace", scratch_path(spark, "workspace")]
+    files = restored(spark, data_dir, "rating_lines").paths()
+    cli.run(spark, ["preprocess", *common, "--schema", "timestamp long", "--input", *files])
+    cli.run(spark, ["train", *common, "--train-share", "1"])
+    return spark.read.parquet(cli.run(spark, ["predict", *common])).toDF(*LIST_COLUMNS)
+
+
 def _mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_cells(RATING_ROLES.rated_cells(table(spark, data_dir, "ratings")))

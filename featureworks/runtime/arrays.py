@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +75,13 @@ def rebatch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             held, held_bytes = [], 0
     if held:
         yield pa.concat_batches(held)
+
+
+def cut_by_elements(
+    batches: Iterable[pa.RecordBatch], lists: str, elements: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the list column ``lists`` has about ``elements`` elements in each."""
+    for batch in filter(len, batches):
+        shares = offsets(list_lengths(batch[lists]))[:-1] // elements
+        cuts = [*np.unique(shares, return_index=True)[1], len(batch)]
+        yield from (batch[start:end] for start, end in pairwise(cuts))

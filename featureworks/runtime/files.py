@@ -7,6 +7,8 @@ it. So nothing here can delete a path that a caller, a setting or an earlier run
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -76,11 +78,8 @@ class Location:
 
     def read_bytes(self) -> bytes:
         """The whole content of a small file."""
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def read_json(self) -> Any:
         """The parsed content of a small JSON file."""
@@ -90,12 +89,11 @@ class Location:
         """Create this file. Readers see all of it or nothing, and an existing file is an error."""
         draft = Owned(self.spark, (self.parent / unique_name("_draft")).path)
         stream = self._file_system.create(draft._hadoop_path, False)
-        try:
-            for start in range(0, len(content), _TRANSFER_BYTES):
-                stream.write(content[start : start + _TRANSFER_BYTES])
-        finally:
-            stream.close()
-        return draft.rename(self)
+        with draft.removed_on_error():
+            with closing(stream):
+                for start in range(0, len(content), _TRANSFER_BYTES):
+                    stream.write(content[start : start + _TRANSFER_BYTES])
+            return draft.rename(self)
 
     def write_json(self, content: Any) -> Owned:
         """Create this file holding ``content`` as one line of JSON."""
@@ -123,6 +121,15 @@ class Owned(Location):
         """Delete now."""
         self._file_system.delete(self._hadoop_path, True)
 
+    @contextmanager
+    def removed_on_error(self) -> Iterator[Owned]:
+        """Delete if the block fails."""
+        try:
+            yield self
+        except BaseException:
+            self.remove()
+            raise
+
     def remove_at_exit(self) -> None:
         """Delete when the application ends."""
         self._file_system.deleteOnExit(self._hadoop_path)

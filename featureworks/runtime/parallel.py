@@ -40,3 +40,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, StringType, StructType
@@ -22,12 +25,19 @@ from featureworks.functions.csv_fields import (
     parse_whole_part,
     split_fields,
 )
-from featureworks.sources.decoded import Decoded, source_file_name
+from featureworks.sources.decoded import Decoded
+from featureworks.sources.paths import Paths, as_list, source_file_name
+from featureworks.sources.shards import file_system
 
-Paths = str | Sequence[str]
+# Each codec with the file suffix by which Spark recognises it, and Arrow's name for it.
+CODECS = {
+    "gzip": (".gz", "gzip"),
+    "zlib": (".deflate", "gzip"),
+    "bzip2": (".bz2", "bz2"),
+    "zstd": (".zst", "zstd"),
+}
 
-# The file suffix by which Spark recognises each codec.
-CODEC_SUFFIXES = {"gzip": ".gz", "deflate": ".deflate", "bzip2": ".bz2", "zstd": ".zst"}
+_BATCH_CHARACTERS = 4 << 20
 
 # A Unicode noncharacter after a unit separator: a delimiter that splits nothing.
 _NO_DELIMITER = "\x1f\ufdd0"
@@ -42,7 +52,7 @@ class Dialect:
         quote: The character that protects a field, or ``None`` if there is no quoting.
         header: Whether every file starts with a line of names.
         missing: A token that, like an empty field, means a gap.
-        compression: The codec that all files must use; by default each file's suffix decides.
+        compression: The codec of all files; by default each file's suffix decides.
         cut_fractions: Let integer columns hold any number, and drop its fraction.
         float_range: Reject numbers that a 32-bit float, as used in training, cannot hold.
     """
@@ -60,8 +70,8 @@ class Dialect:
             raise ValueError("the delimiter and the quote must be two different single characters")
         if self.delimiter in "+-.0123456789" or {self.delimiter, self.quote} & set(self.missing):
             raise ValueError("the delimiter and the quote cannot occur in numbers or gaps")
-        if self.compression not in (None, *CODEC_SUFFIXES):
-            raise ValueError(f"compression must be one of {list(CODEC_SUFFIXES)}")
+        if self.compression not in (None, *CODECS):
+            raise ValueError(f"compression must be one of {list(CODECS)}")
 
     def fields(self, line: Column) -> Column:
         """The fields of a line, or null if it is badly quoted."""
@@ -102,11 +112,6 @@ class Dialect:
 DEFAULT_DIALECT = Dialect()
 
 
-def as_list(paths: Paths) -> list[str]:
-    """One path or pattern, or several, as a list."""
-    return [paths] if isinstance(paths, str) else list(paths)
-
-
 def read_data_lines(
     spark: SparkSession, paths: Paths, dialect: Dialect = DEFAULT_DIALECT
 ) -> DataFrame:
@@ -116,13 +121,29 @@ def read_data_lines(
         as_list(paths), header=dialect.header, sep=_NO_DELIMITER, quote="", escape=""
     )
     if dialect.compression:
-        suffix = CODEC_SUFFIXES[dialect.compression]
-        stray = next((name for name in scan.inputFiles() if not name.endswith(suffix)), None)
-        if stray:
-            raise ValueError(f"{dialect.compression} files must end in {suffix}, unlike {stray}")
+        suffix, codec = CODECS[dialect.compression]
+        if not all(name.endswith(suffix) for name in scan.inputFiles()):
+            return _decompressed_lines(spark, paths, codec, dialect.header)
     return scan.select(source_file_name(), "line")
 
 
+def _decompressed_lines(spark: SparkSession, paths: Paths, codec: str, header: bool) -> DataFrame:
+    """The data lines of files whose names hide their codec from Spark, streamed by tasks."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+            system, path = file_system(uri)
+            with io.TextIOWrapper(system.open_input_stream(path, codec), "utf-8-sig") as text:
+                if header:
+                    text.readline()
+                while lines := text.readlines(_BATCH_CHARACTERS):
+                    name = pa.repeat(path.rpartition("/")[2], len(lines))
+                    yield pa.record_batch({"file_name": name, "line": pc.utf8_rtrim(lines, "\n")})
+
+    files = spark.read.format("binaryFile").load(as_list(paths)).select("path")
+    return files.mapInArrow(read, "file_name string, line string").where(F.trim("line") != "")
+
+
 def split_raw(lines: DataFrame, names: Sequence[str], delimiter: str = ",") -> DataFrame:
     """Replace ``line`` by text columns, splitting at every delimiter without regard to quotes.
 

@@ -15,7 +15,8 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from featureworks.functions.columns import compute_once
 from featureworks.functions.csv_fields import parse_integer, parse_number
 from featureworks.sources.archives import data_lines, header_lines
-from featureworks.sources.csv import DEFAULT_DIALECT, Dialect, Paths, as_list, read_data_lines
+from featureworks.sources.csv import DEFAULT_DIALECT, Dialect, read_data_lines
+from featureworks.sources.paths import Paths, as_list, literal_path
 
 # How many lines at the head of a file fix a training schema.
 HEAD_LINES = 1000
@@ -31,8 +32,7 @@ def read_header(spark: SparkSession, paths: Paths, dialect: Dialect = DEFAULT_DI
     """
     files = map(unquote, spark.read.text(as_list(paths)).inputFiles())
     for path in sorted(files, key=lambda path: (path.rpartition("/")[2], path)):
-        literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in path)
-        first = spark.read.text(literal).select(dialect.fields(F.col("value"))).first()
+        first = spark.read.text(literal_path(path)).select(dialect.fields(F.col("value"))).first()
         if first is None:
             continue
         if first[0] is None:

@@ -11,8 +11,9 @@ from pyspark.sql.types import BooleanType, NumericType, StringType, StructField,
 from featureworks.functions.columns import column, require_columns
 from featureworks.functions.numbers import is_finite
 from featureworks.functions.text import text_or_empty
-from featureworks.sources.csv import DEFAULT_DIALECT, Dialect, Paths, read_csv
+from featureworks.sources.csv import DEFAULT_DIALECT, Dialect, read_csv
 from featureworks.sources.csv_schema import read_header
+from featureworks.sources.paths import Paths
 from featureworks.sources.tfrecord import read_records, stored_type
 
 CSV, TFRECORDS = FORMATS = ("csv", "tfrecords")

@@ -13,13 +13,6 @@ OUTCOME = "outcome"
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row of a file scan comes from."""
-    encoded = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
-
-
 @dataclass(frozen=True)
 class Decoded:
     """Columns that say where a line is from, then ``line``, ``record`` and ``reason``.

@@ -15,8 +15,8 @@ from pyspark.sql.types import (
 
 from featureworks.functions.columns import column, compute_once
 from featureworks.functions.numbers import is_finite
-from featureworks.sources.csv import Paths, as_list
-from featureworks.sources.decoded import Decoded, source_file_name
+from featureworks.sources.decoded import Decoded
+from featureworks.sources.paths import Paths, as_list, source_file_name
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -53,7 +53,8 @@ def decode_instances(lines: DataFrame, schema: StructType) -> Decoded:
         .add("end_of_line", "boolean")
         .add("corrupt", "string")
     )
-    is_object = F.schema_of_variant(F.try_parse_json("line")).startswith("OBJECT")
+    untyped = F.try_variant_get(F.try_parse_json(wrapped), "$.objects[0]", "variant")
+    is_object = F.schema_of_variant(untyped).startswith("OBJECT")
     is_single = F.col("_parsed.end_of_line") & (F.size("_parsed.objects") == 1)
     reason = (
         F.when(F.col("_parsed.corrupt").isNotNull(), F.when(is_object, "type").otherwise("json"))

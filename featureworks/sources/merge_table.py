@@ -76,6 +76,7 @@ class MergeTable:
         self._commits = Location(spark, f"{path}/commits")
         self._schema = schema
         self._combine = combine or (lambda rows: rows)
+        self._known = _Commit()
         self._written: dict[str, Owned] = {}
         self._replaced: deque[list[Owned]] = deque()
 
@@ -97,16 +98,17 @@ class MergeTable:
         if absorbed:
             rows = self._scan(absorbed, last).unionByName(rows)
 
-        folder = self._data.new_folder(f"merge-{last.version + 1}")
         combined = self._combine(rows)
-        combined.write.mode("append").parquet(folder.path)
+        with self._data.new_folder(f"merge-{last.version + 1}").removed_on_error() as folder:
+            combined.write.mode("append").parquet(folder.path)
         commit = _Commit(
             version=last.version + 1,
             folders=[*kept, (folder.name, batches)],
             batches=_including(last.batches, batch),
             schema=combined.schema.jsonValue(),
         )
-        (self._commits / f"{commit.version:012d}.json").write_json(asdict(commit))
+        self._commit_file(commit.version).write_json(asdict(commit))
+        self._known = commit
         self._written[folder.name] = folder
         self._retire(absorbed)
         return True
@@ -125,8 +127,13 @@ class MergeTable:
         return self._scan([name for name, _ in commit.folders], commit)
 
     def _last_commit(self) -> _Commit:
-        names = self._commits.names()
-        return _Commit(**(self._commits / names[-1]).read_json()) if names else _Commit()
+        """Commits are only listed when there is one that this object has not seen."""
+        if self._commit_file(self._known.version + 1).exists():
+            self._known = _Commit(**(self._commits / self._commits.names()[-1]).read_json())
+        return self._known
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:012d}.json"
 
     def _scan(self, names: list[str], commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema) if commit.schema else self._schema

@@ -7,7 +7,7 @@ newest complete one.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +79,8 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-@contextmanager
-def _draft(parent: Location) -> Iterator[Owned]:
-    draft = parent.new_folder("_draft")
-    try:
-        yield draft
-    except BaseException:
-        draft.remove()
-        raise
+def _draft(parent: Location) -> AbstractContextManager[Owned]:
+    return parent.new_folder("_draft").removed_on_error()
 
 
 def _complete(draft: Owned, target: Location) -> None:

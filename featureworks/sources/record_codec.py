@@ -51,16 +51,16 @@ def decode_examples(payloads: Spans, schema: pa.Schema) -> list[pa.Array]:
     column_of_entry = np.full(len(entries.owner), -1)
     column_of_entry[keys.owner] = pc.index_in(_binary(data, keys), names).fill_null(-1).to_numpy()
 
-    columns = []
-    for number, field in enumerate(schema):
-        # Should a record repeat a name, its last entry counts.
-        chosen = np.full(count, -1)
-        named = np.flatnonzero(column_of_entry == number)
-        np.maximum.at(chosen, entries.owner[named], named)
-        own = lists.where(chosen[entries.owner[lists.owner]] == lists.owner)
-        own = own._replace(owner=entries.owner[own.owner])
-        columns.append(_decode_feature(data, own, field, count))
-    return columns
+    # Should a record repeat a name, its last entry counts. Unknown names share a spare column.
+    last_entry = np.full((count, len(schema) + 1), -1)
+    np.maximum.at(last_entry, (entries.owner, column_of_entry), np.arange(len(entries.owner)))
+    records, numbers = entries.owner[lists.owner], column_of_entry[lists.owner]
+    numbers[last_entry[records, numbers] != lists.owner] = -1
+    lists = lists._replace(owner=records)
+    return [
+        _decode_feature(data, lists.where(numbers == number), field, count)
+        for number, field in enumerate(schema)
+    ]
 
 
 def _is_list(data_type: pa.DataType) -> bool:
@@ -86,6 +86,8 @@ def _wrap(number: int, bodies: pa.Array) -> pa.Array:
 
 def _encode_varints(numbers: np.ndarray) -> pa.Array:
     numbers = numbers.astype(np.int64).view(np.uint64)
+    if numbers.max(initial=0) < 128:
+        return to_binary(numbers.astype(np.uint8), np.ones(len(numbers), int))
     limits = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
     widths = np.searchsorted(limits, numbers, side="right") + 1
     shifts = (positions_within(widths) * 7).astype(np.uint64)
@@ -123,8 +125,11 @@ class _Fields(NamedTuple):
     start: np.ndarray
     end: np.ndarray
 
-    def where(self, selection: np.ndarray) -> _Fields:
-        return _Fields(*(part[selection] for part in self))
+    def take(self, positions: np.ndarray) -> _Fields:
+        return _Fields(*(part.take(positions) for part in self))
+
+    def where(self, keep: np.ndarray) -> _Fields:
+        return self if keep.all() else self.take(np.flatnonzero(keep))
 
     def numbered(self, number: int) -> _Fields:
         return self.where(self.number == number)
@@ -132,24 +137,26 @@ class _Fields(NamedTuple):
 
 def _children(data: np.ndarray, parents: _Fields) -> _Fields:
     """The fields inside each parent. All parents advance together, one field per step."""
-    found = [parents.where(slice(0))]
-    rest = parents.where(parents.start < parents.end)
+    found, rest = [], parents.where(parents.start < parents.end)
     while len(rest.owner):
         tag, content = _read_varints(data, rest.start)
         value, after = _read_varints(data, content)
-        wire = tag & 7
-        start = np.where(wire == _DELIMITED, after, content)
-        end = np.select(
-            [wire == _DELIMITED, wire == _VARINT, wire == _FIXED32, wire == _FIXED64],
-            [after + value, after, content + 4, content + 8],
-            default=-1,
-        )
+        wire, start, end = tag & 7, after, after + value
+        if (wire != _DELIMITED).any():
+            start = np.where(wire == _DELIMITED, start, content)
+            end = np.select(
+                [wire == _DELIMITED, wire == _VARINT, wire == _FIXED32, wire == _FIXED64],
+                [end, after, content + 4, content + 8],
+                default=-1,
+            )
         if ((end < start) | (end > rest.end)).any():
             raise ValueError("a record has valid checksums but is not an Example message")
         found.append(_Fields(rest.owner, tag >> 3, start, end))
         rest = rest._replace(start=end).where(end < rest.end)
+    if len(found) < 2:
+        return found[0] if found else rest
     fields = _Fields(*map(np.concatenate, zip(*found)))
-    return fields.where(np.argsort(fields.start, kind="stable"))
+    return fields.take(np.argsort(fields.start, kind="stable"))
 
 
 def _read_varints(data: np.ndarray, cursor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,12 +7,13 @@ little-endian. A checksum is a masked CRC-32C of 4 bytes.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from featureworks.runtime.arrays import binary_bytes, offsets, positions_within, to_binary
 
@@ -25,8 +26,10 @@ HEADER_BYTES = 12
 FRAMING_BYTES = 16
 OK, TRUNCATED, BAD_LENGTH, BAD_PAYLOAD = "ok", "truncated", "bad_length", "bad_payload"
 
-_BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+
 _STRIDE = 32
+_CACHED_STRIDES = 512
 
 
 class Spans(NamedTuple):
@@ -36,52 +39,63 @@ class Spans(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
 
-
-def _byte_table() -> np.ndarray:
-    table = np.arange(256, dtype=np.uint32)
-    for _ in range(8):
-        table = (table >> 1) ^ (table & 1) * np.uint32(CRC_POLYNOMIAL)
-    return table
+    @classmethod
+    def joined(cls, parts: Sequence[Spans]) -> Spans:
+        """The ranges of several buffers as ranges of one."""
+        shifts = offsets(np.array([len(part.data) for part in parts]))
+        moved = [(data, starts + by, ends + by) for (data, starts, ends), by in zip(parts, shifts)]
+        return cls(*map(np.concatenate, zip(*moved)))
 
 
-def _stride_table() -> np.ndarray:
-    """What ``_STRIDE`` zero bytes do to a CRC state, for each value of each of its four bytes."""
-    states = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
-    for _ in range(_STRIDE):
-        states = _BYTE_TABLE[states & 0xFF] ^ (states >> 8)
+def _zero_bytes(states: np.ndarray, count: int) -> np.ndarray:
+    """CRC states after ``count`` further bytes of zeros."""
+    for _ in range(8 * count):
+        states = (states >> 1) ^ (states & 1) * np.uint32(CRC_POLYNOMIAL)
     return states
 
 
-_BYTE_TABLE = _byte_table()
-_STRIDE_TABLE = _stride_table()
+_BYTES = np.arange(256, dtype=np.uint32)
+
+# What each byte at each place in a stride adds to the stride's CRC.
+_PLACE_TABLE = np.concatenate([_zero_bytes(_BYTES, _STRIDE - at) for at in range(_STRIDE)])
+
+# What the initial state adds to a first stride of each length.
+_START_TABLE = np.concatenate([_zero_bytes(~_BYTES[:1], length) for length in range(_STRIDE)])
+
+# What one stride of zeros does to a state, for each value of each of its four bytes.
+_STRIDE_TABLE = np.stack([_zero_bytes(_BYTES << shift, _STRIDE) for shift in (0, 8, 16, 24)])
 
 
 def _advance(table: np.ndarray, states: np.ndarray) -> np.ndarray:
-    low = table[0][states & 0xFF] ^ table[1][(states >> 8) & 0xFF]
-    return low ^ table[2][(states >> 16) & 0xFF] ^ table[3][states >> 24]
+    low = table[0].take(states & 0xFF) ^ table[1].take((states >> 8) & 0xFF)
+    return low ^ table[2].take((states >> 16) & 0xFF) ^ table[3].take(states >> 24)
 
 
 def checksums(spans: Spans) -> np.ndarray:
     """The masked CRC-32C of every span.
 
-    A CRC is linear. So spans are cut into short strides that all advance together, and each stride
-    is then moved to its place in its span. Many short spans and one long one are equally fast.
+    A CRC is linear. So spans are cut from their end into short strides, all strides are summed from
+    a table, and each is then moved to its place. Many short spans are as fast as a long one.
     """
     data, starts, ends = spans
-    strides = (ends - starts) // _STRIDE + 1
-    behind = positions_within(strides)
-    cursor = np.repeat(ends, strides) - (behind + 1) * _STRIDE
-    padding = np.repeat(starts, strides) - cursor
-    state = np.where(padding > 0, np.uint32(0xFFFFFFFF), np.uint32(0))
-    for step in range(_STRIDE if len(data) else 0):
-        mixed = state.astype(np.uint8) ^ data.take(cursor + step, mode="clip")
-        np.copyto(state, _BYTE_TABLE.take(mixed) ^ (state >> 8), where=padding <= step)
+    full, rest = np.divmod(ends - starts, _STRIDE)
+    behind, bounds = positions_within(full + 1), offsets(full + 1)
+    windows = sliding_window_view(np.concatenate([np.zeros(_STRIDE, np.uint8), data]), _STRIDE)
+    strides, places = windows[np.repeat(ends, full + 1) - behind * _STRIDE], np.arange(_STRIDE)
+    strides[bounds[1:] - 1] *= places >= _STRIDE - rest[:, None]
+
+    states = np.empty(len(strides), np.uint32)
+    for at in range(0, len(strides), _CACHED_STRIDES):
+        part = slice(at, at + _CACHED_STRIDES)
+        entries = np.add(strides[part].T, places[:, None] * 256, order="C")
+        states[part] = np.bitwise_xor.reduce(_PLACE_TABLE.take(entries, mode="wrap"))
+    states[bounds[1:] - 1] ^= _START_TABLE[rest]
 
     table = _STRIDE_TABLE
     while behind.any():
-        state = np.where(behind & 1, _advance(table, state), state)
+        states = np.where(behind & 1, _advance(table, states), states)
         table, behind = _advance(table, table), behind >> 1
-    crc = ~np.bitwise_xor.reduceat(state, offsets(strides)[:-1])
+    crc = ~np.bitwise_xor.reduceat(states, bounds[:-1])
     return ((crc >> MASK_ROTATION) | (crc << (32 - MASK_ROTATION))) + np.uint32(MASK_OFFSET)
 
 
@@ -127,7 +141,7 @@ class FrameWalk:
         while self.status == OK and self.offset < self._stop:
             needed = self._next_frame_bytes()
             if self.status == OK:
-                wanted = max(needed, min(_BLOCK_BYTES, self._stop - self.offset))
+                wanted = max(needed, min(BLOCK_BYTES, self._stop - self.offset))
                 yield self._take(self._file.read_at(wanted, self.offset))
 
     def finish(self) -> FrameWalk:
@@ -137,12 +151,15 @@ class FrameWalk:
         return self
 
     def _next_frame_bytes(self) -> int:
-        """Check the next header before its length is trusted with an allocation."""
+        """The size of the next frame. One beyond the block or the file is checked before use."""
         header = np.frombuffer(self._file.read_at(HEADER_BYTES, self.offset), np.uint8)
         needed = int.from_bytes(header[:8].tobytes(), "little") + FRAMING_BYTES
+        remaining = self._file.size() - self.offset
+        if needed <= min(BLOCK_BYTES, remaining):
+            return needed
         if len(header) == HEADER_BYTES and not _headers_at(header, np.array([0]))[0]:
             self.status = BAD_LENGTH
-        elif self.offset + needed > self._file.size():
+        elif needed > remaining:
             self.status = TRUNCATED
         return needed
 

@@ -6,13 +6,15 @@ In both formats a row has the fields ``keys`` (a list holding the one key), ``in
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.numbers import finite
 from featureworks.runtime.arrays import binary_bytes
 from featureworks.runtime.files import Location
-from featureworks.sources.publish import staged
+from featureworks.sources.publish import Versions, staged
 from featureworks.sources.shards import write_shards
 from featureworks.sources.tfrecord import read_records, write_records
 
@@ -23,11 +25,13 @@ _FIELDS = "keys array<long>, indices array<long>, values array<float>"
 
 def write_sparse_text(rows: DataFrame, path: str) -> None:
     """Write the new folder ``path`` of ``.txt`` shards. Missing values are written as null."""
-    values = F.transform("values", lambda value: finite(value, "float"))
-    fields = _fields(rows.withColumn("values", values))
-    lines = fields.select(F.concat(F.to_json(F.struct("*")), F.lit("\n")).alias("line"))
     with staged(Location(rows.sparkSession, path)) as draft:
-        write_shards(lines, draft, TEXT_SUFFIX, lambda batch: binary_bytes(batch["line"])[0])
+        _write_lines(rows, draft)
+
+
+def publish_sparse_text(rows: DataFrame, output: str) -> Location:
+    """Like :func:`write_sparse_text`, as a new version that takes the place of earlier ones."""
+    return Versions(rows.sparkSession, output).publish(partial(_write_lines, rows))
 
 
 def read_sparse_text(spark: SparkSession, path: str) -> DataFrame:
@@ -45,6 +49,13 @@ def read_sparse_records(spark: SparkSession, path: str, *, origin: bool = False)
     return _rows(read_records(spark, path, strict=True, origin=origin))
 
 
+def _write_lines(rows: DataFrame, draft: Location) -> None:
+    values = F.transform("values", lambda value: finite(value, "float"))
+    fields = _fields(rows.withColumn("values", values))
+    lines = fields.select(F.concat(F.to_json(F.struct("*")), F.lit("\n")).alias("line"))
+    write_shards(lines, draft, TEXT_SUFFIX, lambda batch: binary_bytes(batch["line"])[0])
+
+
 def _fields(rows: DataFrame) -> DataFrame:
     return rows.select(F.array("key_id").alias("keys"), "indices", "values")
 

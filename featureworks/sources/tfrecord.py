@@ -20,10 +20,10 @@ from featureworks.functions.columns import column
 from featureworks.runtime.files import Location
 from featureworks.runtime.limits import RECORD_SPLIT_BYTES
 from featureworks.runtime.scratch import materialize
-from featureworks.sources.csv import Paths, as_list
+from featureworks.sources.paths import Paths, as_list
 from featureworks.sources.publish import staged
 from featureworks.sources.record_codec import decode_examples, encode_examples
-from featureworks.sources.record_frames import OK, FrameWalk, find_frame, frame
+from featureworks.sources.record_frames import BLOCK_BYTES, OK, FrameWalk, Spans, find_frame, frame
 from featureworks.sources.shards import SHARD_BYTES, file_system, write_shards
 
 SUFFIX = ".tfrecords"
@@ -100,18 +100,9 @@ def read_records(
     names = output.names
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for span, file in _opened(batches):
-            walk = FrameWalk(file, span["start"], span["stop"])
-            for payloads in walk:
-                columns = decode_examples(payloads, feature_types)
-                if origin:
-                    size, last = len(payloads.starts), span["first_record"] + walk.records
-                    name = pa.repeat(span["path"].rpartition("/")[2], size)
-                    lengths = payloads.ends - payloads.starts
-                    columns = [name, np.arange(last - size, last), lengths, *columns]
-                yield pa.record_batch(columns, names)
-            if strict and walk.status != OK:
-                raise OSError(f"{span['path']} is damaged at byte {walk.offset}: {walk.status}")
+        for origins, payloads in _payload_blocks(batches, strict):
+            columns = decode_examples(payloads, feature_types)
+            yield pa.record_batch([*(origins.columns if origin else []), *columns], names)
 
     return _spans(spark, paths).mapInArrow(read, output)
 
@@ -157,10 +148,25 @@ def _audit_report(walks: DataFrame) -> DataFrame:
     )
 
 
+def _list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``path`` and ``length`` of every file.
+
+    Spark would look up each match of a pattern in a task of its own. For a pattern over shard names
+    it is far cheaper to list their folder once and filter.
+    """
+    reader, paths = spark.read.format("binaryFile"), as_list(paths)
+    if len(paths) == 1 and paths[0].endswith(f"*{SUFFIX}") and "/" in paths[0]:
+        folder, _, names = paths[0].rpartition("/")
+        listed = spark.read.format("binaryFile").load(folder, pathGlobFilter=names)
+        if not listed.isEmpty():
+            return listed.select("path", "length")
+    return reader.load(paths).select("path", "length")
+
+
 def _spans(spark: SparkSession, paths: Paths) -> DataFrame:
     """Units of work: ``path``, the byte range ``start`` to ``stop``, and its ``first_record``."""
     split_bytes = RECORD_SPLIT_BYTES.of(spark)
-    files = spark.read.format("binaryFile").load(as_list(paths)).select("path", "length")
+    files = _list_files(spark, paths)
     is_large = F.col("length") > split_bytes
     whole = files.where(~is_large).select(
         "path",
@@ -212,6 +218,28 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Native
                 yield span, file
 
 
+def _payload_blocks(
+    batches: Iterator[pa.RecordBatch], strict: bool
+) -> Iterator[tuple[pa.RecordBatch, Spans]]:
+    """Readable payloads with their origins. Small files share a block, which decodes faster."""
+    origins, held = [], []
+    for span, file in _opened(batches):
+        walk = FrameWalk(file, span["start"], span["stop"])
+        for payloads in walk:
+            size, last = len(payloads.starts), span["first_record"] + walk.records
+            name = pa.repeat(span["path"].rpartition("/")[2], size)
+            columns = [name, np.arange(last - size, last), payloads.ends - payloads.starts]
+            origins.append(pa.record_batch(columns, _ORIGIN.names))
+            held.append(payloads)
+            if sum(len(part.data) for part in held) >= BLOCK_BYTES:
+                yield pa.concat_batches(origins), Spans.joined(held)
+                origins, held = [], []
+        if strict and walk.status != OK:
+            raise OSError(f"{span['path']} is damaged at byte {walk.offset}: {walk.status}")
+    if held:
+        yield pa.concat_batches(origins), Spans.joined(held)
+
+
 def _walk(path: str, file: pa.NativeFile, start: int, stop: int) -> dict:
     walk = FrameWalk(file, start, stop).finish()
     return {

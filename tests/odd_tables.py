@@ -19,7 +19,7 @@ LONG, INT, DOUBLE, FLOAT, TEXT = pa.int64(), pa.int32(), pa.float64(), pa.float3
 NUMBERS = ("spend_sum", "hours_sum", "transactions", "risk_summary", "flat")
 USERS = [2**24, 2**24 + 1, 2**53 + 1, 2**63 - 1, -5, 0, *range(1, 25)]
 MOVIES = [4127, 2**40, -1, *range(100, 117)]
-WORDS = ["a", "A", " a", "a ", "é", "é", "\U0001d55c", "ｚ", "NA", "null", "007", "", None]
+WORDS = ["a", "A", " a", "a ", "é", "e\u0301", "\U0001d55c", "ｚ", "NA", "null", "007", "", None]
 REFERRERS = ['x,"y"', "back\\slash", "two\nlines", "long" * 900, *(f"site{i}" for i in range(60))]
 
 _LINES = {"file_name": TEXT, "line_no": LONG, "line": TEXT}

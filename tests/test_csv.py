@@ -1,16 +1,27 @@
 """Reading CSV lines and files, and finding their schema."""
 
+import bz2
 import gzip
 import random
 import re
+import zlib
 from decimal import Decimal
+from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from featureworks.sources.archives import archived_name, restore_lines
-from featureworks.sources.csv import Dialect, decode_csv, read_csv, read_data_lines, split_raw
+from featureworks.sources.csv import (
+    CODECS,
+    Dialect,
+    decode_csv,
+    read_csv,
+    read_data_lines,
+    split_raw,
+)
 from featureworks.sources.csv_schema import check_files, infer_schema, read_header
 from tests.compare import assert_rows, rows_of
 
@@ -23,7 +34,7 @@ FIELDS = [
     *("", '""', "7", "-7", "+7", "007", " 7 ", '"7"', "7.9", "-0.5", "7.", ".7", "1e3", "15E-1"),
     *("0.99999999999999999999999", "9223372036854775807.9", "9223372036854775808", "0e999999"),
     *("-9223372036854775808", "1e-999999", "3.4e38", "3.5e38", "NaN", "1d", "0x1", "\t7", "٧", " "),
-    *("NA", "a b", '"a,b"', '"a""b"', '"', 'a"b', '"a" ', '"""', "\\", "é "),
+    *("NA", "a b", '"a,b"', '"a""b"', '"', 'a"b', '"a" ', '"""', "\\", "é\u2028"),
 ]
 
 
@@ -84,9 +95,9 @@ def test_each_header_is_skipped_and_other_lines_are_counted(spark, tmp_path):
     (tmp_path / "b.csv").write_text("id,name,score\n2,#y,\n3")
     lines = read_csv(spark, f"{tmp_path}/*.csv", SCHEMA).store(str(tmp_path / "stored"))
     assert_rows(lines.accepted(), [("a 1%.csv", 1, "x", 2.0), ("b.csv", 2, "#y", None)])
-    assert_rows(lines.rejected(), [("a 1%.csv", "id,name,score", "number"), ("b.csv", "3", "fields")])
     rejected = [("a 1%.csv", "id,name,score", "number"), ("b.csv", "3", "fields")]
     assert_rows(lines.rejected(), rejected)
+    assert lines.counts == {"accepted": 2, "rejected": 2}
     assert lines.keyed("id").columns == ["file_name", "key_id", "record"]
     assert lines.keyed(None).columns == ["file_name", "record"]
 
@@ -111,10 +122,20 @@ def test_without_quoting_quotes_are_text(make):
     assert_rows(rows, [(1, '"a', 2.0)])
 
 
-def test_impossible_requests_are_refused(spark, make, tmp_path):
-    (tmp_path / "plain.csv").write_text("id\n")
-    with pytest.raises(ValueError, match="must end in .gz"):
-        read_data_lines(spark, str(tmp_path), Dialect(compression="gzip"))
+@pytest.mark.parametrize("named", [True, False], ids=["with suffix", "without suffix"])
+@pytest.mark.parametrize("codec", CODECS)
+def test_compressed_files_are_read_whatever_their_names(spark, tmp_path, codec, named):
+    zstd = partial(pa.compress, codec="zstd", asbytes=True)
+    compress = {"gzip": gzip.compress, "zlib": zlib.compress, "bzip2": bz2.compress, "zstd": zstd}
+    name = "part" + CODECS[codec][0] * named
+    (tmp_path / name).write_bytes(compress[codec]("head\r\n é \r\n\nlast".encode()))
+    lines = read_data_lines(spark, str(tmp_path), Dialect(compression=codec))
+    assert_rows(lines, [(name, " é "), (name, "last")])
+
+
+def test_impossible_requests_are_refused(make):
+    with pytest.raises(ValueError, match="compression"):
+        Dialect(compression="rar")
     with pytest.raises(ValueError, match="single characters"):
         Dialect(delimiter="::")
     with pytest.raises(ValueError, match="'nope'"):
@@ -127,8 +148,8 @@ def test_a_schema_is_inferred_from_all_files(spark, tmp_path):
     (tmp_path / "a[1].csv").write_text("n,x,flag,blank,dirty\n" + "1,2,true,,3.5\n" * 30)
     (tmp_path / "b.csv").write_text("other,names,are,not,used\n2,2.5,false,,NA\nshort,line\n")
     inferred = infer_schema(spark, str(tmp_path))
-    assert inferred == StructType.fromDDL("n long, x double, flag string, blank double, dirty string")
     assert inferred.toDDL() == "n BIGINT,x DOUBLE,flag STRING,blank DOUBLE,dirty STRING"
+    lenient = infer_schema(spark, str(tmp_path), declared={"n": StringType()}, tolerance=0.05)
     assert (lenient["n"].dataType, lenient["dirty"].dataType) == (StringType(), DoubleType())
 
 

@@ -9,7 +9,7 @@ from featureworks.models.factorization import FOR_PREDICTING, Factorizer, Factor
 from featureworks.operators.interactions import mean_cells
 from featureworks.plans.recommender import Factors, refine_factors
 from featureworks.queries import recommendations
-from featureworks.queries.shared_sql import RATED, is_eval
+from featureworks.queries.shared_sql import RATED, RATING_LINES, is_eval
 from featureworks.queries.tables import RATING_ROLES, movie_factors, table
 from featureworks.runtime.limits import BROADCAST_BYTES
 from featureworks.runtime.scratch import materialize
@@ -115,6 +115,14 @@ def test_recommendations_beat_the_most_popular_movies(spark, sample_dir, pairs):
     assert len(hits) >= held_out.movie_id.isin(popular).sum()
 
 
+def test_every_user_in_the_files_gets_ten_movies_new_to_them(spark, tiny_dir):
+    rated = run_sql(f"FROM {RATING_LINES} WHERE reason IS NULL", tiny_dir).to_pandas()
+    lists = recommendations.ratings_to_recommendations_job(spark, tiny_dir).toPandas()
+    assert lists.groupby("user_id").movie_id.nunique().to_dict() == dict.fromkeys(rated.user_id, 10)
+    assert lists.merge(rated, on=["user_id", "movie_id"]).empty
+    assert lists.movie_id.isin(rated.movie_id).all()
+
+
 @pytest.mark.parametrize(
     "name", ["fold_in_users", "wals_sweeps", "factorize_ratings", "train_recommender_job"]
 )

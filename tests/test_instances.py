@@ -16,7 +16,7 @@ REJECTED = {
     "7": "json",
     '[{"id": 1}]': "json",
     '{"id": 1': "json",
-    '{"id": 1} x': "type",
+    '{"id": 1} x': "json",
     '{"id": 1},{"id": 2}': "json",
     '{"id": 1}]}': "json",
     "{'id': 1}": "json",

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from featureworks.operators.positions import number_rows
+from featureworks.operators.positions import number_by_hash, number_rows
 from featureworks.operators.skew import SALT, hot_keys, lookup, salted
 from featureworks.runtime.limits import HOT_KEY_ROWS
 from tests.compare import assert_rows, physical_plan
@@ -47,6 +47,13 @@ def test_rows_are_numbered_as_by_a_window(skewed, either_size):
     assert_rows(numbered, rows.withColumn("position", window))
 
 
+def test_rows_are_numbered_by_hash_as_by_a_window(skewed, either_size):
+    rows, hashed = skewed.withColumn("group", F.col("id") % 2), F.xxhash64("key")
+    window = F.row_number().over(Window.partitionBy("group").orderBy(hashed, "id")) - 1
+    numbered = number_by_hash(rows, hashed, ["id"], within=["group"])
+    assert_rows(numbered, rows.withColumn("position", window))
+
+
 def test_identical_rows_are_numbered_in_several_ranges(spark):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")

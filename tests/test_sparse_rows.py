@@ -10,6 +10,7 @@ from featureworks.operators.interactions import Roles, key_by, transpose, withou
 from featureworks.operators.sparse_rows import (
     SPARSE_ROW_SCHEMA,
     chunk_cells,
+    compact_rows,
     group_cells,
     join_chunks,
     merge_rows,
@@ -24,7 +25,11 @@ from featureworks.plans.preprocess_ratings import (
 from featureworks.plans.stores import LatestRatingStore, SparseRowStore
 from featureworks.queries.interactions import items_per_user
 from featureworks.sources.publish import Versions
-from featureworks.sources.sparse_files import read_sparse_records, read_sparse_text
+from featureworks.sources.sparse_files import (
+    publish_sparse_text,
+    read_sparse_records,
+    read_sparse_text,
+)
 from tests import plain_records
 from tests.compare import assert_rows, physical_plan
 
@@ -77,11 +82,11 @@ def test_chunks_are_full_and_join_to_whole_rows(cells, either_size):
 
 def test_merging_parts_equals_grouping_the_whole(cells, either_size):
     low, high = (group_cells(cells.where(side)) for side in ("indices < 3", "indices >= 3"))
-    assert_rows(merge_rows(merge_rows(high.union(low), whole=False)), group_cells(cells))
+    assert_rows(merge_rows(compact_rows(high.union(low))), group_cells(cells))
 
 
 def test_stored_pieces_of_a_hot_key_are_bounded(cells, as_if_huge):
-    pieces = merge_rows(group_cells(cells), whole=False)
+    pieces = compact_rows(group_cells(cells))
     assert pieces.agg(F.max(F.size("indices"))).first()[0] == 40
 
 
@@ -117,6 +122,13 @@ def test_the_latest_rating_wins_in_any_order_of_merging(spark, make, tmp_path):
     assert store.quarantine.read().count() == 1
 
 
+def test_text_that_is_published_again_takes_the_place_of_the_old(spark, make, tmp_path):
+    rows = make(SPARSE_ROW_SCHEMA, (2**63 - 1, [2, 1], [0.1, 1e-45]), (1, [], []))
+    publish_sparse_text(rows.union(rows), str(tmp_path))
+    publish_sparse_text(rows, str(tmp_path))
+    assert_rows(read_sparse_text(spark, Versions(spark, str(tmp_path)).newest().path), rows, 0)
+
+
 def test_the_ratings_job_writes_every_output_and_reruns_cleanly(spark, make, tmp_path):
     source, output = tmp_path / "in.csv", str(tmp_path / "out")
     source.write_text("note,stars,movie,user\na,1,10,16777217\nb,5,10,2.0\nc,3,20,2\nd,x,20,2\n")
