@@ -61,7 +61,8 @@ class Scale:
 
     def to_z_score(self, number: Column) -> Column:
         """Count population deviations from the mean. A constant column gives 0."""
-        return _rescale(number, self.mean_value, self.std_value, constant=0.0)
+        deviation = 0.0 if self.min_value == self.max_value else self.std_value
+        return _rescale(number, self.mean_value, deviation, constant=0.0)
 
 
 def _rescale(number: Column, origin: float | None, unit: float | None, constant: float) -> Column:

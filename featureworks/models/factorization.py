@@ -285,8 +285,8 @@ def _solve_by_join(cells: DataFrame, fixed: FactorTable, problem: Ridge) -> Data
 
     marked = salted(cells.select("keys", "indices", "values"), "keys", hot_keys(cells, "keys"))
     partials = (
-        fixed.attach(marked, "indices", "vector")
-        .repartition("keys", SALT)
+        fixed.attach(marked.withColumnRenamed(SALT, "share"), "indices", "vector")
+        .repartition("keys", "share")
         .select("keys", "vector", "values")
         .sortWithinPartitions("keys")
         .mapInArrow(sum_moments, MOMENT_SCHEMA)

@@ -7,6 +7,7 @@ ranges of the order, and each range is shifted by the sizes of the ranges before
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from featureworks.operators.skew import broadcast_if_small
 from featureworks.runtime.parallel import shuffle_partitions
 from featureworks.runtime.scratch import materialize
+from featureworks.runtime.session import small_table
 
 # Hash ranges per shuffle partition. Several, so that they spread evenly over the partitions.
 _RANGES_PER_PARTITION = 8
@@ -76,12 +78,23 @@ def number_by_hash(
 
 def _shifted(numbered: DataFrame, runs: DataFrame, within: Sequence[str], name: str) -> DataFrame:
     """Make the numbers of each run, which start at ``_first``, go on from the run before it."""
-    earlier = Window.partitionBy(*within).orderBy("_range")
-    shift = F.sum("_size").over(earlier) - F.col("_size") - F.col("_first")
     keys = [*within, "_range"]
-    shifts = broadcast_if_small(
-        runs.select(*(F.col(key).alias(f"_run_{key}") for key in keys), shift.alias("_shift"))
-    )
+    shifts = _shifts_by_group(runs, within) if within else _shifts_of_one_group(runs)
+    shifts = shifts.withColumnsRenamed({key: f"_run_{key}" for key in keys})
     same_run = [F.col(key).eqNullSafe(F.col(f"_run_{key}")) for key in keys]
     shifted = numbered.join(shifts, same_run).withColumn(name, F.col(name) + F.col("_shift"))
     return shifted.drop("_range", *shifts.columns)
+
+
+def _shifts_by_group(runs: DataFrame, within: Sequence[str]) -> DataFrame:
+    so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
+    shift = (so_far - F.col("_size") - F.col("_first")).alias("_shift")
+    return broadcast_if_small(runs.select(*within, "_range", shift))
+
+
+def _shifts_of_one_group(runs: DataFrame) -> DataFrame:
+    """There is one run per range, and the session's partition count bounds the ranges."""
+    in_order = sorted(runs.select("_range", "_size", "_first").collect())
+    starts = accumulate((size for _, size, _ in in_order), initial=0)
+    shifts = [(number, start - first) for (number, _, first), start in zip(in_order, starts)]
+    return F.broadcast(small_table(runs.sparkSession, shifts, "_range long, _shift long"))

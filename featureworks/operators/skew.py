@@ -22,12 +22,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A larger table is stored instead and left to a shuffle join.
     """
+    return _computed_once(table)[0]
+
+
+def _computed_once(table: DataFrame) -> tuple[DataFrame, bool]:
+    """What :func:`broadcast_if_small` gives, and whether it has any row."""
     spark = table.sparkSession
     most_rows = BROADCAST_BYTES.of(spark) // _NARROW_ROW_BYTES
     head = table.limit(most_rows + 1).toArrow()
     if head.num_rows > most_rows:
-        return materialize(table)
-    return F.broadcast(spark.createDataFrame(head, table.schema))
+        return materialize(table), True
+    return F.broadcast(spark.createDataFrame(head, table.schema)), head.num_rows > 0
 
 
 def hot_keys(rows: DataFrame, key: str, weight: Column | None = None) -> DataFrame | None:
@@ -39,13 +44,13 @@ def hot_keys(rows: DataFrame, key: str, weight: Column | None = None) -> DataFra
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     stride = max(1, limit // _PROBES_PER_HOT_KEY)
     weighted = rows.select(key, (F.lit(1) if weight is None else weight).alias("_weight"))
-    hot = broadcast_if_small(
+    hot, found = _computed_once(
         weighted.where(F.rand(0) * stride < F.col("_weight"))
         .groupBy(key)
         .agg(F.ceil(F.sum(F.greatest("_weight", F.lit(stride))) / limit).alias("tasks"))
         .where(F.col("tasks") > 1)
     )
-    return None if hot.isEmpty() else hot
+    return hot if found else None
 
 
 def salted(rows: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:

@@ -3,7 +3,8 @@
 Each run publishes one date-stamped folder::
 
     lines/outcome=accepted, lines/outcome=quarantine    the decoded and the rejected lines
-    transform.json, counts.json                         how lines become cells, and how many did
+    lines/_counts.json                                  how many there are of each
+    transform.json                                      how lines become cells
     transformed/_schema.json                            the schema of a cell
     indices_for_keys/{text,records}                     one sparse row per user
     keys_for_indices/{text,records}                     one sparse row per item
@@ -25,13 +26,13 @@ from featureworks.operators.interactions import Roles, transpose
 from featureworks.operators.sparse_rows import chunk_cells, group_cells
 from featureworks.operators.statistics import fit_scales
 from featureworks.runtime.files import Location
-from featureworks.runtime.parallel import cached, concurrently
+from featureworks.runtime.parallel import concurrently
 from featureworks.sources.csv import Dialect, read_csv
 from featureworks.sources.csv_schema import read_header
 from featureworks.sources.decoded import Decoded
 from featureworks.sources.paths import Paths
 from featureworks.sources.publish import Versions
-from featureworks.sources.sparse_files import write_sparse_records, write_sparse_text
+from featureworks.sources.sparse_files import write_both_formats
 from featureworks.sources.tfrecord import write_schema
 
 # The folder names of the rows per user and the rows per item.
@@ -109,7 +110,6 @@ def preprocess_ratings(
         )
         transform.save(draft)
         write_schema(spark, (draft / "transformed").path, cells.schema)
-        (draft / "counts.json").write_json(lines.counts)
 
     return Versions(spark, output).publish(write)
 
@@ -122,9 +122,4 @@ def read_cells(folder: Location) -> DataFrame:
 
 def _write_orientation(cells: DataFrame, folder: Location, max_row_length: int | None) -> None:
     grouped = chunk_cells(cells, max_row_length) if max_row_length else group_cells(cells)
-    with cached(grouped) as rows:
-        concurrently(
-            cells.sparkSession,
-            partial(write_sparse_text, rows, (folder / "text").path),
-            partial(write_sparse_records, rows, (folder / "records").path),
-        )
+    write_both_formats(grouped, folder)

@@ -17,7 +17,7 @@ from featureworks.sources.csv import decode_csv, read_csv, split_raw
 from featureworks.sources.csv_schema import check_files, describe_files
 from featureworks.sources.datasets import CSV, MODES, TFRECORDS, TRAIN, Loader, fill_gaps
 from featureworks.sources.instances import read_instances
-from featureworks.sources.tfrecord import audit_archive, read_records
+from featureworks.sources.tfrecord import audit_archive, read_records, read_schema
 
 
 def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ SELECT file_name, line_no, line, reason FROM {sql.RATING_LINES} WHERE reason IS
 
 
 def csv_scan_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed lines of all example files, with empty text and 0 in their gaps."""
+    """The well-formed example lines, with empty text and 0 in gaps. The others are counted."""
     files = restored(spark, data_dir, "example_lines").paths()
     lines = read_csv(spark, files, EXAMPLE_FILES.schema).store(scratch_path(spark, "example-lines"))
     return _with_archived_names(fill_gaps(lines.accepted()))
@@ -126,7 +126,9 @@ FROM {sql.EXAMPLE_LINES}"""
 
 def tfrecord_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable record of the example shards, decoded by the schema stored beside them."""
-    records = read_records(spark, restored(spark, data_dir, "example_shards").paths(), origin=True)
+    shards = restored(spark, data_dir, "example_shards")
+    schema = read_schema(spark, shards.root.path)
+    records = read_records(spark, shards.paths("*.tfrecords"), schema, origin=True)
     return _with_archived_names(records.drop("payload_bytes"))
 
 

@@ -23,6 +23,7 @@ from featureworks.queries import shared_sql as sql
 from featureworks.queries.tables import RATING_ROLES, rating_lists, restored, table
 from featureworks.runtime.scratch import materialize, scratch_path
 from featureworks.sources.sparse_files import (
+    RECORDS,
     publish_sparse_text,
     read_sparse_records,
     read_sparse_text,
@@ -79,14 +80,15 @@ USERS_PER_ITEM_SQL = sql.sparse_rows("SELECT movie_id, user_id, rating FROM rati
 
 
 def sparse_rows_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's sparse row in pieces of 1,000 entries, so that any movie fits in records."""
-    cells = RATING_ROLES.cells(table(spark, data_dir, "ratings"))
+    """Each movie's finite ratings in pieces of 1,000 entries, so that any movie fits in records."""
+    cells = RATING_ROLES.rated_cells(table(spark, data_dir, "ratings"))
     return chunk_cells(transpose(cells), CHUNK_LENGTH)
 
 
 MOVIE_CHUNKS_SQL = f"""
 WITH whole AS (
-    SELECT *, ceil(len(indices) / {CHUNK_LENGTH})::BIGINT AS chunks FROM ({USERS_PER_ITEM_SQL})
+    SELECT *, ceil(len(indices) / {CHUNK_LENGTH})::BIGINT AS chunks
+    FROM ({sql.sparse_rows(f"SELECT movie_id, user_id, rating FROM {sql.RATED}")})
 ), pieces AS (SELECT *, unnest(range(chunks)) AS chunk_no FROM whole)
 SELECT key_id, chunk_no, chunks,
        indices[chunk_no * {CHUNK_LENGTH} + 1 : (chunk_no + 1) * {CHUNK_LENGTH}] AS indices,
@@ -187,7 +189,7 @@ def preprocess_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
         other_types={"timestamp": LongType()},
     )
     orientations = (
-        read_sparse_records(spark, (published / name / "records").path).select(
+        read_sparse_records(spark, (published / name / RECORDS).path).select(
             F.lit(name).alias("orientation"), "*"
         )
         for name in ORIENTATIONS

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, StringType, StructType
 
-from featureworks.functions.columns import compute_once, let, require_columns
+from featureworks.functions.columns import column, compute_once, let, require_columns
 from featureworks.functions.csv_fields import (
     FLOAT_OVERFLOW,
     PLAIN_INTEGER,
@@ -113,18 +113,22 @@ DEFAULT_DIALECT = Dialect()
 
 
 def read_data_lines(
-    spark: SparkSession, paths: Paths, dialect: Dialect = DEFAULT_DIALECT
+    spark: SparkSession, paths: Paths, dialect: Dialect = DEFAULT_DIALECT, names: Sequence[str] = ()
 ) -> DataFrame:
-    """``file_name`` and ``line`` for every line that is neither blank nor a file's header."""
+    """``file_name`` and ``line`` for every line that is neither blank nor a file's header.
+
+    Spark logs a warning for each file whose header is not ``names``.
+    """
     # Unlike the text source, the CSV source knows which line is first even in a split file.
-    scan = spark.read.schema("line string").csv(
+    header = dialect.delimiter.join(names) or "line"
+    scan = spark.read.schema(StructType().add(header, StringType())).csv(
         as_list(paths), header=dialect.header, sep=_NO_DELIMITER, quote="", escape=""
     )
     if dialect.compression:
         suffix, codec = CODECS[dialect.compression]
         if not all(name.endswith(suffix) for name in scan.inputFiles()):
             return _decompressed_lines(spark, paths, codec, dialect.header)
-    return scan.select(source_file_name(), "line")
+    return scan.select(source_file_name(), column(header).alias("line"))
 
 
 def _decompressed_lines(spark: SparkSession, paths: Paths, codec: str, header: bool) -> DataFrame:
@@ -217,4 +221,5 @@ def read_csv(
     columns: Sequence[str] | None = None,
 ) -> Decoded:
     """Read all files in a list or pattern by one schema; see :func:`decode_csv`."""
-    return decode_csv(read_data_lines(spark, paths, dialect), schema, dialect, columns)
+    lines = read_data_lines(spark, paths, dialect, schema.names)
+    return decode_csv(lines, schema, dialect, columns)

@@ -6,6 +6,7 @@ Only *judged* lines count: data lines that are properly quoted and as wide as th
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,8 @@ def read_header(spark: SparkSession, paths: Paths, dialect: Dialect = DEFAULT_DI
     """
     files = map(unquote, spark.read.text(as_list(paths)).inputFiles())
     for path in sorted(files, key=lambda path: (path.rpartition("/")[2], path)):
-        first = spark.read.text(literal_path(path)).select(dialect.fields(F.col("value"))).first()
+        lines = read_data_lines(spark, literal_path(path), replace(dialect, header=False))
+        first = lines.select(dialect.fields(F.col("line"))).first()
         if first is None:
             continue
         if first[0] is None:
@@ -55,7 +57,7 @@ def infer_schema(
     """
     names, types = read_header(spark, paths, dialect), dict(declared or {})
     if not types.keys() >= set(names):
-        counts = _count_kinds(read_data_lines(spark, paths, dialect), dialect, by=[])
+        counts = _count_kinds(read_data_lines(spark, paths, dialect, names), dialect, by=[])
         judged = counts.where(F.col("width") == len(names))
         for position, found in judged.select("position", _data_type(tolerance)).collect():
             types.setdefault(names[position], _TYPES[found])

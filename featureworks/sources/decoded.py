@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
+from featureworks.runtime.files import Location
 
 OUTCOME = "outcome"
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
+COUNTS_FILE = "_counts.json"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -77,10 +82,13 @@ class Decoded:
     def store(self, path: str) -> Decoded:
         """Write the tables ``outcome=accepted`` and ``outcome=quarantine``, and read them back.
 
-        Both are written and counted in one pass, so the text is parsed only once.
+        Both are written in one pass, so the text is parsed only once. Their sizes are stored
+        beside them.
         """
-        lines, counts = self.with_outcome(), Observation()
+        spark, lines, counts = self.table.sparkSession, self.with_outcome(), Observation()
         accepted = F.count_if(F.col("reason").isNull()).alias("accepted")
         counted = lines.observe(counts, accepted, F.count("reason").alias("rejected"))
         counted.write.partitionBy(OUTCOME).parquet(path)
-        return Decoded(lines.sparkSession.read.schema(lines.schema).parquet(path), counts.get)
+        (Location(spark, path) / COUNTS_FILE).write_json(counts.get)
+        _log.info("lines in %s: %s", path, counts.get)
+        return Decoded(spark.read.schema(lines.schema).parquet(path), counts.get)

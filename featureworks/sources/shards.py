@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
+from typing import NamedTuple, Self
 from urllib.parse import quote
 
 import numpy as np
@@ -28,34 +29,67 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, '/:@')}")
 
 
+class ShardFormat(NamedTuple):
+    """A file suffix, and how a batch of rows becomes bytes."""
+
+    suffix: str
+    encode: Callable[[pa.RecordBatch], np.ndarray]
+
+
 def write_shards(
-    rows: DataFrame,
-    draft: Location,
-    suffix: str,
-    encode: Callable[[pa.RecordBatch], np.ndarray],
-    shard_bytes: int = SHARD_BYTES,
+    rows: DataFrame, drafts: Mapping[ShardFormat, Location], shard_bytes: int = SHARD_BYTES
 ) -> None:
-    """Fill an unpublished folder with the bytes of ``encode``, in shards of about ``shard_bytes``.
+    """Fill one unpublished folder per format with shards of about ``shard_bytes``, in one pass."""
+    attempts = {kind: draft.new_folder("_attempts") for kind, draft in drafts.items()}
+    uris = {kind: folder.uri for kind, folder in attempts.items()}
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ExitStack() as stack:
+            writers = [stack.enter_context(_Writer(*entry, shard_bytes)) for entry in uris.items()]
+            for batch in filter(len, batches):
+                for writer in writers:
+                    writer.write(batch)
+                yield pa.record_batch({"rows": [len(batch)]})
+
+    rows.mapInArrow(write, "rows long").write.format("noop").mode("append").save()
+    for folder in attempts.values():
+        folder.remove()
+
 
-    A task writes under a private name and moves the finished shard to a name fixed by its
+class _Writer:
+    """The shards of one task in one format.
+
+    A shard is written under a private name and, once whole, moved to a name fixed by the task's
     partition. So a retried task cannot double a shard, and a failed one leaves no part of one.
     """
-    attempts = draft.new_folder("_attempts")
-    draft_uri, attempts_name = draft.uri, attempts.name
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = file_system(draft_uri)
-        blocks = map(encode, filter(len, batches))
-        for number, first in enumerate(blocks):
-            name = f"part-{TaskContext.get().partitionId():05d}-{number:03d}{suffix}"
-            attempt = f"{folder}/{attempts_name}/{unique_name('shard')}"
-            with system.open_output_stream(attempt, compression=None) as stream:
-                for block in chain([first], blocks):
-                    stream.write(block)
-                    if stream.tell() >= shard_bytes:
-                        break
-            system.move(attempt, f"{folder}/{name}")
-            yield pa.record_batch({"shard": [name]})
-
-    rows.mapInArrow(write, "shard string").write.format("noop").mode("append").save()
-    attempts.remove()
+    def __init__(self, kind: ShardFormat, attempts_uri: str, shard_bytes: int):
+        self._kind = kind
+        self._shard_bytes = shard_bytes
+        self._system, attempts = file_system(attempts_uri)
+        self._attempt = f"{attempts}/{unique_name('shard')}"
+        self._stem = f"{attempts.rpartition('/')[0]}/part-{TaskContext.get().partitionId():05d}"
+        self._finished = 0
+        self._stream: pa.NativeFile | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        if self._stream is not None:
+            self._stream.close()
+            if error_type is None:
+                self._finish()
+
+    def write(self, batch: pa.RecordBatch) -> None:
+        if self._stream is None:
+            self._stream = self._system.open_output_stream(self._attempt, compression=None)
+        self._stream.write(self._kind.encode(batch))
+        if self._stream.tell() >= self._shard_bytes:
+            self._stream.close()
+            self._finish()
+
+    def _finish(self) -> None:
+        self._system.move(self._attempt, f"{self._stem}-{self._finished:03d}{self._kind.suffix}")
+        self._finished += 1
+        self._stream = None

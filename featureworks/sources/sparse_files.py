@@ -6,8 +6,6 @@ In both formats a row has the fields ``keys`` (a list holding the one key), ``in
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,28 +13,21 @@ from featureworks.functions.numbers import finite
 from featureworks.runtime.arrays import binary_bytes
 from featureworks.runtime.files import Location
 from featureworks.sources.publish import Versions, staged
-from featureworks.sources.shards import write_shards
-from featureworks.sources.tfrecord import read_records, write_records
+from featureworks.sources.shards import ShardFormat, write_shards
+from featureworks.sources.tfrecord import read_records, record_format, write_records, write_schema
 
-TEXT_SUFFIX = ".txt"
+TEXT, RECORDS = "text", "records"
 
 _FIELDS = "keys array<long>, indices array<long>, values array<float>"
-
-
-def write_sparse_text(rows: DataFrame, path: str) -> None:
-    """Write the new folder ``path`` of ``.txt`` shards. Missing values are written as null."""
-    with staged(Location(rows.sparkSession, path)) as draft:
-        _write_lines(rows, draft)
+_TEXT_FORMAT = ShardFormat(".txt", lambda batch: binary_bytes(batch["line"])[0])
 
 
 def publish_sparse_text(rows: DataFrame, output: str) -> Location:
-    """Like :func:`write_sparse_text`, as a new version that takes the place of earlier ones."""
-    return Versions(rows.sparkSession, output).publish(partial(_write_lines, rows))
-
-
-def read_sparse_text(spark: SparkSession, path: str) -> DataFrame:
-    """The sparse rows written by :func:`write_sparse_text`."""
-    return _rows(spark.read.schema(_FIELDS).json(path, mode="FAILFAST"))
+    """Publish ``.txt`` shards in place of earlier versions. Missing values are written as null."""
+    values = F.transform("values", lambda value: finite(value, "float"))
+    lines = _with_line(_fields(rows.withColumn("values", values))).select("line")
+    versions = Versions(rows.sparkSession, output)
+    return versions.publish(lambda draft: write_shards(lines, {_TEXT_FORMAT: draft}))
 
 
 def write_sparse_records(rows: DataFrame, path: str) -> None:
@@ -44,21 +35,32 @@ def write_sparse_records(rows: DataFrame, path: str) -> None:
     write_records(_fields(rows), path)
 
 
-def read_sparse_records(spark: SparkSession, path: str, *, origin: bool = False) -> DataFrame:
-    """The sparse rows written by :func:`write_sparse_records`. A damaged shard is an error."""
-    return _rows(read_records(spark, path, strict=True, origin=origin))
+def write_both_formats(rows: DataFrame, folder: Location) -> None:
+    """Write the subfolders ``text`` and ``records`` in one pass. All values must be finite."""
+    fields = _fields(rows)
+    with staged(folder) as draft:
+        drafts = {_TEXT_FORMAT: draft / TEXT, record_format(fields.columns): draft / RECORDS}
+        write_shards(_with_line(fields), drafts)
+        write_schema(rows.sparkSession, (draft / RECORDS).path, fields.schema)
 
 
-def _write_lines(rows: DataFrame, draft: Location) -> None:
-    values = F.transform("values", lambda value: finite(value, "float"))
-    fields = _fields(rows.withColumn("values", values))
-    lines = fields.select(F.concat(F.to_json(F.struct("*")), F.lit("\n")).alias("line"))
-    write_shards(lines, draft, TEXT_SUFFIX, lambda batch: binary_bytes(batch["line"])[0])
+def read_sparse_text(spark: SparkSession, path: str) -> DataFrame:
+    """The sparse rows in a folder of text shards."""
+    return _rows(spark.read.schema(_FIELDS).json(path, mode="FAILFAST"))
+
+
+def read_sparse_records(spark: SparkSession, path: str, *, origin: bool = False) -> DataFrame:
+    """The sparse rows in a folder of record shards. A damaged shard is an error."""
+    return _rows(read_records(spark, path, strict=True, origin=origin))
 
 
 def _fields(rows: DataFrame) -> DataFrame:
     return rows.select(F.array("key_id").alias("keys"), "indices", "values")
 
 
+def _with_line(fields: DataFrame) -> DataFrame:
+    return fields.withColumn("line", F.concat(F.to_json(F.struct("*")), F.lit("\n")))
+
+
 def _rows(fields: DataFrame) -> DataFrame:
     return fields.withColumn("keys", F.col("keys")[0]).withColumnRenamed("keys", "key_id")

@@ -7,7 +7,7 @@ checksum.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from featureworks.sources.paths import Paths, as_list
 from featureworks.sources.publish import staged
 from featureworks.sources.record_codec import decode_examples, encode_examples
 from featureworks.sources.record_frames import BLOCK_BYTES, OK, FrameWalk, Spans, find_frame, frame
-from featureworks.sources.shards import SHARD_BYTES, file_system, write_shards
+from featureworks.sources.shards import SHARD_BYTES, ShardFormat, file_system, write_shards
 
 SUFFIX = ".tfrecords"
 SCHEMA_FILE = "_schema.json"
@@ -64,6 +64,11 @@ def read_schema(spark: SparkSession, folder: str) -> T.StructType:
     return T.StructType.fromJson((Location(spark, folder) / SCHEMA_FILE).read_json())
 
 
+def record_format(names: Sequence[str]) -> ShardFormat:
+    """Shards with one record per row, made of the named columns."""
+    return ShardFormat(SUFFIX, lambda batch: frame(encode_examples(batch.select(names))))
+
+
 def write_records(rows: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
     """Write the new folder ``path``: one record per row, and the schema beside the shards."""
     stored = rows.select(
@@ -73,7 +78,7 @@ def write_records(rows: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) ->
         ]
     )
     with staged(Location(rows.sparkSession, path)) as draft:
-        write_shards(stored, draft, SUFFIX, lambda b: frame(encode_examples(b)), shard_bytes)
+        write_shards(stored, {record_format(stored.columns): draft}, shard_bytes)
         write_schema(rows.sparkSession, draft.path, stored.schema)
 
 

@@ -17,6 +17,9 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 def spark(tmp_path_factory) -> SparkSession:
     """A local session that tries each task twice, so that retries can be tested."""
     settings = {"spark.master": "local[*,2]", "spark.sql.shuffle.partitions": "8"}
+    # Thousands of tiny jobs never repay the JVM's optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_start)
     session = build_session("featureworks tests", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():

@@ -219,7 +219,7 @@ def _exports(draw: random.Random) -> dict[str, pa.Table]:
     tokens = {"x1": WORDS[:8], "channel": [], "referrer": REFERRERS[:30], "is_member": ["true"]}
     for name, sizes in {"20240101_000000": (12, 1), "29990101_000000": (12, 5, 3, 1)}.items():
         for feature in NUMBERS:
-            spread = (7.0, 7.0, 7.0, 0.0) if feature == "flat" else (0.0, 5.0, draw.random(), 2.0)
+            spread = (7.0, 7.0, 7.1, 0.1) if feature == "flat" else (0.0, 5.0, draw.random(), 2.0)
             stats.append((name, feature, *spread))
         for feature, words in tokens.items():
             shuffled = draw.sample(words, len(words))

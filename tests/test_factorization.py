@@ -11,7 +11,7 @@ from featureworks.plans.recommender import Factors, refine_factors
 from featureworks.queries import recommendations
 from featureworks.queries.shared_sql import RATED, RATING_LINES, is_eval
 from featureworks.queries.tables import RATING_ROLES, movie_factors, table
-from featureworks.runtime.limits import BROADCAST_BYTES
+from featureworks.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from featureworks.runtime.scratch import materialize
 from featureworks.sources.publish import Versions
 from tests.compare import assert_rows, rows_of, run_sql
@@ -74,6 +74,7 @@ def test_both_plans_learn_the_same_biased_factors(spark, odd_dir, set_limit):
     assert [vector[-1] for _, vector in users] == pytest.approx([1.0] * len(users))
     assert [vector[-2] for _, vector in items] == pytest.approx([1.0] * len(items))
     set_limit(BROADCAST_BYTES, 100)
+    set_limit(HOT_KEY_ROWS, 8)
     joined = factorizer.fit(settings)
     assert_rows(joined.users.table, users)
     assert_rows(joined.items.table, items)

@@ -138,7 +138,7 @@ def test_the_ratings_job_writes_every_output_and_reruns_cleanly(spark, make, tmp
     )
 
     assert Versions(spark, output).newest().path == folder.path
-    assert (folder / "counts.json").read_json() == {"accepted": 3, "rejected": 1}
+    assert (folder / "lines" / "_counts.json").read_json() == {"accepted": 3, "rejected": 1}
     by_item = [(10, [2], [1.0]), (10, [16777217], [0.0]), (20, [2], [0.5])]
     assert_rows(read_sparse_text(spark, (folder / BY_ITEM / "text").path), by_item)
     assert_rows(read_sparse_records(spark, (folder / BY_ITEM / "records").path), by_item)
