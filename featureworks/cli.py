@@ -12,6 +12,7 @@ import logging
 import shlex
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from featureworks.functions.hashing import DEFAULT_SEED
@@ -116,7 +117,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("featureworks").setLevel(options.verbosity)
-    print(_dispatch(build_session(f"featureworks {options.command}"), options))
+    try:
+        print(_dispatch(build_session(f"featureworks {options.command}"), options))
+    except (ValueError, TypeError, LookupError, OSError, AnalysisException) as problem:
+        if options.verbosity == "DEBUG":
+            raise
+        raise SystemExit(f"featureworks {options.command}: {problem}") from None
 
 
 def _dispatch(spark: SparkSession, options: argparse.Namespace) -> str:

@@ -7,6 +7,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Column metadata for booleans that are text only because their file format has no booleans.
+SPELLS_BOOLEAN = "spells_boolean"
+
 
 def text_or_empty(value: Column) -> Column:
     """The value as text, with the empty string for null. Booleans give 'true' or 'false'."""

@@ -114,7 +114,7 @@ class FeatureSpec:
         schema = StructType()
         for field in self.schema:
             if field.name != self.label:
-                schema.add(field.name, field.dataType, nullable=field.name != self.key)
+                schema.add(field.name, field.dataType, field.name != self.key, field.metadata)
         return schema
 
     def tokens(self) -> dict[str, Column]:

@@ -11,10 +11,19 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from featureworks.functions.columns import compute_once
 from featureworks.functions.csv_fields import parse_integer, parse_number
+from featureworks.functions.text import SPELLS_BOOLEAN
 from featureworks.sources.archives import data_lines, header_lines
 from featureworks.sources.csv import DEFAULT_DIALECT, Dialect, read_data_lines
 from featureworks.sources.paths import Paths, as_list, literal_path
@@ -22,7 +31,7 @@ from featureworks.sources.paths import Paths, as_list, literal_path
 # How many lines at the head of a file fix a training schema.
 HEAD_LINES = 1000
 
-_TYPES = {"long": LongType(), "double": DoubleType(), "string": StringType()}
+_TYPES = {kind.typeName(): kind for kind in (LongType(), DoubleType(), StringType(), BooleanType())}
 _KINDS = ("gaps", "integers", "fractions", "words")
 
 
@@ -53,15 +62,19 @@ def infer_schema(
     """One schema for a set of files: names from the first header, types from all lines.
 
     ``declared`` types are taken as given, and if they cover every column no data is read. A column
-    stays numeric while at most the share ``tolerance`` of its values are not numbers.
+    stays numeric while at most the share ``tolerance`` of its values are not numbers. Booleans are
+    read as the text 'true' and 'false', and marked as such.
     """
-    names, types = read_header(spark, paths, dialect), dict(declared or {})
-    if not types.keys() >= set(names):
+    names = read_header(spark, paths, dialect)
+    fields = {name: _field(name, data_type) for name, data_type in (declared or {}).items()}
+    if not fields.keys() >= set(names):
         counts = _count_kinds(read_data_lines(spark, paths, dialect, names), dialect, by=[])
+        only_flags = (F.col("flags") > 0) & (F.col("flags") == sum(map(F.col, _KINDS[1:])))
+        found = F.when(only_flags, "boolean").otherwise(_data_type(tolerance))
         judged = counts.where(F.col("width") == len(names))
-        for position, found in judged.select("position", _data_type(tolerance)).collect():
-            types.setdefault(names[position], _TYPES[found])
-    return StructType([StructField(name, types.get(name, DoubleType())) for name in names])
+        for position, type_name in judged.select("position", found).collect():
+            fields.setdefault(names[position], _field(names[position], _TYPES[type_name]))
+    return StructType([fields.get(name, _field(name, DoubleType())) for name in names])
 
 
 def describe_files(lines: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
@@ -110,6 +123,12 @@ def check_files(
     )
 
 
+def _field(name: str, data_type: DataType) -> StructField:
+    if data_type == BooleanType():
+        return StructField(name, StringType(), metadata={SPELLS_BOOLEAN: True})
+    return StructField(name, data_type)
+
+
 def _count_kinds(lines: DataFrame, dialect: Dialect, by: Sequence[str]) -> DataFrame:
     """Count each kind of field by line ``width`` and field ``position``."""
     field = F.col("field")
@@ -124,7 +143,10 @@ def _count_kinds(lines: DataFrame, dialect: Dialect, by: Sequence[str]) -> DataF
         .select(*by, F.size("all").alias("width"), F.posexplode("all").alias("position", "field"))
         .withColumn("kind", kind)
         .groupBy(*by, "width", "position")
-        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in _KINDS))
+        .agg(
+            *(F.count_if(F.col("kind") == name).alias(name) for name in _KINDS),
+            F.count_if(field.isin("true", "false")).alias("flags"),
+        )
     )
 
 

@@ -90,5 +90,7 @@ class Decoded:
         counted = lines.observe(counts, accepted, F.count("reason").alias("rejected"))
         counted.write.partitionBy(OUTCOME).parquet(path)
         (Location(spark, path) / COUNTS_FILE).write_json(counts.get)
-        _log.info("lines in %s: %s", path, counts.get)
+        mostly_rejected = counts.get["rejected"] > counts.get["accepted"]
+        level = logging.WARNING if mostly_rejected else logging.INFO
+        _log.log(level, "lines in %s: %s", path, counts.get)
         return Decoded(spark.read.schema(lines.schema).parquet(path), counts.get)

@@ -1,4 +1,4 @@
-"""Prediction instances as JSON lines, in which no value is ever converted to another type."""
+"""Prediction instances as JSON lines, in which every value must have its training type."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 
 from featureworks.functions.columns import column, compute_once
 from featureworks.functions.numbers import is_finite
+from featureworks.functions.text import SPELLS_BOOLEAN
 from featureworks.sources.decoded import Decoded
 from featureworks.sources.paths import Paths, as_list, source_file_name
 
@@ -39,7 +40,8 @@ def decode_instances(lines: DataFrame, schema: StructType) -> Decoded:
         # Spark would read any JSON value as text. A variant remembers which type it had.
         parsed_fields.append(StructField(field.name, VariantType() if is_text else field.dataType))
         if is_text:
-            misfit |= ~F.schema_of_variant(value).isin("STRING", "VOID")
+            booleans = ["BOOLEAN"] if field.metadata.get(SPELLS_BOOLEAN) else []
+            misfit |= ~F.schema_of_variant(value).isin("STRING", "VOID", *booleans)
             value = value.try_cast("string")
         values.append(value.alias(field.name))
         if not field.nullable:

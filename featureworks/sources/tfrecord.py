@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from featureworks.functions.columns import column
+from featureworks.functions.text import SPELLS_BOOLEAN
 from featureworks.runtime.files import Location
 from featureworks.runtime.limits import RECORD_SPLIT_BYTES
 from featureworks.runtime.scratch import materialize
@@ -54,6 +55,11 @@ def stored_type(data_type: T.DataType) -> T.DataType:
     raise TypeError(f"an Example record cannot hold {data_type.simpleString()}")
 
 
+def _stored_field(field: T.StructField) -> T.StructField:
+    mark = {SPELLS_BOOLEAN: True} if field.dataType == T.BooleanType() else {}
+    return T.StructField(field.name, stored_type(field.dataType), True, field.metadata | mark)
+
+
 def write_schema(spark: SparkSession, folder: str, schema: T.StructType) -> None:
     """Store a schema, with its column metadata, in a data set's folder."""
     (Location(spark, folder) / SCHEMA_FILE).write_json(schema.jsonValue())
@@ -71,11 +77,9 @@ def record_format(names: Sequence[str]) -> ShardFormat:
 
 def write_records(rows: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
     """Write the new folder ``path``: one record per row, and the schema beside the shards."""
+    fields = map(_stored_field, rows.schema)
     stored = rows.select(
-        [
-            column(f.name).cast(stored_type(f.dataType)).alias(f.name, metadata=f.metadata)
-            for f in rows.schema
-        ]
+        *(column(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in fields)
     )
     with staged(Location(rows.sparkSession, path)) as draft:
         write_shards(stored, {record_format(stored.columns): draft}, shard_bytes)
@@ -99,7 +103,7 @@ def read_records(
     """
     if schema is None:
         schema = read_schema(spark, as_list(paths)[0])
-    features = [T.StructField(f.name, stored_type(f.dataType), True, f.metadata) for f in schema]
+    features = [_stored_field(field) for field in schema]
     feature_types = to_arrow_schema(T.StructType(features))
     output = T.StructType([*(_ORIGIN if origin else []), *features])
     names = output.names

@@ -48,6 +48,15 @@ def test_training_straight_from_record_shards(spark, run, tmp_path):
     assert Path(run("train", *files, "--train-steps", 1), "spec.json").exists()
 
 
+def test_booleans_that_were_text_in_training_may_be_booleans_in_json(spark, run, tmp_path):
+    source, instances = tmp_path / "raw.csv", tmp_path / "new.json"
+    source.write_text("id;price;member\n1;9;true\n2;1;false\n3;5;\n")
+    instances.write_text('{"id": 1, "member": true}\n{"id": 2, "member": "true"}\n{"id": 3}')
+    run("train", "--train-files", source, "--eval-files", source, "--train-steps", 1)
+    found = dict(read_predictions(Location(spark, run("predict", "--input", instances))).collect())
+    assert found[1] == found[2] > found[3]
+
+
 def test_the_recommender_from_csv_to_lists(spark, run, tmp_path):
     rated = {(user, (user * step) % 20) for user in range(30) for step in (1, 3, 7, 11)}
     source, model = tmp_path / "ratings.csv", ("--model", "recommender")
@@ -67,3 +76,8 @@ def test_missing_input_is_explained(run):
         run("preprocess")
     with pytest.raises(FileNotFoundError, match="processed"):
         run("train")
+
+
+def test_the_process_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="featureworks train: dropout must be"):
+        cli.main(["train", "--workspace", str(tmp_path), "--dropout", "1.5"])
