@@ -111,5 +111,8 @@ def exported_transform(
 ) -> FeatureTransform:
     """The transform of the named export in shared tables, or of the newest."""
     name = name or newest_name(stats)
-    scales = scales_of(export_rows(stats, name))
-    return FeatureTransform(spec, scales, Vocabulary(export_rows(vocab, name)))
+    vocabulary = Vocabulary(export_rows(vocab, name))
+    scales, _ = concurrently(
+        stats.sparkSession, lambda: scales_of(export_rows(stats, name)), lambda: vocabulary.extents
+    )
+    return FeatureTransform(spec, scales, vocabulary)

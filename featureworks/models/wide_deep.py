@@ -21,12 +21,15 @@ from featureworks.models.training_settings import TrainingSettings
 from featureworks.operators.assemble import InputLayout, dense_input
 from featureworks.operators.features import AutoFeatures, FeatureSpec, FeatureTransform
 from featureworks.operators.splits import EVAL, TRAIN
+from featureworks.operators.vocabulary import Vocabulary
 from featureworks.runtime.arrays import from_matrix, to_matrix
 from featureworks.runtime.parallel import concurrently
 from featureworks.runtime.scratch import materialize, scratch_path
 
 PREDICTION = "prediction"
 
+_UNIT_SCHEMA = "layer int, unit int, bias float, weights array<float>"
+
 
 class WideDeepModel(Model):
     """A feature transform whose vocabulary carries a ``weight`` per token, and a network.
@@ -45,7 +48,7 @@ class WideDeepModel(Model):
         """Join trained weights to the transform whose output they were trained on."""
         tokens = features.vocabulary.table.select("feature", "token", "token_index")
         joined = tokens.join(weights.tokens, ["feature", "token_index"], "left").fillna(0.0)
-        weighted = features.vocabulary.with_table(joined.select(*tokens.columns, "weight"))
+        weighted = Vocabulary(joined.select(*tokens.columns, "weight"), features.vocabulary.extents)
         return cls(FeatureTransform(features.spec, features.scales, weighted), weights.layers)
 
     @property
@@ -117,12 +120,8 @@ class WideDeepModel(Model):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WideDeepModel:
         """Read a saved model."""
-        features, layers = concurrently(
-            spark,
-            lambda: FeatureTransform.load(spark, path),
-            lambda: read_layers(spark.read.parquet(f"{path}/layers")),
-        )
-        return cls(features, layers)
+        units = spark.read.schema(_UNIT_SCHEMA).parquet(f"{path}/layers")
+        return cls(FeatureTransform.load(spark, path), read_layers(units))
 
 
 def read_layers(units: DataFrame) -> list[Layer]:

@@ -102,7 +102,7 @@ class AnalyzedTransform(Model):
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the statistics, vocabularies and output schema. The function stays in your code."""
         for number, vocabulary in enumerate(self.vocabularies.values()):
-            vocabulary.table.write.parquet(f"{path}/vocab-{number}")
+            vocabulary.save(f"{path}/vocabulary-{number}")
         Location(spark, f"{path}/analysis.json").write_json(
             {
                 "scales": {name: asdict(scale) for name, scale in self.scales.items()},
@@ -117,7 +117,7 @@ class AnalyzedTransform(Model):
         stored = Location(spark, f"{path}/analysis.json").read_json()
         scales = {name: Scale(**values) for name, values in stored["scales"].items()}
         vocabularies = {
-            name: Vocabulary(spark.read.parquet(f"{path}/vocab-{number}"))
+            name: Vocabulary.load(spark, f"{path}/vocabulary-{number}")
             for number, name in enumerate(stored["vocabularies"])
         }
         return cls(function, scales, vocabularies, StructType.fromJson(stored["schema"]))

@@ -6,7 +6,10 @@ the seed, never on how the input is stored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +29,15 @@ def assign_batches(rows: DataFrame, keys: Sequence[str], size: int = BATCH_SIZE)
     return number_rows(rows, [*map(column, keys)]).withColumn("batch_no", _batch_no(size))
 
 
-def pack_batches(batched: DataFrame) -> DataFrame:
+def pack_batches(batched: DataFrame, by: Sequence[str] = ("batch_no",)) -> DataFrame:
     """One row per batch, in which every column is the list of its values in batch order."""
-    names = [name for name in batched.columns if name not in ("position", "batch_no")]
+    names = [name for name in batched.columns if name not in ("position", *by)]
     members = F.sort_array(F.collect_list(F.struct("position", *map(column, names))))
     return (
-        batched.groupBy("batch_no")
+        batched.groupBy(*by)
         .agg(members.alias("members"))
         .select(
-            "batch_no",
+            *by,
             F.size("members").alias("n_rows"),
             *(F.col("members")[name].alias(name) for name in names),
         )
@@ -91,6 +94,38 @@ def shuffle_whole_batches(
     return turns.withColumn("step", _first_step(_batch_count(batches)) + F.col("step"))
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """How examples are fed to a trainer: the batch size, the epochs and a budget of steps."""
+
+    batch_size: int = BATCH_SIZE
+    epochs: int = EPOCHS
+    max_steps: int | None = None
+    seed: int = DEFAULT_SEED
+
+    def feed(self, rows: DataFrame, shuffle: Literal["rows", "batches"] | None = None) -> DataFrame:
+        """One packed batch per ``step``, with its ``epoch``. The rows need no key and may repeat.
+
+        Every epoch holds each row once. Their order before any shuffle follows their content.
+        """
+        content = [*map(column, rows.columns)]
+        numbered = number_rows(rows, [shuffle_key(*content, seed=self.seed), *content])
+        if shuffle == "rows":
+            keyed = numbered.withColumnRenamed("position", "_row")
+            visits = shuffle_rows(keyed, ["_row"], self.epochs, self.batch_size, self.seed)
+            step = _first_step(math.ceil(numbered.count() / self.batch_size)) + F.col("batch_no")
+            steps = pack_batches(visits.withColumn("step", step), by=["epoch", "step"])
+        else:
+            batches = pack_batches(numbered.withColumn("batch_no", _batch_no(self.batch_size)))
+            if shuffle:
+                steps = shuffle_whole_batches(batches, self.epochs, self.seed)
+            else:
+                steps = repeat_batches(batches, self.epochs, self.max_steps)
+        if self.max_steps is not None:
+            steps = steps.where(F.col("step") < self.max_steps)
+        return steps.select("step", "epoch", "n_rows", *content)
+
+
 def _batch_count(batched: DataFrame) -> int:
     return (batched.agg(F.max("batch_no")).first()[0] or 0) + 1
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -14,11 +14,10 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, St
 from featureworks.functions.columns import column, require_columns
 from featureworks.functions.hashing import crossed_bucket
 from featureworks.functions.numbers import Scale, finite, ratio
-from featureworks.operators.statistics import fit_scales, scales_of
+from featureworks.operators.statistics import fit_scales
 from featureworks.operators.vocabulary import Vocabulary
 from featureworks.runtime.files import Location
 from featureworks.runtime.parallel import concurrently
-from featureworks.runtime.session import small_table
 
 # Naming rules: a column with the first suffix is a total over the rows counted in the divisor.
 SUM_SUFFIX = "_sum"
@@ -27,10 +26,6 @@ UNIT_RANGE_SUFFIX = "_0_1"
 Z_SCORE_SUFFIX = "_z"
 DIVISOR = "transactions"
 
-_STATISTICS_SCHEMA = (
-    "feature string, min_value double, max_value double, mean_value double, std_value double"
-)
-
 
 def averages(names: Sequence[str], divisor: str = DIVISOR) -> dict[str, Column]:
     """``<x>_avg`` for every ``<x>_sum`` among the numeric columns ``names``."""
@@ -197,22 +192,19 @@ class FeatureTransform(Model):
         )
 
     def save(self, path: str) -> None:
-        """Write the tables ``stats`` and ``vocab``, and last of all ``spec.json``."""
-        spark = self.vocabulary.table.sparkSession
-        scales = [(name, *astuple(scale)) for name, scale in self.scales.items()]
-        concurrently(
-            spark,
-            lambda: small_table(spark, scales, _STATISTICS_SCHEMA).write.parquet(f"{path}/stats"),
-            lambda: self.vocabulary.table.write.parquet(f"{path}/vocab"),
-        )
-        Location(spark, f"{path}/spec.json").write_json(self.spec.to_json())
+        """Write the table ``vocabulary``, then the spec and statistics as ``transform.json``."""
+        self.vocabulary.save(f"{path}/vocabulary")
+        scales = {name: asdict(scale) for name, scale in self.scales.items()}
+        file = Location(self.vocabulary.table.sparkSession, f"{path}/transform.json")
+        file.write_json({"spec": self.spec.to_json(), "scales": scales})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureTransform:
         """Read a saved transform. The table it was fitted on is not needed."""
-        spec = FeatureSpec.from_json(Location(spark, f"{path}/spec.json").read_json())
-        scales = scales_of(spark.read.parquet(f"{path}/stats"))
-        return cls(spec, scales, Vocabulary(spark.read.parquet(f"{path}/vocab")))
+        stored = Location(spark, f"{path}/transform.json").read_json()
+        scales = {name: Scale(**values) for name, values in stored["scales"].items()}
+        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
+        return cls(FeatureSpec.from_json(stored["spec"]), scales, vocabulary)
 
 
 class AutoFeatures(Estimator):

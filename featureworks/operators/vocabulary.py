@@ -7,19 +7,23 @@ compared exactly. Null and empty text take no number.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
-from typing import Any
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from featureworks.functions.columns import column
 from featureworks.operators.positions import number_rows
 from featureworks.operators.skew import lookup
+from featureworks.runtime.files import Location
+from featureworks.runtime.parallel import concurrently
 
 UNKNOWN_ID = -1
 
+_SUMMARY_FILE = "_vocabulary.json"
+
 # What a row of a broadcast hash table takes beside the text of its token.
 _ENTRY_BYTES = 64
 
@@ -52,34 +56,53 @@ def category_count(field: StructField) -> int | None:
     return field.metadata["max_value"] + 1 if field.metadata.get("is_categorical") else None
 
 
+class Extent(NamedTuple):
+    """How many ids a feature uses, and how many bytes its tokens would take as a broadcast."""
+
+    ids: int = 0
+    bytes: int = 0
+
+
 class Vocabulary:
     """A table of ``feature``, ``token`` and ``token_index``, with any further token attributes."""
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, extents: Mapping[str, Extent] | None = None):
         self.table = table
+        self._extents = extents
 
     @classmethod
     def fit(cls, rows: DataFrame, tokens: Mapping[str, Column]) -> Vocabulary:
         """Number the values of every expression in ``tokens`` under its feature name."""
         return cls(rank_tokens(count_tokens(rows, tokens)))
 
-    @cached_property
-    def _measures(self) -> dict[str, Row]:
-        measures = self.table.groupBy("feature").agg(
-            (F.max("token_index") + 1).alias("size"),
-            F.sum(F.octet_length("token") + _ENTRY_BYTES).alias("bytes"),
-        )
-        return {row.feature: row for row in measures.collect()}
-
-    def with_table(self, table: DataFrame) -> Vocabulary:
-        """The same tokens in a table with other attributes, without measuring them again."""
-        other = Vocabulary(table)
-        other._measures = self._measures
-        return other
+    @property
+    def extents(self) -> Mapping[str, Extent]:
+        """The extent of every feature that has a token, measured on first use."""
+        if self._extents is None:
+            measured = self.table.groupBy("feature").agg(
+                F.max("token_index") + 1, F.sum(F.octet_length("token") + _ENTRY_BYTES)
+            )
+            self._extents = {feature: Extent(*extent) for feature, *extent in measured.collect()}
+        return self._extents
 
     def size(self, feature: str) -> int:
         """The number of ids that ``feature`` uses."""
-        return self._measures[feature].size if feature in self._measures else 0
+        return self.extents.get(feature, Extent()).ids
+
+    def save(self, path: str) -> None:
+        """Write the table as Parquet, with its schema and extents beside it."""
+        spark = self.table.sparkSession
+        write = partial(self.table.write.parquet, path)
+        _, extents = concurrently(spark, write, lambda: self.extents)
+        summary = {"schema": self.table.schema.jsonValue(), "extents": extents}
+        (Location(spark, path) / _SUMMARY_FILE).write_json(summary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
+        """Read a saved vocabulary."""
+        summary = (Location(spark, path) / _SUMMARY_FILE).read_json()
+        table = spark.read.schema(StructType.fromJson(summary["schema"])).parquet(path)
+        return cls(table, {name: Extent(*extent) for name, extent in summary["extents"].items()})
 
     def attach(
         self, rows: DataFrame, feature: str, token: Column, attribute: str, name: str
@@ -88,7 +111,7 @@ class Vocabulary:
         entries = self.table.where(F.col("feature") == feature).select(
             F.col("token").alias("_token"), F.col(attribute).alias(name)
         )
-        size = self._measures[feature].bytes if feature in self._measures else 0
+        size = self.extents.get(feature, Extent()).bytes
         keyed = rows.withColumn("_token", token.cast("string"))
         return lookup(keyed, entries, "_token", size).drop("_token")
 
@@ -114,7 +137,7 @@ class Vocabulary:
         ids = self.table.select(*keys, "token_index")
         known = counts.join(ids, keys).withColumn("is_new", F.lit(False))
         first_free = F.coalesce(
-            *(F.when(F.col("feature") == name, self.size(name)) for name in self._measures),
+            *(F.when(F.col("feature") == name, self.size(name)) for name in self.extents),
             F.lit(0),
         )
         added = rank_tokens(counts.join(ids, keys, "left_anti")).withColumns(

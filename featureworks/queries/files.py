@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.operators.batches import Schedule
 from featureworks.plans.preprocess_ratings import RATINGS_DIALECT
 from featureworks.queries import shared_sql as sql
 from featureworks.queries.tables import EXAMPLE_FILES, EXAMPLES, rating_schema, restored, table
@@ -169,5 +170,12 @@ def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(unite, concurrently(spark, *loads))
 
 
+def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train shards as a trainer is fed them: ten shuffled epochs of column-wise batches."""
+    paths = restored(spark, data_dir, "example_shards").paths("train-*.tfrecords")
+    loader = Loader(EXAMPLE_FILES.schema, EXAMPLE_FILES.label)
+    return loader.batches(spark, paths, TFRECORDS, TRAIN, Schedule())
+
+
 def _with_archived_names(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_name", archived_name(F.col("file_name")))

@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType, StructField,
 from featureworks.functions.columns import column, require_columns
 from featureworks.functions.numbers import is_finite
 from featureworks.functions.text import text_or_empty
+from featureworks.operators.batches import Schedule
 from featureworks.sources.csv import DEFAULT_DIALECT, Dialect, read_csv
 from featureworks.sources.csv_schema import read_header
 from featureworks.sources.paths import Paths
@@ -61,7 +62,7 @@ class Loader:
         """One epoch of the usable rows, with gaps filled, in the form of :func:`split_label`.
 
         Both formats give the same types, so fractions are 32-bit floats. Files to predict on may
-        lack the label. For batches and further epochs see :mod:`featureworks.operators.batches`.
+        lack the label.
         """
         if input_format == TFRECORDS:
             rows = read_records(spark, paths, self.schema)
@@ -74,3 +75,14 @@ class Loader:
             raise ValueError(f"the format must be one of {FORMATS}, not {input_format!r}")
         typed = rows.select([column(f.name).cast(stored_type(f.dataType)) for f in rows.schema])
         return split_label(fill_gaps(typed), self.label, mode)
+
+    def batches(
+        self, spark: SparkSession, paths: Paths, input_format: str, mode: str, schedule: Schedule
+    ) -> DataFrame:
+        """The loaded rows as one column-wise batch per step, for a trainer outside this library.
+
+        Only training shuffles: whole batches of CSV lines, or single records.
+        """
+        loaded = self.load(spark, paths, input_format, mode)
+        shuffle = ("batches" if input_format == CSV else "rows") if mode == TRAIN else None
+        return schedule.feed(loaded.select("features.*", *loaded.columns[1:]), shuffle)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,9 +57,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark prints for a table."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    execution = rows._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
 def _leaves(value):

@@ -8,18 +8,15 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from featureworks.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS, RECORD_SPLIT_BYTES, Limit
+from featureworks.runtime.limits import Limit
 from featureworks.runtime.session import build_session, small_table
-from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.odd_tables import TIGHT_LIMITS, write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A local session that tries each task twice, so that retries can be tested."""
     settings = {"spark.master": "local[*,2]", "spark.sql.shuffle.partitions": "8"}
-    # Thousands of tiny jobs never repay the JVM's optimising compiler.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_start)
     session = build_session("featureworks tests", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
@@ -61,16 +58,15 @@ def make(spark) -> Callable[..., DataFrame]:
 def set_limit(spark) -> Iterator[Callable[[Limit, int], None]]:
     """Lowers a size limit for one test, so that small tables take the route of huge ones."""
     yield lambda limit, value: spark.conf.set(limit.setting, str(value))
-    for limit in (BROADCAST_BYTES, HOT_KEY_ROWS, RECORD_SPLIT_BYTES):
+    for limit in TIGHT_LIMITS:
         spark.conf.unset(limit.setting)
 
 
 @pytest.fixture
 def as_if_huge(set_limit) -> None:
-    """Hardly anything may be broadcast, and a key with a few dozen rows is hot."""
-    set_limit(BROADCAST_BYTES, 1000)
-    set_limit(HOT_KEY_ROWS, 40)
-    set_limit(RECORD_SPLIT_BYTES, 700)
+    """Lowers every size limit for one test."""
+    for limit, value in TIGHT_LIMITS.items():
+        set_limit(limit, value)
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -13,8 +13,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from featureworks.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS, RECORD_SPLIT_BYTES
 from tests import plain_records
 
+# Under these limits hardly anything may be broadcast, and a key with a few dozen rows is hot.
+TIGHT_LIMITS = {BROADCAST_BYTES: 1000, HOT_KEY_ROWS: 40, RECORD_SPLIT_BYTES: 700}
+
 LONG, INT, DOUBLE, FLOAT, TEXT = pa.int64(), pa.int32(), pa.float64(), pa.float32(), pa.string()
 NUMBERS = ("spend_sum", "hours_sum", "transactions", "risk_summary", "flat")
 USERS = [2**24, 2**24 + 1, 2**53 + 1, 2**63 - 1, -5, 0, *range(1, 25)]

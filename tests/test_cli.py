@@ -45,7 +45,7 @@ def test_training_straight_from_record_shards(spark, run, tmp_path):
     shards = tmp_path / "shards"
     write_records(spark.range(50).selectExpr("id", "id % 5 AS price", "sin(id) AS x"), str(shards))
     files = ["--input-format", "tfrecords", "--train-files", shards, "--eval-files", shards]
-    assert Path(run("train", *files, "--train-steps", 1), "spec.json").exists()
+    assert Path(run("train", *files, "--train-steps", 1), "transform.json").exists()
 
 
 def test_booleans_that_were_text_in_training_may_be_booleans_in_json(spark, run, tmp_path):

@@ -1,5 +1,7 @@
 """Every ready-made job that SQL can state gives the rows and types of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from featureworks.queries import (
@@ -12,6 +14,7 @@ from featureworks.queries import (
     streams,
 )
 from tests.compare import assert_matches_sql, physical_plan
+from tests.odd_tables import TIGHT_LIMITS
 
 STATEMENTS = {
     files.csv_schema_infer: files.CSV_COLUMN_TYPES_SQL,
@@ -78,23 +81,34 @@ STATEMENTS = {
     streams.stream_predict: streams.LATEST_PREDICTIONS_SQL,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def checks(request, spark, tiny_dir, odd_dir, empty_dir):
+    """Starts the selected checks, a few at a time, because each mostly waits for small jobs.
 
-@every_query
-def test_on_sample_tables(spark, tiny_dir, query):
-    result = query(spark, tiny_dir)
-    assert_matches_sql(result, STATEMENTS[query], tiny_dir)
-    plan = physical_plan(result)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+    The odd rows are sent down the route of huge tables.
+    """
+    as_if_huge = spark.newSession()
+    for limit, value in TIGHT_LIMITS.items():
+        as_if_huge.conf.set(limit.setting, str(value))
+    cases = {"sample": (spark, tiny_dir), "odd": (as_if_huge, odd_dir), "empty": (spark, empty_dir)}
 
+    def check(query, tables):
+        session, data_dir = cases[tables]
+        result = query(session, data_dir)
+        assert_matches_sql(result, STATEMENTS[query], data_dir)
+        return physical_plan(result)
 
-@every_query
-def test_on_odd_rows_by_the_route_of_huge_tables(spark, odd_dir, as_if_huge, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in items]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(check, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_the_result_is_that_of_the_sql_and_the_plan_scales(checks, query, tables):
+    plan = checks[query, tables].result()
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in plan

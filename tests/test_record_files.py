@@ -64,6 +64,12 @@ def test_the_loader_gives_each_format_and_mode(spark, data_dir):
     assert_rows(files.dataset_load(spark, data_dir), expected, tolerance=0)
 
 
+def test_training_batches_visit_each_train_record_in_each_epoch(spark, data_dir):
+    ids = [key for name, _, key, *_ in records_by_hand(data_dir) if name.startswith("train")]
+    visits = files.training_batches(spark, data_dir).select("epoch", F.explode("id"))
+    assert_rows(visits, [(epoch, key) for epoch in range(10) for key in ids])
+
+
 def test_files_to_predict_on_may_lack_the_label(spark, tmp_path):
     (tmp_path / "new.csv").write_text("id,x\n1,\n")
     (tmp_path / "new.tfrecords").write_bytes(plain.framed(plain.encode({"id": 1})))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.operators.batches import (
+    Schedule,
     assign_batches,
     describe_batches,
     repeat_batches,
@@ -83,3 +84,16 @@ def test_whole_batches_take_turns_in_a_fresh_order(spark, sample_dir):
     assert len(np.unique(steps % len(batches), axis=0)) == 10
     correlations = np.corrcoef([np.arange(len(batches)), *steps])[0, 1:]
     assert np.abs(correlations).max() < 4.5 / len(batches) ** 0.5
+
+
+@pytest.mark.parametrize("shuffle", [None, "batches", "rows"])
+def test_a_feed_holds_every_copy_of_every_row_once_per_epoch(spark, shuffle):
+    rows = spark.range(50).select((F.col("id") % 40).alias("x"), (F.col("id") % 40 * 2).alias("y"))
+    steps = rows_of(Schedule(batch_size=4, epochs=3, max_steps=30).feed(rows, shuffle))
+    assert [step[:2] for step in steps] == [(step, step // 13) for step in range(30)]
+    assert all(n == len(xs) and ys == [2 * x for x in xs] for _, _, n, xs, ys in steps)
+
+    first, second = ([xs for _, epoch, _, xs, _ in steps if epoch == wanted] for wanted in (0, 1))
+    assert sorted(sum(first, [])) == sorted(sum(second, [])) == sorted(i % 40 for i in range(50))
+    assert (first == second) == (shuffle is None)
+    assert (sorted(first) == sorted(second)) == (shuffle != "rows")
