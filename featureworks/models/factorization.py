@@ -3,56 +3,36 @@
 The loss is the squared error over rated cells, plus a small weight on the squared scores of all
 other cells, plus a penalty on the vectors. The other cells are never listed: a Gram matrix stands
 in for them. A sweep solves every user given the items, then every item given the users.
-
-There are two plans, chosen by the measured size of the item table.
-
-* A catalogue within the broadcast limit: cells are grouped by user once. In a sweep, each task
-  solves its users and at once sums their moments per item. Neither cells nor user vectors are
-  shuffled again, and the most popular item costs one row per task.
-* A larger catalogue: each half of a sweep joins the fixed vectors to the cells and sums moments
-  with hot ids salted.
+See :mod:`featureworks.models.half_sweeps` for how that work is laid out.
 """
 
 from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.hashing import DEFAULT_SEED, shuffle_key
-from featureworks.models.normal_equations import (
-    MOMENT_SCHEMA,
-    Ridge,
-    moment_rows,
-    run_moments,
-    summed_by_id,
-    total_moments,
+from featureworks.models.half_sweeps import (
+    group_by_user,
+    is_small,
+    solve_by_join,
+    solve_users,
+    solve_users_then_items,
 )
-from featureworks.operators.factors import FACTOR_SCHEMA, Block, FactorTable
+from featureworks.models.normal_equations import Ridge
+from featureworks.operators.factors import Block, FactorTable
 from featureworks.operators.interactions import transpose
-from featureworks.operators.skew import SALT, hot_keys, salted
-from featureworks.runtime.arrays import cut_by_elements, flat_values, list_lengths, to_matrix
-from featureworks.runtime.limits import BROADCAST_BYTES
 from featureworks.runtime.scratch import materialize
 
-_SOLVED_SCHEMA = f"{FACTOR_SCHEMA}, error double, loss double, fixed_norms double"
-
 # The most cells that one task sums, and the fewest that are worth a task.
 _TASK_CELLS = (20_000_000, 100_000)
 
-# The cells whose vectors a task has in memory at a time.
-_BATCH_CELLS = 200_000
-
-# The moments that one task receives in order to solve items.
-_LANE_BYTES = 16 << 20
-
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -145,16 +125,16 @@ class Factorizer:
     def sweep(self, items: FactorTable, settings: FactorSettings) -> Sweep:
         """One sweep from ``items``, which must hold exactly the items that have a cell."""
         for_users, for_items = self._problems(settings, items.length)
-        if _is_small(items):
+        if is_small(items):
             rows = self._rows_by_user()
-            users = FactorTable(_solve_rows(rows, items, for_users))
-            solved = _solve_items_from_rows(rows, items, for_users, for_items).toArrow()
+            users = FactorTable(solve_users(rows, items, for_users))
+            solved = solve_users_then_items(rows, items, for_users, for_items).toArrow()
             error, loss = (solved[name].to_numpy().sum() for name in ("error", "loss"))
             user_norms = solved["fixed_norms"].to_numpy().max(initial=0.0)
             items = FactorTable.from_block(self._spark, Block.of(solved, items.length))
         else:
-            users = FactorTable(materialize(_solve_by_join(self.cells, items, for_users)))
-            solved = materialize(_solve_by_join(transpose(self.cells), users, for_items))
+            users = FactorTable(materialize(solve_by_join(self.cells, items, for_users)))
+            solved = materialize(solve_by_join(transpose(self.cells), users, for_items))
             error, loss, user_norms = solved.agg(
                 F.sum("error"), F.sum("loss"), F.max("fixed_norms")
             ).first()
@@ -167,7 +147,7 @@ class Factorizer:
             if self._user_rows is None:
                 fewest, most = (math.ceil(self.cell_count / cells) for cells in _TASK_CELLS)
                 tasks = max(2, fewest, min(most, self._spark.sparkContext.defaultParallelism))
-                self._user_rows = materialize(_group_by_user(self.cells.repartition(tasks, "keys")))
+                self._user_rows = materialize(group_by_user(self.cells.repartition(tasks, "keys")))
             return self._user_rows
 
     def _problems(self, settings: FactorSettings, length: int) -> tuple[Ridge, Ridge]:
@@ -191,150 +171,7 @@ def fold_in(cells: DataFrame, items: FactorTable, penalty: float) -> DataFrame:
 
     ``cells`` must hold each key and index at most once, and only items with a vector.
     """
-    if _is_small(items):
-        return _solve_rows(_group_by_user(cells), items, Ridge(penalty))
+    if is_small(items):
+        return solve_users(group_by_user(cells), items, Ridge(penalty))
     counts = cells.groupBy(F.col("keys").alias("id")).agg(F.count("*").alias("cells"))
-    return _solve_by_join(cells, items, Ridge(penalty)).select("id", "features").join(counts, "id")
-
-
-def _is_small(items: FactorTable) -> bool:
-    """Whether every task can hold the moments of all items."""
-    return _moment_bytes(items) <= BROADCAST_BYTES.of(items.table.sparkSession)
-
-
-def _moment_bytes(factors: FactorTable) -> int:
-    return factors.rows * (factors.length + 1) ** 2 * 8
-
-
-def _group_by_user(cells: DataFrame) -> DataFrame:
-    """One row per user. Cells are distinct, so no row is longer than the small catalogue."""
-    entries = F.sort_array(F.collect_list(F.struct("indices", "values")))
-    grouped = cells.groupBy("keys").agg(entries.alias("entries"))
-    return grouped.select("keys", "entries.indices", "entries.values")
-
-
-class _SolvedUsers(NamedTuple):
-    """A batch of users with new vectors, and the user, item position and value of their cells."""
-
-    users: Block
-    owners: np.ndarray
-    positions: np.ndarray
-    values: np.ndarray
-
-
-def _solve_batches(
-    batches: Iterator[pa.RecordBatch], items: Block, problem: Ridge
-) -> Iterator[_SolvedUsers]:
-    gram = items.vectors.T @ items.vectors
-    for batch in cut_by_elements(batches, "indices", _BATCH_CELLS):
-        lengths, values = list_lengths(batch["indices"]), flat_values(batch["values"])
-        positions = np.searchsorted(items.ids, flat_values(batch["indices"]))
-        vectors = problem.solve(run_moments(lengths, items.vectors[positions], values), gram)
-        owners = np.repeat(np.arange(len(batch)), lengths)
-        yield _SolvedUsers(Block(batch["keys"].to_numpy(), vectors), owners, positions, values)
-
-
-def _solve_rows(rows: DataFrame, items: FactorTable, problem: Ridge) -> DataFrame:
-    shared = items.broadcast
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for solved in _solve_batches(batches, Block(*shared.value), problem):
-            cells = pa.array(np.bincount(solved.owners))
-            yield solved.users.to_arrow().append_column("cells", cells)
-
-    return rows.mapInArrow(solve, f"{FACTOR_SCHEMA}, cells long")
-
-
-def _solve_items_from_rows(
-    rows: DataFrame, items: FactorTable, for_users: Ridge, for_items: Ridge
-) -> DataFrame:
-    """A whole sweep in one pass over the user rows."""
-    shared, length = items.broadcast, items.length
-    lanes = math.ceil(rows.rdd.getNumPartitions() * _moment_bytes(items) / _LANE_BYTES)
-    lanes = max(1, min(lanes, items.rows // 4))
-
-    def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        catalogue = Block(*shared.value)
-        sums = np.zeros((len(catalogue.ids), length + 1, length + 1))
-        seen, gram = np.zeros(len(catalogue.ids), bool), np.zeros((lanes, length + 1, length + 1))
-        for users, owners, positions, values in _solve_batches(batches, catalogue, for_users):
-            order = np.argsort(positions, kind="stable")
-            present, counts = np.unique(positions, return_counts=True)
-            sums[present] += run_moments(counts, users.vectors[owners[order]], values[order])
-            seen[present] = True
-            gram[:, :-1, :-1] += users.vectors.T @ users.vectors
-        # Every lane needs the Gram matrix of all users. It travels in rows without an id.
-        yield moment_rows(pa.nulls(lanes, pa.int64()), gram).append_column("lane", np.arange(lanes))
-        own = moment_rows(catalogue.ids[seen], sums[seen])
-        yield own.append_column("lane", np.flatnonzero(seen) % lanes)
-
-    partials = rows.mapInArrow(sum_moments, f"{MOMENT_SCHEMA}, lane long")
-    by_lane = partials.repartitionById(lanes, F.col("lane").cast("int")).drop("lane")
-    return _solve_moments(by_lane, for_items, np.zeros((length, length)))
-
-
-def _solve_by_join(cells: DataFrame, fixed: FactorTable, problem: Ridge) -> DataFrame:
-    """Solve for ``keys`` against the vectors of ``indices``, with tables of any size."""
-    length = fixed.length
-
-    def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            ids, counts = np.unique(batch["keys"].to_numpy(), return_counts=True)
-            vectors = to_matrix(batch["vector"], length)
-            yield moment_rows(ids, run_moments(counts, vectors, batch["values"].to_numpy()))
-
-    marked = salted(cells.select("keys", "indices", "values"), "keys", hot_keys(cells, "keys"))
-    partials = (
-        fixed.attach(marked.withColumnRenamed(SALT, "share"), "indices", "vector")
-        .repartition("keys", "share")
-        .select("keys", "vector", "values")
-        .sortWithinPartitions("keys")
-        .mapInArrow(sum_moments, MOMENT_SCHEMA)
-    )
-    return _solve_moments(partials.repartition("id"), problem, _gram(fixed))
-
-
-def _solve_moments(partials: DataFrame, problem: Ridge, known_gram: np.ndarray) -> DataFrame:
-    """Solve every id from moment rows that are partitioned by id.
-
-    Rows without an id are added to the Gram matrix. They sort first, so it is whole when needed.
-    """
-    length = len(known_gram)
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = known_gram.copy()
-
-        def without_gram_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-            count = batch["id"].null_count
-            gram[:] += total_moments(batch["moments"][:count], length)[:-1, :-1]
-            return batch.slice(count)
-
-        for ids, moments in summed_by_id(map(without_gram_rows, batches), length):
-            vectors = problem.solve(moments, gram)
-            errors, losses = problem.losses(vectors, moments, gram)
-            yield (
-                Block(ids, vectors)
-                .to_arrow()
-                .append_column("error", errors)
-                .append_column("loss", losses)
-                .append_column("fixed_norms", np.full(len(ids), gram.trace()))
-            )
-
-    return partials.sortWithinPartitions(F.asc_nulls_first("id")).mapInArrow(solve, _SOLVED_SCHEMA)
-
-
-def _gram(factors: FactorTable) -> np.ndarray:
-    """The sum of ``v v'`` over all vectors."""
-    length = factors.length
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((length, length))
-        for batch in batches:
-            vectors = to_matrix(batch["features"], length)
-            total += vectors.T @ vectors
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    partials = factors.table.select("features").mapInArrow(partial, "cell long, value double")
-    cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.bincount(cells["cell"].to_numpy(), cells["value"].to_numpy(), length * length)
-    return gram.astype(float).reshape(length, length)
+    return solve_by_join(cells, items, Ridge(penalty)).select("id", "features").join(counts, "id")

@@ -21,15 +21,20 @@ from featureworks.runtime.session import small_table
 _RANGES_PER_PARTITION = 8
 
 
-def with_rising_serial(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_rising_serial(
+    rows: DataFrame, order: Sequence[Column | str], name: str, *, repetitive: bool = False
+) -> DataFrame:
     """Add ``name``: a number that rises with ``order`` and has no holes within a partition.
 
     The input partition breaks ties, so even one huge run of equal rows is spread over many tasks.
+    Set ``repetitive`` for such rows. They compress so well that Spark, which goes by compressed
+    size, would otherwise merge their partitions again.
     """
     keys = [*order, "_origin"]
+    fixed_count = [shuffle_partitions(rows.sparkSession)] if repetitive else []
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys)
+        .repartitionByRange(*fixed_count, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(name, F.monotonically_increasing_id())
         .drop("_origin")
@@ -41,12 +46,14 @@ def number_rows(
     order: Sequence[Column | str],
     within: Sequence[str] = (),
     name: str = "position",
+    *,
+    repetitive: bool = False,
 ) -> DataFrame:
     """Add ``name``: each row's place from 0 by ``order``, restarting for each ``within`` group.
 
-    Ties are numbered in any order.
+    Ties are numbered in any order. For ``repetitive`` see :func:`with_rising_serial`.
     """
-    serial = with_rising_serial(rows, [*within, *order], name)
+    serial = with_rising_serial(rows, [*within, *order], name, repetitive=repetitive)
     # Range bounds differ from run to run, so counting and shifting must see one stored copy.
     stored = materialize(serial.withColumn("_range", F.spark_partition_id()))
     runs = stored.groupBy(*within, "_range").agg(
@@ -72,7 +79,7 @@ def number_by_hash(
     runs = ranged.groupBy(*within, "_range").agg(
         F.count("*").alias("_size"), F.lit(1).alias("_first")
     )
-    in_range = Window.partitionBy(*within, "_range").orderBy(hashed, *ties)
+    in_range = Window.partitionBy("_range", *within).orderBy(hashed, *ties)
     return _shifted(ranged.withColumn(name, F.row_number().over(in_range)), runs, within, name)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS
+from featureworks.runtime.parallel import shuffle_partitions
 from featureworks.runtime.scratch import materialize
 
 SALT = "_salt"
@@ -16,6 +17,9 @@ _NARROW_ROW_BYTES = 128
 # How many rows of a key at the hot limit are looked at, on average, to recognise it.
 _PROBES_PER_HOT_KEY = 100
 
+# With this many salts per shuffle partition, a key is spread as evenly as it can be.
+_SALTS_PER_PARTITION = 8
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a narrow table once and mark it for broadcast if its row count allows that.
@@ -44,10 +48,12 @@ def hot_keys(rows: DataFrame, key: str, weight: Column | None = None) -> DataFra
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     stride = max(1, limit // _PROBES_PER_HOT_KEY)
     weighted = rows.select(key, (F.lit(1) if weight is None else weight).alias("_weight"))
+    needed = F.ceil(F.sum(F.greatest("_weight", F.lit(stride))) / limit)
+    useful = F.lit(shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION)
     hot, found = _computed_once(
         weighted.where(F.rand(0) * stride < F.col("_weight"))
         .groupBy(key)
-        .agg(F.ceil(F.sum(F.greatest("_weight", F.lit(stride))) / limit).alias("tasks"))
+        .agg(F.least(needed, useful).alias("tasks"))
         .where(F.col("tasks") > 1)
     )
     return hot if found else None

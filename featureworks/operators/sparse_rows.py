@@ -53,7 +53,7 @@ def chunk_cells(cells: DataFrame, length: int) -> DataFrame:
     if hot is None:
         return chunks
 
-    numbered = number_rows(_flat_entries(hot), _ENTRY_ORDER, within=["key_id"])
+    numbered = number_rows(_flat_entries(hot), _ENTRY_ORDER, within=["key_id"], repetitive=True)
     totals = numbered.groupBy("key_id").agg(F.ceil(F.count("*") / length).alias("chunks"))
     return chunks.unionByName(_cut(numbered, length).join(broadcast_if_small(totals), "key_id"))
 
@@ -172,5 +172,6 @@ def _cut(numbered: DataFrame, length: int) -> DataFrame:
 
 def _hot_pieces(cells: DataFrame) -> DataFrame:
     """Sorted pieces of bounded but uneven length, whose ``chunk_no`` rises with holes."""
-    serial = with_rising_serial(_flat_entries(cells), ["key_id", *_ENTRY_ORDER], "position")
+    order = ["key_id", *_ENTRY_ORDER]
+    serial = with_rising_serial(_flat_entries(cells), order, "position", repetitive=True)
     return _cut(serial, HOT_KEY_ROWS.of(cells.sparkSession))

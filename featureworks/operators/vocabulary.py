@@ -19,9 +19,11 @@ from featureworks.operators.positions import number_rows
 from featureworks.operators.skew import lookup
 from featureworks.runtime.files import Location
 from featureworks.runtime.parallel import concurrently
+from featureworks.runtime.session import small_table
 
 UNKNOWN_ID = -1
 
+_FITTED_SCHEMA = "feature string, token string, token_index long, frequency long"
 _SUMMARY_FILE = "_vocabulary.json"
 
 # What a row of a broadcast hash table takes beside the text of its token.
@@ -73,6 +75,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, rows: DataFrame, tokens: Mapping[str, Column]) -> Vocabulary:
         """Number the values of every expression in ``tokens`` under its feature name."""
+        if not tokens:
+            return cls(small_table(rows.sparkSession, [], _FITTED_SCHEMA), extents={})
         return cls(rank_tokens(count_tokens(rows, tokens)))
 
     @property

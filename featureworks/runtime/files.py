@@ -64,6 +64,10 @@ class Location:
         """Whether anything is stored here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def has_matches(self) -> bool:
         """Whether the path, taken as a pattern, finds anything."""
         return bool(self._file_system.globStatus(self._hadoop_path))

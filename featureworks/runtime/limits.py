@@ -30,3 +30,8 @@ HOT_KEY_ROWS = Limit("spark.featureworks.hotKeyRows", 100_000)
 
 # A TFRecord file larger than this is read by several tasks.
 RECORD_SPLIT_BYTES = Limit("spark.featureworks.recordSplitBytes", 256 << 20)
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """The most partial sums that one task may hold: four times the broadcast limit."""
+    return 4 * BROADCAST_BYTES.of(spark)

@@ -17,6 +17,12 @@ from featureworks.runtime.files import Location, Owned
 # Folders that a merge replaced stay for this many further merges, for readers still using them.
 GRACE_MERGES = 8
 
+# A folder is merged once it is at most this many times as large as all newer ones.
+_CAUGHT_UP = 1.5
+
+# Appended rows are only rewritten to do away with small files, and not beyond this size.
+_SETTLED_BYTES = 1 << 30
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -41,12 +47,12 @@ def keep_greatest(*keys: str) -> Combine:
     return combine
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Commit:
-    """The table after one merge: its folders with their batch counts, and the merged ranges."""
+    """The table after one merge: its folders' sizes, oldest first, and the ranges of batches."""
 
     version: int = 0
-    folders: list[tuple[str, int]] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     batches: list[tuple[int, int]] = field(default_factory=list)
     schema: dict[str, Any] | None = None
 
@@ -60,8 +66,8 @@ class MergeTable:
 
     A merge writes a new folder and then one small commit file that names it, so readers see all
     of a batch or none of it. Rewriting a huge table for every small batch would be ruinous, so a
-    merge only takes in the recent folders that hold no more batches than it does. After n merges
-    a row has been rewritten at most log2(n) times, and a read combines about as many folders.
+    folder is only merged once the newer ones are together about as large. A row is then rewritten
+    a logarithmic number of times, and a read combines about as many folders.
     """
 
     def __init__(
@@ -75,7 +81,7 @@ class MergeTable:
         self._data = Location(spark, f"{path}/data")
         self._commits = Location(spark, f"{path}/commits")
         self._schema = schema
-        self._combine = combine or (lambda rows: rows)
+        self._combine = combine
         self._known = _Commit()
         self._written: dict[str, Owned] = {}
         self._replaced: deque[list[Owned]] = deque()
@@ -90,22 +96,20 @@ class MergeTable:
         if _covers(last.batches, batch):
             return False
 
-        kept, absorbed, batches = list(last.folders), [], 1
-        while kept and kept[-1][1] <= batches:
-            name, count = kept.pop()
-            absorbed.append(name)
-            batches += count
+        absorbed = self._due_for_merging(last.folders)
         if absorbed:
             rows = self._scan(absorbed, last).unionByName(rows)
-
-        combined = self._combine(rows)
+        if self._combine:
+            rows = self._combine(rows)
         with self._data.new_folder(f"merge-{last.version + 1}").removed_on_error() as folder:
-            combined.write.mode("append").parquet(folder.path)
+            rows.write.mode("append").parquet(folder.path)
+
+        kept = {name: size for name, size in last.folders.items() if name not in absorbed}
         commit = _Commit(
             version=last.version + 1,
-            folders=[*kept, (folder.name, batches)],
+            folders={**kept, folder.name: folder.size()},
             batches=_including(last.batches, batch),
-            schema=combined.schema.jsonValue(),
+            schema=rows.schema.jsonValue(),
         )
         self._commit_file(commit.version).write_json(asdict(commit))
         self._known = commit
@@ -116,15 +120,24 @@ class MergeTable:
     def read(self, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of the last commit. ``select`` picks keys before any are combined."""
         commit = self._last_commit()
-        rows = self._scan([name for name, _ in commit.folders], commit)
+        rows = self._scan(list(commit.folders), commit)
         if select is not None:
             rows = select(rows)
-        return self._combine(rows) if len(commit.folders) > 1 else rows
+        return self._combine(rows) if self._combine and len(commit.folders) > 1 else rows
 
     def scan(self) -> DataFrame:
         """The stored rows as of the last commit, with those of different folders not combined."""
         commit = self._last_commit()
-        return self._scan([name for name, _ in commit.folders], commit)
+        return self._scan(list(commit.folders), commit)
+
+    def _due_for_merging(self, folders: dict[str, int]) -> list[str]:
+        """The oldest folder that the newer ones have caught up with, and all of those."""
+        names, sizes = list(folders), list(folders.values())
+        for at, size in enumerate(sizes[:-1]):
+            is_settled = not self._combine and size >= _SETTLED_BYTES
+            if size <= _CAUGHT_UP * sum(sizes[at + 1 :]) and not is_settled:
+                return names[at:]
+        return []
 
     def _last_commit(self) -> _Commit:
         """Commits are only listed when there is one that this object has not seen."""

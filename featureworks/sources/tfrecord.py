@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,15 +19,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from featureworks.functions.columns import column
 from featureworks.functions.text import SPELLS_BOOLEAN
 from featureworks.runtime.files import Location
-from featureworks.runtime.limits import RECORD_SPLIT_BYTES
-from featureworks.runtime.scratch import materialize
 from featureworks.sources.paths import Paths, as_list
 from featureworks.sources.publish import staged
 from featureworks.sources.record_codec import decode_examples, encode_examples
-from featureworks.sources.record_frames import BLOCK_BYTES, OK, FrameWalk, Spans, find_frame, frame
-from featureworks.sources.shards import SHARD_BYTES, ShardFormat, file_system, write_shards
+from featureworks.sources.record_frames import BLOCK_BYTES, OK, FrameWalk, Spans, frame
+from featureworks.sources.record_spans import (
+    SUFFIX,
+    WALK_COLUMNS,
+    opened,
+    plan_spans,
+    walk_spans,
+    walk_summary,
+)
+from featureworks.sources.shards import SHARD_BYTES, ShardFormat, write_shards
 
-SUFFIX = ".tfrecords"
 SCHEMA_FILE = "_schema.json"
 
 _ORIGIN = T.StructType(
@@ -37,7 +42,7 @@ _ORIGIN = T.StructType(
         T.StructField("payload_bytes", T.LongType()),
     ]
 )
-_WALK_COLUMNS = "path string, length long, start long, end long, records long, status string"
+WALK_COLUMNS = "path string, length long, start long, end long, records long, status string"
 
 
 def stored_type(data_type: T.DataType) -> T.DataType:
@@ -113,7 +118,7 @@ def read_records(
             columns = decode_examples(payloads, feature_types)
             yield pa.record_batch([*(origins.columns if origin else []), *columns], names)
 
-    return _spans(spark, paths).mapInArrow(read, output)
+    return plan_spans(spark, paths).mapInArrow(read, output)
 
 
 def audit_shards(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -122,7 +127,7 @@ def audit_shards(spark: SparkSession, paths: Paths) -> DataFrame:
     ``status`` is 'ok', 'truncated', 'bad_length' or 'bad_payload'. ``records`` and ``good_bytes``
     measure the frames before the fault, and ``lost_bytes`` is the rest of the file.
     """
-    walks = _spans(spark, paths).mapInArrow(_walk_spans, _WALK_COLUMNS)
+    walks = plan_spans(spark, paths).mapInArrow(walk_spans, WALK_COLUMNS)
     per_file = walks.groupBy("path", "length").agg(
         F.max_by("status", "start").alias("status"),
         F.sum("records").alias("records"),
@@ -139,12 +144,12 @@ def audit_archive(files: DataFrame) -> DataFrame:
             readers = (pa.BufferReader(content.as_buffer()) for content in batch["file_bytes"])
             yield pa.RecordBatch.from_pylist(
                 [
-                    _walk(name, file, 0, file.size())
+                    walk_summary(name, file, 0, file.size())
                     for name, file in zip(batch["file_name"].to_pylist(), readers)
                 ]
             )
 
-    return _audit_report(files.select("file_name", "file_bytes").mapInArrow(walk, _WALK_COLUMNS))
+    return _audit_report(files.select("file_name", "file_bytes").mapInArrow(walk, WALK_COLUMNS))
 
 
 def _audit_report(walks: DataFrame) -> DataFrame:
@@ -157,82 +162,12 @@ def _audit_report(walks: DataFrame) -> DataFrame:
     )
 
 
-def _list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``path`` and ``length`` of every file.
-
-    Spark would look up each match of a pattern in a task of its own. For a pattern over shard names
-    it is far cheaper to list their folder once and filter.
-    """
-    reader, paths = spark.read.format("binaryFile"), as_list(paths)
-    if len(paths) == 1 and paths[0].endswith(f"*{SUFFIX}") and "/" in paths[0]:
-        folder, _, names = paths[0].rpartition("/")
-        listed = spark.read.format("binaryFile").load(folder, pathGlobFilter=names)
-        if not listed.isEmpty():
-            return listed.select("path", "length")
-    return reader.load(paths).select("path", "length")
-
-
-def _spans(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Units of work: ``path``, the byte range ``start`` to ``stop``, and its ``first_record``."""
-    split_bytes = RECORD_SPLIT_BYTES.of(spark)
-    files = _list_files(spark, paths)
-    is_large = F.col("length") > split_bytes
-    whole = files.where(~is_large).select(
-        "path",
-        F.lit(0).alias("start"),
-        F.col("length").alias("stop"),
-        F.lit(0).alias("first_record"),
-    )
-    pieces = files.where(is_large).agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0]
-    if not pieces:
-        return whole
-    return whole.unionByName(_split(files.where(is_large), split_bytes, pieces))
-
-
-def _split(files: DataFrame, split_bytes: int, tasks: int) -> DataFrame:
-    """Cut large files at frame boundaries.
-
-    Every piece is searched for its first frame header and walked from there. A cut counts only if
-    an unbroken chain of walks leads to it from the start of the file. The last span that counts
-    runs to the end of the file, so damage, or payload bytes that look like a header, have the same
-    effect as in a sequential read.
-    """
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    pieces = files.select("path", F.explode(starts).alias("start")).withColumn(
-        "stop", F.col("start") + split_bytes
-    )
-    walks = pieces.repartition(tasks).mapInArrow(_search_spans, _WALK_COLUMNS)
-
-    in_file = Window.partitionBy("path").orderBy("start")
-    reached = F.lag(F.when(F.col("status") == OK, F.col("end")).otherwise(-1), 1, 0).over(in_file)
-    spans = (
-        walks.withColumn("linked", F.col("start") == reached)
-        .withColumn("linked", F.bool_and("linked").over(in_file))
-        .where("linked")
-        .select(
-            "path",
-            "start",
-            F.coalesce(F.lead("start").over(in_file), "length").alias("stop"),
-            (F.sum("records").over(in_file) - F.col("records")).alias("first_record"),
-        )
-    )
-    return materialize(spans).repartition(tasks)
-
-
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
-    for batch in batches:
-        for span in batch.to_pylist():
-            system, path = file_system(span["path"])
-            with system.open_input_file(path) as file:
-                yield span, file
-
-
 def _payload_blocks(
     batches: Iterator[pa.RecordBatch], strict: bool
 ) -> Iterator[tuple[pa.RecordBatch, Spans]]:
     """Readable payloads with their origins. Small files share a block, which decodes faster."""
     origins, held = [], []
-    for span, file in _opened(batches):
+    for span, file in opened(batches):
         walk = FrameWalk(file, span["start"], span["stop"])
         for payloads in walk:
             size, last = len(payloads.starts), span["first_record"] + walk.records
@@ -247,28 +182,3 @@ def _payload_blocks(
             raise OSError(f"{span['path']} is damaged at byte {walk.offset}: {walk.status}")
     if held:
         yield pa.concat_batches(origins), Spans.joined(held)
-
-
-def _walk(path: str, file: pa.NativeFile, start: int, stop: int) -> dict:
-    walk = FrameWalk(file, start, stop).finish()
-    return {
-        "path": path,
-        "length": file.size(),
-        "start": start,
-        "end": walk.offset,
-        "records": walk.records,
-        "status": walk.status,
-    }
-
-
-def _walk_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for span, file in _opened(batches):
-        yield pa.RecordBatch.from_pylist([_walk(span["path"], file, span["start"], span["stop"])])
-
-
-def _search_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for span, file in _opened(batches):
-        stop = min(span["stop"], file.size())
-        start = span["start"] and find_frame(file, span["start"], stop)
-        if start is not None:
-            yield pa.RecordBatch.from_pylist([_walk(span["path"], file, start, stop)])

@@ -15,20 +15,23 @@ from featureworks.sources.merge_table import MergeTable, keep_greatest, sum_by
 from featureworks.streaming.job import BatchwiseJob, StreamJob
 
 
-class TransformStream(StreamJob):
-    """Appends examples to a stored table under a fixed transform."""
+class TransformStream(BatchwiseJob):
+    """Appends examples to a stored table under a fixed transform.
+
+    Working batch by batch lets lookups in a large vocabulary find and salt the batch's hot tokens.
+    """
 
     def __init__(self, spark: SparkSession, path: str, features: FeatureTransform):
         super().__init__(spark, path)
         self.features = features
+        self._examples = MergeTable(spark, f"{path}/examples")
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        self._examples.merge(batch, self.features.transform(rows))
 
     def read(self) -> DataFrame:
         """The transformed rows of all committed batches."""
-        return self.spark.read.parquet(f"{self.path}/examples")
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        sink = self.features.transform(stream).writeStream
-        return sink.format("parquet").option("path", f"{self.path}/examples")
+        return self._examples.read()
 
 
 class StatisticsStream(StreamJob):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.columns import column
 from featureworks.models.exports import Exports
 from featureworks.models.wide_deep import PREDICTION
-from featureworks.runtime.parallel import cached, concurrently
+from featureworks.runtime.parallel import cached, concurrently, spread
 from featureworks.sources.decoded import Decoded
 from featureworks.sources.instances import decode_instances
 from featureworks.sources.merge_table import MergeTable, keep_greatest
@@ -47,7 +47,8 @@ class PredictionStream(BatchwiseJob):
         if current != self._name:
             self._name, self._model = current, self._exports.load(current)
 
-        with cached(decode_instances(rows, self._model.spec.instance_schema).table) as table:
+        decoded = decode_instances(spread(rows), self._model.spec.instance_schema)
+        with cached(decoded.table) as table:
             lines = Decoded(table)
             scored = self._model.score(lines.accepted()).select(
                 column(self._key),

@@ -55,11 +55,7 @@ def test_rows_are_numbered_by_hash_as_by_a_window(skewed, either_size):
 
 
 def test_identical_rows_are_numbered_in_several_ranges(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
-        numbered = number_rows(spark.range(800, numPartitions=8).select(F.lit(1).alias("x")), ["x"])
-    finally:
-        spark.conf.unset(setting)
+    copies = spark.range(800, numPartitions=8).select(F.lit(1).alias("x"))
+    numbered = number_rows(copies, ["x"], repetitive=True)
     assert_rows(numbered.select("position"), zip(range(800)))
     assert len(numbered.inputFiles()) >= 4

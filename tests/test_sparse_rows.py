@@ -86,8 +86,13 @@ def test_merging_parts_equals_grouping_the_whole(cells, either_size):
 
 
 def test_stored_pieces_of_a_hot_key_are_bounded(cells, as_if_huge):
-    pieces = compact_rows(group_cells(cells))
-    assert pieces.agg(F.max(F.size("indices"))).first()[0] == 40
+    def longest(rows):
+        return compact_rows(rows).agg(F.max(F.size("indices"))).first()[0]
+
+    rows = group_cells(cells)
+    assert longest(rows) <= 40
+    # With three times the entries every task holds more than one piece, and has to cut.
+    assert longest(rows.union(rows).union(rows).where("key_id = 0")) == 40
 
 
 def test_grouping_reads_three_columns_and_shuffles_once(spark, tiny_dir):

@@ -57,10 +57,20 @@ def test_batches_merge_once_in_any_order(spark, make, tmp_path):
     assert merged == [True, True, False, True, True, False, True]
     assert_rows(table().read(), [(0, 5), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5)])
     assert_rows(table().read(lambda rows: rows.where("key = 0")), [(0, 5)])
-    assert table().scan().where("key = 0").count() == 2
+    assert table().scan().where("key = 0").count() == 1
     assert table().holds(4) and not table().holds(6)
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, make, tmp_path):
+    table = MergeTable(spark, str(tmp_path), combine=sum_by("key"))
+    table.merge(0, spark.range(50_000).selectExpr("id AS key", "1L AS n"))
+    large = set(table.scan().inputFiles())
+    for batch in range(1, 6):
+        table.merge(batch, make("key long, n long", (7, 1)))
+    assert large < set(table.scan().inputFiles())
+    assert_rows(table.read().where("n > 1"), [(7, 6)])
+
+
 def test_a_failed_merge_is_invisible_and_can_be_repeated(spark, make, tmp_path):
     table = MergeTable(spark, str(tmp_path), combine=keep_greatest("key"))
     columns = "key long, time long, value string"
@@ -80,7 +90,8 @@ def test_only_replaced_folders_of_the_same_run_are_removed(spark, make, tmp_path
     table = MergeTable(spark, str(tmp_path))
     for batch in (1, 2, 3):
         table.merge(batch, make("n long", [batch]))
-    assert sorted(path.name[:7] for path in tmp_path.glob("data/*")) == ["merge-1", "merge-4"]
+    remaining = sorted(path.name[:7] for path in tmp_path.glob("data/*"))
+    assert remaining == ["merge-1", "merge-3", "merge-4"]
     assert_rows(table.read(), zip(range(4)))
 
 

@@ -8,6 +8,7 @@ import pytest
 from featureworks.models.exports import ExportFolder
 from featureworks.plans.preprocess_ratings import RATINGS_DIALECT
 from featureworks.queries import features, files, shared_sql, streams, tables
+from featureworks.queries.predictions import EXAMPLE_PREDICTIONS_SQL
 from featureworks.queries.tables import EXAMPLES, RATING_ROLES
 from featureworks.sources.archives import data_lines
 from featureworks.streaming.features import StatisticsStream, TransformStream, VocabularyStream
@@ -92,6 +93,14 @@ def test_transform(spark, odd_dir, interrupted):
     assert_matches_sql(job.read(), features.EXPORT_TRANSFORM_SQL, odd_dir)
 
 
+def test_a_model_also_scores_a_plain_stream(spark, odd_dir, tmp_path, either_size):
+    model = tables.exports(spark, odd_dir).load()
+    scored = model.predict(tables.stream(spark, odd_dir, "examples"))
+    writer = scored.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), EXAMPLE_PREDICTIONS_SQL, odd_dir)
+
+
 def test_statistics(spark, odd_dir, interrupted):
     job = interrupted("examples", lambda path: StatisticsStream(spark, path, EXAMPLES.numeric))
     assert_matches_sql(job.read(), features.COLUMN_STATISTICS_SQL, odd_dir)
