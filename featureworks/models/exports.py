@@ -53,7 +53,7 @@ class ExportFolder(Exports):
         return self._versions.stamps()
 
     def _read(self, name: str) -> WideDeepModel:
-        return WideDeepModel.load(self._spark, self._versions[name].path)
+        return WideDeepModel.read_from(self._spark, self._versions[name].path)
 
     def publish(self, model: WideDeepModel, after: str = "", origin: str | None = None) -> str:
         """Add ``model`` under a name that sorts after all others and ``after``, and return it.
@@ -62,7 +62,7 @@ class ExportFolder(Exports):
         """
 
         def write(draft: Location) -> None:
-            model.save(draft.path)
+            model.write_into(draft.path)
             (draft / _ORIGIN_FILE).write_json(origin)
 
         return self._versions.publish(write, after).name

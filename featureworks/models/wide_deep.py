@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ from featureworks.operators.splits import EVAL, TRAIN
 from featureworks.operators.vocabulary import Vocabulary
 from featureworks.runtime.arrays import from_matrix, to_matrix
 from featureworks.runtime.parallel import concurrently
+from featureworks.runtime.persistence import StoredModel
 from featureworks.runtime.scratch import materialize, scratch_path
 
 PREDICTION = "prediction"
@@ -31,7 +32,7 @@ PREDICTION = "prediction"
 _UNIT_SCHEMA = "layer int, unit int, bias float, weights array<float>"
 
 
-class WideDeepModel(Model):
+class WideDeepModel(StoredModel):
     """A feature transform whose vocabulary carries a ``weight`` per token, and a network.
 
     The prediction is the network's output for the transform's dense columns, plus the weight of
@@ -97,7 +98,7 @@ class WideDeepModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.score(dataset)
 
-    def save(self, path: str) -> None:
+    def write_into(self, path: str) -> None:
         """Write the transform, and the table ``layers`` with one row per unit."""
         spark = self.features.vocabulary.table.sparkSession
         units = pa.concat_tables(
@@ -114,14 +115,14 @@ class WideDeepModel(Model):
         concurrently(
             spark,
             lambda: spark.createDataFrame(units).coalesce(1).write.parquet(f"{path}/layers"),
-            lambda: self.features.save(path),
+            lambda: self.features.write_into(path),
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> WideDeepModel:
+    def read_from(cls, spark: SparkSession, path: str) -> WideDeepModel:
         """Read a saved model."""
         units = spark.read.schema(_UNIT_SCHEMA).parquet(f"{path}/layers")
-        return cls(FeatureTransform.load(spark, path), read_layers(units))
+        return cls(FeatureTransform.read_from(spark, path), read_layers(units))
 
 
 def read_layers(units: DataFrame) -> list[Layer]:

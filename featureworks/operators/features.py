@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
@@ -18,6 +18,7 @@ from featureworks.operators.statistics import fit_scales
 from featureworks.operators.vocabulary import Vocabulary
 from featureworks.runtime.files import Location
 from featureworks.runtime.parallel import concurrently
+from featureworks.runtime.persistence import StoredModel
 
 # Naming rules: a column with the first suffix is a total over the rows counted in the divisor.
 SUM_SUFFIX = "_sum"
@@ -144,7 +145,7 @@ class FeatureSpec:
         return cls(**{**stored, "schema": schema, "crosses": tuple(map(tuple, stored["crosses"]))})
 
 
-class FeatureTransform(Model):
+class FeatureTransform(StoredModel):
     """The default transform with its statistics and vocabularies fixed.
 
     The output has the key and the label if the input does, then ``spec.categorical_names``, then
@@ -191,7 +192,7 @@ class FeatureTransform(Model):
             *(number.alias(name) for name, number in self.dense_columns().items()),
         )
 
-    def save(self, path: str) -> None:
+    def write_into(self, path: str) -> None:
         """Write the table ``vocabulary``, then the spec and statistics as ``transform.json``."""
         self.vocabulary.save(f"{path}/vocabulary")
         scales = {name: asdict(scale) for name, scale in self.scales.items()}
@@ -199,7 +200,7 @@ class FeatureTransform(Model):
         file.write_json({"spec": self.spec.to_json(), "scales": scales})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> FeatureTransform:
+    def read_from(cls, spark: SparkSession, path: str) -> FeatureTransform:
         """Read a saved transform. The table it was fitted on is not needed."""
         stored = Location(spark, f"{path}/transform.json").read_json()
         scales = {name: Scale(**values) for name, values in stored["scales"].items()}

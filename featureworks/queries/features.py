@@ -163,7 +163,7 @@ def transform_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default transform on the examples, save it, reload it and apply it to instances."""
     path = scratch_path(spark, "transform")
     FeatureTransform.fit(table(spark, data_dir, "examples"), EXAMPLES).save(path)
-    reloaded = FeatureTransform.load(spark, path)
+    reloaded = FeatureTransform.read_from(spark, path)
     lines = table(spark, data_dir, "instance_lines")
     return reloaded.transform(decode_instances(lines, reloaded.spec.instance_schema).rows())
 

@@ -1,4 +1,7 @@
-"""Reading CSV lines and files, and finding their schema."""
+"""Reading CSV lines and files, and finding their schema.
+
+The malformed lines are made up for the tests.
+"""
 
 import bz2
 import gzip

@@ -50,11 +50,11 @@ def test_the_default_transform_of_a_small_table(accounts):
     assert_rows(transformed, expected, tolerance=1e-6)
 
 
-def test_a_reloaded_transform_applies_to_rows_without_key_or_label(spark, accounts, make, tmp_path):
-    ROLES.fit(accounts).save(str(tmp_path))
+def test_a_reloaded_transform_applies_to_rows_without_key_or_label(accounts, make, tmp_path):
+    ROLES.fit(accounts).save(f"{tmp_path}/transform")
     new = make(FEATURES, ("z", 50.0, inf, 8.0))
     assert_rows(
-        FeatureTransform.load(spark, str(tmp_path)).transform(new),
+        FeatureTransform.load(f"{tmp_path}/transform").transform(new),
         [(-1, 2.0, 3.0, None, None, 0.5, 0.0, None)],
     )
 

@@ -1,7 +1,5 @@
 """Every ready-made job that SQL can state gives the rows and types of its SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from featureworks.queries import (
@@ -15,6 +13,7 @@ from featureworks.queries import (
 )
 from tests.compare import assert_matches_sql, physical_plan
 from tests.odd_tables import TIGHT_LIMITS
+from tests.side_by_side import start_selected
 
 STATEMENTS = {
     files.csv_schema_infer: files.CSV_COLUMN_TYPES_SQL,
@@ -84,10 +83,7 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def checks(request, spark, tiny_dir, odd_dir, empty_dir):
-    """Starts the selected checks, a few at a time, because each mostly waits for small jobs.
-
-    The odd rows are sent down the route of huge tables.
-    """
+    """The odd rows are sent down the route of huge tables."""
     as_if_huge = spark.newSession()
     for limit, value in TIGHT_LIMITS.items():
         as_if_huge.conf.set(limit.setting, str(value))
@@ -99,16 +95,12 @@ def checks(request, spark, tiny_dir, odd_dir, empty_dir):
         assert_matches_sql(result, STATEMENTS[query], data_dir)
         return physical_plan(result)
 
-    items = [item for item in request.session.items if item.module is request.module]
-    selected = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in items]
-    with ThreadPoolExecutor(4) as pool:
-        yield {case: pool.submit(check, *case) for case in selected}
-        pool.shutdown(cancel_futures=True)
+    yield from start_selected(request, check)
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-def test_the_result_is_that_of_the_sql_and_the_plan_scales(checks, query, tables):
-    plan = checks[query, tables].result()
+def test_the_result_is_that_of_the_sql_and_the_plan_scales(request, checks, query, tables):
+    plan = checks[request.node.name].result()
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan

@@ -1,4 +1,7 @@
-"""TFRecord shards as a source and a sink, and the loader over both file formats."""
+"""TFRecord shards as a source and a sink, and the loader over both file formats.
+
+The damaged shards are made up for the tests.
+"""
 
 import numpy as np
 import pytest

@@ -1,4 +1,7 @@
-"""Frames and Example messages, against a byte-by-byte version of the format."""
+"""Frames and Example messages, against a byte-by-byte version of the format.
+
+All records, and all damage to them, are made up for the tests.
+"""
 
 import random
 

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
@@ -63,21 +63,22 @@ def error_of(model, rows):
     return model.transform(rows).agg(rmse(F.col("y"), F.col("prediction"))).first()[0]
 
 
-def test_the_regressor_learns_a_curve_inside_a_pipeline(rows):
+def test_the_regressor_learns_a_curve_inside_a_pipeline(rows, tmp_path):
     settings = replace(SMALL, epochs=10, dropout=0)
     stages = [
         SQLTransformer(statement="SELECT y, x, kind FROM __THIS__"),
         WideDeepRegressor(AutoFeatures(label="y"), settings),
     ]
-    fitted = Pipeline(stages=stages).fit(rows)
+    Pipeline(stages=stages).fit(rows).save(f"{tmp_path}/model")
+    fitted = PipelineModel.load(f"{tmp_path}/model")
     assert error_of(fitted, rows) < 0.4
     assert fitted.stages[-1].predict(rows).columns == ["prediction"]
 
 
-def test_the_saved_model_has_the_error_that_training_reported(spark, rows, inputs, tmp_path):
+def test_the_saved_model_has_the_error_that_training_reported(rows, inputs, tmp_path):
     trainer, state = trained(inputs.data, SMALL)
-    WideDeepModel.from_weights(inputs.features, trainer.weights(state)).save(str(tmp_path))
-    model, held_out = WideDeepModel.load(spark, str(tmp_path)), split_by_key(rows, ["id"])[1]
+    WideDeepModel.from_weights(inputs.features, trainer.weights(state)).save(f"{tmp_path}/model")
+    model, held_out = WideDeepModel.load(f"{tmp_path}/model"), split_by_key(rows, ["id"])[1]
     count, error = trainer.evaluate(state)
     assert count == held_out.where("y IS NOT NULL").count()
     assert error == pytest.approx(error_of(model, held_out), rel=1e-4)
