@@ -131,15 +131,19 @@ class Trainer:
         shards, settings, wide = self.data.train, self.settings, state.wide
         budget = settings.max_steps and settings.max_steps - state.steps
         work = _ShardPass(self._sizes, settings, state.epoch, budget, shards.parts).train
-        sizes = np.array([state.network.nbytes, state.network[:PIECE_PARAMETERS].nbytes])
+
+        def added(updates: DataFrame, wide_bytes: int) -> pa.Table:
+            part_bytes = state.network.nbytes + wide_bytes
+            piece_bytes = state.network[:PIECE_PARAMETERS].nbytes + wide_bytes
+            return tree_merge(updates, _add, shards.parts, part_bytes, piece_bytes)
 
         with self._on_shards(shards, state, work, _UPDATE_SCHEMA) as updates:
             if isinstance(wide, DataFrame):
                 with temporary_table(updates) as stored:
-                    total = tree_merge(stored.drop(*_WIDE_SUMS), _add, shards.parts, *sizes)
+                    total = added(stored.drop(*_WIDE_SUMS), wide_bytes=0)
                     wide = _updated_table(wide, stored, settings.wide_inertia)
             else:
-                total = tree_merge(updates, _add, shards.parts, *(sizes + self._wide_bytes))
+                total = added(updates, self._wide_bytes)
                 buckets, pulls, counts = (flat_values(total[name]) for name in _WIDE_SUMS)
                 wide = wide.copy()
                 wide[buckets] += pulls / (counts + settings.wide_inertia)
@@ -199,6 +203,11 @@ class _ShardPass:
     parts: int
 
     def train(self, shard: Shard, network: np.ndarray, wide: np.ndarray) -> list[dict]:
+        """Step through the shard, and give the network times its rows, in pieces.
+
+        A bucket's ``pull`` sums the residuals that its rows would have had under its starting
+        weight. The weight follows that sum from batch to batch, as it will over all shards.
+        """
         settings = self.settings
         random = np.random.default_rng([settings.seed, self.epoch, shard.part])
         order = random.permutation(len(shard.labels))[self._allowed_rows(shard)]
@@ -215,6 +224,7 @@ class _ShardPass:
             residuals = learner.step(shard.deep[batch], targets, settings.rate_in(self.epoch))
             np.add.at(pulls, slots, residuals[:, None] + drift)
             np.add.at(counts, slots, 1.0)
+            # The last slot is padding, and must never gain a weight.
             pulls[-1] = 0.0
 
         network *= len(order)
@@ -233,6 +243,7 @@ class _ShardPass:
         ]
 
     def evaluate(self, shard: Shard, network: np.ndarray, wide: np.ndarray) -> list[dict]:
+        """Give the shard's summed squared error."""
         used = self._allowed_rows(shard)
         outputs = forward(as_layers(network, self.sizes), shard.deep[used], rowwise=False)
         errors = shard.labels[used] - wide[shard.slots[used]].sum(axis=1) - outputs

@@ -41,11 +41,15 @@ def test_the_regressor_from_csv_to_predictions(spark, run, tmp_path):
     assert read_predictions(delivery).join(held_out, "id").count() == held_out.count() > 0
 
 
-def test_training_straight_from_record_shards(spark, run, tmp_path):
-    shards = tmp_path / "shards"
+def test_training_straight_from_record_shards_reports_damage(spark, run, tmp_path):
+    shards, job = tmp_path / "shards", tmp_path / "job"
     write_records(spark.range(50).selectExpr("id", "id % 5 AS price", "sin(id) AS x"), str(shards))
+    (shards / "cut.tfrecords").write_bytes(b"made up")
     files = ["--input-format", "tfrecords", "--train-files", shards, "--eval-files", shards]
-    assert Path(run("train", *files, "--train-steps", 1), "transform.json").exists()
+    export = run("train", *files, "--train-steps", 1, "--job-dir", job)
+    assert Path(export, "transform.json").exists()
+    damaged = spark.read.parquet(f"{job}/intake/*/train/damaged_shards")
+    assert damaged.collect() == [("cut.tfrecords", "truncated", 0, 0, 7)]
 
 
 def test_booleans_that_were_text_in_training_may_be_booleans_in_json(spark, run, tmp_path):
