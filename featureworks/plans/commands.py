@@ -91,8 +91,10 @@ class RegressorCommands(Commands):
         """Split and transform the input, and write its eval rows as instances."""
         paths = self._required("input")
         if self.options.input_format == CSV:
-            lines = read_csv(self.spark, paths, self._schema(paths), self._dialect())
-            rows = lines.store(f"{self._folder('intake')}/{unique_name('lines')}").rows()
+            schema, intake = self._schema(paths), f"{self._folder('intake')}/{unique_name('lines')}"
+            lines = read_csv(self.spark, paths, schema, self._dialect()).store(intake)
+            # Decoding keeps names and types only, and the export needs the column metadata too.
+            rows = lines.rows().to(schema)
         elif self.options.input_format == TFRECORDS:
             rows = read_records(self.spark, paths, self._schema(paths))
         else:

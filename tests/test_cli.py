@@ -52,11 +52,17 @@ def test_training_straight_from_record_shards_reports_damage(spark, run, tmp_pat
     assert damaged.collect() == [("cut.tfrecords", "truncated", 0, 0, 7)]
 
 
-def test_booleans_that_were_text_in_training_may_be_booleans_in_json(spark, run, tmp_path):
+@pytest.mark.parametrize("route", ["raw files", "preprocessed"])
+def test_booleans_that_were_text_in_training_may_be_booleans_in_json(spark, run, tmp_path, route):
     source, instances = tmp_path / "raw.csv", tmp_path / "new.json"
-    source.write_text("id;price;member\n1;9;true\n2;1;false\n3;5;\n")
+    lines = [f"{i};{('9;true', '1;false', '5;')[i % 3]}" for i in range(30)]
+    source.write_text("\n".join(["id;price;member", *lines]))
     instances.write_text('{"id": 1, "member": true}\n{"id": 2, "member": "true"}\n{"id": 3}')
-    run("train", "--train-files", source, "--eval-files", source, "--train-steps", 1)
+    if route == "preprocessed":
+        run("preprocess", "--input", source)
+        run("train", "--train-steps", 1)
+    else:
+        run("train", "--train-files", source, "--eval-files", source, "--train-steps", 1)
     found = dict(read_predictions(Location(spark, run("predict", "--input", instances))).collect())
     assert found[1] == found[2] > found[3]
 
