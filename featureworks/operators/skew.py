@@ -81,7 +81,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> Dat
         return rows.join(F.broadcast(table), key, "left")
     if rows.isStreaming:
         return rows.join(table, key, "left")
+    return salted_lookup(rows, table, key)
 
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The shuffle route of :func:`lookup`, for a table that grows with the data.
+
+    ``rows`` are read twice, so they should be cheap to compute.
+    """
     hot = hot_keys(rows, key)
     if hot is None:
         copies = table.withColumn(SALT, F.lit(0))

@@ -64,6 +64,24 @@ def positions_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For each element of consecutive runs of the given lengths, the number of its run."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal neighbours begins."""
+    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
+
+
+def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each of consecutive runs of the given lengths, 0 for an empty run."""
+    filled = np.add.reduceat(values, offsets(lengths)[:-1][lengths > 0])
+    sums = np.zeros((len(lengths), *values.shape[1:]), filled.dtype)
+    sums[lengths > 0] = filled
+    return sums
+
+
 def rebatch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Join small batches into batches of about ``size`` bytes, leaving out empty ones."""
     held, held_bytes = [], 0

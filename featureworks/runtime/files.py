@@ -113,6 +113,10 @@ class Location:
 class Owned(Location):
     """A file or folder that this run created, and may therefore move or remove."""
 
+    def part(self, name: str) -> Owned:
+        """An entry of this folder. The folder was empty when it was made, so that is ours too."""
+        return Owned(self.spark, (self / name).path)
+
     def rename(self, target: Location) -> Owned:
         """Move to ``target``, which must not exist."""
         if target.exists():

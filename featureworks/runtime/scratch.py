@@ -6,13 +6,16 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureworks.runtime.files import Location, unique_name
+from featureworks.runtime.files import Location, Owned, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str | None], str] = {}
 
@@ -34,15 +37,53 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Owned:
+    """A new folder that all executors can reach, which its user may remove early."""
+    return Location(spark, _application_folder(spark)).new_folder(purpose)
+
+
+class ScratchTable(NamedTuple):
+    """A stored step of a longer computation, whose space is given back once it has been used."""
+
+    rows: DataFrame
+    folder: Owned
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> ScratchTable:
+        """Like :func:`materialize`. The shuffle files behind ``rows`` are released as well."""
+        folder = scratch_folder(rows.sparkSession, "table")
+        with folder.removed_on_error(), releasing_shuffles(rows.sparkSession):
+            return cls(materialize(rows, (folder / "rows").path), folder)
+
+    def free(self) -> None:
+        """Remove the table. Nothing may read it afterwards."""
+        self.folder.remove()
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but removed when the block ends. For loops that run without end."""
-    spark = rows.sparkSession
-    folder = Location(spark, _application_folder(spark)).new_folder("table")
+    """A :class:`ScratchTable` that is removed when the block ends."""
+    table = ScratchTable.of(rows)
+    try:
+        yield table.rows
+    finally:
+        table.free()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as it ends.
+
+    Otherwise they stay until a garbage collection, and a chain of steps holds them all at once.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield materialize(rows, (folder / "rows").path)
+        yield
     finally:
-        folder.remove()
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def _application_folder(spark: SparkSession) -> str:
