@@ -3,6 +3,9 @@
 A text is the average of the vectors of its words' character n-grams, and a linear softmax
 classifies that average. Both are trained together. An inflected or misspelt insult shares most of
 its n-grams with the known one, and so gets much the same vector.
+
+A vector that a text uses n times weighs log(1 + n) in the average. So a long text does not drown a
+few insults, and one harmless word repeated without end does not make a text toxic.
 """
 
 from __future__ import annotations
@@ -19,13 +22,13 @@ from pyspark.sql import functions as F
 
 from featureworks.llm.corpus import SampleBound, per_text, record, sliced
 from featureworks.llm.words import Words, bare_words, character_grams
-from featureworks.runtime.arrays import flat_values, list_lengths, owners, run_sums, to_lists
+from featureworks.runtime.arrays import flat_values, list_lengths, run_sums, to_lists
 from featureworks.runtime.scratch import temporary_table
 
 GRAM_SIZES = (3, 4, 5, 6)
 
-# Training lists every n-gram of every word, which takes far more room than the text.
-_TRAINING_SLICE_BYTES = 1 << 18
+# Screening lists every n-gram of every word, which takes far more room than the text.
+_SCREENING_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -53,14 +56,10 @@ class ToxicityModel:
         return docs.where(per_text(self._scores, "double") < 0.5)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        words = bare_words(texts)
-        grams, per_word = character_grams(words.vocabulary, GRAM_SIZES)
-        # The model is linear up to the softmax, so each distinct word is summed up only once.
-        toward_toxic = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        sums = words.total(run_sums(toward_toxic[_rows(grams, self.subwords)], per_word))
-        counts = words.total(per_word)
-        margins = sums / np.maximum(counts, 1) + self.bias[1] - self.bias[0]
-        return pa.array(np.where(counts > 0, 0.5 + 0.5 * np.tanh(margins / 2), 0.0))
+        bags = pa.Table.from_struct_array(_bags(self.subwords, texts))
+        toxic = _probabilities(bags, self.embeddings, self.weights, self.bias)[:, 1]
+        has_words = run_sums(flat_values(bags["shares"]), list_lengths(bags["shares"])) > 0
+        return pa.array(np.where(has_words, toxic, 0.0))
 
 
 @dataclass(frozen=True)
@@ -69,18 +68,16 @@ class ToxicityClassifier:
 
     It is fitted on a ``sample`` of the labelled documents. An n-gram gets its own vector if its
     presence depends on the label with a G statistic of ``min_evidence`` or more, and is among the
-    ``max_subwords`` strongest. ``sparsity`` is a group-lasso penalty, which keeps harmless n-grams
-    at zero so that very short texts are not flagged by chance.
+    ``max_subwords`` strongest. Vectors of other n-grams would only learn noise.
     """
 
     sample: SampleBound = SampleBound(rows=20_000, text_bytes=24 << 20)
     max_subwords: int = 20_000
     min_evidence: float = 10.83
     dimensions: int = 16
-    steps: int = 1500
+    steps: int = 2000
     batch_size: int = 128
     learning_rate: float = 1.0
-    sparsity: float = 1e-5
     seed: int = 42
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -91,8 +88,7 @@ class ToxicityClassifier:
         known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
         with temporary_table(self.sample.draw(docs, known)) as sample:
             subwords = self._telling_subwords(sample)
-            schema = "rows array<int>, shares array<float>"
-            bag = per_text(partial(_bags, subwords), schema, _TRAINING_SLICE_BYTES)
+            bag = per_text(partial(_bags, subwords), "rows array<int>, shares array<float>")
             bags = sample.select(F.xxhash64("text").alias("order"), "label", bag.alias("bag"))
             examples = bags.select("order", "label", "bag.*").toArrow().sort_by("order")
         return ToxicityModel(subwords, *self._train(examples, len(subwords) + 1))
@@ -122,9 +118,6 @@ class ToxicityClassifier:
             for values, seen, slope in zip(parameters, squares, gradients(batch, *parameters)):
                 seen += slope**2
                 values -= self.learning_rate * slope / np.sqrt(seen)
-            pull = self.learning_rate * self.sparsity / np.sqrt(squares[0].mean(axis=1))
-            norms = np.maximum(np.linalg.norm(embeddings, axis=1), 1e-12)
-            embeddings *= np.maximum(1 - pull / norms, 0)[:, None]
         return parameters
 
 
@@ -132,20 +125,23 @@ def gradients(
     batch: pa.Table, embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """The slopes of the mean cross-entropy of bags (``rows``, ``shares``) with their ``label``."""
-    rows, shares = flat_values(batch["rows"]), flat_values(batch["shares"])[:, None]
-    lengths = list_lengths(batch["rows"])
-    logits = run_sums((embeddings @ weights)[rows] * shares, lengths) + bias
-    errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+    errors = _probabilities(batch, embeddings, weights, bias)
     errors[np.arange(len(batch)), batch["label"].to_numpy()] -= 1
     errors /= len(batch)
-    spread = np.repeat(errors, lengths, axis=0) * shares
-    by_row = np.column_stack([np.bincount(rows, part, len(embeddings)) for part in spread.T])
+    rows, shares = flat_values(batch["rows"]), flat_values(batch["shares"])
+    spread = np.repeat(errors.T, list_lengths(batch["rows"]), axis=1) * shares
+    by_row = np.column_stack([np.bincount(rows, part, len(embeddings)) for part in spread])
     return by_row @ weights.T, embeddings.T @ by_row, errors.sum(axis=0)
 
 
-def _rows(grams: np.ndarray, subwords: np.ndarray) -> np.ndarray:
-    """The embedding row of each n-gram."""
-    return pc.index_in(grams, pa.array(subwords)).fill_null(len(subwords)).to_numpy()
+def _probabilities(
+    bags: pa.Table, embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray
+) -> np.ndarray:
+    # Averaging and weighting commute, so two numbers per subword are averaged instead of a vector.
+    weighted = (embeddings @ weights)[flat_values(bags["rows"])]
+    averaged = run_sums(weighted * flat_values(bags["shares"])[:, None], list_lengths(bags["rows"]))
+    logits = averaged + bias
+    return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
 
 
 def _subwords_of(texts: pa.Array) -> Words:
@@ -158,7 +154,7 @@ def _subwords_of(texts: pa.Array) -> Words:
 
 
 def _presence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, _TRAINING_SLICE_BYTES):
+    for batch in sliced(batches, _SCREENING_SLICE_BYTES):
         (grams, codes, lengths), _ = _subwords_of(batch["text"]).distinct()
         toxic = np.repeat(batch["label"].to_numpy() == 1, lengths)
         counts = [np.bincount(some, minlength=len(grams)) for some in (codes, codes[toxic])]
@@ -167,16 +163,18 @@ def _presence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _bags(subwords: np.ndarray, texts: pa.Array) -> pa.StructArray:
     """The embedding rows that each text averages over, with their shares."""
-    grams = _subwords_of(texts)
-    rows = _rows(grams.vocabulary.to_numpy(), subwords)[grams.codes]
-    bags, counts = Words(pa.nulls(len(subwords) + 1), rows, grams.lengths).distinct()
-    shares = counts / grams.lengths[owners(bags.lengths)]
-    return record(
-        {
-            "rows": to_lists(bags.codes.astype(np.int32), bags.lengths),
-            "shares": to_lists(shares.astype(np.float32), bags.lengths),
-        }
-    )
+    words, known = bare_words(texts), pa.array(subwords)
+    grams, per_word = character_grams(words.vocabulary, GRAM_SIZES)
+    places = pc.index_in(grams, known)
+    own = run_sums(np.asarray(places.is_valid()), per_word)
+    codes = flat_values(to_lists(places.drop_null(), own).take(words.codes))
+    bags, uses = Words(known, codes, words.total(own)).distinct()
+
+    ends, lengths = np.cumsum(bags.lengths), bags.lengths + 1
+    rows = np.insert(bags.codes, ends, len(subwords)).astype(np.int32)
+    weights = np.log1p(np.insert(uses, ends, words.total(per_word - own)), dtype=np.float32)
+    shares = weights / np.repeat(np.maximum(run_sums(weights, lengths), 1e-9), lengths)
+    return record({"rows": to_lists(rows, lengths), "shares": to_lists(shares, lengths)})
 
 
 def _g_statistic(toxic: Column, texts: Column, all_toxic: int, all_texts: int) -> Column:
