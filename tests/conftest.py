@@ -27,13 +27,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The smallest sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables that are large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +74,9 @@ def either_size(request) -> None:
     """Runs a test once with the usual limits and once as if its tables were huge."""
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
