@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.runtime.arrays import binary_bytes
 from featureworks.runtime.files import Location, unique_name
 from featureworks.sources.publish import staged
 from featureworks.sources.shards import file_system
@@ -52,19 +56,13 @@ def restore_lines(
     A long file is written in parts, ``<path>/<part>/<file name>``, so that it is not the work of
     one task. With ``header`` every part starts with the file's first line.
     """
-    text = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    parts = lines.groupBy(
-        "file_name", F.expr(f"(line_no - 1) div {part_lines:d}").alias("part")
-    ).agg(F.array_join(text, "\n").alias("text"))
+    parts = lines.withColumn("part", F.expr(f"(line_no - 1) div {part_lines:d}"))
     if header:
-        repeated = F.when(F.col("part") > 0, F.col("header"))
-        parts = parts.join(header_lines(lines), "file_name", "left").withColumn(
-            "text", F.concat_ws("\n", repeated, "text")
-        )
-    files = parts.select(
-        F.concat_ws("/", "part", _safe_name(F.col("file_name"))).alias("name"),
-        F.concat("text", F.lit("\n")).cast("binary").alias("content"),
-    )
+        later = parts.where(F.col("part") > 0).select("file_name", "part").distinct()
+        parts = parts.unionByName(later.join(lines.where(F.col("line_no") == 1), "file_name"))
+    named = parts.withColumn("name", F.concat_ws("/", "part", _safe_name(F.col("file_name"))))
+    in_order = named.repartition("name").sortWithinPartitions("name", "line_no")
+    files = in_order.select("name", F.concat("line", F.lit("\n")).alias("content"))
     root = _write_files(files, path)
     return RestoredFiles(root, root / "[0-9]*")
 
@@ -88,21 +86,30 @@ def _safe_name(file_name: Column) -> Column:
 
 
 def _write_files(files: DataFrame, path: str) -> Location:
+    """Write one file for each run of rows with the same ``name``, their ``content`` end to end."""
     target = Location(files.sparkSession, path)
     with staged(target) as draft:
         uri = draft.uri
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = file_system(uri)
-            for batch in batches:
-                for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                    folder = f"{root}/{name}".rpartition("/")[0]
-                    attempt = f"{folder}/{unique_name('_attempt')}"
-                    system.create_dir(folder)
-                    with system.open_output_stream(attempt, compression=None) as stream:
-                        stream.write(content.as_buffer())
-                    system.move(attempt, f"{root}/{name}")
-                yield batch.select(["name"])
+            for name, pieces in groupby(_runs(batches), itemgetter(0)):
+                folder = f"{root}/{name}".rpartition("/")[0]
+                attempt = f"{folder}/{unique_name('_attempt')}"
+                system.create_dir(folder)
+                with system.open_output_stream(attempt, compression=None) as stream:
+                    for _, content in pieces:
+                        stream.write(binary_bytes(content)[0])
+                system.move(attempt, f"{root}/{name}")
+                yield pa.record_batch({"name": [name]})
 
         files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
     return target
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    for batch in batches:
+        names = pc.run_end_encode(batch["name"])
+        bounds = pairwise([0, *names.run_ends.to_pylist()])
+        for name, (start, end) in zip(names.values.to_pylist(), bounds):
+            yield name, batch["content"][start:end]

@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, StringType, StructType
 
-from featureworks.functions.columns import column, compute_once, let, require_columns
+from featureworks.functions.columns import compute_once, let, require_columns
 from featureworks.functions.csv_fields import (
     FLOAT_OVERFLOW,
     PLAIN_INTEGER,
@@ -39,9 +40,6 @@ CODECS = {
 
 _BATCH_CHARACTERS = 4 << 20
 
-# A Unicode noncharacter after a unit separator: a delimiter that splits nothing.
-_NO_DELIMITER = "\x1f\ufdd0"
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -113,22 +111,30 @@ DEFAULT_DIALECT = Dialect()
 
 
 def read_data_lines(
-    spark: SparkSession, paths: Paths, dialect: Dialect = DEFAULT_DIALECT, names: Sequence[str] = ()
+    spark: SparkSession, paths: Paths, dialect: Dialect = DEFAULT_DIALECT
 ) -> DataFrame:
-    """``file_name`` and ``line`` for every line that is neither blank nor a file's header.
-
-    Spark logs a warning for each file whose header is not ``names``.
-    """
-    # Unlike the text source, the CSV source knows which line is first even in a split file.
-    header = dialect.delimiter.join(names) or "line"
-    scan = spark.read.schema(StructType().add(header, StringType())).csv(
-        as_list(paths), header=dialect.header, sep=_NO_DELIMITER, quote="", escape=""
-    )
+    """``file_name`` and ``line`` for every line that is neither empty nor a file's header."""
+    # Spark's CSV source would also skip lines of spaces, which must be counted and rejected.
+    scan = spark.read.text(as_list(paths))
     if dialect.compression:
         suffix, codec = CODECS[dialect.compression]
         if not all(name.endswith(suffix) for name in scan.inputFiles()):
             return _decompressed_lines(spark, paths, codec, dialect.header)
-    return scan.select(source_file_name(), column(header).alias("line"))
+    opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    lines = scan.where(F.col("value") != "").select(
+        source_file_name(), F.col("value").alias("line"), F.zeroifnull(opening).alias("opening")
+    )
+    if dialect.header:
+        lines = lines.where(~F.arrow_udf(_starts_run, "boolean").asNondeterministic()("opening"))
+    return lines.drop("opening")
+
+
+def _starts_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each row is the first of a run of the same non-zero number within its task."""
+    last = 0
+    for numbers in (batch.to_numpy() for batch in filter(len, batches)):
+        yield pa.array((numbers != 0) & (numbers != np.append(last, numbers[:-1])))
+        last = numbers[-1]
 
 
 def _decompressed_lines(spark: SparkSession, paths: Paths, codec: str, header: bool) -> DataFrame:
@@ -145,7 +151,7 @@ def _decompressed_lines(spark: SparkSession, paths: Paths, codec: str, header: b
                     yield pa.record_batch({"file_name": name, "line": pc.utf8_rtrim(lines, "\n")})
 
     files = spark.read.format("binaryFile").load(as_list(paths)).select("path")
-    return files.mapInArrow(read, "file_name string, line string").where(F.trim("line") != "")
+    return files.mapInArrow(read, "file_name string, line string").where(F.col("line") != "")
 
 
 def split_raw(lines: DataFrame, names: Sequence[str], delimiter: str = ",") -> DataFrame:
@@ -221,5 +227,4 @@ def read_csv(
     columns: Sequence[str] | None = None,
 ) -> Decoded:
     """Read all files in a list or pattern by one schema; see :func:`decode_csv`."""
-    lines = read_data_lines(spark, paths, dialect, schema.names)
-    return decode_csv(lines, schema, dialect, columns)
+    return decode_csv(read_data_lines(spark, paths, dialect), schema, dialect, columns)

@@ -57,20 +57,19 @@ def infer_schema(
     paths: Paths,
     dialect: Dialect = DEFAULT_DIALECT,
     declared: Mapping[str, DataType] | None = None,
-    tolerance: float = 0.0,
 ) -> StructType:
     """One schema for a set of files: names from the first header, types from all lines.
 
-    ``declared`` types are taken as given, and if they cover every column no data is read. A column
-    stays numeric while at most the share ``tolerance`` of its values are not numbers. Booleans are
-    read as the text 'true' and 'false', and marked as such.
+    ``declared`` types are taken as given, and if they cover every column no data is read. Any
+    other column is text as soon as one of its values is neither a number nor a gap, so inference
+    never costs a row. Booleans are read as the text 'true' and 'false', and marked as such.
     """
     names = read_header(spark, paths, dialect)
     fields = {name: _field(name, data_type) for name, data_type in (declared or {}).items()}
     if not fields.keys() >= set(names):
-        counts = _count_kinds(read_data_lines(spark, paths, dialect, names), dialect, by=[])
+        counts = _count_kinds(read_data_lines(spark, paths, dialect), dialect, by=[])
         only_flags = (F.col("flags") > 0) & (F.col("flags") == sum(map(F.col, _KINDS[1:])))
-        found = F.when(only_flags, "boolean").otherwise(_data_type(tolerance))
+        found = F.when(only_flags, "boolean").otherwise(_data_type())
         judged = counts.where(F.col("width") == len(names))
         for position, type_name in judged.select("position", found).collect():
             fields.setdefault(names[position], _field(names[position], _TYPES[type_name]))
@@ -166,10 +165,10 @@ def _profile(lines: DataFrame, dialect: Dialect) -> DataFrame:
     return columns.join(counts, ["file_name", "width", "position"], "left").fillna(0, list(_KINDS))
 
 
-def _data_type(tolerance: float = 0.0) -> Column:
+def _data_type() -> Column:
     integers, fractions, words = F.col("integers"), F.col("fractions"), F.col("words")
     return (
-        F.when(words > (integers + fractions + words) * tolerance, "string")
+        F.when(words > 0, "string")
         .when((integers > 0) & (fractions == 0), "long")
         .otherwise("double")
     )

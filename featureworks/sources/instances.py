@@ -59,7 +59,8 @@ def decode_instances(lines: DataFrame, schema: StructType) -> Decoded:
     is_object = F.schema_of_variant(untyped).startswith("OBJECT")
     is_single = F.col("_parsed.end_of_line") & (F.size("_parsed.objects") == 1)
     reason = (
-        F.when(F.col("_parsed.corrupt").isNotNull(), F.when(is_object, "type").otherwise("json"))
+        F.when(_breaks_out(F.col("line")), "json")
+        .when(F.col("_parsed.corrupt").isNotNull(), F.when(is_object, "type").otherwise("json"))
         .when(~is_single.eqNullSafe(True) | members.isNull(), "json")
         .when(misfit, "type")
         .when(lacking, "gap")
@@ -70,6 +71,17 @@ def decode_instances(lines: DataFrame, schema: StructType) -> Decoded:
     return Decoded(judged.select(*lines.columns, F.struct(*values).alias("record"), "reason"))
 
 
+def _breaks_out(line: Column) -> Column:
+    """Whether a line with a closing bracket is more than one value, and so could end a wrapper.
+
+    As the head of a bare list, a single value is followed by the line's own hash. A line cannot
+    hold that hash itself, and nothing is read once it has closed the list.
+    """
+    seal = F.xxhash64(line).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")), "$[1]")
+    return line.contains("]") & ~second.eqNullSafe(seal)
+
+
 def read_instances(spark: SparkSession, paths: Paths, schema: StructType) -> Decoded:
     """Read all JSON-lines files in a list or pattern; see :func:`decode_instances`."""
     lines = spark.read.text(as_list(paths)).select(source_file_name(), F.col("value").alias("line"))

@@ -42,7 +42,6 @@ _ORIGIN = T.StructType(
         T.StructField("payload_bytes", T.LongType()),
     ]
 )
-WALK_COLUMNS = "path string, length long, start long, end long, records long, status string"
 
 
 def stored_type(data_type: T.DataType) -> T.DataType:

@@ -152,8 +152,21 @@ def test_a_schema_is_inferred_from_all_files(spark, tmp_path):
     (tmp_path / "b.csv").write_text("other,names,are,not,used\n2,2.5,false,,NA\nshort,line\n")
     inferred = infer_schema(spark, str(tmp_path))
     assert inferred.toDDL() == "n BIGINT,x DOUBLE,flag STRING,blank DOUBLE,dirty STRING"
-    lenient = infer_schema(spark, str(tmp_path), declared={"n": StringType()}, tolerance=0.05)
-    assert (lenient["n"].dataType, lenient["dirty"].dataType) == (StringType(), DoubleType())
+    told = infer_schema(spark, str(tmp_path), Dialect(missing="NA"), {"n": StringType()})
+    assert (told["n"].dataType, told["dirty"].dataType) == (StringType(), DoubleType())
+
+
+def test_every_data_line_is_accepted_or_rejected_in_files_of_many_splits(spark, tmp_path):
+    odd = ["   ", "\t", "id,name,size"]
+    for name, repeats in (("long.csv", 300), ("a.csv", 1), ("b.csv", 1)):
+        (tmp_path / name).write_text("\n".join(["id,name,size", *["1,a,2", "", *odd] * repeats]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    decoded = read_csv(session, str(tmp_path), SCHEMA)
+    assert decoded.rows().count() == 302
+    assert dict(decoded.rejected().groupBy("line").count().collect()) == dict.fromkeys(odd, 302)
 
 
 def test_only_the_head_of_the_first_training_file_fixes_the_schema(make):

@@ -19,6 +19,9 @@ REJECTED = {
     '{"id": 1} x': "json",
     '{"id": 1},{"id": 2}': "json",
     '{"id": 1}]}': "json",
+    '{"id":2}],"z":[1': "json",
+    '{"id":2}],"objects":[{"id":3}': "json",
+    '{"id":1}],"end_of_line":true} junk': "json",
     "{'id': 1}": "json",
     '{"id": 01}': "json",
     '{"id": 1, "score": NaN}': "json",
@@ -44,6 +47,7 @@ REJECTED = {
     '{"ID": 1}': "gap",
 }
 ACCEPTED = {
+    '{"id": 6, "name": "],", "z": [[1], {}]}': (6, "],", None, None),
     '{"id": -9223372036854775808}': (-(2**63), None, None, None),
     '{"id": 1, "name": null, "member": null, "score": null}': (1, None, None, None),
     '\t{"score": 3, "name": "", "id": 2, "member": false} ': (2, "", False, 3.0),
