@@ -10,7 +10,7 @@ import numpy as np
 # A weight matrix of shape (inputs, units), and one bias per unit.
 Layer = tuple[np.ndarray, np.ndarray]
 
-# Rows are scored this many at a time, which bounds the memory for activations.
+# Rows are scored this many at a time. It is a multiple of every usual matrix kernel's height.
 _TILE_ROWS = 384
 
 # Parameters are updated this many at a time, which keeps them in a core's cache.
@@ -52,26 +52,35 @@ def initial_parameters(sizes: Sequence[int], seed: int) -> np.ndarray:
     return parameters
 
 
-def forward(layers: Sequence[Layer], inputs: np.ndarray, *, rowwise: bool = True) -> np.ndarray:
+def forward(layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
     """The last unit's value for every row of ``inputs``, without dropout.
 
-    One product over many rows adds in an order that depends on a row's position. With ``rowwise``
-    each row has a product of its own, so equal rows get outputs that are equal to the last bit.
-    That takes about twice as long.
+    Equal rows get outputs that are equal to the last bit. A matrix product adds in another order
+    for the rows at a ragged edge, so every product here has one padded shape without such an edge.
+    Dividing it among threads can make new edges, and only then are rows multiplied one by one.
     """
     outputs = np.empty(len(inputs), inputs.dtype)
+    tile = np.zeros((_TILE_ROWS, inputs.shape[1]), inputs.dtype)
+    is_even = all(_treats_rows_alike(weights) for weights, _ in layers)
     for start in range(0, len(inputs), _TILE_ROWS):
-        tile = slice(start, start + _TILE_ROWS)
-        values = inputs[tile, None] if rowwise else inputs[tile]
+        count = min(_TILE_ROWS, len(inputs) - start)
+        tile[:count] = inputs[start : start + count]
+        values = tile if is_even else tile[:count, None]
         for depth, (weights, bias) in enumerate(layers):
             if depth:
                 np.maximum(values, 0, out=values)
             values = values @ weights
             values += bias
-        outputs[tile] = values.ravel()
+        outputs[start : start + count] = values.ravel()[:count]
     return outputs
 
 
+def _treats_rows_alike(weights: np.ndarray) -> bool:
+    row = np.sin(np.arange(1, len(weights) + 1, dtype=weights.dtype))
+    products = np.tile(row, (_TILE_ROWS, 1)) @ weights
+    return bool((products == products[0]).all())
+
+
 class Learner:
     """Takes Adam steps on the squared error, changing ``parameters`` in place."""
 
