@@ -1,106 +1,209 @@
-"""Approximate top-k: each query is scored only against the shortlist of its cluster."""
+"""Approximate top-k: each query is scored only against the shortlist of its cluster.
+
+All queries are clustered by direction. A cluster's shortlist holds the candidates with the highest
+promise: their mean score in the cluster plus a few deviations. Shortlists are a table, and meet
+their queries in a shuffle, so the method and its result are the same at every size.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions.hashing import DEFAULT_SEED, shuffle_key
-from featureworks.operators.factors import Block, FactorTable, broadcast_candidates
+from featureworks.operators.factors import FACTOR_SCHEMA, Block, FactorTable
 from featureworks.operators.top_k import RANKING_SCHEMA, TOP_ITEMS, best_in_block, top_k
+from featureworks.runtime.arrays import to_matrix
+from featureworks.runtime.limits import BROADCAST_BYTES
+from featureworks.runtime.parallel import shuffle_partitions
+from featureworks.runtime.scratch import ScratchTable, temporary_table
+from featureworks.runtime.session import small_table
 
-# Bounds on the number of queries from which shortlists are learned, and the share aimed at.
-_FEWEST_PROBES, _MOST_PROBES, _PROBE_SHARE = 256, 8192, 1 / 8
-_PROBES_PER_CLUSTER = 32
-_CLUSTERING_PASSES = 8
+_MOST_CLUSTERS = 1024
+_CLUSTERING_PASSES = 5
 
 # A candidate's promise for a cluster is its mean score there plus this many deviations.
 _OPTIMISM = 2.5
 
+# Shortlists start at this many times k, and grow by the second factor while they are too short.
+_FIRST_LENGTH, _GROWTH = 24, 4
+
+# Directions are summed as whole multiples of one over this, so the order of adding never matters.
+_GRID = 1024
 
-class Shortlists(NamedTuple):
-    """Cluster directions, and for each cluster the ascending positions of its candidates."""
+
+class Clusters(NamedTuple):
+    """Unit ``centres`` with their queries' number and mean, and the scatter around those means.
+
+    One more cluster, the last, has the zero vectors and no centre.
+    """
 
     centres: np.ndarray
-    members: np.ndarray
-
-    def best(self, queries: Block, candidates: Block, k: int) -> pa.RecordBatch:
-        """Rank each query's shortlist. Zero vectors tie everywhere and get the lowest ids."""
-        nearest = (queries.vectors @ self.centres.T).argmax(axis=1)
-        clusters = np.where(queries.vectors.any(axis=1), nearest, -1)
-        ranked = []
-        for cluster in np.unique(clusters):
-            asking = clusters == cluster
-            listed = self.members[cluster] if cluster >= 0 else slice(k)
-            own = Block(queries.ids[asking], queries.vectors[asking])
-            shortlist = Block(candidates.ids[listed], candidates.vectors[listed])
-            ranked.append(best_in_block(own, shortlist, k))
-        return pa.concat_batches(ranked)
+    sizes: np.ndarray
+    means: np.ndarray
+    scatter: np.ndarray
+
+
+class Shortlisted(NamedTuple):
+    """Ranked lists, and the number of candidates that each query was scored against for them."""
+
+    lists: DataFrame
+    scored: int
 
 
 def approximate_top_k(
     queries: FactorTable,
     candidates: FactorTable,
     k: int = TOP_ITEMS,
-    recall: float = 0.96,
+    recall: float = 0.95,
     seed: int = DEFAULT_SEED,
-) -> DataFrame:
+) -> Shortlisted:
     """Like :func:`top_k`, but only about the share ``recall`` of the lists' places is exact.
 
-    Every query gets a full list with true scores. The shortlist length is measured on the data, so
-    vectors without structure get long shortlists instead of poor lists. Scoring is exact if there
-    are too few queries to learn from, or if the candidates are beyond the broadcast limit.
+    Every query gets a full list with true scores. Shortlists are lengthened until their first half
+    fills the share ``recall`` of all queries' places, so vectors without structure get long
+    shortlists instead of poor lists. Zero vectors tie everywhere and get the lowest ids.
     """
     if not 0 < recall <= 1:
         raise ValueError(f"recall must lie above 0 and not above 1, unlike {recall}")
-    if candidates.blocks > 1 or candidates.rows <= k or queries.rows < 2 * _FEWEST_PROBES:
-        return top_k(queries, candidates, k)
-
-    wanted = min(_MOST_PROBES, max(2 * _FEWEST_PROBES, queries.rows * _PROBE_SHARE))
-    draw = shuffle_key(F.col("id"), seed=seed) / 2.0**64 + 0.5
-    probes = Block.of(queries.table.where(draw < wanted / queries.rows).toArrow(), queries.length)
-    vectors = probes.vectors[probes.vectors.any(axis=1)]
-    if len(vectors) < _FEWEST_PROBES:
-        return top_k(queries, candidates, k)
-
-    shortlists = learn_shortlists(vectors, candidates.only_block.vectors, k, recall, seed)
-    return broadcast_candidates(
-        queries, candidates, lambda own, every: shortlists.best(own, every, k), RANKING_SCHEMA
-    )
+    if not (queries.rows and candidates.rows):
+        return Shortlisted(small_table(queries.table.sparkSession, [], RANKING_SCHEMA), 0)
+    if queries.length != candidates.length:
+        raise ValueError(f"cannot score vectors of length {queries.length} and {candidates.length}")
+
+    # Of equal vectors only the k lowest ids can ever be listed, and the others would crowd a list.
+    copy_no = F.row_number().over(Window.partitionBy("features").orderBy("id"))
+    eligible = candidates.table.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
+    with temporary_table(eligible) as stored:
+        return _search(queries, cluster_directions(queries, seed), FactorTable(stored), k, recall)
+
+
+def _search(
+    queries: FactorTable, clusters: Clusters, candidates: FactorTable, k: int, recall: float
+) -> Shortlisted:
+    length, scored = min(_FIRST_LENGTH * k, candidates.rows), 0
+    while True:
+        with temporary_table(_shortlists(clusters, candidates, length)) as listed:
+            vectors = candidates.attach(listed, "id", "features")
+            ranked = ScratchTable.of(_rank(queries, clusters, vectors, length, k))
+        scored += length
+        early = F.avg((2 * F.col("place") <= length).cast("int"))
+        if length == candidates.rows or ranked.rows.agg(early).first()[0] >= recall:
+            return Shortlisted(ranked.rows.drop("place"), scored)
+        ranked.free()
+        length = min(_GROWTH * length, candidates.rows)
+
+
+def cluster_directions(queries: FactorTable, seed: int = DEFAULT_SEED) -> Clusters:
+    """Spherical k-means over all queries, with one job of summing per pass."""
+    count = min(_MOST_CLUSTERS, math.ceil(math.sqrt(queries.rows)))
+    seeds = queries.table.orderBy(shuffle_key(F.col("id"), seed=seed)).limit(count)
+    sums = Block.of(seeds.toArrow(), queries.length).vectors
+    for _ in range(_CLUSTERING_PASSES):
+        centres = _unit(sums[:count])
+        sizes, sums, products = _sum_by_nearest(queries, centres)
+    means = sums / np.maximum(sizes, 1)[:, None]
+    scatter = (products - sums.T @ means) / max(sizes[:-1].sum(), 1)
+    return Clusters(centres, sizes, means, scatter)
 
 
-def learn_shortlists(
-    probes: np.ndarray, candidates: np.ndarray, k: int, recall: float, seed: int
-) -> Shortlists:
-    """Cluster one half of some non-zero query vectors, and size the lists on the other half."""
-    directions = probes / np.linalg.norm(probes, axis=1, keepdims=True)
-    fitting, held_out = np.array_split(np.random.default_rng(seed).permutation(directions), 2)
-    centres = _cluster(fitting)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.divide(vectors, norms, out=np.zeros(vectors.shape), where=norms > 0)
 
-    nearest = (fitting @ centres.T).argmax(axis=1)
-    means = centres * np.mean((fitting * centres[nearest]).sum(axis=1))
-    scatter = np.atleast_2d(np.cov((fitting - means[nearest]).T))
-    deviation = np.sqrt(np.abs(((candidates @ scatter) * candidates).sum(axis=1)))
-    by_promise = np.argsort(-(means @ candidates.T + _OPTIMISM * deviation), axis=1, kind="stable")
 
-    numbered = [Block(np.arange(len(vectors)), vectors) for vectors in (held_out, candidates)]
-    exact = best_in_block(*numbered, k)
-    clusters = (held_out @ centres.T).argmax(axis=1)[exact["keys"].to_numpy()]
-    places = np.argsort(by_promise, axis=1)[clusters, exact["indices"].to_numpy()]
-    length = max(k, int(np.quantile(places, recall, method="higher")) + 1)
-    return Shortlists(centres, np.sort(by_promise[:, :length], axis=1).astype(np.int32))
+def _on_grid(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(_unit(vectors) * _GRID)
 
 
-def _cluster(directions: np.ndarray) -> np.ndarray:
-    """Unit-length centres by spherical k-means."""
-    centres = directions[: max(1, len(directions) // _PROBES_PER_CLUSTER)]
-    for _ in range(_CLUSTERING_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (directions @ centres.T).argmax(axis=1), directions)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, norms, out=centres.copy(), where=norms > 0)
-    return centres
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    closest = (_on_grid(vectors) @ _on_grid(centres).T).argmax(axis=1)
+    return np.where(vectors.any(axis=1), closest, len(centres))
+
+
+def _sum_by_nearest(queries: FactorTable, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per cluster the number and sum of its directions, and the sum of all their outer products."""
+    count, length = len(centres) + 1, queries.length
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, sums, products = np.zeros(count), np.zeros((count, length)), np.zeros((length,) * 2)
+        for batch in batches:
+            vectors = to_matrix(batch["features"], length)
+            directions, nearest = _on_grid(vectors), _nearest(vectors, centres)
+            sizes += np.bincount(nearest, minlength=count)
+            np.add.at(sums, nearest, directions)
+            products += directions.T @ directions
+        totals = np.concatenate([sizes, sums.ravel(), products.ravel()]).astype(np.int64)
+        yield pa.record_batch({"cell": np.arange(len(totals)), "total": totals})
+
+    partial = queries.table.mapInArrow(add_up, "cell long, total long")
+    totals = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow().sort_by("cell")
+    sizes, sums, products = np.split(totals["total"].to_numpy(), [count, count * (length + 1)])
+    return sizes, sums.reshape(count, length) / _GRID, products.reshape(length, length) / _GRID**2
+
+
+def _shortlists(clusters: Clusters, candidates: FactorTable, length: int) -> DataFrame:
+    """``cluster``, ``place`` and ``id``. With the deviation appended, promise is a dot product."""
+    scatter, width = clusters.scatter, candidates.length
+
+    def with_deviation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, vectors, _ in (Block.of(batch, width) for batch in batches):
+            variance = (np.einsum("ci,ij->cj", vectors, scatter) * vectors).sum(axis=1)
+            yield Block(ids, np.column_stack([vectors, np.sqrt(np.abs(variance))])).to_arrow()
+
+    optimism = np.append(np.full(len(clusters.centres), _OPTIMISM), 0.0)
+    hopes = Block(np.arange(len(optimism)), np.column_stack([clusters.means, optimism]))
+    widened = candidates.table.mapInArrow(with_deviation, FACTOR_SCHEMA)
+    best = top_k(
+        FactorTable.from_block(widened.sparkSession, hopes),
+        FactorTable(widened, shape=(candidates.rows, width + 1)),
+        length,
+    )
+    return best.drop("score").toDF("cluster", "place", "id")
+
+
+def _rank(
+    queries: FactorTable, clusters: Clusters, listed: DataFrame, length: int, k: int
+) -> DataFrame:
+    """Each query's best of its shortlist, with their ``place`` in it.
+
+    A large cluster is salted and a long shortlist cut, so a task holds a bounded share of both.
+    """
+    spark, width, centres = listed.sparkSession, queries.length, clusters.centres
+    block_rows = max(1, BROADCAST_BYTES.of(spark) // ((width + 1) * 8))
+    salts = F.lit((clusters.sizes // block_rows + 1).tolist())[F.col("cluster")]
+    cuts = math.ceil(length / block_rows)
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return pa.array(_nearest(to_matrix(vectors, width), centres))
+
+    def rank(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        if not (len(asking) and len(offered)):
+            return pa.table({})
+        offered = offered.sort_by("id")
+        shortlist = Block.of(offered, width)
+        best = pa.table(best_in_block(Block.of(asking, width), shortlist, k))
+        places = offered["place"].take(shortlist.ids.searchsorted(best["indices"]))
+        return best.append_column("place", places)
+
+    asking = (
+        queries.table.withColumn("cluster", F.arrow_udf(nearest, "long")("features"))
+        .withColumn("salt", F.pmod(F.xxhash64("id"), salts).cast("int"))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(cuts - 1))))
+    )
+    offered = listed.withColumn("cut", F.col("place") % cuts)
+    offered = offered.withColumn("salt", F.explode(F.sequence(F.lit(0), salts.cast("int") - 1)))
+    tile = ("cluster", "salt", "cut")
+    sides = (rows.repartition(shuffle_partitions(spark), *tile) for rows in (asking, offered))
+    left, right = (rows.groupBy(*tile) for rows in sides)
+    ranked = left.cogroup(right).applyInArrow(rank, f"{RANKING_SCHEMA}, place int")
+    if cuts == 1:
+        return ranked
+    by_score = Window.partitionBy("keys").orderBy(F.desc("score"), "indices")
+    return ranked.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)

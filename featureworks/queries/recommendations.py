@@ -75,7 +75,7 @@ TOP_MOVIES_SQL = _top_ten_sql(_SCORES_SQL)
 def top_k_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten movies per user, nearly all from the exact ten, for a fraction of the scoring."""
     users, movies = user_factors(spark, data_dir), movie_factors(spark, data_dir)
-    return approximate_top_k(users, movies).toDF(*LIST_COLUMNS)
+    return approximate_top_k(users, movies).lists.toDF(*LIST_COLUMNS)
 
 
 def top_k_unrated_items(spark: SparkSession, data_dir: str) -> DataFrame:

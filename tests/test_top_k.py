@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from featureworks.operators.factors import Block, FactorTable
-from featureworks.operators.shortlists import approximate_top_k, learn_shortlists
+from featureworks.operators.shortlists import approximate_top_k
 from featureworks.operators.top_k import best_in_block, top_k
 from featureworks.queries.recommendations import TOP_MOVIES_SQL, top_k_items_approx
 from featureworks.runtime.limits import BROADCAST_BYTES
@@ -93,17 +93,25 @@ def test_approximate_lists_are_nearly_exact(spark, sample_dir):
 
 
 def test_approximate_lists_hold_up_without_structure(spark):
-    users, items = awkward_vectors(900, 5), awkward_vectors(200, 6)
-    found = rows_of(approximate_top_k(stored(spark, users), stored(spark, items)))
+    users, items = awkward_vectors(300, 5), awkward_vectors(1200, 6)
+    found = rows_of(approximate_top_k(stored(spark, users), stored(spark, items)).lists)
     exact = list(ranked_by_hand(users, items, 10))
     tenth = {key: score for key, _, _, score in exact}
     assert len(found) == len(exact) and found[10:30] == exact[10:30]
     assert np.mean([score >= tenth[key] - 1e-12 for key, _, _, score in found]) >= 0.9
 
 
-def test_clustered_queries_get_short_lists():
+def test_clustered_queries_get_the_same_short_lists_at_any_broadcast_limit(spark, set_limit):
     random = np.random.default_rng(0)
-    queries = random.normal(size=(8, 16))[random.integers(8, size=2000)]
-    queries += 0.2 * random.normal(size=queries.shape)
-    shortlists = learn_shortlists(queries, random.normal(size=(3000, 16)), 10, 0.96, seed=1)
-    assert shortlists.members.shape[1] < 300
+    vectors = random.normal(size=(3, 16))[random.integers(3, size=300)]
+    users = Block(np.arange(300), vectors + 0.2 * random.normal(size=vectors.shape))
+    items = Block(np.arange(1500), random.normal(size=(1500, 16)))
+    users.vectors[:100] = users.vectors[0]
+    lists, scored = approximate_top_k(stored(spark, users), stored(spark, items), k=4)
+    exact = {(key, index) for key, _, index, _ in ranked_by_hand(users, items, 4)}
+    assert scored < 150 and len(exact & set(rows_of(lists["keys", "indices"]))) >= 0.9 * len(exact)
+
+    set_limit(BROADCAST_BYTES, 8000)
+    beyond = approximate_top_k(stored(spark, users), stored(spark, items), k=4)
+    assert beyond.scored == scored
+    assert_rows(beyond.lists, lists, tolerance=0)
