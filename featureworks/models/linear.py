@@ -8,8 +8,6 @@ which converges to the same optimum.
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -24,18 +22,15 @@ from featureworks.functions.numbers import finite
 from featureworks.operators.assemble import InputLayout, dense_number
 from featureworks.operators.skew import lookup
 from featureworks.runtime.files import Location
-from featureworks.runtime.scratch import materialize
+from featureworks.runtime.scratch import ScratchTable
 from featureworks.runtime.session import small_table
 
 # The most ids in the bounded system, which then takes 8 MB.
 HEAD_IDS = 1024
 
-_MOST_PASSES = 500
 _WEIGHT_ROW_BYTES = 48
 _FAINT_RIDGE, _REFINEMENTS = 1e-10, 3
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -86,46 +81,61 @@ def fit_linear(
     label: str,
     layout: InputLayout,
     penalty: float = 0.0,
-    tolerance: float = 1e-13,
+    tolerance: float = 1e-6,
     head_ids: int = HEAD_IDS,
+    passes: int = 500,
 ) -> LinearModel:
     """Minimise the summed squared error over the rows with a finite label.
 
     Args:
         rows: Transformed rows, best stored, with ids that rise as frequency falls.
         penalty: Adds this many times the squared weights of all ids.
-        tolerance: With more than ``head_ids`` ids, stop once a pass changes the error by less than
-            this share. With fewer, the first pass is exact.
+        tolerance: The residual of the normal equations at which to stop, as a share of the label's
+            spread. With no more than ``head_ids`` ids the first pass leaves none.
+        passes: If that is not reached in so many passes, ``ArithmeticError`` is raised.
     """
     rows = rows.select(
         finite(column(label)).alias("_label"),
         *(column(name).cast("long").alias(name) for name in layout.wide),
         *(dense_number(column(name)).alias(name) for name in layout.deep),
     ).where(F.col("_label").isNotNull())
-    means = rows.agg(*(F.avg(column(name)) for name in [*layout.deep, "_label"])).first()
+    averages = (F.avg(column(name)) for name in [*layout.deep, "_label"])
+    spread, *means = rows.agg(F.var_pop("_label") * F.count("*"), *averages).first()
     centre = [mean or 0.0 for mean in means]
     head = InputLayout(_head_sizes(layout.wide, head_ids), layout.deep)
     long_features = [name for name in layout.wide if head.wide[name] < layout.wide[name]]
 
-    tails: dict[str, DataFrame] = {}
-    previous = math.inf
-    for _ in range(_MOST_PASSES):
-        rest = _residuals(rows, LinearModel(layout, 0.0, [], tails))
-        fitted, error = _solve_head(rest, head, centre, penalty)
-        if not long_features or abs(previous - error) <= tolerance * abs(error):
-            break
-        previous = error
+    tails: dict[str, ScratchTable] = {}
+    for _ in range(passes):
+        rest = _residuals(rows, _joined(layout, LinearModel(head, 0.0, [], {}), tails))
+        fitted = _solve_head(rest, head, centre, penalty)
+        # The bounded system's equations now hold, so what is left of the residual is in the tails.
+        residual = 0.0
         for name in long_features:
-            tails.pop(name, None)
-            rare = rows.where(column(name) >= head.wide[name])
-            tails[name] = materialize(
-                _residuals(rare, _joined(layout, fitted, tails))
-                .groupBy(column(name).alias("id"))
-                .agg((F.sum("_label") / (F.count("*") + penalty)).alias("weight"))
-            )
-    else:
-        _log.warning("least squares has not converged after %d passes", _MOST_PASSES)
-    return _joined(layout, fitted, tails)
+            earlier, rare = tails.pop(name, None), rows.where(column(name) >= head.wide[name])
+            rest = _residuals(rare, _joined(layout, fitted, tails))
+            tails[name] = ScratchTable.of(_solve_tail(rest, name, penalty, earlier))
+            residual += tails[name].rows.agg(F.sum("residual")).first()[0] or 0.0
+            if earlier:
+                earlier.free()
+        if not spread or residual <= tolerance**2 * spread:
+            return _joined(layout, fitted, tails)
+    raise ArithmeticError(f"least squares has not converged in {passes} passes")
+
+
+def _solve_tail(
+    rows: DataFrame, name: str, penalty: float, earlier: ScratchTable | None
+) -> DataFrame:
+    """Each id's best ``weight``, and its equation's squared, scaled ``residual`` before that."""
+    solved = rows.groupBy(column(name).alias("id")).agg(
+        (F.count("*") + penalty).alias("diagonal"),
+        (F.sum("_label") / (F.count("*") + penalty)).alias("weight"),
+    )
+    change = F.col("weight")
+    if earlier:
+        solved = solved.join(earlier.rows.select("id", F.col("weight").alias("before")), "id")
+        change -= F.col("before")
+    return solved.select("id", "weight", (F.col("diagonal") * change**2).alias("residual"))
 
 
 def _head_sizes(sizes: Mapping[str, int], budget: int) -> dict[str, int]:
@@ -142,18 +152,20 @@ def _residuals(rows: DataFrame, model: LinearModel) -> DataFrame:
     return scored.withColumn("_label", F.col("_label") - F.col("_fitted")).drop("_fitted")
 
 
-def _joined(layout: InputLayout, head: LinearModel, tails: Mapping[str, DataFrame]) -> LinearModel:
-    tables = {
-        name: table.union(tails[name]) if name in tails else table
-        for name, table in head.tables.items()
-    }
+def _joined(
+    layout: InputLayout, head: LinearModel, tails: Mapping[str, ScratchTable]
+) -> LinearModel:
+    tables = dict(head.tables)
+    for name, tail in tails.items():
+        weights = tail.rows.select("id", "weight")
+        tables[name] = tables[name].union(weights) if name in tables else weights
     return LinearModel(layout, head.intercept, head.slopes, tables)
 
 
 def _solve_head(
     rows: DataFrame, head: InputLayout, centre: Sequence[float], penalty: float
-) -> tuple[LinearModel, float]:
-    """The optimum over the bounded system's inputs, and its penalised squared error."""
+) -> LinearModel:
+    """The optimum over the bounded system's inputs."""
     moments, ids = _moment_matrix(rows, head, centre), head.wide_size
     system, targets = moments[:-1, :-1], moments[:-1, -1]
     system[np.diag_indices(ids)] += penalty
@@ -166,8 +178,7 @@ def _solve_head(
         own = np.arange(head.wide[name])
         weights = pa.table({"id": own, "weight": solution[start + own]})
         tables[name] = rows.sparkSession.createDataFrame(weights)
-    model = LinearModel(head, float(intercept), slopes.tolist(), tables)
-    return model, moments[-1, -1] - solution @ targets
+    return LinearModel(head, float(intercept), slopes.tolist(), tables)
 
 
 def _solve_collinear(system: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ def test_fitted_values_are_those_of_dense_least_squares(spark, request, folder):
     assert_rows(linear_regressor_fit(spark, data_dir), zip(rows.id, rows.y, fitted.tolist()))
 
 
-@pytest.mark.parametrize(("head_ids", "tolerance"), [(100, 1e-9), (6, 1e-2)])
+@pytest.mark.parametrize(("head_ids", "tolerance"), [(100, 1e-9), (6, 1e-3)])
 def test_ids_beyond_the_bounded_system_reach_the_same_ridge_optimum(
     spark, tmp_path, head_ids, tolerance
 ):
@@ -35,7 +35,7 @@ def test_ids_beyond_the_bounded_system_reach_the_same_ridge_optimum(
         "id", (a * b + F.cos("id")).alias("y"), a.alias("a"), b.alias("b"), F.sin("id").alias("x")
     )
     layout = InputLayout({"a": 3, "b": 9}, ["x"])
-    fit_linear(rows, "y", layout, 30.0, 1e-5, head_ids).save(spark, str(tmp_path))
+    fit_linear(rows, "y", layout, 30.0, 1e-4, head_ids).save(spark, str(tmp_path))
 
     dense = rows.toPandas()
     one_hot = [dense[name] == i for name, size in layout.wide.items() for i in range(size)]
@@ -45,5 +45,11 @@ def test_ids_beyond_the_bounded_system_reach_the_same_ridge_optimum(
     assert_rows(scored, zip(dense.id, (design @ weights).tolist()), tolerance)
 
 
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    rows = spark.range(90, numPartitions=2).selectExpr("id % 9 AS b", "double(id % 9) AS y")
+    with pytest.raises(ArithmeticError, match="not converged in 2 passes"):
+        fit_linear(rows, "y", InputLayout({"b": 9}, []), penalty=1.0, head_ids=2, passes=2)
+
+
 def test_without_rows_nothing_is_fitted(spark, empty_dir):
     assert linear_regressor_fit(spark, empty_dir).isEmpty()
