@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
@@ -29,6 +29,19 @@ def assign_batches(rows: DataFrame, keys: Sequence[str], size: int = BATCH_SIZE)
     return number_rows(rows, [*map(column, keys)]).withColumn("batch_no", _batch_no(size))
 
 
+def first_batches(
+    rows: DataFrame, keys: Sequence[str], count: int, size: int = BATCH_SIZE
+) -> DataFrame:
+    """The first ``count`` batches of :func:`assign_batches`, which must fit in one task.
+
+    Every task keeps only its own first rows, so the table is neither sorted nor shuffled.
+    """
+    order = [*map(column, keys)]
+    position = F.row_number().over(Window.orderBy(*order)).cast("long") - 1
+    numbered = rows.orderBy(*order).limit(count * size).withColumn("position", position)
+    return numbered.withColumn("batch_no", _batch_no(size))
+
+
 def pack_batches(batched: DataFrame, by: Sequence[str] = ("batch_no",)) -> DataFrame:
     """One row per batch, in which every column is the list of its values in batch order."""
     names = [name for name in batched.columns if name not in ("position", *by)]

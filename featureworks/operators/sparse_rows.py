@@ -19,20 +19,25 @@ from featureworks.operators.positions import number_rows, with_rising_serial
 from featureworks.operators.skew import broadcast_if_small, hot_keys
 from featureworks.runtime.limits import HOT_KEY_ROWS
 from featureworks.runtime.parallel import shuffle_partitions
+from featureworks.runtime.scratch import materialize
 
 SPARSE_ROW_SCHEMA = "key_id long, indices array<long>, values array<float>"
 
+# A whole row beyond this would come near Spark's 2 GB once it is also spelt out as text.
+MOST_ROW_ENTRIES = 40_000_000
+
 _ENTRY_ORDER = ("indices", "missing", "values")
 
 
 def group_cells(cells: DataFrame) -> DataFrame:
     """One whole sparse row per key.
 
-    Spark holds at most 2 GB in a row. Use :func:`chunk_cells` where a key may outgrow that.
+    Raises ``ValueError`` before anything is grouped if a key has more than ``MOST_ROW_ENTRIES``.
+    :func:`chunk_cells` has no such limit.
     """
     ordinary, hot = _split_hot(cells, "keys")
     rows = _ordinary_rows(ordinary)
-    return rows if hot is None else rows.unionByName(join_chunks(_hot_pieces(hot)))
+    return rows if hot is None else rows.unionByName(_whole_hot_rows(hot))
 
 
 def chunk_cells(cells: DataFrame, length: int) -> DataFrame:
@@ -73,14 +78,28 @@ def join_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def merge_rows(rows: DataFrame) -> DataFrame:
-    """Merge sound sparse rows into one whole row per key. Missing values become null."""
+    """Merge sound sparse rows into one whole row per key, as :func:`group_cells` would.
+
+    Missing values become null.
+    """
     ordinary, hot = _split_hot(rows, "key_id", weight=F.size("indices"))
     merged = _ordinary_rows(_unfold(ordinary, F.inline_outer))
     if hot is None:
         return merged
     # Long rows compress so well that one file split can hold a task's worth many times over.
-    pieces = _hot_pieces(unfold_rows(hot.repartition(shuffle_partitions(rows.sparkSession))))
-    return merged.unionByName(join_chunks(pieces))
+    cells = unfold_rows(hot.repartition(shuffle_partitions(rows.sparkSession)))
+    return merged.unionByName(_whole_hot_rows(cells))
+
+
+def join_compacted(rows: DataFrame) -> DataFrame:
+    """:func:`merge_rows` for stored output of :func:`compact_rows`, regrouping only long keys."""
+    is_long = F.max(F.size("indices")) >= HOT_KEY_ROWS.of(rows.sparkSession) // 2
+    keys = rows.groupBy("key_id").agg((is_long | (F.count("*") > 1)).alias("long"))
+    long_keys = broadcast_if_small(keys.where("long").select("key_id"))
+    if long_keys.isEmpty():
+        return rows
+    merged = merge_rows(rows.join(long_keys, "key_id", "left_semi"))
+    return rows.join(long_keys, "key_id", "left_anti").unionByName(merged)
 
 
 def compact_rows(rows: DataFrame) -> DataFrame:
@@ -141,7 +160,18 @@ def _split_hot(
     hot = hot_keys(rows, key, weight)
     if hot is None:
         return rows, None
-    return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
+    # The hot rows are measured, sampled and sorted, so they are picked out of the input only once.
+    return rows.join(hot, key, "left_anti"), materialize(rows.join(hot, key, "left_semi"))
+
+
+def _whole_hot_rows(cells: DataFrame) -> DataFrame:
+    oversized = cells.groupBy("keys").count().where(F.col("count") > MOST_ROW_ENTRIES).first()
+    if oversized:
+        raise ValueError(
+            f"the key {oversized['keys']} has {oversized['count']} entries, too many for one row; "
+            "use chunk_cells or --max-row-length"
+        )
+    return join_chunks(_hot_pieces(cells))
 
 
 def _flat_entries(cells: DataFrame) -> DataFrame:

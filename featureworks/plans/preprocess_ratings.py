@@ -23,16 +23,15 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from featureworks.functions.columns import require_columns
 from featureworks.functions.numbers import Scale
 from featureworks.operators.interactions import Roles, transpose
-from featureworks.operators.sparse_rows import chunk_cells, group_cells
+from featureworks.operators.sparse_rows import chunk_cells, group_cells, unfold_rows
 from featureworks.operators.statistics import fit_scales
 from featureworks.runtime.files import Location
 from featureworks.runtime.parallel import concurrently
 from featureworks.sources.csv import Dialect, read_csv
 from featureworks.sources.csv_schema import read_header
-from featureworks.sources.decoded import Decoded
 from featureworks.sources.paths import Paths
 from featureworks.sources.publish import Versions
-from featureworks.sources.sparse_files import write_both_formats
+from featureworks.sources.sparse_files import RECORDS, read_sparse_records, write_both_formats
 from featureworks.sources.tfrecord import write_schema
 
 # The folder names of the rows per user and the rows per item.
@@ -41,6 +40,9 @@ BY_USER, BY_ITEM = ORIENTATIONS = ("indices_for_keys", "keys_for_indices")
 # The usual column names of a ratings file.
 DEFAULT_ROLES = Roles(keys="userId", indices="movieId", values="rating")
 
+# The longest record that the commands write unless they are told otherwise.
+MAX_ROW_LENGTH = 100_000
+
 # Ids that went through a spreadsheet come back as 17.0.
 RATINGS_DIALECT = Dialect(cut_fractions=True)
 
@@ -115,9 +117,8 @@ def preprocess_ratings(
 
 
 def read_cells(folder: Location) -> DataFrame:
-    """The cells behind the sparse rows in a published folder."""
-    lines = Decoded(folder.spark.read.parquet((folder / "lines").path))
-    return CellTransform.load(folder).apply(lines.rows())
+    """The cells of a published folder, read from the record shards of its users."""
+    return unfold_rows(read_sparse_records(folder.spark, (folder / BY_USER / RECORDS).path))
 
 
 def _write_orientation(cells: DataFrame, folder: Location, max_row_length: int | None) -> None:

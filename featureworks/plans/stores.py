@@ -19,11 +19,13 @@ from featureworks.operators.sparse_rows import (
     compact_rows,
     drop_missing_entries,
     is_sound,
+    join_compacted,
     merge_rows,
     single_entry_rows,
 )
 from featureworks.operators.vocabulary import Vocabulary
 from featureworks.runtime.parallel import concurrently
+from featureworks.runtime.scratch import scratch_folder
 from featureworks.sources.merge_table import MergeTable, keep_greatest
 
 # The batch number of the rows that a store starts from; lower than that of any delivery.
@@ -59,9 +61,17 @@ class RatingStore(ABC):
 
     def merge_deliveries(self, ratings: DataFrame) -> list[int]:
         """Merge each delivery in ``ratings`` in ascending order, and return those that were new."""
-        number = column(self.delivery)
-        offered = sorted(ratings.agg(F.collect_set(number)).first()[0])
-        return [batch for batch in offered if self.merge(batch, ratings.where(number == batch))]
+        spark, number = ratings.sparkSession, column(self.delivery)
+        staging = scratch_folder(spark, "deliveries")
+        try:
+            # One pass lays the input out by delivery, so that each merge reads only its own rows.
+            ratings.write.parquet(staging.path, "append", partitionBy=self.delivery)
+            staged = spark.read.schema(ratings.schema).parquet(staging.path)
+            offered = staged.select(number).dropna().distinct().orderBy(number)
+            batches = (batch for (batch,) in offered.toLocalIterator())
+            return [batch for batch in batches if self.merge(batch, staged.where(number == batch))]
+        finally:
+            staging.remove()
 
 
 class SparseRowStore(RatingStore):
@@ -85,7 +95,8 @@ class SparseRowStore(RatingStore):
 
     def read(self) -> DataFrame:
         """One whole row per user with at least one entry."""
-        return merge_rows(self.table.scan())
+        rows, is_combined = self.table.scan()
+        return join_compacted(rows) if is_combined else merge_rows(rows)
 
     def _is_usable(self) -> Column:
         return self.roles.has_ids()

@@ -133,8 +133,9 @@ TRANSPOSED_LISTS_SQL = sql.sparse_rows(f"SELECT movie_id, user_id, rating FROM {
 def sparse_rows_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound sparse rows, written as text shards and read back."""
     sound = rating_lists(spark, data_dir).where(is_sound())
-    published = publish_sparse_text(sound, scratch_path(spark, "sparse-text"))
-    return read_sparse_text(spark, published.path)
+    output = scratch_path(spark, "sparse-text")
+    publish_sparse_text(sound, output)
+    return read_sparse_text(spark, output)
 
 
 SOUND_ROWS_SQL = f"""

@@ -13,6 +13,7 @@ from featureworks.operators.batches import (
     TRAIN_STEPS,
     assign_batches,
     describe_batches,
+    first_batches,
     pack_batches,
     repeat_batches,
     shuffle_rows,
@@ -22,7 +23,7 @@ from featureworks.operators.splits import EVAL, TRAIN, split_by_key, write_split
 from featureworks.queries import shared_sql as sql
 from featureworks.queries.tables import table
 from featureworks.runtime.parallel import concurrently
-from featureworks.runtime.scratch import scratch_path
+from featureworks.runtime.scratch import materialize, scratch_path
 from featureworks.sources.datasets import fill_gaps, split_label
 
 
@@ -99,8 +100,7 @@ def limit_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that fit the step budgets: 1,000 to train on and 100 to evaluate."""
 
     def schedule(mode: str, ids: DataFrame, budget: int) -> DataFrame:
-        batched = assign_batches(ids, ["id"]).where(F.col("batch_no") < budget)
-        batches = describe_batches(batched, "id")
+        batches = materialize(describe_batches(first_batches(ids, ["id"], budget), "id"))
         steps = repeat_batches(batches, max_steps=budget)
         return steps.select(F.lit(mode).alias("mode"), "step", "epoch", *batches.columns)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,13 @@ def keep_greatest(*keys: str) -> Combine:
     return combine
 
 
+class StoredRows(NamedTuple):
+    """A table's rows, and whether they lie in one folder and so are combined already."""
+
+    rows: DataFrame
+    is_combined: bool
+
+
 @dataclass(frozen=True)
 class _Commit:
     """The table after one merge: its folders' sizes, oldest first, and the ranges of batches."""
@@ -62,7 +70,8 @@ class MergeTable:
 
     ``combine`` reduces rows with equal keys to one, for instance by adding counts or keeping the
     latest. It must give the same answer however its input is grouped. Without it rows are appended.
-    ``schema`` is only needed to read the table before its first merge.
+    ``schema`` is only needed to read the table before its first merge. With ``partition_by`` every
+    folder is divided by that column, so a read that selects some of its values skips the others.
 
     A merge writes a new folder and then one small commit file that names it, so readers see all
     of a batch or none of it. Rewriting a huge table for every small batch would be ruinous, so a
@@ -76,12 +85,14 @@ class MergeTable:
         path: str,
         schema: StructType | str | None = None,
         combine: Combine | None = None,
+        partition_by: str | None = None,
     ):
         self._spark = spark
         self._data = Location(spark, f"{path}/data")
         self._commits = Location(spark, f"{path}/commits")
         self._schema = schema
         self._combine = combine
+        self._partition_by = partition_by
         self._known = _Commit()
         self._written: dict[str, Owned] = {}
         self._replaced: deque[list[Owned]] = deque()
@@ -101,8 +112,10 @@ class MergeTable:
             rows = self._scan(absorbed, last).unionByName(rows)
         if self._combine:
             rows = self._combine(rows)
+        if self._partition_by:
+            rows = rows.hint("rebalance", self._partition_by)
         with self._data.new_folder(f"merge-{last.version + 1}").removed_on_error() as folder:
-            rows.write.mode("append").parquet(folder.path)
+            rows.write.parquet(folder.path, "append", self._partition_by)
 
         kept = {name: size for name, size in last.folders.items() if name not in absorbed}
         commit = _Commit(
@@ -125,10 +138,10 @@ class MergeTable:
             rows = select(rows)
         return self._combine(rows) if self._combine and len(commit.folders) > 1 else rows
 
-    def scan(self) -> DataFrame:
+    def scan(self) -> StoredRows:
         """The stored rows as of the last commit, with those of different folders not combined."""
         commit = self._last_commit()
-        return self._scan(list(commit.folders), commit)
+        return StoredRows(self._scan(list(commit.folders), commit), len(commit.folders) <= 1)
 
     def _due_for_merging(self, folders: dict[str, int]) -> list[str]:
         """The oldest folder that the newer ones have caught up with, and all of those."""
@@ -152,7 +165,11 @@ class MergeTable:
         schema = StructType.fromJson(commit.schema) if commit.schema else self._schema
         if schema is None:
             raise FileNotFoundError(f"nothing has been merged into {self._data.parent.path} yet")
-        return self._spark.read.schema(schema).parquet(*((self._data / n).path for n in names))
+        read = self._spark.read.schema(schema).parquet
+        paths = [(self._data / name).path for name in names]
+        # Spark discovers partitions under only one folder at a time.
+        apart = self._partition_by and paths
+        return reduce(DataFrame.union, map(read, paths)) if apart else read(*paths)
 
     def _retire(self, names: list[str]) -> None:
         """Remove replaced folders once their grace is over, if this object wrote them."""

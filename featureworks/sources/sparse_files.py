@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.numbers import finite
 from featureworks.runtime.arrays import binary_bytes
 from featureworks.runtime.files import Location
-from featureworks.sources.publish import Versions, staged
+from featureworks.sources.publish import COMPLETE_MARKER, Versions, staged
 from featureworks.sources.shards import ShardFormat, write_shards
 from featureworks.sources.tfrecord import read_records, record_format, write_records, write_schema
 
@@ -45,8 +45,14 @@ def write_both_formats(rows: DataFrame, folder: Location) -> None:
 
 
 def read_sparse_text(spark: SparkSession, path: str) -> DataFrame:
-    """The sparse rows in a folder of text shards."""
-    return _rows(spark.read.schema(_FIELDS).json(path, mode="FAILFAST"))
+    """The sparse rows in a folder of text shards, or in the newest complete version under it.
+
+    Raises ``FileNotFoundError`` if ``path`` is neither.
+    """
+    folder = Location(spark, path)
+    if not any((place / COMPLETE_MARKER).exists() for place in (folder, folder.parent)):
+        folder = folder if (folder / "*.txt").has_matches() else Versions(spark, path).newest()
+    return _rows(spark.read.schema(_FIELDS).json(folder.path, mode="FAILFAST"))
 
 
 def read_sparse_records(spark: SparkSession, path: str, *, origin: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from featureworks.functions.columns import column
 from featureworks.models.factorization import fold_in, with_vector
 from featureworks.operators.factors import FactorTable
 from featureworks.operators.interactions import Roles
+from featureworks.operators.skew import broadcast_if_small
 from featureworks.operators.top_k import TOP_ITEMS, score_cells, top_k
 from featureworks.plans.stores import SparseRowStore
 from featureworks.runtime.scratch import temporary_table
@@ -58,7 +59,11 @@ class SparseRowStream(BatchwiseJob):
 
 
 class RecommendationStream(BatchwiseJob):
-    """Replaces a user's recommendations whenever they rate, with the item factors held fixed."""
+    """Replaces a user's recommendations whenever they rate, with the item factors held fixed.
+
+    Past ratings lie in ``buckets`` by user, and a batch reads only the buckets of its own users.
+    Choose many more buckets than a batch has users, and keep their number for the job's life.
+    """
 
     def __init__(
         self,
@@ -69,6 +74,7 @@ class RecommendationStream(BatchwiseJob):
         penalty: float,
         k: int = TOP_ITEMS,
         decimals: int | None = 6,
+        buckets: int = 64,
     ):
         super().__init__(spark, path)
         self.roles = roles
@@ -76,11 +82,13 @@ class RecommendationStream(BatchwiseJob):
         self.penalty = penalty
         self.k = k
         self.decimals = decimals
+        self.buckets = buckets
         self._totals = MergeTable(
             spark,
             f"{path}/totals",
-            "keys long, indices long, total double, count long",
-            sum_by("keys", "indices"),
+            "bucket long, keys long, indices long, total double, count long",
+            sum_by("bucket", "keys", "indices"),
+            partition_by="bucket",
         )
         self._lists = MergeTable(
             spark,
@@ -93,11 +101,13 @@ class RecommendationStream(BatchwiseJob):
         if self._lists.holds(batch):
             return
         cells = with_vector(self.roles.rated_cells(rows), self.items)
+        cells = cells.withColumn("bucket", F.pmod(F.xxhash64("keys"), F.lit(self.buckets)))
         arrived = cells.withColumnRenamed("values", "total").withColumn("count", F.lit(1))
         self._totals.merge(batch, arrived)
 
         active = cells.select("keys").distinct()
-        known = self._totals.read(lambda totals: totals.join(active, "keys", "left_semi"))
+        touched = F.col("bucket").isin(cells.agg(F.collect_set("bucket")).first()[0])
+        known = self._totals.read(lambda totals: totals.where(touched).join(active, "keys", "semi"))
         means = known.withColumn("values", F.col("total") / F.col("count"))
         with temporary_table(fold_in(means, self.items, self.penalty)) as users:
             ranked = top_k(FactorTable(users), self.items, self.k, decimals=self.decimals)
@@ -136,13 +146,15 @@ class DailyErrorStream(BatchwiseJob):
         time = column(self.time).cast("long")
         cells = self.roles.rated_cells(rows.where(time.isNotNull()), keep=[self.time])
         error = F.col("values") - F.col("score")
-        errors = score_cells(cells, self.users, self.items).select(
-            (time - F.pmod(time, F.lit(DAY_SECONDS))).alias("day_start"),
-            error.isNotNull().cast("long").alias("scored"),
-            error.isNull().cast("long").alias("unscored"),
-            (error * error).alias("squares"),
-        )
-        self._days.merge(batch, errors)
+        active = broadcast_if_small(cells.select(F.col("keys").alias("id")).distinct())
+        with temporary_table(self.users.table.join(active, "id", "semi")) as users:
+            errors = score_cells(cells, FactorTable(users), self.items).select(
+                (time - F.pmod(time, F.lit(DAY_SECONDS))).alias("day_start"),
+                error.isNotNull().cast("long").alias("scored"),
+                error.isNull().cast("long").alias("unscored"),
+                (error * error).alias("squares"),
+            )
+            self._days.merge(batch, errors)
 
     def read(self) -> DataFrame:
         """For each day, the ratings ``scored`` and ``unscored``, and the ``rmse`` of the former."""

@@ -18,6 +18,7 @@ from featureworks.queries import schedules
 from featureworks.queries.shared_sql import finite
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.faults import failing
+from tests.plans import recorded_plans
 
 
 def test_the_side_changes_exactly_at_the_hash_of_the_key(make):
@@ -97,3 +98,9 @@ def test_a_feed_holds_every_copy_of_every_row_once_per_epoch(spark, shuffle):
     assert sorted(sum(first, [])) == sorted(sum(second, [])) == sorted(i % 40 for i in range(50))
     assert (first == second) == (shuffle is None)
     assert (sorted(first) == sorted(second)) == (shuffle != "rows")
+
+
+def test_step_budgets_are_cut_without_sorting_the_table(spark, tiny_dir):
+    with recorded_plans(spark) as plans:
+        schedules.limit_steps(spark, tiny_dir).collect()
+    assert "TakeOrdered" in "".join(plans) and "rangepartitioning" not in "".join(plans)

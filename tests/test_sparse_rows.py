@@ -1,11 +1,13 @@
 """Cells, sparse rows, their stores, and the job that makes them from files."""
 
 import json
+import re
 from math import nan
 
 import pytest
 from pyspark.sql import functions as F
 
+from featureworks.operators import sparse_rows
 from featureworks.operators.interactions import Roles, key_by, transpose, without_key
 from featureworks.operators.sparse_rows import (
     SPARSE_ROW_SCHEMA,
@@ -32,6 +34,7 @@ from featureworks.sources.sparse_files import (
 )
 from tests import plain_records
 from tests.compare import assert_rows, physical_plan
+from tests.plans import recorded_plans
 
 ROLES = Roles("user", "movie", "stars")
 RATINGS = "user long, movie long, stars double, time long, delivery int"
@@ -129,9 +132,29 @@ def test_the_latest_rating_wins_in_any_order_of_merging(spark, make, tmp_path):
 
 def test_text_that_is_published_again_takes_the_place_of_the_old(spark, make, tmp_path):
     rows = make(SPARSE_ROW_SCHEMA, (2**63 - 1, [2, 1], [0.1, 1e-45]), (1, [], []))
-    publish_sparse_text(rows.union(rows), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        read_sparse_text(spark, str(tmp_path))
+    first = publish_sparse_text(rows.union(rows), str(tmp_path))
     publish_sparse_text(rows, str(tmp_path))
-    assert_rows(read_sparse_text(spark, Versions(spark, str(tmp_path)).newest().path), rows, 0)
+    assert_rows(read_sparse_text(spark, str(tmp_path)), rows, 0)
+    assert read_sparse_text(spark, first.path).count() == 4
+
+
+def test_a_key_too_large_for_one_row_fails_before_grouping(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(sparse_rows, "MOST_ROW_ENTRIES", 150)
+    cells = spark.range(300).selectExpr("greatest(id, 199) keys", "id indices", "1f AS values")
+    with pytest.raises(ValueError, match="199 has 200 entries.*chunk_cells"):
+        group_cells(cells)
+    assert chunk_cells(cells, 150).count() == 102
+
+
+def test_each_delivery_is_read_from_its_own_partition(spark, make, tmp_path):
+    make(RATINGS, *((1, n, 1.0, n, n % 3) for n in range(9))).write.parquet(f"{tmp_path}/input")
+    store = LatestRatingStore(spark, f"{tmp_path}/store", ROLES, time="time")
+    with recorded_plans(spark) as plans:
+        assert store.merge_deliveries(spark.read.parquet(f"{tmp_path}/input")) == [0, 1, 2]
+    assert sum("/input]" in plan for plan in plans) == 1
+    assert any(re.search(r"PartitionFilters: .*delivery#\d+ = 2", plan) for plan in plans)
 
 
 def test_the_ratings_job_writes_every_output_and_reruns_cleanly(spark, make, tmp_path):

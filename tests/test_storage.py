@@ -57,17 +57,17 @@ def test_batches_merge_once_in_any_order(spark, make, tmp_path):
     assert merged == [True, True, False, True, True, False, True]
     assert_rows(table().read(), [(0, 5), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5)])
     assert_rows(table().read(lambda rows: rows.where("key = 0")), [(0, 5)])
-    assert table().scan().where("key = 0").count() == 1
+    assert table().scan().rows.where("key = 0").count() == 1
     assert table().holds(4) and not table().holds(6)
 
 
 def test_small_batches_do_not_rewrite_a_large_table(spark, make, tmp_path):
     table = MergeTable(spark, str(tmp_path), combine=sum_by("key"))
     table.merge(0, spark.range(50_000).selectExpr("id AS key", "1L AS n"))
-    large = set(table.scan().inputFiles())
+    large = set(table.scan().rows.inputFiles())
     for batch in range(1, 6):
         table.merge(batch, make("key long, n long", (7, 1)))
-    assert large < set(table.scan().inputFiles())
+    assert large < set(table.scan().rows.inputFiles())
     assert_rows(table.read().where("n > 1"), [(7, 6)])
 
 
