@@ -28,7 +28,7 @@ from featureworks.models.half_sweeps import (
 from featureworks.models.normal_equations import Ridge
 from featureworks.operators.factors import Block, FactorTable
 from featureworks.operators.interactions import transpose
-from featureworks.runtime.scratch import materialize
+from featureworks.runtime.scratch import ScratchTable, materialize
 
 # The most cells that one task sums, and the fewest that are worth a task.
 _TASK_CELLS = (20_000_000, 100_000)
@@ -77,6 +77,7 @@ class Sweep(NamedTuple):
     items: FactorTable
     loss: float
     rmse: float
+    stored: tuple[ScratchTable, ...] = ()
 
 
 class Factorizer:
@@ -119,12 +120,20 @@ class Factorizer:
         """Run all sweeps from random item vectors."""
         result = self.sweep(self.random_items(settings), settings)
         for _ in range(settings.sweeps - 1):
-            result = self.sweep(result.items, settings)
+            result = self.next_sweep(result, settings)
+        return result
+
+    def next_sweep(self, last: Sweep, settings: FactorSettings) -> Sweep:
+        """The sweep after ``last``, whose stored vectors are then removed."""
+        result = self.sweep(last.items, settings)
+        for table in last.stored:
+            table.free()
         return result
 
     def sweep(self, items: FactorTable, settings: FactorSettings) -> Sweep:
         """One sweep from ``items``, which must hold exactly the items that have a cell."""
         for_users, for_items = self._problems(settings, items.length)
+        stored = ()
         if is_small(items):
             rows = self._rows_by_user()
             users = FactorTable(solve_users(rows, items, for_users))
@@ -133,14 +142,16 @@ class Factorizer:
             user_norms = solved["fixed_norms"].to_numpy().max(initial=0.0)
             items = FactorTable.from_block(self._spark, Block.of(solved, items.length))
         else:
-            users = FactorTable(materialize(solve_by_join(self.cells, items, for_users)))
-            solved = materialize(solve_by_join(transpose(self.cells), users, for_items))
+            first = ScratchTable.of(solve_by_join(self.cells, items, for_users))
+            users = FactorTable(first.rows)
+            second = ScratchTable.of(solve_by_join(transpose(self.cells), users, for_items))
+            stored, solved = (first, second), second.rows
             error, loss, user_norms = solved.agg(
                 F.sum("error"), F.sum("loss"), F.max("fixed_norms")
             ).first()
             items = FactorTable(solved, shape=items.shape)
         rmse = math.sqrt(max(error, 0.0) / max(self.cell_count, 1))
-        return Sweep(users, items, float(loss + settings.penalty * user_norms), rmse)
+        return Sweep(users, items, float(loss + settings.penalty * user_norms), rmse, stored)
 
     def _rows_by_user(self) -> DataFrame:
         with self._lock:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
@@ -16,6 +16,10 @@ from featureworks.models.exports import Exports
 from featureworks.models.wide_deep import PREDICTION, WideDeepModel
 from featureworks.operators.features import FeatureTransform
 from featureworks.runtime.parallel import concurrently
+from featureworks.runtime.session import small_table
+
+# No more exports than this are loaded and copied to the executors at a time.
+EXPORTS_AT_ONCE = 4
 
 
 def rmse(actual: Column, predicted: Column) -> Column:
@@ -25,16 +29,16 @@ def rmse(actual: Column, predicted: Column) -> Column:
 
 
 def rmse_by_export(exports: Exports, rows: DataFrame, label: str) -> DataFrame:
-    """``eval_rows`` and ``rmse`` of every export over the rows with a finite label, in one pass."""
-    scored, predictions = _score_with_all(exports, rows.where(finite(column(label)).isNotNull()))
-    return _report(
-        scored,
-        "export_name string, eval_rows long, rmse double",
-        [
+    """``eval_rows`` and ``rmse`` of every export over the rows with a finite label."""
+
+    def lines(predictions: Mapping[str, Column]) -> list[Sequence[Column]]:
+        return [
             (F.lit(name), F.count("*"), rmse(column(label), predicted))
             for name, predicted in predictions.items()
-        ],
-    )
+        ]
+
+    labelled = rows.where(finite(column(label)).isNotNull())
+    return _by_groups(exports, labelled, "export_name string, eval_rows long, rmse double", lines)
 
 
 def errors_by_segment(model: WideDeepModel, rows: DataFrame, segments: Sequence[str]) -> DataFrame:
@@ -57,12 +61,9 @@ def errors_by_segment(model: WideDeepModel, rows: DataFrame, segments: Sequence[
 
 def prediction_shift(exports: Exports, instances: DataFrame) -> DataFrame:
     """How far the predictions for the same instances move from each export to the next."""
-    scored, predictions = _score_with_all(exports, instances)
-    return _report(
-        scored,
-        "export_name string, previous_export string, instances long, "
-        "mean_before double, mean_after double, rms_change double, max_change double",
-        [
+
+    def lines(predictions: Mapping[str, Column]) -> list[Sequence[Column]]:
+        return [
             (
                 F.lit(name),
                 F.lit(previous),
@@ -73,8 +74,13 @@ def prediction_shift(exports: Exports, instances: DataFrame) -> DataFrame:
                 F.max(F.abs(after - before)),
             )
             for (previous, before), (name, after) in pairwise(predictions.items())
-        ],
+        ]
+
+    schema = (
+        "export_name string, previous_export string, instances long, "
+        "mean_before double, mean_after double, rms_change double, max_change double"
     )
+    return _by_groups(exports, instances, schema, lines, overlap=1)
 
 
 def coverage(features: FeatureTransform, instances: DataFrame) -> DataFrame:
@@ -101,13 +107,27 @@ def coverage(features: FeatureTransform, instances: DataFrame) -> DataFrame:
     return counts.withColumn("outside_share", F.try_divide("outside", filled))
 
 
-def _score_with_all(exports: Exports, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    names, predictions = exports.names(), {}
-    models = concurrently(rows.sparkSession, *(partial(exports.load, name) for name in names))
-    for number, (name, model) in enumerate(zip(names, models)):
-        rows = model.score(rows, f"_prediction_{number}")
-        predictions[name] = F.col(f"_prediction_{number}")
-    return rows, predictions
+def _by_groups(
+    exports: Exports,
+    rows: DataFrame,
+    schema: str,
+    lines: Callable[[Mapping[str, Column]], Sequence[Sequence[Column]]],
+    overlap: int = 0,
+) -> DataFrame:
+    """A report on all exports, with one pass over ``rows`` for each group of consecutive ones."""
+    spark, names = rows.sparkSession, exports.names()
+
+    def report(group: Sequence[str]) -> list[Row]:
+        scored, predictions = rows, {}
+        models = concurrently(spark, *(partial(exports.load, name) for name in group))
+        for number, (name, model) in enumerate(zip(group, models)):
+            scored = model.score(scored, f"_prediction_{number}")
+            predictions[name] = F.col(f"_prediction_{number}")
+        return _report(scored, schema, lines(predictions)).collect()
+
+    firsts = range(0, len(names) - overlap, EXPORTS_AT_ONCE - overlap)
+    found = [line for first in firsts for line in report(names[first : first + EXPORTS_AT_ONCE])]
+    return small_table(spark, found, schema)
 
 
 def _report(rows: DataFrame, schema: str, lines: Sequence[Sequence[Column]]) -> DataFrame:

@@ -30,7 +30,7 @@ from featureworks.operators.top_k import TOP_ITEMS, score_cells, top_k
 from featureworks.plans.search import LOG, TRIALS, Range, best_trial, draw_trials
 from featureworks.runtime.files import Location
 from featureworks.runtime.parallel import concurrently
-from featureworks.runtime.scratch import materialize, scratch_path
+from featureworks.runtime.scratch import ScratchTable, materialize, scratch_path
 from featureworks.runtime.session import small_table
 from featureworks.sources.publish import Versions, publish_table
 
@@ -151,9 +151,13 @@ def refine_factors(
 
     # Each checkpoint is written while the next sweep runs.
     unwritten: list[Callable[[], Location]] = []
+    stored: tuple[ScratchTable, ...] = ()
     last_sweep = settings.sweeps if stop_after is None else min(stop_after, settings.sweeps)
     while factorizer.cell_count and len(history) < last_sweep:
         sweep, *_ = concurrently(spark, partial(factorizer.sweep, items, settings), *unwritten)
+        for table in stored:
+            table.free()
+        stored = sweep.stored
         items, history = sweep.items, [*history, (len(history) + 1, sweep.loss, sweep.rmse)]
         unwritten = [partial(_publish_sweep, checkpoints, Factors(sweep.users, items), history)]
     concurrently(spark, *unwritten)
