@@ -27,7 +27,7 @@ from featureworks.operators.features import DIVISOR
 from featureworks.operators.splits import TRAIN_SHARE
 from featureworks.operators.top_k import TOP_ITEMS
 from featureworks.plans.commands import MODELS
-from featureworks.plans.preprocess_ratings import DEFAULT_ROLES
+from featureworks.plans.preprocess_ratings import DEFAULT_ROLES, MAX_ROW_LENGTH
 from featureworks.plans.search import TRIALS
 from featureworks.runtime.session import build_session
 from featureworks.sources.csv import CODECS
@@ -55,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--input", nargs="+", help="raw files or patterns; for predict, JSON instances")
     option("--train-files", nargs="+", help="train on these raw files instead of processed data")
     option("--eval-files", nargs="+", help="the raw files to evaluate on, with --train-files")
+    option("--transformed", action="store_true", help="these are shards that need no transform")
     option("--input-format", choices=[*FORMATS, "parquet"], default=CSV)
     option("--schema", help="column types, such as 'id long, y double'; others are inferred")
     option("--schema-dir", help="the folder with the stored schema of TFRecord shards")
@@ -69,6 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--key", help="the identifier that splits rows and is forwarded to predictions")
     option("--divisor", default=DIVISOR, help="the count by which *_sum columns are averaged")
     option("--cross", nargs="+", action="append", default=[], help="columns to hash together")
+    declared = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "MAX_VALUE")}
+    option("--categorical", **declared, help="an integer column of ids from 0, with -1 for none")
     option("--keys", default=DEFAULT_ROLES.keys, help="the user column of ratings")
     option("--indices", default=DEFAULT_ROLES.indices, help="the item column of ratings")
     option("--values", default=DEFAULT_ROLES.values, help="the value column of ratings")
@@ -82,13 +85,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("--dropout", type=float, default=DEFAULT_DROPOUT)
     option("--epochs", type=int, default=EPOCHS)
     option("--batch-size", type=int, default=BATCH_SIZE)
+    option("--eval-batch-size", type=int, default=BATCH_SIZE)
     option("--train-steps", type=int, help="the most batches to train on")
     option("--eval-steps", type=int, help="the most batches to evaluate on")
     option("--export", help="predict with this export instead of the newest")
 
     option = parser.add_argument_group("recommender").add_argument
     option("--scale-values", action="store_true", help="map ratings to 0..1")
-    option("--max-row-length", type=int, help="write longer sparse rows as several records")
+    option("--max-row-length", type=int, default=MAX_ROW_LENGTH, help="split longer rows; 0: never")
     option("--vector-length", type=int)
     option("--penalty", type=float)
     option("--unrated-weight", type=float)

@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +32,13 @@ from featureworks.models.network import (
     initial_parameters,
     parameter_count,
 )
+from featureworks.models.step_budget import BudgetedBatches, count_visits
 from featureworks.models.training_data import Shard, Shards, TrainingData
 from featureworks.models.training_settings import TrainingSettings
-from featureworks.runtime.arrays import flat_values, to_binary
+from featureworks.runtime.arrays import flat_values, single_rows, to_binary
 from featureworks.runtime.limits import BROADCAST_BYTES
 from featureworks.runtime.reduce import tree_merge
-from featureworks.runtime.scratch import materialize, temporary_table
+from featureworks.runtime.scratch import ScratchTable, temporary_table
 from featureworks.runtime.session import small_table
 
 # The network is copied to every task; this is 512 MB in single precision.
@@ -61,6 +63,14 @@ class Weights(NamedTuple):
     tokens: DataFrame
 
 
+class Usage(NamedTuple):
+    """The batches that were run, their summed sizes, and the ``visits`` of each ``row_key``."""
+
+    steps: int
+    rows: int
+    visits: DataFrame
+
+
 @dataclass(frozen=True)
 class State:
     """Everything needed to go on training, in training units.
@@ -77,7 +87,10 @@ class State:
 
 
 class Trainer:
-    """Moves a :class:`State` forward one epoch at a time."""
+    """Moves a :class:`State` forward one epoch at a time.
+
+    Wide weights in a table are removed once those of the next epoch are stored.
+    """
 
     def __init__(self, data: TrainingData, settings: TrainingSettings):
         self.data = data
@@ -85,6 +98,7 @@ class Trainer:
         self._spark = data.train.table.sparkSession
         self._sizes = (len(data.layout.deep), *settings.hidden_units, 1)
         self._wide_bytes = data.layout.wide_size * len(_WIDE_SUMS) * 8
+        self._wide_table: ScratchTable | None = None
         if parameter_count(self._sizes) > MOST_PARAMETERS:
             raise ValueError(f"layers of {settings.hidden_units} are too large to copy to tasks")
 
@@ -102,7 +116,8 @@ class Trainer:
             raise ValueError("the starting weights have other layer sizes than the settings")
 
         if self._wide_bytes > BROADCAST_BYTES.of(self._spark):
-            return State(network, materialize(table))
+            self._wide_table = ScratchTable.of(table)
+            return State(network, self._wide_table.rows)
         known, wide = table.toArrow(), np.zeros(layout.wide_size)
         wide[known["bucket"].to_numpy()] = known["weight"].to_numpy()
         return State(network, wide)
@@ -128,9 +143,9 @@ class Trainer:
 
     def run_epoch(self, state: State) -> State:
         """Visit every training row once, or as many as the step budget still allows."""
-        shards, settings, wide = self.data.train, self.settings, state.wide
-        budget = settings.max_steps and settings.max_steps - state.steps
-        work = _ShardPass(self._sizes, settings, state.epoch, budget, shards.parts).train
+        settings, wide = self.settings, state.wide
+        shards = self._budgeted.of_epoch(state.epoch) if settings.max_steps else self.data.train
+        work = _ShardPass(self._sizes, settings, state.epoch).train
 
         def added(updates: DataFrame, wide_bytes: int) -> pa.Table:
             part_bytes = state.network.nbytes + wide_bytes
@@ -141,7 +156,7 @@ class Trainer:
             if isinstance(wide, DataFrame):
                 with temporary_table(updates) as stored:
                     total = added(stored.drop(*_WIDE_SUMS), wide_bytes=0)
-                    wide = _updated_table(wide, stored, settings.wide_inertia)
+                    wide = self._replaced(wide, _updated_table(wide, stored, settings.wide_inertia))
             else:
                 total = added(updates, self._wide_bytes)
                 buckets, pulls, counts = (flat_values(total[name]) for name in _WIDE_SUMS)
@@ -152,17 +167,55 @@ class Trainer:
         network = np.concatenate(list(_networks(total))) / np.float32(rows)
         return State(network, wide, state.epoch + 1, state.steps + steps, state.rows_seen + rows)
 
-    def evaluate(self, state: State) -> tuple[int, float | None]:
-        """The number of eval rows scored and their RMSE, which is ``None`` unless it is finite."""
-        shards, settings = self.data.held_out, self.settings
+    def evaluate(self, state: State, *, whole: bool = False) -> tuple[int, float | None]:
+        """The number of eval rows scored and their RMSE, which is ``None`` unless it is finite.
+
+        With ``whole`` every eval row is scored once, whatever the budget.
+        """
+        shards = self.data.held_out if whole else self._eval_shards
         if not shards.rows:
             return 0, None
-        work = _ShardPass(self._sizes, settings, state.epoch, settings.eval_steps, shards.parts)
+        work = _ShardPass(self._sizes, self.settings, state.epoch)
         with self._on_shards(shards, state, work.evaluate, _ERROR_SCHEMA) as errors:
             [total] = tree_merge(errors, _add, shards.parts, 8 * len(errors.columns)).to_pylist()
         rmse = math.sqrt(total["squares"] / total["rows"]) * self.data.units.label_unit
         return total["rows"], rmse if math.isfinite(rmse) else None
 
+    def usage(self, state: State) -> tuple[Usage, Usage]:
+        """What training has run to reach ``state``, and what one evaluation runs."""
+        if self.settings.max_steps:
+            visits = count_visits(self._budgeted.table.where(F.col("epoch") < state.epoch))
+        else:
+            once = count_visits(self.data.train.table)
+            visits = once.withColumn("visits", F.col("visits") * state.epoch)
+        checked = self._eval_shards.table
+        batches = F.ceil(F.col("rows") / self.settings.eval_batch_size)
+        steps, rows = checked.agg(F.sum(batches), F.sum("rows")).first()
+        trained = Usage(state.steps, state.rows_seen, visits)
+        return trained, Usage(steps or 0, rows or 0, count_visits(checked))
+
+    @cached_property
+    def _budgeted(self) -> BudgetedBatches:
+        return self._draw(self.data.train, self.settings.max_steps, self.settings.batch_size)
+
+    @cached_property
+    def _eval_shards(self) -> Shards:
+        shards, settings = self.data.held_out, self.settings
+        if not settings.eval_steps:
+            return shards
+        return self._draw(shards, settings.eval_steps, settings.eval_batch_size).of_all_epochs()
+
+    def _draw(self, shards: Shards, steps: int, size: int) -> BudgetedBatches:
+        epochs, seed = self.settings.epochs, self.settings.seed
+        return BudgetedBatches.draw(shards, self.data.layout, steps, size, epochs, seed)
+
+    def _replaced(self, wide: DataFrame, updated: DataFrame) -> DataFrame:
+        """Store ``updated``, and remove ``wide`` if this trainer stored it."""
+        earlier, self._wide_table = self._wide_table, ScratchTable.of(updated)
+        if earlier and earlier.rows is wide:
+            earlier.free()
+        return self._wide_table.rows
+
     @contextmanager
     def _on_shards(
         self,
@@ -179,7 +232,7 @@ class Trainer:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             network, every = shared.value
-            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            for row in single_rows(batches):
                 shard = Shard.of(row)
                 own = flat_values(row["own"]) if every is None else every[shard.buckets]
                 with np.errstate(over="ignore", invalid="ignore"):
@@ -199,8 +252,6 @@ class _ShardPass:
     sizes: Sequence[int]
     settings: TrainingSettings
     epoch: int
-    step_budget: int | None
-    parts: int
 
     def train(self, shard: Shard, network: np.ndarray, wide: np.ndarray) -> list[dict]:
         """Step through the shard, and give the network times its rows, in pieces.
@@ -210,7 +261,7 @@ class _ShardPass:
         """
         settings = self.settings
         random = np.random.default_rng([settings.seed, self.epoch, shard.part])
-        order = random.permutation(len(shard.labels))[self._allowed_rows(shard)]
+        order = random.permutation(len(shard.labels))
         network = network.copy()
         learner = Learner(network, self.sizes, settings.dropout, random)
         pulls, counts = np.zeros((2, len(wide)))
@@ -244,19 +295,11 @@ class _ShardPass:
 
     def evaluate(self, shard: Shard, network: np.ndarray, wide: np.ndarray) -> list[dict]:
         """Give the shard's summed squared error."""
-        used = self._allowed_rows(shard)
-        outputs = forward(as_layers(network, self.sizes), shard.deep[used], rowwise=False)
-        errors = shard.labels[used] - wide[shard.slots[used]].sum(axis=1) - outputs
+        outputs = forward(as_layers(network, self.sizes), shard.deep)
+        errors = shard.labels - wide[shard.slots].sum(axis=1) - outputs
         squares = errors @ errors
         return [{"part": [shard.part], "piece": [0], "rows": [len(errors)], "squares": [squares]}]
 
-    def _allowed_rows(self, shard: Shard) -> slice:
-        """The rows within the shard's even share of the step budget."""
-        if self.step_budget is None:
-            return slice(None)
-        steps = (self.step_budget + self.parts - 1 - shard.part) // self.parts
-        return slice(steps * self.settings.batch_size)
-
 
 def _networks(updates: pa.Table) -> Iterator[np.ndarray]:
     return (np.frombuffer(value.as_buffer(), np.float32) for value in updates["network"])
@@ -296,4 +339,4 @@ def _updated_table(wide: DataFrame, updates: DataFrame, inertia: float) -> DataF
         .agg((F.sum("pulls") / (F.sum("counts") + inertia)).alias("move"))
     )
     weight = F.coalesce("weight", F.lit(0.0)) + F.coalesce("move", F.lit(0.0))
-    return materialize(wide.join(moves, "bucket", "full").select("bucket", weight.alias("weight")))
+    return wide.join(moves, "bucket", "full").select("bucket", weight.alias("weight"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -25,7 +25,7 @@ from featureworks.operators.vocabulary import Vocabulary
 from featureworks.runtime.arrays import from_matrix, to_matrix
 from featureworks.runtime.parallel import concurrently
 from featureworks.runtime.persistence import StoredModel
-from featureworks.runtime.scratch import materialize, scratch_path
+from featureworks.runtime.scratch import scratch_path, temporary_table
 
 PREDICTION = "prediction"
 
@@ -71,8 +71,11 @@ class WideDeepModel(StoredModel):
     def _shared_layers(self) -> Broadcast:
         return self.features.vocabulary.table.sparkSession.sparkContext.broadcast(self.layers)
 
-    def score(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
-        """Add the prediction as ``name``, after checking ``rows`` against the input schema."""
+    def score(self, rows: DataFrame, name: str = PREDICTION, *, parts: bool = False) -> DataFrame:
+        """Add the prediction as ``name``, after checking ``rows`` against the input schema.
+
+        With ``parts`` its two terms are added before it, as ``wide_part`` and ``deep_part``.
+        """
         self.spec.check(rows)
         scored, wide = rows, F.lit(0.0)
         for number, (feature, token) in enumerate(self.spec.tokens().items()):
@@ -83,12 +86,16 @@ class WideDeepModel(StoredModel):
         shared, width = self._shared_layers, len(self.spec.dense_names)
 
         @F.arrow_udf("double")
-        def network(inputs: pa.Array) -> pa.Array:
+        def network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             layers = in_precision(shared.value, np.float64)
-            return pa.array(forward(layers, to_matrix(inputs, width)))
+            yield from (pa.array(forward(layers, to_matrix(inputs, width))) for inputs in batches)
 
         deep = network(dense_input(self.features.dense_columns().values()))
-        return scored.select(*map(column, rows.columns), (deep + wide).alias(name))
+        terms = {"wide_part": F.col("_wide"), "deep_part": F.col("_deep")}
+        added = (terms if parts else {}) | {name: F.col("_deep") + F.col("_wide")}
+        return scored.withColumns({"_wide": wide, "_deep": deep}).select(
+            *map(column, rows.columns), *(value.alias(title) for title, value in added.items())
+        )
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The prediction for every row, beside its key if the model and the rows have one."""
@@ -149,9 +156,9 @@ def write_training_data(
         raw = raw.unionByName(
             held_out.select(*map(column, spec.schema.names), F.lit(EVAL).alias("_side"))
         )
-    transformed = materialize(features.transform(spec.labelled(raw)))
-    train, held_out = (transformed.where(F.col("_side") == side) for side in (TRAIN, EVAL))
-    return TrainingData.write(train, held_out, spec.label, layout_of(features), path)
+    with temporary_table(features.transform(spec.labelled(raw))) as transformed:
+        train, held_out = (transformed.where(F.col("_side") == side) for side in (TRAIN, EVAL))
+        return TrainingData.write(train, held_out, spec, layout_of(features), path)
 
 
 def layout_of(features: FeatureTransform) -> InputLayout:

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from featureworks.functions.columns import column
 from featureworks.functions.numbers import finite
-from featureworks.operators.vocabulary import UNKNOWN_ID, category_count
+from featureworks.operators.vocabulary import category_count, checked_id
 
 
 def dense_number(number: Column) -> Column:
@@ -57,7 +57,7 @@ class InputLayout:
 
     def wide_input(self) -> Column:
         """The row's set buckets, ascending. -1 sets none; any other id out of range is an error."""
-        buckets = (self._bucket(name, start) for name, start in self.block_starts.items())
+        buckets = (checked_id(name, self.wide[name]) + at for name, at in self.block_starts.items())
         return F.array_compact(F.array(*buckets).cast("array<long>"))
 
     def deep_input(self) -> Column:
@@ -80,12 +80,6 @@ class InputLayout:
         located = buckets.withColumns({"feature": feature, "token_index": F.col("bucket") - start})
         return located.drop("bucket")
 
-    def _bucket(self, name: str, start: int) -> Column:
-        category, size = column(name).cast("long"), self.wide[name]
-        problem = F.concat(F.lit(f"{name} has {size} buckets, but holds the id "), category)
-        in_range = F.when(category.between(0, size - 1), category + start)
-        return in_range.when(category != UNKNOWN_ID, F.raise_error(problem))
-
 
 def assemble(rows: DataFrame, label: str | None = None, key: str | None = None) -> DataFrame:
     """The key, the ``label``, ``wide``, ``wide_size`` and ``deep`` of transformed rows."""

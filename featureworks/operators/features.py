@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from copy import deepcopy
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from featureworks.functions.columns import column, require_columns
 from featureworks.functions.hashing import crossed_bucket
 from featureworks.functions.numbers import Scale, finite, ratio
 from featureworks.operators.statistics import fit_scales
-from featureworks.operators.vocabulary import Vocabulary
+from featureworks.operators.vocabulary import (
+    Vocabulary,
+    categorical_metadata,
+    category_count,
+    checked_id,
+)
 from featureworks.runtime.files import Location
 from featureworks.runtime.parallel import concurrently
 from featureworks.runtime.persistence import StoredModel
@@ -53,6 +66,9 @@ class FeatureSpec:
     """The columns of a flat table and their roles. All but the key and the label are features.
 
     Each entry of ``crosses`` names columns whose combination is hashed into one more text feature.
+
+    An integer column that the schema marks as categorical holds ids already, and is used as it is.
+    In a ``transformed`` table so are all other numbers, and text is no feature.
     """
 
     schema: StructType
@@ -60,6 +76,7 @@ class FeatureSpec:
     key: str | None = None
     divisor: str = DIVISOR
     crosses: tuple[tuple[str, ...], ...] = ()
+    transformed: bool = False
 
     def __post_init__(self) -> None:
         crossed = [name for cross in self.crosses for name in cross]
@@ -67,6 +84,8 @@ class FeatureSpec:
         unsupported = self._features(None)
         if unsupported:
             raise TypeError(f"features must be text, boolean or numeric, unlike {unsupported}")
+        if not all(isinstance(self.schema[name].dataType, IntegralType) for name in self.ids):
+            raise TypeError(f"the categorical columns {list(self.ids)} must hold integers")
         if self.label and _kind(self.schema[self.label].dataType) != "numeric":
             raise TypeError(f"the label {self.label!r} must be numeric")
         outputs = Counter([*self._roles, *self.categorical_names, *self.dense_names])
@@ -85,21 +104,34 @@ class FeatureSpec:
     @property
     def text(self) -> list[str]:
         """The string and boolean features, in table order."""
-        return self._features("text")
+        return [] if self.transformed else self._features("text")
+
+    @property
+    def ids(self) -> dict[str, int]:
+        """The features that are marked as categorical, each with its number of ids."""
+        counts = {name: category_count(self.schema[name]) for name in self._features("numeric")}
+        return {name: count for name, count in counts.items() if count is not None}
 
     @property
     def numeric(self) -> list[str]:
-        """The numeric features, in table order."""
-        return self._features("numeric")
+        """The other numeric features, in table order."""
+        return [name for name in self._features("numeric") if name not in self.ids]
+
+    @property
+    def features(self) -> list[str]:
+        """All columns that the transform reads and replaces."""
+        return [*self.text, *self.ids, *self.numeric]
 
     @property
     def categorical_names(self) -> list[str]:
-        """The transform's id columns: the text features, then the crosses."""
-        return [*self.text, *("_x_".join(cross) for cross in self.crosses)]
+        """The transform's id columns: the text features, the given ids, then the crosses."""
+        return [*self.text, *self.ids, *("_x_".join(cross) for cross in self.crosses)]
 
     @property
     def dense_names(self) -> list[str]:
         """The transform's numeric columns: both scalings of each feature, then the averages."""
+        if self.transformed:
+            return self.numeric
         suffixes = (UNIT_RANGE_SUFFIX, Z_SCORE_SUFFIX)
         scaled = [name + suffix for name in self.numeric for suffix in suffixes]
         return [*scaled, *_totals(self.numeric, self.divisor)]
@@ -116,11 +148,12 @@ class FeatureSpec:
     def tokens(self) -> dict[str, Column]:
         """The value to look up for each id column."""
         buckets = [crossed_bucket(*map(column, cross)) for cross in self.crosses]
-        return dict(zip(self.categorical_names, [*map(column, self.text), *buckets]))
+        ids = [checked_id(name, count) for name, count in self.ids.items()]
+        return dict(zip(self.categorical_names, [*map(column, self.text), *ids, *buckets]))
 
     def check(self, rows: DataFrame) -> None:
         """Raise unless ``rows`` has every feature, with a type of the same kind."""
-        features, found = self.text + self.numeric, rows.schema
+        features, found = self.features, rows.schema
         require_columns(found.names, features)
         for name in features:
             expected, actual = self.schema[name].dataType, found[name].dataType
@@ -160,17 +193,23 @@ class FeatureTransform(StoredModel):
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: FeatureSpec) -> FeatureTransform:
-        """Fit on all of ``rows``: one pass for the numbers beside one for the text."""
+        """Fit on all of ``rows``: one pass for the numbers beside one for the text.
+
+        Given ids and transformed numbers need no pass.
+        """
         spec.check(rows)
+        tokens = {name: token for name, token in spec.tokens().items() if name not in spec.ids}
         scales, vocabulary = concurrently(
             rows.sparkSession,
-            lambda: fit_scales(rows, spec.numeric),
-            lambda: Vocabulary.fit(rows, spec.tokens()),
+            lambda: {} if spec.transformed else fit_scales(rows, spec.numeric),
+            lambda: Vocabulary.fit(rows, tokens).with_identities(spec.ids),
         )
         return cls(spec, scales, vocabulary)
 
     def dense_columns(self) -> dict[str, Column]:
         """The expression behind each of ``spec.dense_names``."""
+        if self.spec.transformed:
+            return {name: column(name) for name in self.spec.numeric}
         dense = {}
         for name in self.spec.numeric:
             dense[name + UNIT_RANGE_SUFFIX] = self.scales[name].to_unit_range(column(name))
@@ -180,7 +219,7 @@ class FeatureTransform(StoredModel):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         spec = self.spec
         spec.check(dataset)
-        features = spec.text + spec.numeric
+        features = spec.features
         passed = [
             finite(column(name)).alias(name) if name == spec.label else column(name)
             for name in dataset.columns
@@ -209,7 +248,10 @@ class FeatureTransform(StoredModel):
 
 
 class AutoFeatures(Estimator):
-    """Fits a :class:`FeatureTransform` to whatever columns a table has, alone or in a pipeline."""
+    """Fits a :class:`FeatureTransform` to whatever columns a table has, alone or in a pipeline.
+
+    ``categorical`` names integer columns that hold ids, each with its greatest id.
+    """
 
     def __init__(
         self,
@@ -217,16 +259,22 @@ class AutoFeatures(Estimator):
         key: str | None = None,
         divisor: str = DIVISOR,
         crosses: Sequence[Sequence[str]] = (),
+        categorical: Mapping[str, int] | None = None,
     ):
         super().__init__()
         self.label = label
         self.key = key
         self.divisor = divisor
         self.crosses = tuple(map(tuple, crosses))
+        self.categorical = dict(categorical or {})
 
-    def spec_for(self, schema: StructType) -> FeatureSpec:
+    def spec_for(self, schema: StructType, *, transformed: bool = False) -> FeatureSpec:
         """The roles applied to the columns of a table."""
-        return FeatureSpec(schema, self.label, self.key, self.divisor, self.crosses)
+        require_columns(schema.names, self.categorical)
+        marked = deepcopy(schema)
+        for name, max_value in self.categorical.items():
+            marked[name].metadata |= categorical_metadata(max_value + 1)
+        return FeatureSpec(marked, self.label, self.key, self.divisor, self.crosses, transformed)
 
     def _fit(self, dataset: DataFrame) -> FeatureTransform:
         return FeatureTransform.fit(dataset, self.spec_for(dataset.schema))

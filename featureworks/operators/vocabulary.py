@@ -58,6 +58,14 @@ def category_count(field: StructField) -> int | None:
     return field.metadata["max_value"] + 1 if field.metadata.get("is_categorical") else None
 
 
+def checked_id(name: str, size: int) -> Column:
+    """The id in a categorical column, or null for -1. Any other id out of range is an error."""
+    category = column(name).cast("long")
+    problem = F.concat(F.lit(f"{name} has {size} buckets, but holds the id "), category)
+    in_range = F.when(category.between(0, size - 1), category)
+    return in_range.when(category != UNKNOWN_ID, F.raise_error(problem))
+
+
 class Extent(NamedTuple):
     """How many ids a feature uses, and how many bytes its tokens would take as a broadcast."""
 
@@ -79,6 +87,19 @@ class Vocabulary:
             return cls(small_table(rows.sparkSession, [], _FITTED_SCHEMA), extents={})
         return cls(rank_tokens(count_tokens(rows, tokens)))
 
+    def with_identities(self, sizes: Mapping[str, int]) -> Vocabulary:
+        """Add features whose tokens are the numbers below their size, each its own id."""
+        if not sizes:
+            return self
+        table, extents = self.table, dict(self.extents)
+        for feature, size in sizes.items():
+            numbers = table.sparkSession.range(size, numPartitions=size // 10**7 + 1)
+            own = numbers.select(F.lit(feature), F.col("id").cast("string"), "id")
+            own = own.toDF("feature", "token", "token_index")
+            table = table.unionByName(own, allowMissingColumns=True)
+            extents[feature] = Extent(size, size * (len(str(size)) + _ENTRY_BYTES))
+        return Vocabulary(table, extents)
+
     @property
     def extents(self) -> Mapping[str, Extent]:
         """The extent of every feature that has a token, measured on first use."""

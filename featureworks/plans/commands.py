@@ -32,15 +32,13 @@ from featureworks.plans.train_regressor import TrainingFiles, open_job
 from featureworks.plans.training_job import TrainingInputs
 from featureworks.plans.tune_regressor import LayerSearch, tune_regressor
 from featureworks.runtime.files import unique_name
+from featureworks.runtime.scratch import materialize
 from featureworks.sources.csv import Dialect, read_csv
 from featureworks.sources.csv_schema import infer_schema
 from featureworks.sources.datasets import CSV, TFRECORDS
 from featureworks.sources.publish import Versions
 from featureworks.sources.tfrecord import read_records, read_schema
 
-# An inferred column is still numeric if no more than this share of its values are not numbers.
-MISFIT_TOLERANCE = 0.05
-
 _CELL_ROLES = Roles("keys", "indices", "values")
 
 Search = TypeVar("Search", LayerSearch, FactorSearch)
@@ -132,7 +130,8 @@ class RegressorCommands(Commands):
 
     def _roles(self) -> AutoFeatures:
         given = self.options
-        return AutoFeatures(given.label, given.key, given.divisor, given.cross)
+        max_values = {name: int(value) for name, value in given.categorical}
+        return AutoFeatures(given.label, given.key, given.divisor, given.cross, max_values)
 
     def _exports(self) -> ExportFolder:
         return ExportFolder(self.spark, self._folder("exports"))
@@ -142,8 +141,7 @@ class RegressorCommands(Commands):
 
     def _schema(self, paths: list[str]) -> StructType:
         if self.options.input_format == CSV:
-            declared = self._declared_types()
-            return infer_schema(self.spark, paths, self._dialect(), declared, MISFIT_TOLERANCE)
+            return infer_schema(self.spark, paths, self._dialect(), self._declared_types())
         if self.options.schema:
             return StructType.fromDDL(self.options.schema)
         return read_schema(self.spark, self.options.schema_dir or paths[0])
@@ -154,6 +152,7 @@ class RegressorCommands(Commands):
             hidden_units=tapered_units(given.first_layer, given.num_layers, given.scale_factor),
             dropout=given.dropout,
             batch_size=given.batch_size,
+            eval_batch_size=given.eval_batch_size,
             epochs=given.epochs,
             max_steps=given.train_steps,
             eval_steps=given.eval_steps,
@@ -169,7 +168,7 @@ class RegressorCommands(Commands):
             return job_dir, partial(TrainingInputs.from_prepared, prepared, job_dir)
         # Raw files can change under their names, so only an explicit job folder resumes on them.
         job_dir = self._job_dir(unique_name("files"))
-        spec = self._roles().spec_for(self._schema(train))
+        spec = self._roles().spec_for(self._schema(train), transformed=self.options.transformed)
         files = TrainingFiles(
             train, self._required("eval_files"), spec, self.options.input_format, self._dialect()
         )
@@ -218,7 +217,7 @@ class RecommenderCommands(Commands):
         return deliveries.publish(lambda draft: lists.write.parquet(draft.path, "append")).path
 
     def _cells(self) -> DataFrame:
-        return read_cells(Versions(self.spark, self._folder("processed")).newest())
+        return materialize(read_cells(Versions(self.spark, self._folder("processed")).newest()))
 
     def _settings(self, defaults: FactorSettings) -> FactorSettings:
         given = {field.name: getattr(self.options, field.name, None) for field in fields(defaults)}

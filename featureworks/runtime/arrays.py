@@ -82,6 +82,11 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every row as a batch of its own."""
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
 def rebatch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Join small batches into batches of about ``size`` bytes, leaving out empty ones."""
     held, held_bytes = [], 0

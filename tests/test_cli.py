@@ -8,7 +8,9 @@ import pytest
 from featureworks import cli
 from featureworks.plans.predict import read_predictions
 from featureworks.runtime.files import Location
+from featureworks.sources.sparse_files import read_sparse_records
 from featureworks.sources.tfrecord import write_records
+from tests.plans import recorded_plans
 
 
 @pytest.fixture
@@ -18,7 +20,7 @@ def run(spark, tmp_path):
     options.write_text(
         f"--workspace {tmp_path}/workspace  # shared by all commands\n"
         "--label price --key id --delimiter ';'\n"
-        "--first-layer 8 --num-layers 1 --epochs 2 --sweeps 1 --trials 2 --top-items 3\n"
+        "--first-layer 8 --num-layers 1 --epochs 2 --sweeps 3 --trials 2 --top-items 3\n"
     )
     return lambda *arguments: cli.run(spark, [*map(str, arguments), f"@{options}"])
 
@@ -28,8 +30,8 @@ def test_the_regressor_from_csv_to_predictions(spark, run, tmp_path):
     source = tmp_path / "raw.csv"
     source.write_text("\n".join(["id;price;kind;size", *lines, "300;1;kind0;NA"]))
 
-    processed = Path(run("preprocess", "--input", source))
-    assert spark.read.parquet(str(processed / "examples")).count() == 300
+    processed = Path(run("preprocess", "--input", source, "--missing", "NA"))
+    assert spark.read.parquet(str(processed / "examples")).count() == 301
     trials = run("tune", "--first-layer-range", 4, 9, "--num-layers-range", 1, 2)
     assert spark.read.parquet(trials).where("first_layer BETWEEN 4 AND 9").count() == 2
     export = run("train")
@@ -41,6 +43,16 @@ def test_the_regressor_from_csv_to_predictions(spark, run, tmp_path):
     assert read_predictions(delivery).join(held_out, "id").count() == held_out.count() > 0
 
 
+def test_a_few_words_make_a_column_text_and_cost_no_row(spark, run, tmp_path):
+    lines = [f"{i};1;{'SW1A' if i % 25 == 0 else 10_000 + i % 3};{i % 4}" for i in range(1000)]
+    source = tmp_path / "raw.csv"
+    source.write_text("\n".join(["id;price;postcode;floor", *lines]))
+    processed = run("preprocess", "--input", source, "--categorical", "floor", 3)
+    examples = spark.read.parquet(f"{processed}/examples")
+    assert examples.count() == examples.where("floor = id % 4").count() == 1000
+    assert examples.where("postcode = 3").count() == 40
+
+
 def test_training_straight_from_record_shards_reports_damage(spark, run, tmp_path):
     shards, job = tmp_path / "shards", tmp_path / "job"
     write_records(spark.range(50).selectExpr("id", "id % 5 AS price", "sin(id) AS x"), str(shards))
@@ -81,6 +93,21 @@ def test_the_recommender_from_csv_to_lists(spark, run, tmp_path):
     assert len(lists) == 90 and not rated & set(map(tuple, lists))
 
 
+def test_the_recommender_learns_tastes_from_chunked_shards(spark, run, tmp_path):
+    rated = [(u, m) for u in range(60) for m in range(40) if u % 2 == m % 2 and (u + m // 2) % 5]
+    source, model = tmp_path / "ratings.csv", ("--model", "recommender")
+    source.write_text("\n".join(["userId;movieId;rating", *(f"{u};{m};4" for u, m in rated)]))
+
+    processed = run("preprocess", *model, "--input", source, "--max-row-length", 5)
+    shards = read_sparse_records(spark, f"{processed}/indices_for_keys/records")
+    assert shards.selectExpr("max(size(indices))").first()[0] == 5
+    with recorded_plans(spark) as plans:
+        run("train", *model, "--train-share", 1, "--vector-length", 2, "--penalty", 0.1)
+    assert f"{processed}/lines" not in "".join(plans)
+    lists = spark.read.parquet(run("predict", *model))
+    assert lists.where("keys % 2 = indices % 2").count() >= 0.9 * 180
+
+
 def test_missing_input_is_explained(run):
     with pytest.raises(ValueError, match="preprocess needs --input"):
         run("preprocess")

@@ -11,8 +11,19 @@ from featureworks.models.network import (
     initial_parameters,
     parameter_count,
 )
-from featureworks.models.training_data import MOST_SHARD_ROWS, Units, shard_count
-from featureworks.models.training_settings import TrainingSettings, tapered_units
+from featureworks.models.training_data import (
+    MOST_SHARD_BYTES,
+    MOST_SHARD_ROWS,
+    Units,
+    shard_capacity,
+    shard_count,
+)
+from featureworks.models.training_settings import (
+    DEFAULT_HIDDEN_UNITS,
+    TrainingSettings,
+    tapered_units,
+)
+from featureworks.operators.assemble import InputLayout
 from featureworks.plans.search import LOG, REVERSE_LOG, Range, best_trial, draw_trials
 
 SIZES = (3, 6, 4, 1)
@@ -55,12 +66,15 @@ def test_steps_follow_the_published_adam_rule(random):
     assert parameters == pytest.approx(expected)
 
 
-def test_equal_rows_get_exactly_equal_outputs(random):
-    sizes = (12, *tapered_units(), 1)
+@pytest.mark.parametrize("hidden", [(), (5, 3), tapered_units(), DEFAULT_HIDDEN_UNITS])
+def test_equal_rows_get_exactly_equal_outputs(random, hidden):
+    sizes = (12, *hidden, 1)
     layers = as_layers(initial_parameters(sizes, 0).astype(float), sizes)
-    row = random.normal(size=12)
-    outputs = [forward(layers, np.tile(row, (count, 1))) for count in (1, 7, 1001)]
-    assert len(set(np.concatenate(outputs))) == 1
+    rows = random.normal(size=(5, 12))
+    alone = np.concatenate([forward(layers, row[None]) for row in rows])
+    for count in (7, 3001):
+        mixed = random.integers(len(rows), size=count)
+        assert (forward(layers, rows[mixed]) == alone[mixed]).all()
 
 
 @pytest.mark.parametrize("sizes", [SIZES, (3, 1)])
@@ -88,6 +102,8 @@ def test_impossible_settings_are_refused(changes):
 def test_shards_grow_in_number_and_stay_bounded():
     assert [shard_count(rows) for rows in (0, 1, 1000, 32_000)] == [0, 1, 2, 8]
     assert 10**12 / shard_count(10**12) <= MOST_SHARD_ROWS
+    wide_rows = shard_capacity(InputLayout({}, [f"x{i}" for i in range(5000)]))
+    assert 10**12 / shard_count(10**12, wide_rows) * 5000 * 4 <= MOST_SHARD_BYTES
 
 
 def test_scales_put_their_midpoint_on_the_side_that_they_favour():

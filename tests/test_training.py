@@ -4,26 +4,30 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from featureworks.models import trainer as trainer_module
+from featureworks.models import training_data
 from featureworks.models.exports import ExportFolder
 from featureworks.models.reports import rmse
 from featureworks.models.trainer import Trainer
 from featureworks.models.training_settings import TrainingSettings
 from featureworks.models.wide_deep import WideDeepModel, WideDeepRegressor
+from featureworks.operators.assemble import InputLayout
 from featureworks.operators.features import AutoFeatures
 from featureworks.operators.splits import split_by_key
 from featureworks.plans.predict import QUARANTINE, REPORT, deliveries, predict, read_predictions
 from featureworks.plans.search import Range
-from featureworks.plans.train_regressor import open_job, warm_start
+from featureworks.plans.train_regressor import open_job, train_on_transformed, warm_start
 from featureworks.plans.training_job import TrainingInputs, TrainingJob
 from featureworks.plans.tune_regressor import LayerSearch, tune_regressor
 from featureworks.queries.tables import exports, table
 from featureworks.runtime.limits import BROADCAST_BYTES
 from featureworks.runtime.scratch import materialize
+from featureworks.sources.tfrecord import read_schema, write_records
 from tests.compare import assert_rows, rows_of
 from tests.faults import failing
 
@@ -112,6 +116,45 @@ def test_step_budgets_count_batches_over_all_shards(inputs):
     assert trainer.evaluate(state)[0] == 100
 
 
+def test_a_budget_visits_the_same_rows_however_they_are_stored(rows, inputs, tmp_path, monkeypatch):
+    settings = replace(SMALL, max_steps=30, eval_steps=9, eval_batch_size=70)
+    trainer, state = trained(inputs.data, settings)
+    monkeypatch.setattr(training_data, "MOST_SHARD_ROWS", 50)
+    scattered = TrainingInputs.from_transform(
+        inputs.features, *split_by_key(rows.repartition(5), ["id"]), str(tmp_path)
+    )
+    monkeypatch.undo()
+    assert scattered.data.train.parts > 40
+    other, other_state = trained(scattered.data, settings)
+    assert_rows(other.usage(other_state)[0].visits, trainer.usage(state)[0].visits)
+    assert other_state.network == pytest.approx(state.network, abs=1e-3)
+
+    sizes = (inputs.data.train.rows, inputs.data.held_out.rows)
+    for usage, size, steps, more in zip(trainer.usage(state), sizes, (30, 9), (900, 70)):
+        assert (usage.steps, usage.rows) == (steps, size + more)
+        assert dict(usage.visits.groupBy("visits").count().collect()) == {1: size - more, 2: more}
+
+
+def test_transformed_shards_are_routed_by_their_schema_and_not_fitted_again(spark, rows, tmp_path):
+    stored = rows.select("id", "y", "x", F.nvl("kind", F.lit("-1")).cast("long").alias("kind"))
+    write_records(stored.withColumn("note", F.lit("text")), f"{tmp_path}/shards")
+    paths, schema = [f"{tmp_path}/shards"] * 2, read_schema(spark, f"{tmp_path}/shards")
+
+    def train(max_value):
+        roles = AutoFeatures(label="y", key="id", categorical={"kind": max_value})
+        job_dir, settings = f"{tmp_path}/{max_value}", replace(SMALL, epochs=8)
+        return train_on_transformed(spark, *paths, schema, job_dir, settings, roles)
+
+    job = train(5)
+    assert job.inputs.data.layout == InputLayout({"kind": 6}, ["x"])
+    model = job.exports.load()
+    assert model.features.scales == {} and error_of(model, stored) < 0.8
+    wide = dict(model.score(stored, parts=True).select("kind", "wide_part").distinct().collect())
+    assert 0 == wide[-1] and wide[1] < wide[2] < wide[3]
+    with pytest.raises(SparkRuntimeException, match="kind has 3 buckets, but holds the id 3"):
+        train(2)
+
+
 def test_a_resumed_job_equals_one_that_never_stopped(spark, inputs, tmp_path):
     settings, stopped = replace(SMALL, epochs=7), tmp_path / "stopped"
     straight = TrainingJob(spark, str(tmp_path / "straight")).define(inputs, settings)
