@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.models.wide_deep import WideDeepModel, read_layers
@@ -96,6 +96,36 @@ class ExportTables(Exports):
         return WideDeepModel(features, layers)
 
 
+@dataclass(frozen=True)
+class ExportTimeline:
+    """Exports, and the ``switches``: each second from which a newer one was complete, in order."""
+
+    exports: Exports
+    switches: dict[int, str]
+
+    @classmethod
+    def of(cls, exports: ExportTables, arrivals: DataFrame) -> ExportTimeline:
+        """From the times ``stats_at``, ``vocab_at`` and ``layers_at`` of each ``export_name``.
+
+        An export is complete with its last piece, and never if a time is null or a table lacks it.
+        """
+        pieces = ("stats_at", "vocab_at", "layers_at")
+        complete = arrivals.dropna(subset=pieces)
+        for table in (exports.stats, exports.vocab, exports.layers):
+            complete = complete.join(table.select("export_name").distinct(), "export_name", "semi")
+        switches, newest = {}, ""
+        for since, name in sorted(complete.select(F.greatest(*pieces), "export_name").collect()):
+            if name > newest:
+                switches[since] = newest = name
+        return cls(exports, switches)
+
+    def in_force(self, time: Column) -> Column:
+        """The newest complete export at ``time``; before any the first, and without any null."""
+        latest_first = (F.when(time >= at, name) for at, name in reversed(self.switches.items()))
+        first = F.lit(min(self.switches.values(), default=None)).cast("string")
+        return F.coalesce(*latest_first, first)
+
+
 def newest_name(table: DataFrame) -> str | None:
     """The greatest ``export_name`` in a shared table."""
     return table.agg(F.max("export_name")).first()[0]

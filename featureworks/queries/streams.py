@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.models.exports import ExportTimeline
 from featureworks.plans.preprocess_ratings import RATINGS_DIALECT
 from featureworks.queries import shared_sql as sql
 from featureworks.queries.recommendations import FOLD_IN_PENALTY, LIST_COLUMNS
@@ -16,12 +17,13 @@ from featureworks.queries.tables import (
     newest_transform,
     rating_schema,
     stream,
+    table,
     user_factors,
 )
 from featureworks.runtime.scratch import scratch_path
 from featureworks.sources.archives import data_lines
 from featureworks.streaming.features import StatisticsStream, TransformStream, VocabularyStream
-from featureworks.streaming.predictions import PredictionStream
+from featureworks.streaming.predictions import PredictionStream, TimedPredictionStream
 from featureworks.streaming.ratings import (
     CsvIngest,
     DailyErrorStream,
@@ -115,5 +117,38 @@ SELECT id, file_name, line_no, prediction FROM {sql.predictions(sql.INSTANCES)}
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1"""
 
 
+def stream_predict_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id's latest instance, scored by the newest export that was complete when it arrived."""
+
+    def timeline() -> ExportTimeline:
+        pieces = table(spark, data_dir, "export_arrivals")
+        return ExportTimeline.of(exports(spark, data_dir), pieces)
+
+    lines = table(spark, data_dir, "instance_lines")
+    arriving = stream(spark, data_dir, "instance_arrivals").join(lines, ["file_name", "line_no"])
+    job = TimedPredictionStream(spark, _folder(spark), EXAMPLES, timeline)
+    return job.catch_up(arriving).predictions.read()
+
+
+TIMED_PREDICTIONS_SQL = f"""
+WITH complete AS (
+    SELECT export_name, greatest(stats_at, vocab_at, layers_at) AS since FROM export_arrivals
+    SEMI JOIN export_stats USING (export_name) SEMI JOIN export_vocab USING (export_name)
+    SEMI JOIN export_layers USING (export_name)
+    WHERE stats_at + vocab_at + layers_at IS NOT NULL
+), timed AS (
+    SELECT *, (
+        SELECT max(export_name) FROM complete
+        WHERE since <= greatest(arrived_at, (SELECT min(since) FROM complete))
+    ) AS export_name
+    FROM instance_arrivals
+)
+SELECT id, file_name, line_no, arrived_at, export_name, prediction
+FROM {sql.predictions(sql.INSTANCES, "export_stats")}
+JOIN timed USING (file_name, line_no, export_name)
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY file_name DESC, line_no DESC, arrived_at DESC) = 1"""
+
+
 def _folder(spark: SparkSession) -> str:
     return scratch_path(spark, "stream")

@@ -5,6 +5,7 @@
 * ``examples``: one row of features per account, with the key ``id`` and the label ``y``.
 * ``rating_lines``, ``example_lines``, ``instance_lines``, ``example_shards``: archived raw files.
 * ``export_stats``, ``export_vocab``, ``export_layers``: exported regressors.
+* ``instance_arrivals``, ``export_arrivals``: when lines and exports reached a running scorer.
 * ``customer``, ``orders``, ``lineitem``, ``events``: business tables.
 """
 
@@ -51,6 +52,7 @@ _SCHEMAS = {
     "rating_lines": _LINES,
     "example_lines": _LINES,
     "instance_lines": _LINES,
+    "instance_arrivals": "file_name string, line_no long, arrived_at long",
     "example_shards": "file_name string, file_bytes binary",
     "export_stats": "export_name string, feature string, min_value double, max_value double, "
     "mean_value double, std_value double",

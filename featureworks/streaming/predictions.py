@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
-from featureworks.models.exports import Exports
+from featureworks.models.exports import Exports, ExportTimeline
 from featureworks.models.wide_deep import PREDICTION
+from featureworks.operators.features import FeatureSpec
 from featureworks.runtime.parallel import cached, concurrently, spread
+from featureworks.runtime.scratch import temporary_table
 from featureworks.sources.decoded import Decoded
 from featureworks.sources.instances import decode_instances
 from featureworks.sources.merge_table import MergeTable, keep_greatest
@@ -62,3 +66,49 @@ class PredictionStream(BatchwiseJob):
                 partial(self.predictions.merge, batch, scored),
                 partial(self.quarantine.merge, batch, lines.rejected()),
             )
+
+
+class TimedPredictionStream(BatchwiseJob):
+    """Scores each line with the export that was the newest complete one when the line arrived.
+
+    The stream has ``file_name``, ``line_no``, ``arrived_at`` and ``line``. ``timeline`` is asked
+    anew for every batch, so the stream switches exports without stopping, and a replay scores
+    every line as it was scored the first time. Lines that came before any export wait for the
+    first. If there is none at all they are quarantined, like lines that are no instances.
+
+    For each key the greatest file name, then line number, then time of arrival is kept.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: FeatureSpec,
+        timeline: Callable[[], ExportTimeline],
+    ):
+        super().__init__(spark, path)
+        self._spec = spec
+        self._timeline = timeline
+        self.predictions = MergeTable(spark, f"{path}/predictions", combine=keep_greatest(spec.key))
+        self.quarantine = MergeTable(spark, f"{path}/quarantine")
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        timeline = self._timeline()
+        timed = spread(rows).withColumn("export_name", timeline.in_force(F.col("arrived_at")))
+        reason = F.coalesce("reason", F.when(F.isnull("export_name"), "export"))
+        decoded = decode_instances(timed, self._spec.instance_schema).table
+        kept = (column(self._spec.key), "file_name", "line_no", "arrived_at", "export_name")
+        with ExitStack() as stack:
+            judged = temporary_table(decoded.withColumn("reason", reason))
+            lines = Decoded(stack.enter_context(judged))
+            instances = lines.accepted()
+            scored = instances.limit(0).select(*kept, F.lit(0.0).alias(PREDICTION))
+            for name in instances.agg(F.collect_set("export_name")).first()[0]:
+                model = timeline.exports.load(name)
+                own = model.score(instances.where(F.col("export_name") == name))
+                scored = scored.union(stack.enter_context(temporary_table(own[*kept, PREDICTION])))
+            concurrently(
+                rows.sparkSession,
+                partial(self.predictions.merge, batch, scored),
+                partial(self.quarantine.merge, batch, lines.rejected()),
+            )

@@ -38,6 +38,8 @@ _EXAMPLES = {
 
 ODD_RATING_LINES = [
     "",
+    "   ",
+    "\t",
     "1,2,3.5",
     "1,2,3.5,4,5",
     '1,"2,3.5,4',
@@ -109,13 +111,33 @@ def _vector(draw: random.Random, length: int) -> list[float]:
 
 def _tables(draw: random.Random) -> dict[str, pa.Table]:
     examples = [_example(draw, key) for key in [2**62, -3, *range(228)]]
-    return {
+    tables = {
         "examples": _table(_EXAMPLES, examples),
         **_rating_tables(draw),
         **_archives(draw, examples),
         **_exports(draw),
         **_business_tables(draw),
     }
+    return tables | _arrivals(draw, tables["instance_lines"])
+
+
+def _arrivals(draw: random.Random, lines: pa.Table) -> dict[str, pa.Table]:
+    """Lines come never, once or twice, and around the seconds in which exports become complete."""
+    places = [*zip(lines["file_name"].to_pylist(), lines["line_no"].to_pylist()), ("lost", 1)]
+    seconds = [5, 19, 20, 35, 40, 99]
+    arrived = [(*place, draw.choice(seconds)) for place in draw.choices(places, k=200)]
+    arrival = {"file_name": TEXT, "line_no": LONG, "arrived_at": LONG}
+    pieces = [
+        ("20240101_000000", 10, 20, 15),
+        ("29990101_000000", 40, 30, 35),
+        ("20250101_000000", 21, 22, 23),
+        ("30000101_000000", 50, None, 50),
+    ]
+    times = dict.fromkeys(("stats_at", "vocab_at", "layers_at"), LONG)
+    return {
+        "instance_arrivals": _table(arrival, arrived),
+        "export_arrivals": _table({"export_name": TEXT, **times}, pieces),
+    }
 
 
 def _example(draw: random.Random, key: int) -> tuple:

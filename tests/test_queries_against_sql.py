@@ -11,8 +11,9 @@ from featureworks.queries import (
     schedules,
     streams,
 )
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql
 from tests.odd_tables import TIGHT_LIMITS
+from tests.plans import recorded_plans
 from tests.side_by_side import start_selected
 
 STATEMENTS = {
@@ -78,6 +79,7 @@ STATEMENTS = {
     streams.stream_column_stats: streams.RUNNING_STATISTICS_SQL,
     streams.stream_vocabulary: features.VOCABULARY_SQL,
     streams.stream_predict: streams.LATEST_PREDICTIONS_SQL,
+    streams.stream_predict_new_exports: streams.TIMED_PREDICTIONS_SQL,
 }
 
 
@@ -91,9 +93,9 @@ def checks(request, spark, tiny_dir, odd_dir, empty_dir):
 
     def check(query, tables):
         session, data_dir = cases[tables]
-        result = query(session, data_dir)
-        assert_matches_sql(result, STATEMENTS[query], data_dir)
-        return physical_plan(result)
+        with recorded_plans(session) as plans:
+            assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
+        return "".join(plans)
 
     yield from start_selected(request, check)
 
@@ -102,5 +104,6 @@ def checks(request, spark, tiny_dir, odd_dir, empty_dir):
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_the_result_is_that_of_the_sql_and_the_plan_scales(request, checks, query, tables):
     plan = checks[request.node.name].result()
+    assert "Physical Plan" in plan
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan

@@ -1,18 +1,19 @@
 """Streaming jobs give the batch result, whatever the batches and wherever they are stopped."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from featureworks.models.exports import ExportFolder
+from featureworks.models.exports import ExportFolder, ExportTimeline
 from featureworks.plans.preprocess_ratings import RATINGS_DIALECT
 from featureworks.queries import features, files, shared_sql, streams, tables
 from featureworks.queries.predictions import EXAMPLE_PREDICTIONS_SQL
 from featureworks.queries.tables import EXAMPLES, RATING_ROLES
 from featureworks.sources.archives import data_lines
 from featureworks.streaming.features import StatisticsStream, TransformStream, VocabularyStream
-from featureworks.streaming.predictions import PredictionStream
+from featureworks.streaming.predictions import PredictionStream, TimedPredictionStream
 from featureworks.streaming.ratings import (
     CsvIngest,
     DailyErrorStream,
@@ -21,6 +22,7 @@ from featureworks.streaming.ratings import (
 )
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.dense_factors import RatingMatrix, folded_in_lists
+from tests.plans import recorded_plans
 
 
 @pytest.fixture
@@ -74,6 +76,17 @@ def test_recommendations(spark, odd_dir, interrupted):
     assert_rows(job.read(), folded_in_lists(RatingMatrix.read(odd_dir)))
 
 
+def test_a_batch_reads_only_the_history_of_its_own_buckets(spark, odd_dir, tmp_path):
+    ratings, movies = tables.table(spark, odd_dir, "ratings"), tables.movie_factors(spark, odd_dir)
+    job = RecommendationStream(spark, str(tmp_path), RATING_ROLES, movies, 0.1)
+    job.absorb(ratings.where("user_id != 3"), 0)
+    with recorded_plans(spark) as plans:
+        job.absorb(ratings.where("user_id = 3"), 1)
+    filters = re.findall(r"Location: .*/totals/data/.*\n(.*)", "".join(plans))
+    assert filters and all(re.match(r"PartitionFilters: .*bucket#\d+L = ", f) for f in filters)
+    assert_rows(job.read(), folded_in_lists(RatingMatrix.read(odd_dir)))
+
+
 def test_recommendations_on_sample_tables(spark, tiny_dir):
     expected = folded_in_lists(RatingMatrix.read(tiny_dir))
     assert_rows(streams.stream_recommendations(spark, tiny_dir), expected)
@@ -121,6 +134,18 @@ def test_predictions(spark, odd_dir, interrupted):
     assert job.quarantine.read().count() == len(run_sql(others, odd_dir))
 
 
+def test_predictions_by_time_of_arrival(spark, odd_dir, interrupted):
+    lines, pieces = (tables.table(spark, odd_dir, n) for n in ("instance_lines", "export_arrivals"))
+    timeline = ExportTimeline.of(tables.exports(spark, odd_dir), pieces)
+    assert timeline.switches == {20: "20240101_000000", 40: "29990101_000000"}
+    job = interrupted(
+        "instance_arrivals",
+        lambda path: TimedPredictionStream(spark, path, EXAMPLES, lambda: timeline),
+        lambda arrivals: arrivals.join(lines, ["file_name", "line_no"]),
+    )
+    assert_matches_sql(job.predictions.read(), streams.TIMED_PREDICTIONS_SQL, odd_dir)
+
+
 def test_a_running_stream_switches_to_each_complete_export(spark, make, odd_dir, tmp_path):
     stored, published = tables.exports(spark, odd_dir), ExportFolder(spark, f"{tmp_path}/exports")
     columns, inbox = "file_name string, line_no long, line string", tmp_path / "inbox"
