@@ -50,7 +50,7 @@ class BoostedTrees(NamedTuple):
                 feature, edge = np.unravel_index(gains.argmax(), gains.shape)
                 features[level], cuts[level] = feature, edges[feature, edge]
                 leaf |= (bins[feature] > edge) << level
-            pull, weight = (np.bincount(leaf, values, len(leaves)) for values in (slopes, curvatures))
+            pull, weight = (np.bincount(leaf, v, len(leaves)) for v in (slopes, curvatures))
             leaves[:] = learning_rate * pull / (weight + _RIDGE)
             margins += leaves[leaf]
         return model

@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots have no row of their own. Large-star and small-star steps alternate until every component
     is a star (Kiveris et al., 2014), which takes O(log^2 n) rounds even for a chain and never adds
-    edges. Each step is stored, and only minima are aggregated, so no component has to fit in a task.
+    edges. Each step is stored, and only minima are aggregated, so no component must fit in a task.
     """
     ends = edges.toDF("a", "b").where("a != b")
     downward = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
@@ -58,5 +58,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _all_stars(edges: DataFrame) -> bool:
     """Whether no node has two roots, or has a root and is one."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
-    roles = ends.groupBy("node").agg(F.count_if("has_root").alias("roots"), F.count("*").alias("ends"))
+    roles = ends.groupBy("node").agg(
+        F.count_if("has_root").alias("roots"), F.count("*").alias("ends")
+    )
     return roles.agg(F.count_if((F.col("roots") > 0) & (F.col("ends") > 1))).first()[0] == 0

@@ -75,7 +75,7 @@ class CountTree:
 
 
 def similar(overlap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Whether two sets whose sizes add up to ``sizes`` reach a Jaccard similarity of ``percent``."""
+    """Whether two sets whose sizes add up to ``sizes`` are at least ``percent`` alike."""
     return 100 * overlap >= percent * (sizes - overlap)
 
 

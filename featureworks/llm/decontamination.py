@@ -68,7 +68,8 @@ class SpacedSeeds:
         items, longest = F.count_distinct(F.struct("item_id")), F.max("n_words")
         found = self._overlaps_by_text(docs, benchmark).groupBy("text_key")
         found = materialize(found.agg(items.alias("n_items"), longest.alias("n_words")))
-        joined = docs.select("doc_id", _text_key()).join(broadcast_if_few(found), "text_key", "left")
+        keyed = docs.select("doc_id", _text_key())
+        joined = keyed.join(broadcast_if_few(found), "text_key", "left")
         counts = (F.zeroifnull(name).cast("long").alias(name) for name in ("n_items", "n_words"))
         return joined.select("doc_id", F.isnotnull("n_items").alias("contaminated"), *counts)
 
@@ -97,7 +98,7 @@ class SpacedSeeds:
             return ScratchTable.of(self._verified(aligned)).rows
 
     def _alignments(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """The distinct ways in which seeds lay an item over a text, cut to where both have words."""
+        """The distinct ways in which seeds lay an item over a text, as far as both have words."""
         wanted = self._seeds(items, "item_key").toDF("item_key", "item_size", "item_at", "seed")
         offered = self._seeds(docs.select(_text_key(), _words()), "text_key")
         if wanted.count() * NARROW_ROW_BYTES <= BROADCAST_BYTES.of(docs.sparkSession):
@@ -127,7 +128,8 @@ class SpacedSeeds:
             for number, mask in enumerate(self.masks)
         )
         positions = texts.withColumn("at", F.explode(F.sequence(F.lit(0), size)))
-        seeded = positions.select(key, size.alias("size"), "at", F.stack(F.lit(len(self.masks)), *seeds))
+        one_per_mask = F.stack(F.lit(len(self.masks)), *seeds)
+        seeded = positions.select(key, size, "at", one_per_mask)
         return seeded.toDF(key, "size", "at", "seed").where(F.isnotnull("seed"))
 
     def _verified(self, aligned: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def _keys(verdicts: DataFrame, condition: str) -> DataFrame:
 
 
 def _anchors(prefixes: DataFrame) -> DataFrame:
-    """The buckets of each set that shares a prefix cell, in order. Its prefix bounds their number."""
+    """The buckets of each set that shares a prefix cell, in order: at most one for each cell."""
     shared = (
         prefixes.groupBy("cell")
         .agg(F.min("set_id").alias("anchor"), F.max("set_id").alias("other"))

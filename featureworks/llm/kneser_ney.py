@@ -120,7 +120,8 @@ class KneserNeyModel:
         )
         with temporary_table(numbered.select("carried", "row", "found.*")) as texts:
             asked = texts.select("row", F.explode("grams").alias("gram"))
-            sums = salted_lookup(asked, rare, "gram").groupBy("row").agg(F.sum("weight").alias("far"))
+            answered = salted_lookup(asked, rare, "gram")
+            sums = answered.groupBy("row").agg(F.sum("weight").alias("far"))
             total = F.col("n_tokens") * self.unknown + F.col("nearby") + F.zeroifnull("far")
             scores = texts.join(sums, "row", "left").select(
                 "carried.*",
@@ -212,8 +213,8 @@ def _keyed(level: DataFrame, words: Sequence[str]) -> DataFrame:
     """Name each n-gram, its context and its suffix as ``window_hashes`` does."""
 
     def extended(key: Column, word: Column) -> Column:
-        high, low = F.shiftleft(key, WINDOW_ROTATION), F.shiftrightunsigned(key, 64 - WINDOW_ROTATION)
-        return high.bitwiseOR(low).bitwiseXOR(word)
+        wrapped = F.shiftrightunsigned(key, 64 - WINDOW_ROTATION)
+        return F.shiftleft(key, WINDOW_ROTATION).bitwiseOR(wrapped).bitwiseXOR(word)
 
     spans = {"gram": words, "context": words[:-1], "suffix": words[1:]}
     keys = (reduce(extended, map(F.col, span)).alias(name) for name, span in spans.items())
@@ -228,7 +229,8 @@ def _contexts(keyed: DataFrame) -> DataFrame:
 
 def _interpolated(keyed: DataFrame, contexts: DataFrame, lower: DataFrame) -> DataFrame:
     suffixes = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-    joined = salted_lookup(salted_lookup(keyed, suffixes, "suffix"), contexts.drop("uses"), "context")
+    with_lower = salted_lookup(keyed, suffixes, "suffix")
+    joined = salted_lookup(with_lower, contexts.drop("uses"), "context")
     backed_off = F.col("backoff") * F.col("lower")
     probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
     weight = F.log10(probability / backed_off)
@@ -269,7 +271,7 @@ def _count_grams(words: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
     for batch in sliced(batches):
         tokens, lengths = _tokens(batch["text"], len(words))
         firsts = np.flatnonzero(positions_within(lengths) >= len(words) - 1) - len(words) + 1
-        grams = pa.table({name: tokens[firsts + at].view(np.int64) for at, name in enumerate(words)})
+        grams = pa.table([tokens[firsts + at].view(np.int64) for at in range(len(words))], words)
         counted = grams.group_by(words, use_threads=False).aggregate([([], "count_all")])
         yield from counted.rename_columns([*words, "uses"]).to_batches()
 

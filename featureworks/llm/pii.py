@@ -99,7 +99,7 @@ class PiiModel:
         rows = np.flatnonzero(pc.match_substring_regex(texts, ANY_CANDIDATE))
         suspects = dict(zip(rows.tolist(), texts.take(rows).to_pylist()))
         accepted = {row: [] for row in suspects}
-        candidates = ((row, span) for row, text in suspects.items() for span in candidate_spans(text))
+        candidates = ((row, span) for row in suspects for span in candidate_spans(suspects[row]))
         for some in batched(candidates, _CANDIDATES_PER_STEP):
             described = np.array([features(suspects[row], span) for row, span in some], float)
             for (row, span), score in zip(some, self.trees.probabilities(described).tolist()):
@@ -144,11 +144,11 @@ class PiiDetector:
         counts = {kind: np.zeros((2, _SCORE_STEPS + 1)) for kind in KINDS}
         for kind, number, real, found in counted.agg(F.count_if("real"), F.count("*")).collect():
             counts[kind][:, : number + 1] += [[real], [found]]
-        steps = np.arange(_SCORE_STEPS + 1) / _SCORE_STEPS
-        return {
-            kind: steps[(steps >= 0.5) & (real > 0) & (real >= self.precision * found)].min(initial=2)
-            for kind, (real, found) in counts.items()
-        }
+        steps, thresholds = np.arange(_SCORE_STEPS + 1) / _SCORE_STEPS, {}
+        for kind, (real, found) in counts.items():
+            precise = (steps >= 0.5) & (real > 0) & (real >= self.precision * found)
+            thresholds[kind] = steps[precise].min(initial=np.inf)
+        return thresholds
 
 
 def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

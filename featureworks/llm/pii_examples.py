@@ -105,7 +105,13 @@ _HARMLESS_FORMATS = (
 )
 
 # Look-alikes that only the word before them tells from personal data.
-_ANNOUNCED_FORMATS = ("#" * 16, "###-###-####", "#" * 12, "{small}.{small}.{small}.{small}", "*" * 24)
+_ANNOUNCED_FORMATS = (
+    "#" * 12,
+    "#" * 16,
+    "###-###-####",
+    "{small}.{small}.{small}.{small}",
+    "*" * 24,
+)
 
 _SUFFIXES = ("com", "org", "net", "de", "fr", "es", "io", "info")
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -182,7 +188,8 @@ class _Writer:
 
     def _harmless(self) -> tuple[str, str, str]:
         if self._chance(0.2):
-            return self._cue("other", (" ", ": ", " no. ", " #")), self._value(_ANNOUNCED_FORMATS), ""
+            cue = self._cue("other", (" ", ": ", " no. ", " #"))
+            return cue, self._value(_ANNOUNCED_FORMATS), ""
         return "", self._value(_HARMLESS_FORMATS), ""
 
     def _value(self, formats: Sequence[str]) -> str:

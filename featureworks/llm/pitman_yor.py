@@ -148,13 +148,15 @@ def _count_words(words: Level) -> tuple[Parcels, int, int]:
     """Per document the known tokens and the sum of log10(count + 1); all tokens; distinct ones."""
 
     def sizes(_: int, counts: Delivery) -> pa.Table:
-        return pa.table({"tokens": [counts.arrays[0].sum()], "words": [(counts.arrays[0] > 0).sum()]})
+        (uses,) = counts.arrays
+        return pa.table({"tokens": [uses.sum()], "words": [np.count_nonzero(uses)]})
 
     def values(shard: int, counts: Delivery) -> Iterator[Parcel]:
         yield Parcel("values", shard, [counts.arrays[0] > 0, np.log10(counts.arrays[0] + 1)])
 
     counts = words.in_shards["counts"]
-    tokens, distinct = gather(sizes, "tokens long, words long", counts=counts).groupBy().sum().first()
+    per_shard = gather(sizes, "tokens long, words long", counts=counts)
+    tokens, distinct = per_shard.agg(F.sum("tokens"), F.sum("words")).first()
     per_word = Parcels.from_step(values, counts=counts)
     sums = words.sum_by_document(per_word["values"])
     per_word.free()
@@ -177,7 +179,7 @@ def _seat(
     restaurants: Delivery | None = None,
     parents: Delivery | None = None,
 ) -> Iterator[Parcel]:
-    """Seat a shard's customers: the ``counts`` in the text, or the ``orders`` of longer contexts."""
+    """Seat a shard's customers: the ``counts`` in the text, or longer contexts' ``orders``."""
     grams = Grams(*grams.arrays)
     if counts:
         (customers,) = counts.arrays

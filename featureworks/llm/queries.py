@@ -1,7 +1,7 @@
 """Each operator with its production settings, over the whole tables of a data folder.
 
 The folder has ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``, ``quality``,
-``toxic``) for some of them, and ``benchmark`` (``item_id``, ``text``). The ``*_SQL`` constants state
+``toxic``) for some of them, and ``benchmark`` (``item_id``, ``text``). The ``*_SQL`` constants give
 in DuckDB SQL the columns that SQL can state.
 """
 
@@ -153,7 +153,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelt, ",")
 
     return found.withColumn("certain", F.filter("findings", lambda span: span.certain)).select(
         "doc_id",

@@ -75,7 +75,8 @@ def index_shingles(
     sent.free("cells")
     members = ScratchTable.of(gather(_members, _MEMBERS, members=sent["members"]))
     known = {"postings": sent["postings"], "frequencies": counted["frequencies"]}
-    prefixes = ScratchTable.of(gather(partial(_prefixes, percent), "set_id long, cell long", **known))
+    rarest = gather(partial(_prefixes, percent), "set_id long, cell long", **known)
+    prefixes = ScratchTable.of(rarest)
     sent.free()
     counted.free()
     return members.rows, prefixes
