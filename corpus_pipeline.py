@@ -26,7 +26,8 @@ from featureworks.runtime.scratch import ScratchTable
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier trained on the folder's ``labels`` finds clean."""
-    return ToxicityClassifier().fit(docs, table(spark, sf_dir, "labels")).keep_clean(spread(docs))
+    labelled = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    return ToxicityClassifier().fit(*labelled).keep_clean(spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
