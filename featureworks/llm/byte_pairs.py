@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_TOKEN = -1
 _NO_MERGE = 2**31 - 1
 
-# With fewer pieces of one width, array operations cost more than they save.
+# With fewer pieces to merge in, array operations cost more than they save.
 _LOCKSTEP_PIECES = 24
 
 
@@ -78,14 +78,7 @@ class PairMerger:
         self._ranks = ranks = _parse_ranks(definition)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        self._merges = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        in_order = [*sorted(self._merges.items()), (2**63 - 1, _NO_MERGE)]
-        self._pairs, self._merged = np.array(in_order).T.copy()
+        self._merges = _Merges(ranks)
 
     def __call__(self, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings, end to end, and how many each string has."""
@@ -106,68 +99,90 @@ class PairMerger:
             inside = (np.arange(width) >= 1) & (np.arange(width) <= sizes[alike, None])
             rows = np.full(inside.shape, _NO_TOKEN)
             rows[inside] = single_bytes[places]
-            if len(rows) < _LOCKSTEP_PIECES:
-                rows = np.array([self._merge_one(row) for row in rows.tolist()])
-            else:
-                self._merge_in_lockstep(rows)
+            _PairTrees(rows, self._merges).merge()
             tokens[places] = rows[inside]
         live = tokens != _NO_TOKEN
         return tokens[live], run_sums(live, np.fromiter(map(len, strings), np.int64))
 
-    def _merge_one(self, ids: list[int]) -> list[int]:
-        """Apply all merges to one padded piece."""
-        width = len(ids)
-        before, after = list(range(-1, width - 1)), [*range(1, width), 0]
 
-        def leaf(at: int) -> int:
-            return self._merges.get(ids[at] << 32 | ids[after[at]], _NO_MERGE) * width + at
+class _Merges:
+    """The rank of every pair of tokens that joins to a token. A pair is ``left << 32 | right``."""
 
-        tree = [0] * width + [leaf(at) for at in range(width)]
-        for node in reversed(range(1, width)):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
-        while tree[1] < _NO_MERGE * width:
-            rank, at = divmod(tree[1], width)
-            gone = after[at]
-            ids[at], ids[gone] = rank, _NO_TOKEN
-            after[at], before[after[gone]] = after[gone], at
-            for changed in (before[at], at, gone):
-                node = width + changed
-                tree[node] = leaf(changed)
-                while node := node >> 1:
-                    tree[node] = min(tree[2 * node], tree[2 * node + 1])
-        return ids
-
-    def _merge_in_lockstep(self, rows: np.ndarray) -> None:
-        """:meth:`_merge_one` for every row in place, with one merge per row in each step."""
-        count, width = rows.shape
-        ids, everywhere = rows.reshape(-1), np.arange(rows.size)
-        before, after = everywhere - 1, (everywhere + 1) % rows.size
+    def __init__(self, ranks: dict[bytes, int]):
+        self.by_pair = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        in_order = [*sorted(self.by_pair.items()), (2**63 - 1, _NO_MERGE)]
+        self._pairs, self._ranks = np.array(in_order).T.copy()
+
+    def of(self, pairs: np.ndarray) -> np.ndarray:
+        """The ranks of many pairs."""
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_MERGE)
 
-        def leaves(at: np.ndarray) -> np.ndarray:
-            pairs = ids[at] << 32 | ids[after[at]]
-            found = self._pairs.searchsorted(pairs)
-            ranks = np.where(self._pairs[found] == pairs, self._merged[found], _NO_MERGE)
-            return ranks * width + at % width
 
-        trees = np.zeros((count, 2 * width), np.int64)
-        trees[:, width:] = leaves(everywhere).reshape(rows.shape)
+class _PairTrees:
+    """A segment tree and a list of live positions for each row of ids, which it merges in place."""
+
+    def __init__(self, rows: np.ndarray, merges: _Merges):
+        count, width = rows.shape
+        everywhere = np.arange(rows.size)
+        self._merges, self._width, self._ids = merges, width, rows.reshape(-1)
+        self._before, self._after = everywhere - 1, (everywhere + 1) % rows.size
+        self._trees = np.zeros((count, 2 * width), np.int64)
+        self._trees[:, width:] = self._leaves(everywhere).reshape(rows.shape)
         for level in (width >> depth for depth in range(1, width.bit_length())):
-            children = trees[:, 2 * level : 4 * level]
-            trees[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
-        nodes, busy = trees.reshape(-1), np.arange(count)
-        while len(busy := busy[trees[busy, 1] < _NO_MERGE * width]):
-            rank, position = np.divmod(trees[busy, 1], width)
-            at = busy * width + position
+            children = self._trees[:, 2 * level : 4 * level]
+            self._trees[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
+
+    def merge(self) -> None:
+        """Merge in all rows at once while many have work left, and finish the rest one by one."""
+        busy, done = np.arange(len(self._trees)), _NO_MERGE * self._width
+        while len(busy := busy[self._trees[busy, 1] < done]) >= _LOCKSTEP_PIECES:
+            self._merge_once_in_each(busy)
+        for row in busy.tolist():
+            self._finish(row)
+
+    def _leaves(self, at: np.ndarray) -> np.ndarray:
+        ranks = self._merges.of(self._ids[at] << 32 | self._ids[self._after[at]])
+        return ranks * self._width + at % self._width
+
+    def _merge_once_in_each(self, rows: np.ndarray) -> None:
+        ids, before, after, width = self._ids, self._before, self._after, self._width
+        rank, position = np.divmod(self._trees[rows, 1], width)
+        at = rows * width + position
+        gone = after[at]
+        ids[at], ids[gone] = rank, _NO_TOKEN
+        after[at], before[after[gone]] = after[gone], at
+
+        changed = np.stack([before[at], at, gone])
+        nodes, tree, node = self._trees.reshape(-1), rows * 2 * width, width + changed % width
+        nodes[tree + node] = self._leaves(changed)
+        for _ in range(1, width.bit_length()):
+            node >>= 1
+            left = tree + 2 * node
+            nodes[tree + node] = np.minimum(nodes[left], nodes[left + 1])
+
+    def _finish(self, row: int) -> None:
+        arrays = (self._ids, self._before, self._after, self._trees[row])
+        ids, before, after, tree = map(memoryview, arrays)
+        width, rank_of = self._width, self._merges.by_pair.get
+        while tree[1] < _NO_MERGE * width:
+            rank, position = divmod(tree[1], width)
+            at = row * width + position
             gone = after[at]
             ids[at], ids[gone] = rank, _NO_TOKEN
             after[at], before[after[gone]] = after[gone], at
-            changed = np.stack([before[at], at, gone])
-            tree, node = busy * 2 * width, width + changed % width
-            nodes[tree + node] = leaves(changed)
-            for _ in range(1, width.bit_length()):
-                node >>= 1
-                left = tree + 2 * node
-                nodes[tree + node] = np.minimum(nodes[left], nodes[left + 1])
+
+            for changed in (before[at], at, gone):
+                node, pair = width + changed % width, ids[changed] << 32 | ids[after[changed]]
+                least = rank_of(pair, _NO_MERGE) * width + changed % width
+                while node and tree[node] != least:
+                    tree[node] = least
+                    node, least = node >> 1, min(least, tree[node ^ 1])
 
 
 def _parse_ranks(definition: bytes) -> dict[bytes, int]:
