@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.llm.corpus import per_text, record, with_fields
 from featureworks.llm.tokenization import ids_column, remembering
 from featureworks.runtime.arrays import (
     cut_by_elements,
@@ -45,9 +46,11 @@ class BytePairCodec:
 
     def __init__(self, path: Path):
         self._definition = Path(path).read_bytes()
-        self._ranks = _parse_ranks(self._definition)
-        if any(bytes([byte]) not in self._ranks for byte in range(256)):
+        ranks = _parse_ranks(self._definition)
+        if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError(f"{path} lacks a token for some single byte")
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``ids``, the tokens of the whole text. A null or empty text has none."""
@@ -56,20 +59,24 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that a list of ids spells. Null if the list or an id is null or unknown."""
-        by_rank = {rank: token for token, rank in self._ranks.items()}
-        tokens = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
-        unknown = len(tokens) - 1
+        tokens = self._tokens
 
         def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tables = (pa.record_batch({"ids": lists}) for lists in batches)
-            for lists in (part["ids"] for part in cut_by_elements(tables, "ids", 1 << 20)):
-                flat = lists.flatten().fill_null(unknown).to_numpy()
-                spelt = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-                joined = pc.binary_join(to_lists(spelt, list_lengths(lists)), b"")
-                yield pc.if_else(lists.is_valid(), joined, None)
+            yield from (_spelt(tokens, part[0]) for part in cut_by_elements(tables, "ids", 1 << 20))
 
         return F.arrow_udf(spell, "binary")(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add ``ids`` and the bytes ``decoded`` from them, in one Python worker instead of two."""
+        encode, tokens = remembering(docs.sparkSession, self._definition, PairMerger), self._tokens
+
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            ids = encode(texts)
+            return record({"ids": ids, "decoded": _spelt(tokens, ids)})
+
+        return with_fields(docs, per_text(both_ways, "ids array<int>, decoded binary"))
+
 
 class PairMerger:
     """Encodes strings inside a task."""
@@ -185,6 +192,15 @@ class _PairTrees:
                     node, least = node >> 1, min(least, tree[node ^ 1])
 
 
+def _spelt(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    """The last of ``tokens`` is null, and stands for every unknown id."""
+    unknown = len(tokens) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    spellings = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    joined = pc.binary_join(to_lists(spellings, list_lengths(lists)), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 def _parse_ranks(definition: bytes) -> dict[bytes, int]:
     lines = filter(None, map(bytes.split, definition.splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in lines}

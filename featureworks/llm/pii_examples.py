@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from featureworks.llm.corpus import SampleBound
 from featureworks.llm.pii_candidates import CUES, KEY_PREFIXES, KINDS, passes_luhn
+from featureworks.runtime.scratch import materialize
 
 # In a format, each of these characters stands for a random one of its alphabet. {word}, {octet},
 # {year}, {small}, {suffix} and {prefix} are filled in as well.
@@ -129,7 +130,7 @@ def made_up_examples(docs: DataFrame, count: int = 10_000, seed: int = 42) -> Da
     filler = [row.word for row in counted.orderBy(F.desc("count"), "word").take(_FILLER_WORDS)]
     write = partial(_write_examples, [*filler, *_SUFFIXES], seed)
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    return docs.sparkSession.range(count).mapInArrow(write, schema)
+    return materialize(docs.sparkSession.range(count).mapInArrow(write, schema))
 
 
 def _write_examples(

@@ -59,6 +59,7 @@ def test_whole_texts_encode_as_in_the_library_and_decode_to_themselves(documents
     found = codec.encode(documents(rows)).select("doc_id", "ids", codec.decode("ids"))
     texts = [(doc_id, text or "") for doc_id, text in rows]
     assert_rows(found, [(i, library.encode_ordinary(text), text.encode()) for i, text in texts])
+    assert_rows(codec.round_trip(documents(rows)).select("doc_id", "ids", "decoded"), found)
     assert codec.encode(documents([])).isEmpty()
 
 
