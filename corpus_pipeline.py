@@ -50,11 +50,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document ``doc_id``, ``n_tokens``, ``ids``, and whether they decode to its text again."""
     codec = BytePairCodec(tokenizer_file(MULTILINGUAL_RANKS))
     texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("checksum"))
-    return codec.encode(texts).select(
+    return codec.round_trip(texts).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
-        (F.xxhash64(codec.decode("ids")) == F.col("checksum")).alias("round_trips"),
+        (F.xxhash64("decoded") == F.col("checksum")).alias("round_trips"),
     )
 
 
