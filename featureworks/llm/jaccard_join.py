@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,9 @@ _LINKS = "set_id long, root long, linked long"
 # In a block a set weighs this much more than its shingles, which bounds the pairs of tiny sets.
 _SET_WEIGHT = 256
 
+# Up to this many blocks of a bucket, all their tiles cost less than a first pass to avoid some.
+_FEW_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -52,7 +55,7 @@ class JaccardJoin:
 
     width: int = 5
     percent: int = 80
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
     block_shingles: int = 1 << 18
 
     def __post_init__(self) -> None:
@@ -66,11 +69,15 @@ class JaccardJoin:
         of them are null. ``n_links`` counts the other rows that it is linked with directly.
         """
         component = F.col("first.doc_id").alias("component_id")
-        return self._classified(docs).select("doc_id", "n_shingles", component, "n_links")
+        classified = self._classified(docs, self._all_links)
+        return classified.select("doc_id", "n_shingles", component, "n_links")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One unchanged document of each component: that with the least ``doc_id``, nulls last."""
-        linked = self._classified(docs).where("n_links > 0")
+        """One unchanged document of each component: that with the least ``doc_id``, nulls last.
+
+        This needs no link counts, so a huge group of close copies takes only linear time.
+        """
+        linked = self._classified(docs, self._connecting_links).where("n_links > 0")
         stays = (F.col("row_key") == F.col("first.row_key")).alias("stays")
         verdicts = ScratchTable.of(linked.groupBy("row_key", stays).count()).rows
         others = match_keys(docs, row_key(), _keys(verdicts, "NOT stays OR count > 1"), "anti")
@@ -80,14 +87,17 @@ class JaccardJoin:
         once = match_keys(docs, row_key(), repeated, "semi").dropDuplicates(["doc_id", "text"])
         return others.union(once)
 
-    def _classified(self, docs: DataFrame) -> DataFrame:
+    def _classified(
+        self, docs: DataFrame, find_links: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
         """Every document's row of the index, with ``n_links`` and its component's ``first`` row."""
         members, prefixes = index_shingles(docs, self.width, self.percent, self.block_bytes)
         same = (F.min(name).alias(name) for name in ("row_key", "n_shingles", "counts"))
         sets = members.groupBy("set_id").agg(F.count("*").alias("copies"), *same)
         with temporary_table(sets.join(_anchors(prefixes.rows), "set_id")) as points:
             prefixes.free()
-            links = self._links(docs, self._tiles(points))
+            entries = points.withColumn("anchor", F.explode("anchors")).drop("anchors")
+            links = find_links(docs, entries)
 
         first = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row_key")
         filled = members.where("n_shingles > 0")
@@ -105,20 +115,56 @@ class JaccardJoin:
         alone = {"first": F.coalesce("first", first), "n_links": F.zeroifnull("n_links")}
         return salted_lookup(members, by_set, "set_id").withColumns(alone)
 
-    def _tiles(self, points: DataFrame) -> DataFrame:
-        """Each point once for every tile it is in, with the ``earlier`` buckets that it is in."""
-        entries = points.select("*", F.posexplode("anchors").alias("place", "anchor"))
-        entries = entries.withColumn("earlier", F.slice("anchors", 1, F.col("place")))
-        needed = F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / self.block_shingles)
-        sized = entries.groupBy("anchor").agg(F.least(needed, F.count("*")).alias("blocks"))
-        blocks = F.coalesce("blocks", F.lit(1))
-        own = F.pmod("set_id", blocks)
+    def _all_links(self, docs: DataFrame, entries: DataFrame) -> DataFrame:
+        return self._links(docs, self._tiles(entries.withColumn("settled", F.lit(False))))
+
+    def _connecting_links(self, docs: DataFrame, entries: DataFrame) -> DataFrame:
+        """Enough links to connect all that :meth:`_all_links` connects.
+
+        A crowded bucket is first dealt into blocks in two ways, and only compared within them.
+        That connects most of a group of copies, whose sets then need not meet each other again.
+        """
+        sized = entries.groupBy("anchor").agg(self._blocks(F.lit(True)).alias("blocks"))
+        crowded = broadcast_if_small(sized.where(F.col("blocks") > _FEW_BLOCKS))
+        if crowded.isEmpty():
+            return self._all_links(docs, entries)
+        block = 2 * F.pmod(F.xxhash64("set_id", "way"), "blocks") + F.col("way")
+        dealt = entries.join(crowded, "anchor").withColumn("way", F.explode(F.lit([0, 1])))
+        early = self._links(docs, dealt.withColumns({"low": block, "high": block}))
+
+        roots = connected_components(early.select("set_id", "root")).toDF("set_id", "root")
+        rooted = entries.join(roots, "set_id", "left")
+        sizes = rooted.join(crowded, "anchor").groupBy("anchor", "root").count().dropna()
+        largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root")).alias("largest"))
+        marked = rooted.join(broadcast_if_small(largest), "anchor", "left").select(
+            *entries.columns,
+            F.coalesce("root", "set_id").eqNullSafe(F.col("largest.root")).alias("settled"),
+        )
+        return early.union(self._links(docs, self._tiles(marked)))
+
+    def _blocks(self, chosen: Column) -> Column:
+        """As an aggregate, the number of blocks that the chosen entries fill."""
+        weight = F.sum(F.when(chosen, F.col("n_shingles") + _SET_WEIGHT))
+        return F.least(F.ceil(weight / self.block_shingles), F.count_if(chosen))
+
+    def _tiles(self, entries: DataFrame) -> DataFrame:
+        """Each entry once for every tile it is in. Two ``settled`` entries share no tile."""
+        settled = F.col("settled")
+        sized = entries.groupBy("anchor").agg(
+            self._blocks(~settled).alias("open"), self._blocks(settled).alias("closed")
+        )
+        divided = broadcast_if_small(sized.where("open != 1 OR closed != 0"))
+        own = F.when(settled, F.col("open") + F.pmod("set_id", "closed"))
+        own = own.otherwise(F.pmod("set_id", "open"))
+        partners = F.col("open") + F.when(settled, 0).otherwise(F.col("closed"))
         return (
-            entries.join(broadcast_if_small(sized.where("blocks > 1")), "anchor", "left")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            entries.join(divided, "anchor", "left")
+            .fillna({"open": 1, "closed": 0})
+            .where("open > 0")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
             .withColumn("in_low", own == F.col("low"))
-            .drop("anchors", "place", "blocks", "other")
+            .drop("settled", "open", "closed", "other")
         )
 
     def _links(self, docs: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -134,7 +180,10 @@ class JaccardJoin:
             needed = match_keys(docs, row_key(), hopeful.select("row_key"), "semi")
             shingles = per_text(partial(_shingle_lists, self.width), "array<long>")
             sets = needed.select(row_key(), shingles.alias("shingles")).dropDuplicates(["row_key"])
-            links = per_tile(hopeful.join(sets, "row_key"), verified, _LINKS)
+            buckets = hopeful.groupBy("row_key").agg(F.collect_set("anchor").alias("earlier"))
+            earlier = F.filter("earlier", lambda anchor: anchor < F.col("anchor"))
+            filled = hopeful.join(buckets, "row_key").join(sets, "row_key")
+            links = per_tile(filled.withColumn("earlier", earlier), verified, _LINKS)
             return ScratchTable.of(links).rows
 
 
@@ -148,7 +197,7 @@ def _keys(verdicts: DataFrame, condition: str) -> DataFrame:
 
 
 def _anchors(prefixes: DataFrame) -> DataFrame:
-    """The buckets of each set that shares a prefix cell, in order: at most one for each cell."""
+    """The buckets of each set that shares a prefix cell: at most one for each cell."""
     shared = (
         prefixes.groupBy("cell")
         .agg(F.min("set_id").alias("anchor"), F.max("set_id").alias("other"))
@@ -156,4 +205,4 @@ def _anchors(prefixes: DataFrame) -> DataFrame:
         .drop("other")
     )
     anchored = salted_lookup(prefixes, shared, "cell").where(F.isnotnull("anchor"))
-    return anchored.groupBy("set_id").agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
+    return anchored.groupBy("set_id").agg(F.collect_set("anchor").alias("anchors"))

@@ -1,9 +1,9 @@
 """The part of the similarity join that runs in a task, on one tile.
 
 A tile is the blocks ``low`` and ``high`` of one bucket, which may be the same block. Each row is a
-set with its ``set_id``, ``n_shingles``, ``copies`` and count vector ``counts``, whether it is
-``in_low``, and the ``earlier`` buckets that it is in. A pair belongs to the first bucket that has
-both sets, and to one tile of it, so every link is found exactly once.
+set with its ``set_id``, ``n_shingles``, ``copies`` and count vector ``counts``, and whether it is
+``in_low``. A pair is verified in the first bucket that has both sets, and in one tile of it, so
+every link is found exactly once.
 """
 
 from __future__ import annotations
@@ -31,11 +31,16 @@ def survivors(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def verified(tile: pa.Table, percent: int) -> pa.Table:
-    """From rows with ``shingles``, each linked ``set_id``, its ``root`` and its ``linked`` rows."""
+    """Each linked ``set_id`` with its ``root`` and its ``linked`` rows.
+
+    The rows also need their ``shingles``, and the ``earlier`` buckets in which they survived.
+    """
     set_ids, sizes, copies = (tile[name].to_numpy() for name in ("set_id", "n_shingles", "copies"))
-    shingles = _BitSets(tile["shingles"])
+    shingles, earlier = _BitSets(tile["shingles"]), _BitSets(tile["earlier"])
     roots, linked = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for left, right in _candidates(tile, percent):
+        new = earlier.overlaps(left, right) == 0
+        left, right = left[new], right[new]
         real = similar(shingles.overlaps(left, right), sizes[left] + sizes[right], percent)
         left, right = left[real], right[real]
         np.add.at(linked, left, copies[right])
@@ -46,7 +51,7 @@ def verified(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _candidates(tile: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that pass the trees and have not met in an earlier bucket."""
+    """The pairs of rows that pass the trees."""
     points = binary_bytes(tile["counts"].combine_chunks())[0].view(np.int32).reshape(-1, GROUPS)
     if tile["low"][0] == tile["high"][0]:
         lefts = rights = np.arange(len(tile))
@@ -55,10 +60,9 @@ def _candidates(tile: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.n
         lefts, rights = np.flatnonzero(in_low), np.flatnonzero(~in_low)
     if not (len(lefts) and len(rights)):
         return
-    tree, earlier = CountTree(points[lefts]), _BitSets(tile["earlier"])
+    tree = CountTree(points[lefts])
     for a, b in tree.pairs(tree if rights is lefts else CountTree(points[rights]), percent):
-        new = earlier.overlaps(lefts[a], rights[b]) == 0
-        yield lefts[a[new]], rights[b[new]]
+        yield lefts[a], rights[b]
 
 
 class _BitSets:
