@@ -70,8 +70,8 @@ class PiiModel:
         """Add ``findings``, ordered by kind as in ``KINDS`` and then by start.
 
         All certain spans stay, even where kinds overlap. Accepted candidates are added, the best
-        first, unless they overlap a span that is already there. A null or empty text has no
-        findings. Nothing is shuffled.
+        first, unless they overlap a better one or cut into a certain span; they may enclose one.
+        A null or empty text has no findings. Nothing is shuffled.
         """
 
         def listed(texts: pa.Array) -> pa.Array:
@@ -165,12 +165,14 @@ def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _selected(text: str, accepted: list[Finding]) -> list[Finding]:
-    certain = [Finding(*span, 1.0, certain=True) for span in certain_spans(text)]
-    best_first = sorted(accepted, key=lambda found: (-found.score, found.start - found.end))
-    taken, chosen = np.zeros(len(text), bool), []
-    for found in certain + best_first:
-        if found.certain or not taken[found.start : found.end].any():
-            taken[found.start : found.end] = True
+    chosen = [Finding(*span, 1.0, certain=True) for span in certain_spans(text)]
+    certain, within, added = np.zeros((3, len(text) + 1), bool)
+    for _, start, end, *_ in chosen:
+        certain[start:end] = within[start + 1 : end] = True
+    for found in sorted(accepted, key=lambda found: (-found.score, found.start - found.end)):
+        span, cuts = slice(found.start, found.end), within[found.start] or within[found.end]
+        if not (cuts or certain[span].all() or added[span].any()):
+            added[span] = True
             chosen.append(found)
     return sorted(chosen, key=lambda found: (KINDS.index(found.kind), found.start))
 
