@@ -8,18 +8,18 @@ the shard in the lower. Level 0 is the single empty n-gram with id 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from featureworks.llm.parcels import Delivery, Parcel, Parcels, deal, split_nulls
-from featureworks.llm.words import END_MARK, START_MARK, padded, scramble, split_words
+from featureworks.llm.parcels import Delivery, Parcel, Parcels, Post, stow
+from featureworks.llm.ranks import Ranked
+from featureworks.llm.words import END_MARK, START_MARK, hash_words, padded, scramble, split_words
 from featureworks.runtime.arrays import offsets, run_sums
 
 
@@ -32,13 +32,13 @@ class Grams(NamedTuple):
     parents: np.ndarray
 
     @classmethod
-    def of(cls, contexts: np.ndarray, parents: np.ndarray) -> tuple[Grams, np.ndarray]:
+    def of(cls, contexts: Ranked, parents: Ranked) -> tuple[Grams, np.ndarray]:
         """The distinct pairs in order, and the place of each given pair among them."""
-        context_of, contexts = pd.factorize(contexts, sort=True)
-        parent_of, parents = pd.factorize(parents, sort=True)
-        places, pairs = pd.factorize(context_of * len(parents) + parent_of, sort=True)
-        halves = (half.astype(np.int32) for half in np.divmod(pairs, len(parents)))
-        return cls(*halves, contexts, parents), places
+        bits = len(parents.distinct).bit_length()
+        pairs = Ranked.of(contexts.places.astype(np.int64) << bits | parents.places)
+        halves = (pairs.distinct >> bits, pairs.distinct & (1 << bits) - 1)
+        narrow = (half.astype(np.int32) for half in halves)
+        return cls(*narrow, contexts.distinct, parents.distinct), pairs.places
 
 
 class Documents(NamedTuple):
@@ -46,55 +46,52 @@ class Documents(NamedTuple):
 
     lengths: np.ndarray
     held_out: np.ndarray
-    doc_ids: np.ndarray
-    null_ids: np.ndarray
+    stowed: np.ndarray
 
 
 class Level(NamedTuple):
     """The n-grams of one length.
 
-    ``in_blocks`` keeps, per token, the place of its n-gram among those that its block sent. On the
-    first level it also has each block's ``documents``. ``in_shards`` has each shard's ``grams``,
-    their ``counts`` in the documents that are not held out, and the ``ids`` sent to the blocks.
+    ``in_blocks`` has ``tokens``: for each, the place of its n-gram among those that its block sent.
+    ``in_shards`` has each shard's ``grams``, their ``counts`` in the documents that are not held
+    out, and the ``askers``: which block sent which n-gram.
     """
 
+    post: Post
     documents: DataFrame
     in_blocks: Parcels
     in_shards: Parcels
-    shards: int
 
     @classmethod
-    def of_words(cls, docs: DataFrame, block_bytes: int, shards: int) -> Level:
+    def of_words(cls, post: Post, docs: DataFrame) -> Level:
         """The first level of a table of ``doc_id``, ``held_out`` and non-null ``text``."""
-        sent = Parcels.from_blocks(docs, block_bytes, partial(_send_words, shards))
-        return cls._numbered(sent["documents"], sent, shards, words=True)
+        sent = post.from_blocks(docs, partial(_send_words, post.shards))
+        return cls._numbered(post, sent["documents"], sent, words=True)
 
     def longer(self) -> Level:
-        """The next level. This one then keeps only what lies in its shards."""
-        sent = Parcels.from_step(
-            partial(_send_longer, self.shards),
-            documents=self.documents,
-            tokens=self.in_blocks["tokens"],
-            ids=self.in_shards["ids"],
-        )
+        """The next level. This one can then no longer be summed by document."""
+        sent = self._per_block(partial(_send_longer, self.post.shards), values=None)
         self.in_blocks.free("tokens")
-        self.in_shards.free("ids")
-        return self._numbered(self.documents, sent, self.shards, words=False)
+        self.in_shards.free("askers")
+        return self._numbered(self.post, self.documents, sent, words=False)
 
     def sum_by_document(self, values: DataFrame) -> Parcels:
-        """From arrays of ``values`` per n-gram in each shard, each block's ``sums`` per document."""
-        answers = Parcels.from_step(_answer, values=values, ids=self.in_shards.returned("ids"))
-        sums = Parcels.from_step(
-            _sum, documents=self.documents, tokens=self.in_blocks["tokens"], values=answers["values"]
-        )
+        """From each shard's arrays of ``values`` per n-gram, each block's ``sums`` per document."""
+        return self._per_block(_sum, values)
+
+    def _per_block(self, step: Callable, values: DataFrame | None) -> Parcels:
+        """Run a step on each block's documents, tokens, and its n-grams' values, or else ids."""
+        answers = self.post.from_step(_answer, askers=self.in_shards["askers"], values=values)
+        inputs = {"tokens": self.in_blocks["tokens"], "values": answers["values"]}
+        sent = self.post.from_step(step, documents=self.documents, **inputs)
         answers.free()
-        return sums
+        return sent
 
     @classmethod
-    def _numbered(cls, documents: DataFrame, sent: Parcels, shards: int, words: bool) -> Level:
-        numbered = Parcels.from_step(partial(_number, words), pairs=sent["pairs"])
+    def _numbered(cls, post: Post, documents: DataFrame, sent: Parcels, words: bool) -> Level:
+        numbered = post.from_step(partial(_number, words), pairs=sent["pairs"])
         sent.free("pairs")
-        return cls(documents, sent, numbered, shards)
+        return cls(post, documents, sent, numbered)
 
 
 def shard_of(ids: np.ndarray) -> np.ndarray:
@@ -109,26 +106,29 @@ def place_of(ids: np.ndarray) -> np.ndarray:
 
 def _send_words(shards: int, block: int, rows: pa.RecordBatch) -> Iterator[Parcel]:
     words = split_words(pc.ascii_lower(rows["text"]))
-    tokens = padded(words.hashes(), words.lengths, [START_MARK], [END_MARK]).view(np.int64)
+    hashes = Ranked.of(np.append([START_MARK, END_MARK], hash_words(words.vocabulary)).view(int))
+    tokens = hashes.places[padded(words.codes + 2, words.lengths, [0], [1])]
     held_out = np.asarray(rows["held_out"])
-    documents = Documents(words.lengths + 2, held_out, *split_nulls(rows["doc_id"]))
+    documents = Documents(words.lengths + 2, held_out, stow(rows.drop_columns("text")))
     yield Parcel("documents", block, documents)
-    yield from _send_pairs(shards, block, documents, np.zeros_like(tokens), tokens)
+    empty = Ranked(np.zeros_like(tokens), np.zeros(1, np.int64))
+    yield from _send_pairs(shards, block, documents, empty, Ranked(tokens, hashes.distinct))
 
 
 def _send_longer(
-    shards: int, block: int, documents: Delivery, tokens: Delivery, ids: Delivery
+    shards: int, block: int, documents: Delivery, tokens: Delivery, values: Delivery
 ) -> Iterator[Parcel]:
     documents = Documents(*documents.arrays)
-    parents = ids.arrays[0][tokens.arrays[0]]
-    contexts, starts = np.roll(parents, 1), offsets(documents.lengths)[:-1]
+    # Shards number their n-grams in the order in which blocks send them, so the ids ascend.
+    parents, starts = Ranked(*tokens.arrays, *values.arrays), offsets(documents.lengths)[:-1]
+    contexts = parents._replace(places=np.roll(parents.places, 1))
     # Before a start mark there are only start marks.
-    contexts[starts] = parents[starts]
+    contexts.places[starts] = parents.places[starts]
     return _send_pairs(shards, block, documents, contexts, parents)
 
 
 def _send_pairs(
-    shards: int, block: int, documents: Documents, contexts: np.ndarray, parents: np.ndarray
+    shards: int, block: int, documents: Documents, contexts: Ranked, parents: Ranked
 ) -> Iterator[Parcel]:
     grams, places = Grams.of(contexts, parents)
     contexts, parents = grams.contexts[grams.context_of], grams.parents[grams.parent_of]
@@ -141,26 +141,30 @@ def _send_pairs(
     sent_as = np.empty(len(order), np.int32)
     sent_as[order] = np.arange(len(order))
     yield Parcel("tokens", block, [sent_as[places]])
-    yield from deal("pairs", homes[order], contexts[order], parents[order], counts[order])
+    yield Parcel("pairs", homes[order], [contexts[order], parents[order], counts[order]])
 
 
 def _number(words: bool, shard: int, pairs: Delivery) -> Iterator[Parcel]:
     contexts, parents, counts = pairs.arrays
-    grams, places = Grams.of(contexts, parents)
+    grams, places = Grams.of(Ranked.of(contexts), Ranked.of(parents))
     if words:
-        # Hashes have told the words apart. The parent of each is the empty n-gram, like its context.
+        # Hashes have told the words apart. Their real parent is the empty n-gram.
         grams = grams._replace(parent_of=grams.context_of, parents=grams.contexts)
     yield Parcel("grams", shard, grams)
     yield Parcel("counts", shard, [np.bincount(places, counts).astype(np.int64)])
-    yield from pairs.answer("ids", shard << 32 | places)
+    yield Parcel("askers", shard, [pairs.senders, places])
 
 
-def _answer(_: int, values: Delivery, ids: Delivery) -> Iterator[Parcel]:
-    asked = place_of(ids.arrays[0])
-    return ids.answer("values", *(per_gram[asked] for per_gram in values.arrays))
+def _answer(shard: int, askers: Delivery, values: Delivery | None = None) -> Iterator[Parcel]:
+    blocks, places = askers.arrays
+    if values:
+        yield Parcel("values", blocks, [per_gram[places] for per_gram in values.arrays])
+    else:
+        yield Parcel("values", blocks, [np.int64(shard << 32) | places])
 
 
 def _sum(block: int, documents: Delivery, tokens: Delivery, values: Delivery) -> Iterator[Parcel]:
     lengths = Documents(*documents.arrays).lengths
     scored = np.delete(tokens.arrays[0], offsets(lengths)[:-1])
-    yield Parcel("sums", block, [run_sums(v.astype(float)[scored], lengths - 1) for v in values.arrays])
+    sums = [run_sums(per_gram.astype(float)[scored], lengths - 1) for per_gram in values.arrays]
+    yield Parcel("sums", block, sums)

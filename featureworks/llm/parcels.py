@@ -5,12 +5,13 @@ touch every token first aggregate within a block of documents, and send each sha
 row of compressed arrays, a parcel. A shard answers in the order it was asked, so answers need no
 keys. No key is hot, because a block sends each key at most once.
 
-Every step is one ``groupBy`` whose result is stored. A question and its answer therefore always
-come from the same attempt, whichever executors are lost.
+Every step is a ``groupBy`` whose result is stored. A question and its answer therefore always come
+from the same attempt, whichever executors are lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
@@ -18,42 +19,38 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.llm.corpus import sliced
-from featureworks.runtime.arrays import run_starts
+from featureworks.llm.corpus import sliced, text_bytes
+from featureworks.llm.packing import Packer
+from featureworks.llm.words import scramble
+from featureworks.runtime.arrays import rebatch, run_starts
 from featureworks.runtime.scratch import releasing_shuffles, scratch_folder
 
+# With more shards than this, a block has too few keys for each to make a parcel worth its row.
+DIRECT_SHARDS = 2048
+
 _SCHEMA = "address long, sender long, arrays array<binary>, topic string"
 
+# The sender of a row that a relay has put together. Its first array has the real senders.
+_RELAYED = -1
+
 
 class Parcel(NamedTuple):
-    """Arrays for the block or shard with the number ``address``."""
+    """Arrays for the block or shard number ``to``, or with one such number per element."""
 
     topic: str
-    address: int
+    to: int | np.ndarray
     arrays: Sequence[np.ndarray]
 
 
-def deal(topic: str, addresses: np.ndarray, *arrays: np.ndarray) -> Iterator[Parcel]:
-    """One parcel for each run of equal ``addresses``, with that run of every array."""
-    for start, end in pairwise([*run_starts(addresses), len(addresses)]):
-        yield Parcel(topic, int(addresses[start]), [values[start:end] for values in arrays])
-
-
 class Delivery(NamedTuple):
-    """The parcels of one topic at one address, end to end in the order of their senders."""
+    """The arrays of one topic at one address, end to end in the order of their ``senders``."""
 
-    arrays: list[np.ndarray]
+    arrays: Sequence[np.ndarray]
     senders: np.ndarray
-    sizes: list[int]
-
-    def answer(self, topic: str, *arrays: np.ndarray) -> Iterator[Parcel]:
-        """Send each sender the part of ``arrays`` that lines up with its own parcel."""
-        return deal(topic, np.repeat(self.senders, self.sizes), *arrays)
 
 
 class Parcels:
@@ -66,41 +63,63 @@ class Parcels:
             rows.write.parquet(self._folder.path, "append", "topic", "uncompressed")
         self._rows = spark.read.schema(_SCHEMA).parquet(self._folder.path)
 
+    def __getitem__(self, topic: str) -> DataFrame:
+        return self._rows.where(F.col("topic") == topic)
+
+    def free(self, *topics: str) -> None:
+        """Remove the given topics, or all."""
+        for folder in [self._folder.part(f"topic={topic}") for topic in topics] or [self._folder]:
+            folder.remove()
+
+
+class Post(NamedTuple):
+    """Runs steps on blocks of about ``block_bytes`` of text, and on about as many ``shards``."""
+
+    block_bytes: int
+    shards: int
+
     @classmethod
-    def from_blocks(
-        cls, docs: DataFrame, block_bytes: int, step: Callable[..., Iterable[Parcel]]
-    ) -> Parcels:
-        """Cut ``docs`` into blocks of about ``block_bytes`` of text; call ``step(number, rows)``."""
+    def sized_for(cls, docs: DataFrame, block_bytes: int) -> Post:
+        """Measure the documents."""
+        return cls(block_bytes, text_bytes(docs) // block_bytes + 1)
+
+    @property
+    def relays(self) -> int:
+        """Beyond ``DIRECT_SHARDS``, into how many groups senders and addresses are each hashed.
+
+        A sender then makes one parcel per group of addresses, and one more shuffle sorts the
+        parcels of a group of senders by address. So both stay large at any size.
+        """
+        return math.isqrt(self.shards) if self.shards > DIRECT_SHARDS else 0
+
+    def from_blocks(self, rows: DataFrame, step: Callable[..., Iterable[Parcel]]) -> Parcels:
+        """What ``step(number, block)`` sends for each block of ``rows``."""
+        size, relays = self.block_bytes, self.relays
+        blocks = sliced if "text" in rows.columns else rebatch
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() << 32
-            for block, batch in enumerate(sliced(batches, block_bytes), start=first):
-                yield _sealed(block, step(block, batch))
+            for number, block in enumerate(blocks(batches, size), start=first):
+                yield _sealed(number, _addressed(step(number, block), relays))
 
-        return cls(docs.mapInArrow(send, _SCHEMA))
+        return self._stored(rows.mapInArrow(send, _SCHEMA))
 
-    @classmethod
     def from_step(
-        cls, step: Callable[..., Iterable[Parcel]], **inputs: DataFrame | None
+        self, step: Callable[..., Iterable[Parcel]], **inputs: DataFrame | None
     ) -> Parcels:
         """Like :func:`gather`, for a step that sends further parcels."""
+        relays = self.relays
 
         def send(address: int, **deliveries: Delivery) -> pa.Table:
-            return pa.table(_sealed(address, step(address, **deliveries)))
-
-        return cls(gather(send, _SCHEMA, **inputs))
-
-    def __getitem__(self, topic: str) -> DataFrame:
-        return self._rows.where(F.col("topic") == topic)
+            return pa.table(_sealed(address, _addressed(step(address, **deliveries), relays)))
 
-    def returned(self, topic: str) -> DataFrame:
-        """The parcels of a topic, addressed back to their senders."""
-        return self[topic].withColumns({"address": F.col("sender"), "sender": F.col("address")})
+        return self._stored(gather(send, _SCHEMA, **inputs))
 
-    def free(self, *topics: str) -> None:
-        """Remove the given topics, or all."""
-        for folder in [self._folder.part(f"topic={topic}") for topic in topics] or [self._folder]:
-            folder.remove()
+    def _stored(self, rows: DataFrame) -> Parcels:
+        if self.relays:
+            senders = F.pmod(F.xxhash64("sender"), F.lit(self.relays))
+            rows = rows.groupBy("topic", "address", senders).applyInArrow(_forwarded, _SCHEMA)
+        return Parcels(rows)
 
 
 def gather(step: Callable[..., pa.Table], schema: str, **inputs: DataFrame | None) -> DataFrame:
@@ -120,37 +139,59 @@ def gather(step: Callable[..., pa.Table], schema: str, **inputs: DataFrame | Non
     return reduce(DataFrame.unionByName, named).groupBy("address").applyInArrow(receive, schema)
 
 
-def split_nulls(numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Nullable numbers as the values and the ``mask`` from which ``pa.array`` restores them."""
-    return numbers.fill_null(0).to_numpy(), np.asarray(numbers.is_null())
+def stow(rows: pa.RecordBatch) -> np.ndarray:
+    """Columns of any types as one array that a parcel can hold."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write(rows)
+    return np.frombuffer(sink.getvalue(), np.uint8)
+
+
+def unstow(stowed: np.ndarray) -> pa.Table:
+    """Undo :func:`stow`."""
+    return pa.ipc.open_stream(pa.py_buffer(stowed)).read_all()
+
+
+def _addressed(parcels: Iterable[Parcel], relays: int) -> Iterator[Parcel]:
+    """Cut parcels until each has one address. Those of relays are negative."""
+    for topic, to, arrays in parcels:
+        if np.isscalar(to):
+            yield Parcel(topic, to, arrays)
+            continue
+        if relays:
+            to = to.astype(np.int64)
+            to, *arrays = _sorted(-1 - (scramble(to) % relays).view(np.int64), to, *arrays)
+        for start, end in pairwise([*run_starts(to), len(to)]):
+            yield Parcel(topic, int(to[start]), [values[start:end] for values in arrays])
+
+
+def _forwarded(rows: pa.Table) -> pa.Table:
+    if rows["address"][0].as_py() >= 0:
+        return rows
+    (to, *arrays), senders = _opened(rows)
+    to, *arrays = _sorted(to, senders, *arrays)
+    onward = _addressed([Parcel(rows["topic"][0].as_py(), to, arrays)], relays=0)
+    return pa.table(_sealed(_RELAYED, onward))
+
+
+def _sorted(keys: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    order = keys.argsort(kind="stable")
+    return [values[order] for values in (keys, *arrays)]
 
 
 def _sealed(sender: int, parcels: Iterable[Parcel]) -> pa.RecordBatch:
-    compressor = zstandard.ZstdCompressor(level=1)
-
-    def packed(values: np.ndarray) -> bytes:
-        # Bytes of the same significance are alike, so each such plane is compressed on its own.
-        planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-        stream = compressor.compressobj(values.nbytes)
-        parts = [values.dtype.str.encode()]
-        for plane in planes:
-            parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        return b"".join([*parts, stream.flush()])
-
-    rows = [(to, sender, list(map(packed, arrays)), topic) for topic, to, arrays in parcels]
+    pack = Packer().pack
+    rows = [(to, sender, list(map(pack, arrays)), topic) for topic, to, arrays in parcels]
     numbers = [("address", pa.int64()), ("sender", pa.int64())]
     kind = pa.struct([*numbers, ("arrays", pa.list_(pa.binary())), ("topic", pa.string())])
     return pa.RecordBatch.from_struct_array(pa.array(rows, kind))
 
 
 def _opened(rows: pa.Table) -> Delivery:
-    decompressor = zstandard.ZstdDecompressor()
-
-    def unpacked(content: bytes) -> np.ndarray:
-        kind = np.dtype(content[:3].decode())
-        planes = np.frombuffer(decompressor.decompress(content[3:]), np.uint8)
-        return np.stack(planes.reshape(kind.itemsize, -1), axis=1).view(kind).ravel()
-
-    parcels = [list(map(unpacked, arrays)) for arrays in rows["arrays"].to_pylist()]
+    unpack, senders = Packer().unpack, rows["sender"].to_numpy()
+    parcels = [list(map(unpack, arrays)) for arrays in rows["arrays"].to_pylist()]
     arrays = [np.concatenate(parts) for parts in zip(*parcels)]
-    return Delivery(arrays, rows["sender"].to_numpy(), [len(first) for first, *_ in parcels])
+    if senders[0] == _RELAYED:
+        senders, *arrays = _sorted(*arrays)
+        return Delivery(arrays, senders)
+    return Delivery(arrays, np.repeat(senders, [len(first) for first, *_ in parcels]))

@@ -12,7 +12,7 @@ sees its parents' probabilities as the last sweep left them. All counts and seat
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.llm.corpus import text_bytes, whole_text
+from featureworks.llm.corpus import whole_text
 from featureworks.llm.gram_index import Documents, Grams, Level, place_of, shard_of
-from featureworks.llm.parcels import Delivery, Parcel, Parcels, deal, gather
+from featureworks.llm.parcels import Delivery, Parcel, Parcels, Post, gather, unstow
 from featureworks.llm.seating import Process
 from featureworks.runtime.scratch import ScratchTable
 
@@ -65,8 +65,7 @@ class PitmanYorScorer:
         """
         held_out = held_out.eqNullSafe(True).alias("held_out")
         texts = docs.select(F.col("doc_id").cast("long"), held_out, whole_text())
-        shards = text_bytes(docs) // self.block_bytes + 1
-        levels = [Level.of_words(texts, self.block_bytes, shards)]
+        levels = [Level.of_words(Post.sized_for(docs, self.block_bytes), texts)]
         unigram_sums, tokens, words = _count_words(levels[0])
         while len(levels) < len(self.processes):
             levels.append(levels[-1].longer())
@@ -98,7 +97,7 @@ class PitmanYorScorer:
             answers = self._predict(levels, seatings, uniform, sweep)
             if sweep >= self.burn_in:
                 earlier = averaged
-                averaged = Parcels.from_step(
+                averaged = levels[-1].post.from_step(
                     partial(_average, self.processes[-1], sweep - self.burn_in),
                     logs=earlier and earlier["logs"],
                     **_state(levels[-1], seatings[-1], answers[-1]),
@@ -117,7 +116,7 @@ class PitmanYorScorer:
         """Draw every level's tables, the longest contexts first. This uses up the ``answers``."""
         seatings, customers = [], {"counts": levels[-1].in_shards["counts"]}
         for depth, answer in reversed(list(enumerate(answers))):
-            seating = Parcels.from_step(
+            seating = levels[depth].post.from_step(
                 partial(_seat, self.processes[depth], (self.seed, sweep, depth, 0)),
                 grams=levels[depth].in_shards["grams"],
                 restaurants=answer and answer["restaurants"],
@@ -138,7 +137,7 @@ class PitmanYorScorer:
         for depth, (process, level, seating) in enumerate(zip(self.processes, levels, seatings)):
             step = partial(_answer, process, probabilities, (self.seed, sweep, depth, 1))
             asked = {"totals": seating["totals"], "orders": seating["orders"]}
-            answers.append(Parcels.from_step(step, **asked, **state))
+            answers.append(level.post.from_step(step, **asked, **state))
             state = _state(level, seating, answers[-1])
             probabilities = partial(_probabilities, process)
         return answers
@@ -157,7 +156,7 @@ def _count_words(words: Level) -> tuple[Parcels, int, int]:
     counts = words.in_shards["counts"]
     per_shard = gather(sizes, "tokens long, words long", counts=counts)
     tokens, distinct = per_shard.agg(F.sum("tokens"), F.sum("words")).first()
-    per_word = Parcels.from_step(values, counts=counts)
+    per_word = words.post.from_step(values, counts=counts)
     sums = words.sum_by_document(per_word["values"])
     per_word.free()
     return sums, tokens or 0, distinct or 0
@@ -199,13 +198,13 @@ def _seat(
 
     totals = by(grams.context_of, customers), by(grams.context_of, tables)
     yield Parcel("seats", shard, [customers, tables])
-    yield from deal("totals", shard_of(grams.contexts), grams.contexts, *totals)
-    yield from deal("orders", shard_of(grams.parents), grams.parents, by(grams.parent_of, tables))
+    yield Parcel("totals", shard_of(grams.contexts), [grams.contexts, *totals])
+    yield Parcel("orders", shard_of(grams.parents), [grams.parents, by(grams.parent_of, tables)])
 
 
 def _answer(
     process: Process,
-    probabilities: partial[np.ndarray],
+    probabilities: Callable[..., np.ndarray],
     seed: tuple[int, ...],
     shard: int,
     totals: Delivery | None = None,
@@ -218,10 +217,10 @@ def _answer(
         customers, tables = (np.bincount(asked, n).astype(np.int64) for n in totals.arrays[1:])
         appetites = process.draw_appetite(tables, np.random.default_rng([*seed, shard]))
         known = (customers, tables, appetites.astype(np.float32))
-        yield from totals.answer("restaurants", *(values[asked] for values in known))
+        yield Parcel("restaurants", totals.senders, [values[asked] for values in known])
     if orders:
         asked = place_of(orders.arrays[0])
-        yield from orders.answer("parents", probabilities(**state).astype(np.float32)[asked])
+        yield Parcel("parents", orders.senders, [probabilities(**state).astype(np.float32)[asked]])
 
 
 def _probabilities(
@@ -247,7 +246,7 @@ def _rows(_: int, documents: Delivery, unigram: Delivery, model: Delivery) -> pa
     documents = Documents(*documents.arrays)
     return pa.table(
         {
-            "doc_id": pa.array(documents.doc_ids, mask=documents.null_ids),
+            "doc_id": unstow(documents.stowed)["doc_id"],
             "held_out": documents.held_out,
             "n_tokens": documents.lengths - 1,
             "n_known": unigram.arrays[0].astype(np.int64),

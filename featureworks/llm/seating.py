@@ -17,6 +17,9 @@ import numpy as np
 # Up to this many customers of a dish, its tables are drawn from their exact distribution.
 EXACT_CUSTOMERS = 256
 
+# The step in a log weight over which derivatives are taken.
+_NUDGE = 0.01
+
 
 class Process(NamedTuple):
     """The parameters that the restaurants of one level share."""
@@ -35,12 +38,14 @@ class Process(NamedTuple):
         tables = np.minimum(customers, 1)
         shared = np.flatnonzero(customers > 1)
         widths = 2 ** np.frexp(customers[shared] - 1)[1].astype(np.int64)
-        log_stirling = self.log_stirling(EXACT_CUSTOMERS)
+        by_tables = self.log_stirling(EXACT_CUSTOMERS).T.astype(np.float32, order="C")
         for width in (1 << bits for bits in range(1, EXACT_CUSTOMERS.bit_length())):
             dishes = shared[widths == width]
-            logs = log_stirling[customers[dishes], 1 : width + 1]
-            logs += np.log(weights[dishes])[:, None] * np.arange(width)
-            tables[dishes] = 1 + (logs + random.gumbel(size=logs.shape)).argmax(axis=1)
+            logs = by_tables[1 : width + 1].take(customers[dishes], axis=1)
+            logs += np.outer(np.arange(width, dtype="f4"), np.log(weights[dishes], dtype="f4"))
+            so_far = np.exp(np.maximum(logs - logs.max(axis=0), -60)).cumsum(axis=0)
+            draws = random.random(len(dishes), "f4") * so_far[-1]
+            tables[dishes] = 1 + (so_far < draws).sum(axis=0)
         crowded = shared[widths > EXACT_CUSTOMERS]
         tables[crowded] = 1 + self._further_tables(customers[crowded], weights[crowded], random)
         return tables
@@ -71,18 +76,28 @@ class Process(NamedTuple):
 
         They are a Poisson number of tables of heavy-tailed sizes, given that all sizes add up to
         the customers. The saddle point of that sum gives their mean and variance, and a binomial
-        with both stands in for them.
+        or negative binomial with both stands in for them.
         """
-        d = self.discount
-        low, high = np.full(len(customers), -80.0), np.full(len(customers), 80.0)
-        for _ in range(50):
-            middle = (low + high) / 2
-            odds = np.exp(middle)
+        nudged = weights * np.exp([[-_NUDGE], [0.0], [_NUDGE]])
+        (_, mean, _), (_, variance, _), (less, same, more) = self._saddle(customers, nudged)
+        # Both are derivatives of the log total weight, to which the saddle's width contributes.
+        mean = np.clip(mean - (more - less) / (2 * _NUDGE), 1e-30, customers - 1)
+        variance = np.maximum(variance - (more - 2 * same + less) / _NUDGE**2, 0)
+
+        excess = variance / mean - 1
+        trials = np.minimum(np.ceil(mean / np.maximum(-excess, 1e-9)), customers - 1)
+        narrow = random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        scale = np.maximum(excess, 1e-9)
+        wide = random.poisson(random.gamma(mean / scale, scale))
+        return np.minimum(np.where(excess > 0, wide, narrow), customers - 1)
+
+    def _saddle(self, customers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The leading terms of the tables' mean and variance, and the saddle's log width."""
+        d, log_odds = self.discount, np.zeros(weights.shape)
+        for step in 40 * 0.5 ** np.arange(52):
+            odds = np.exp(log_odds)
             at_first, at_further = (1 - d) * odds, weights * odds * (1 + odds) ** -d
-            too_many = at_first + at_further > customers - 1
-            low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
+            log_odds += np.where(at_first + at_further > customers - 1, -step, step)
         mean = weights / d * -np.expm1(-d * np.log1p(odds))
         spread = at_first * (1 + odds) + at_further * (1 + at_first)
-        chance = np.clip(at_further**2 / spread / mean, 1e-9, 1)
-        trials = np.minimum(np.ceil(mean / chance), customers - 1).astype(np.int64)
-        return random.binomial(trials, np.minimum(mean / trials, 1))
+        return mean, mean - at_further**2 / spread, np.log(spread) / 2

@@ -13,14 +13,14 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.llm.corpus import row_key, text_bytes, whole_text
-from featureworks.llm.parcels import Delivery, Parcel, Parcels, deal, gather, split_nulls
+from featureworks.llm.corpus import row_key, whole_text
+from featureworks.llm.parcels import Delivery, Parcel, Post, gather, stow, unstow
+from featureworks.llm.ranks import Ranked, sort_order
 from featureworks.llm.words import padded, scramble, split_words, window_hashes
 from featureworks.runtime.arrays import (
     offsets,
@@ -67,11 +67,11 @@ def index_shingles(
     A cell is the leading bits of a shingle's hash, enough of them to leave most shingles alone in
     theirs. Shingles that meet in a cell only cause a comparison more.
     """
-    size = text_bytes(docs)
-    send = partial(_send_cells, width, min(size.bit_length() + 4, 63), size // block_bytes + 1)
+    post = Post.sized_for(docs, block_bytes)
+    cell_bits = min((post.shards * block_bytes).bit_length() + 4, 63)
     texts = docs.select(F.col("doc_id").cast("long"), row_key(), whole_text())
-    sent = Parcels.from_blocks(texts, block_bytes, send)
-    counted = Parcels.from_step(_count_cells, cells=sent["cells"])
+    sent = post.from_blocks(texts, partial(_send_cells, width, cell_bits, post.shards))
+    counted = post.from_step(_count_cells, cells=sent["cells"])
     sent.free("cells")
     members = ScratchTable.of(gather(_members, _MEMBERS, members=sent["members"]))
     known = {"postings": sent["postings"], "frequencies": counted["frequencies"]}
@@ -89,38 +89,34 @@ def _send_cells(
     set_ids, holders = run_sums(hashes, sizes).view(np.int64), owners(sizes)
     groups = holders * GROUPS + (hashes % GROUPS).view(np.int64)
     counts = np.bincount(groups, minlength=len(sizes) * GROUPS).astype(np.int32)
-    described = [*split_nulls(rows["doc_id"]), rows["row_key"].to_numpy(), set_ids, sizes, counts]
-    yield Parcel("members", block, described)
-
-    first_copy = ~pd.Series(set_ids).duplicated().to_numpy()[holders]
+    members = {
+        **{name: rows[name] for name in ("doc_id", "row_key")},
+        "set_id": set_ids,
+        "n_shingles": sizes,
+        "counts": to_binary(counts, np.full(len(sizes), 4 * GROUPS)),
+    }
+    yield Parcel("members", block, [stow(pa.record_batch(members))])
+
+    first_copy = np.isin(holders, np.unique(set_ids, return_index=True)[1], kind="table")
     cells = (hashes[first_copy] >> 64 - cell_bits).view(np.int64)
-    order = cells.argsort()
+    order = sort_order(cells)
     cells, holders = cells[order], holders[first_copy][order].astype(np.int32)
     starts = run_starts(cells)
     cells, uses = cells[starts], np.diff(starts, append=len(cells)).astype(np.int32)
     if len(cells):
         yield Parcel("postings", block, [holders, uses, set_ids, sizes])
-        yield from deal("cells", cells // -(-(2**cell_bits - 1) // shards), cells, uses)
+        yield Parcel("cells", cells // ((2**cell_bits - 1) // shards), [cells, uses])
 
 
 def _count_cells(_: int, cells: Delivery) -> Iterator[Parcel]:
     asked, uses = cells.arrays
-    places = pd.factorize(asked)[0]
+    places = Ranked.of(asked).places
     frequencies = np.bincount(places, uses).astype(np.int64)[places]
-    return cells.answer("frequencies", frequencies, np.where(frequencies > 1, asked, 0))
+    yield Parcel("frequencies", cells.senders, [frequencies, np.where(frequencies > 1, asked, 0)])
 
 
 def _members(_: int, members: Delivery) -> pa.Table:
-    doc_ids, null_ids, row_keys, set_ids, sizes, counts = members.arrays
-    return pa.table(
-        {
-            "doc_id": pa.array(doc_ids, mask=null_ids),
-            "row_key": row_keys,
-            "set_id": set_ids,
-            "n_shingles": sizes,
-            "counts": to_binary(counts, np.full(len(sizes), 4 * GROUPS)),
-        }
-    )
+    return unstow(*members.arrays)
 
 
 def _prefixes(percent: int, _: int, postings: Delivery, frequencies: Delivery) -> pa.Table:

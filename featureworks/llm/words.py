@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -40,8 +41,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every word of every text."""
-        distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.codes]
+        return hash_words(self.vocabulary)[self.codes]
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """For each text, the sum over its words of a value that is given per vocabulary entry."""
@@ -56,8 +56,11 @@ class Words(NamedTuple):
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts with about ``size`` bytes each."""
-    shares = offsets(pc.binary_length(texts).to_numpy() + 1)[:-1] // size
+    """Consecutive, even runs of whole texts with about ``size`` bytes each."""
+    bounds = offsets(pc.binary_length(texts).to_numpy() + 1)
+    # A batch that ends just past a multiple of the size is not worth one more run.
+    runs = math.ceil(bounds[-1] / (1.1 * size))
+    shares = bounds[:-1] * runs // max(bounds[-1], 1)
     return (slice(*bounds) for bounds in pairwise([*run_starts(shares), len(texts)]))
 
 
@@ -77,6 +80,12 @@ def bare_words(texts: pa.Array) -> Words:
     return Words(bare.dictionary, bare.indices.to_numpy()[words.codes], words.lengths)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+
+
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all words as numbers, end to end, and the length of each word."""
     wide = binary_bytes(words)[0].tobytes().decode().encode("utf-32-le")

@@ -6,10 +6,12 @@ from itertools import combinations, pairwise, product
 import numpy as np
 import pytest
 
+from featureworks.llm import jaccard_join, parcels
 from featureworks.llm.components import connected_components
 from featureworks.llm.count_tree import CountTree
 from featureworks.llm.jaccard_join import JaccardJoin
 from featureworks.llm.queries import JACCARD_CLASSES_SQL, jaccard_classes
+from featureworks.llm.tiles import survivors
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.texts import lowered_words, odd_rows, prose
 
@@ -53,12 +55,13 @@ def corpus():
 def test_components_and_link_counts_are_exact(request, documents, width, percent, block):
     if block < 1 << 18:
         request.getfixturevalue("as_if_huge")
+        request.getfixturevalue("monkeypatch").setattr(parcels, "DIRECT_SHARDS", 1)
     rows = corpus()
     found = JaccardJoin(width, percent, 4 * block, block).classes(documents(rows))
     assert_rows(found, compared_by_hand(rows, width, percent)[0])
 
 
-@pytest.mark.parametrize("block", [1 << 18, 2500])
+@pytest.mark.parametrize("block", [2500, 900], ids=["all tiles", "crowded buckets"])
 def test_one_unchanged_document_of_each_component_stays(documents, block):
     rows = corpus()
     groups = set(map(frozenset, compared_by_hand(rows, 5, 80)[1]))
@@ -66,6 +69,19 @@ def test_one_unchanged_document_of_each_component_stays(documents, block):
     assert_rows(JaccardJoin(block_shingles=block).deduplicate(documents(rows)), documents(firsts))
 
 
+def test_a_huge_group_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(tile, percent):
+        seen.add(len(tile))
+        return survivors(tile, percent)
+
+    monkeypatch.setattr(jaccard_join, "survivors", counted)
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"'{prose(0, 60)} ' || id AS text")
+    assert_rows(JaccardJoin(block_shingles=10_000).deduplicate(docs).select("doc_id"), [(0,)])
+    assert seen.value == 2 * 3000
+
+
 def test_the_sample_gives_the_classes_of_the_sql(spark, sample_dir):
     assert_matches_sql(jaccard_classes(spark, sample_dir), JACCARD_CLASSES_SQL, sample_dir)
 

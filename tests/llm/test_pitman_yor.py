@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featureworks.llm import parcels
 from featureworks.llm.pitman_yor import PitmanYorScorer
 from featureworks.llm.seating import Process
 from tests.compare import assert_rows
@@ -106,7 +107,7 @@ def test_a_trigram_model_agrees_with_the_textbook_sampler(documents):
     assert sum(scores[50:]) == pytest.approx(sum(expected[50:]), rel=0.015)
 
 
-def test_odd_rows_get_exact_base_scores_and_retries_and_layout_change_nothing(documents):
+def test_base_scores_are_exact_and_retries_and_relays_change_nothing(documents, monkeypatch):
     rows = [*enumerate(prose(i % 9, 30, "a B c") for i in range(12)), *odd_rows()]
     held_out = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
     tokens = [grams_of(text, 1) for _, text in rows]
@@ -122,6 +123,7 @@ def test_odd_rows_get_exact_base_scores_and_retries_and_layout_change_nothing(do
     found = scorer.score(documents(rows), is_held_out)
     assert_rows(found.drop("score", "perplexity"), expected)
     assert all(-math.inf < row.score < 0 for row in found.collect())
+    monkeypatch.setattr(parcels, "DIRECT_SHARDS", 1)
     elsewhere = failing(documents(rows).select("doc_id", "text").repartition(2), attempts=1)
     assert_rows(scorer.score(elsewhere, is_held_out), found)
 
