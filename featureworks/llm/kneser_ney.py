@@ -12,37 +12,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureworks.llm.corpus import (
-    SampleBound,
-    broadcast_if_few,
-    per_text,
-    record,
-    sliced,
-    whole_text,
-)
-from featureworks.llm.words import (
-    END_MARK,
-    START_MARK,
-    WINDOW_ROTATION,
-    padded,
-    split_words,
-    window_hashes,
-)
+from featureworks.llm.corpus import SampleBound, broadcast_if_few, sliced, whole_text
+from featureworks.llm.gram_weights import marked_tokens, sum_weights
+from featureworks.llm.words import WINDOW_ROTATION
 from featureworks.operators.skew import salted_lookup
-from featureworks.runtime.arrays import owners, positions_within, to_lists
-from featureworks.runtime.limits import BROADCAST_BYTES
-from featureworks.runtime.scratch import ScratchTable, materialize, temporary_table
+from featureworks.runtime.arrays import positions_within
+from featureworks.runtime.scratch import ScratchTable, materialize
 
 # The discounts for counts of 1, 2 and more, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -50,12 +33,6 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Thresholds are exact quantiles of log10 perplexity, rounded up to this many steps per unit.
 _STEPS_PER_DECADE = 1000
 
-# What a frequent n-gram takes in a task's hash table.
-_ENTRY_BYTES = 64
-
-# A key sets one bit of a Bloom filter word for each of these six-bit fields of itself.
-_FILTER_FIELDS = (40, 46, 52, 58)
-
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -74,62 +51,41 @@ class KneserNeyModel:
         words = [f"word_{back}" for back in reversed(range(order))]
         schema = ", ".join(f"{name} long" for name in [*words, "uses"])
         grams = docs.select(whole_text()).mapInArrow(partial(_count_grams, words), schema)
-        with ExitStack() as stack:
-
-            def stored(rows: DataFrame) -> DataFrame:
-                return stack.enter_context(temporary_table(rows))
-
-            # The longest n-grams count their uses, and shorter ones the words seen before them.
-            levels, count = [], F.sum("uses")
-            for first in range(order):
-                totals = count.alias("count"), F.sum("uses").alias("uses")
-                grams, count = stored(grams.groupBy(*words[first:]).agg(*totals)), F.count("*")
-                levels.insert(0, grams.withColumn("discount", _discount(grams)))
-
-            lower, unknown = _unigrams(levels[0])
-            parts = [lower.select("gram", "weight", "uses")]
-            for size, level in enumerate(levels[1:], start=2):
-                keyed = _keyed(level, words[-size:])
-                contexts = stored(_contexts(keyed))
-                lower = stored(_interpolated(keyed, contexts, lower))
-                parts.append(lower.select("gram", "weight", "uses"))
-                parts.append(contexts.select("context", F.log10("backoff"), "uses"))
-            merged = reduce(DataFrame.union, parts).groupBy("gram")
-            weight = F.sum("weight").cast("float").alias("weight")
-            weights = ScratchTable.of(merged.agg(weight, F.max("uses").alias("uses"))).rows
+
+        # The longest n-grams count their uses, and shorter ones the words seen before them.
+        levels, count = [], F.sum("uses")
+        for first in range(order):
+            totals = count.alias("count"), F.sum("uses").alias("uses")
+            levels.insert(0, ScratchTable.of(grams.groupBy(*words[first:]).agg(*totals)))
+            grams, count = levels[0].rows, F.count("*")
+
+        lower, unknown = _unigrams(_discounted(levels[0].rows))
+        parts, needed = [lower.select("gram", "weight", "uses")], levels[:1]
+        for size, level in enumerate(levels[1:], start=2):
+            contexts, interpolated = _interpolate(level, words[-size:], lower)
+            needed += contexts, interpolated
+            lower = interpolated.rows
+            parts.append(lower.select("gram", "weight", "uses"))
+            parts.append(contexts.rows.select("context", F.log10("backoff"), "uses"))
+        merged = reduce(DataFrame.union, parts).groupBy("gram")
+        weight = F.sum("weight").cast("float").alias("weight")
+        weights = ScratchTable.of(merged.agg(weight, F.max("uses").alias("uses"))).rows
+        for table in needed:
+            table.free()
         return cls(order, weights, math.log10(unknown))
 
     def score(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
         """Per document, the ``carried`` columns, ``n_tokens``, ``log10_prob`` and ``perplexity``.
 
-        The most used n-grams, as many as may be broadcast, are looked up where the text is, so no
-        hot key of the model is shuffled. A Bloom filter of bounded size then discards most
-        n-grams that the model lacks, and the rest are joined with the model's shards. Neither
-        size changes a result.
+        A null or empty text is its end mark alone.
         """
-        frequent = F.col("uses") >= _least_frequent_uses(self.weights)
-        head = self.weights.where(frequent).select("gram", "weight").toArrow()
-        rare = self.weights.where(~frequent).select("gram", "weight")
-        nearby = pd.Series(head["weight"].to_numpy(), head["gram"].to_numpy().view(np.uint64))
-        look_up = partial(_look_up, self.order, nearby, _bloom_filter(self.weights))
-        found = per_text(look_up, "n_tokens long, nearby double, grams array<long>")
-        numbered = docs.select(
-            F.struct(*carried).alias("carried"),
-            F.monotonically_increasing_id().alias("row"),
-            found.alias("found"),
+        total = F.col("n_tokens") * self.unknown + F.col("total")
+        return sum_weights(docs, self.weights, self.order, carried).select(
+            "carried.*",
+            "n_tokens",
+            total.alias("log10_prob"),
+            F.pow(10, -total / F.col("n_tokens")).alias("perplexity"),
         )
-        with temporary_table(numbered.select("carried", "row", "found.*")) as texts:
-            asked = texts.select("row", F.explode("grams").alias("gram"))
-            answered = salted_lookup(asked, rare, "gram")
-            sums = answered.groupBy("row").agg(F.sum("weight").alias("far"))
-            total = F.col("n_tokens") * self.unknown + F.col("nearby") + F.zeroifnull("far")
-            scores = texts.join(sums, "row", "left").select(
-                "carried.*",
-                "n_tokens",
-                total.alias("log10_prob"),
-                F.pow(10, -total / F.col("n_tokens")).alias("perplexity"),
-            )
-            return ScratchTable.of(scores).rows
 
 
 @dataclass(frozen=True)
@@ -194,9 +150,9 @@ def discounts(count_of_counts: Sequence[int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discount(grams: DataFrame) -> Column:
+def _discounted(grams: DataFrame) -> DataFrame:
     amounts = discounts(grams.agg(*(F.count_if(F.col("count") == k) for k in (1, 2, 3, 4))).first())
-    return F.lit(list(amounts))[F.least("count", F.lit(3)) - 1]
+    return grams.withColumn("discount", F.lit(list(amounts))[F.least("count", F.lit(3)) - 1])
 
 
 def _unigrams(level: DataFrame) -> tuple[DataFrame, float]:
@@ -221,73 +177,37 @@ def _keyed(level: DataFrame, words: Sequence[str]) -> DataFrame:
     return level.select(*keys, "count", "discount", "uses")
 
 
-def _contexts(keyed: DataFrame) -> DataFrame:
+def _interpolate(
+    level: ScratchTable, words: Sequence[str], lower: DataFrame
+) -> tuple[ScratchTable, ScratchTable]:
+    """Use up a level's counts, and store its contexts' ``backoff`` and its n-grams' ``weight``."""
+    keyed = _keyed(_discounted(level.rows), words)
     backoff = (F.sum("discount") / F.sum("count")).alias("backoff")
     totals = F.sum("count").alias("total"), F.sum("uses").alias("uses")
-    return keyed.groupBy("context").agg(backoff, *totals)
-
+    contexts = ScratchTable.of(keyed.groupBy("context").agg(backoff, *totals))
 
-def _interpolated(keyed: DataFrame, contexts: DataFrame, lower: DataFrame) -> DataFrame:
+    # Each join is stored by itself, so that the files of only one shuffle exist at a time.
     suffixes = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-    with_lower = salted_lookup(keyed, suffixes, "suffix")
-    joined = salted_lookup(with_lower, contexts.drop("uses"), "context")
+    with_lower = ScratchTable.of(salted_lookup(keyed, suffixes, "suffix").drop("suffix"))
+    level.free()
     backed_off = F.col("backoff") * F.col("lower")
     probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-    weight = F.log10(probability / backed_off)
-    return joined.select("gram", probability.alias("probability"), weight.alias("weight"), "uses")
-
-
-def _least_frequent_uses(weights: DataFrame) -> float:
-    """The lowest power of two such that the n-grams with so many uses may be broadcast."""
-    classes = weights.groupBy(F.length(F.bin("uses")) - 1).count().collect()
-    least, room = math.inf, BROADCAST_BYTES.of(weights.sparkSession) // _ENTRY_BYTES
-    for power, grams in sorted(classes, reverse=True):
-        room -= grams
-        if room >= 0:
-            least = 2**power
-    return least
-
-
-def _bloom_filter(weights: DataFrame) -> np.ndarray:
-    """64-bit words with 16 bits or more per n-gram, as far as a quarter broadcast allows."""
-    wanted = min(weights.count() // 2, BROADCAST_BYTES.of(weights.sparkSession) // 32)
-    size = 1 << max(wanted.bit_length() - 1, 0)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {at}) & 63))" for at in _FILTER_FIELDS)
-    word = F.col("gram").bitwiseAND(size - 1).alias("word")
-    filled = weights.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint64)
-
-
-def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the start marks, words and end mark of each text, and how many they are."""
-    words = split_words(pc.ascii_lower(texts))
-    tokens = padded(words.hashes(), words.lengths, [START_MARK] * (order - 1), [END_MARK])
-    return tokens, words.lengths + order
+    interpolated = ScratchTable.of(
+        salted_lookup(with_lower.rows, contexts.rows.drop("uses"), "context").select(
+            "gram",
+            "uses",
+            probability.cast("float").alias("probability"),
+            F.log10(probability / backed_off).cast("float").alias("weight"),
+        )
+    )
+    with_lower.free()
+    return contexts, interpolated
 
 
 def _count_grams(words: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        tokens, lengths = _tokens(batch["text"], len(words))
+        tokens, lengths = marked_tokens(batch["text"], len(words))
         firsts = np.flatnonzero(positions_within(lengths) >= len(words) - 1) - len(words) + 1
         grams = pa.table([tokens[firsts + at].view(np.int64) for at in range(len(words))], words)
         counted = grams.group_by(words, use_threads=False).aggregate([([], "count_all")])
         yield from counted.rename_columns([*words, "uses"]).to_batches()
-
-
-def _look_up(order: int, nearby: pd.Series, bloom: np.ndarray, texts: pa.Array) -> pa.StructArray:
-    """Sum the weights of each text's frequent n-grams, and list those that may be in a shard."""
-    tokens, lengths = _tokens(texts, order)
-    # The n-grams that end at the last start mark are the contexts of the first word.
-    counted = positions_within(lengths) >= order - 2
-    windows = [window_hashes(tokens, size)[counted] for size in range(1, order + 1)]
-    grams, text = np.column_stack(windows).ravel(), np.repeat(owners(lengths)[counted], order)
-    bits = reduce(np.bitwise_or, (np.uint64(1) << (grams >> at & 63) for at in _FILTER_FIELDS))
-    possible = np.flatnonzero(bloom[(grams & len(bloom) - 1).view(np.int64)] & bits == bits)
-    grams, text = grams[possible], text[possible]
-    places = nearby.index.get_indexer(grams)
-    near = places >= 0
-    sums = np.bincount(text[near], nearby.to_numpy()[places[near]], len(texts)).astype(np.float64)
-    far = to_lists(grams[~near].view(np.int64), np.bincount(text[~near], minlength=len(texts)))
-    return record({"n_tokens": lengths - order + 1, "nearby": sums, "grams": far})
