@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from itertools import chain, pairwise
+from functools import partial
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +29,7 @@ Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 _REMEMBERED_CHUNKS = 600_000
 _REMEMBERED_CHUNK_BYTES = 32
 _CHUNKS_PER_CALL = 8192
+_CHUNKS_PER_TEXT = 64
 
 # Whether a character that starts with this byte can be white space, in ASCII or beyond.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -55,8 +57,11 @@ def library_ids(spark: SparkSession, path: Path) -> Callable[[pa.Array], pa.List
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and all(token["special"] for token in settings["added_tokens"])
     )
-    return remembering(spark, definition, _library_encoder, _chunks if by_chunks else _uncut)
+    if by_chunks:
+        return remembering(spark, definition, _chunk_encoder)
+    return remembering(spark, definition, _text_encoder, _uncut)
 
 
 def ids_column(encode: Callable[[pa.Array], pa.ListArray]) -> Column:
@@ -96,14 +101,14 @@ def _recall(chunks: list[bytes], memory: dict[bytes, bytes], encoder: Encoder) -
             memory.popitem()
     packed = list(map(memory.get, chunks))
     unknown = [at for at, ids in enumerate(packed) if ids is None]
-    for first in range(0, len(unknown), _CHUNKS_PER_CALL):
-        places = unknown[first : first + _CHUNKS_PER_CALL]
-        ids, lengths = encoder([chunks[at] for at in places])
-        content = ids.tobytes()
-        for at, (start, end) in zip(places, pairwise((offsets(lengths) * 4).tolist())):
-            packed[at] = content[start:end]
-            if len(chunks[at]) <= _REMEMBERED_CHUNK_BYTES:
-                memory[chunks[at]] = packed[at]
+    for places in batched(unknown, _CHUNKS_PER_CALL):
+        new = [chunks[at] for at in places]
+        ids, lengths = encoder(new)
+        encoded = to_binary(ids, 4 * lengths).to_numpy(zero_copy_only=False)
+        for at, chunk, content in zip(places, new, encoded):
+            packed[at] = content
+            if len(chunk) <= _REMEMBERED_CHUNK_BYTES:
+                memory[chunk] = content
     return packed
 
 
@@ -128,17 +133,43 @@ def _uncut(texts: pa.Array) -> Words:
     return Words(texts.cast(pa.binary()), np.arange(len(texts)), np.ones(len(texts), np.int64))
 
 
-def _library_encoder(definition: bytes) -> Encoder:
+def _tokenizer(definition: bytes) -> Tokenizer:
     # Spark runs one task per core, so the library must not start threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    found = tokenizer.encode_batch_fast(list(map(bytes.decode, texts)), add_special_tokens=False)
+    ids = [encoding.ids for encoding in found]
+    return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+
+def _text_encoder(definition: bytes) -> Encoder:
+    return partial(_encode_texts, _tokenizer(definition))
+
+
+def _chunk_encoder(definition: bytes) -> Encoder:
+    """The library takes long to start on a text, so chunks are joined where they could be cut.
+
+    A byte-level token has one character per byte, which tells where each chunk's tokens end.
+    """
+    tokenizer = _tokenizer(definition)
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
 
     def encode(chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [chunk.decode() for chunk in chunks]
-        ids = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+        content, bounds = b"".join(chunks), offsets(np.fromiter(map(len, chunks), np.int64))
+        data, starts = np.frombuffer(content + b" ", np.uint8), bounds[:-1]
+        joins = (data[starts] == ord(" ")) & ~_MAY_BE_SPACE[data[starts + 1]]
+        joins &= np.diff(bounds) > 1
+        joins[::_CHUNKS_PER_TEXT] = False
+        texts = [content[start:end] for start, end in pairwise([*starts[~joins], len(content)])]
+        ids, _ = _encode_texts(tokenizer, texts)
+        return ids, np.diff(offsets(token_bytes[ids]).searchsorted(bounds))
 
     return encode
