@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm.words import SLICE_BYTES, slices
@@ -16,6 +16,17 @@ from featureworks.runtime.session import small_table
 # A generous size for a row of a few numbers in a broadcast hash table.
 NARROW_ROW_BYTES = 128
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few slices at a time, unless it has its own limit.
+
+    Spark's default is 64 MB, of which the executor and its worker each hold several copies.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(4 * SLICE_BYTES))
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, empty where it is null."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm.byte_pairs import BytePairCodec
-from featureworks.llm.corpus import in_fold
+from featureworks.llm.corpus import in_fold, limit_arrow_batches
 from featureworks.llm.decontamination import SpacedSeeds
 from featureworks.llm.jaccard_join import JaccardJoin
 from featureworks.llm.kneser_ney import PerplexityFilter
@@ -33,7 +33,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels outside a held-out fifth."""
-    docs, held_out = table(spark, data_dir, "documents"), in_fold(0, 5)
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
     model = ToxicityClassifier().fit(docs, table(spark, data_dir, "labels").where(~held_out))
     scored = model.transform(spread(docs))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -42,14 +42,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     encode = library_ids(spark, tokenizer_file(ENGLISH_TOKENIZER))
-    docs = table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     stored = TokenFiles.write(docs, scratch_path(spark, "tokens"), encode).documents(packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule statistics, and whether the rules and the isolation forest keep it."""
-    docs = spread(table(spark, data_dir, "documents"))
+    docs = spread(_documents(spark, data_dir))
     judged = QualityRules().apply(docs, table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
@@ -86,13 +86,13 @@ FROM lined LEFT JOIN repeats USING (row)
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a trigram model of trusted text, and whether it is kept."""
-    docs = spread(table(spark, data_dir, "documents"))
+    docs = spread(_documents(spark, data_dir))
     return PerplexityFilter().apply(docs, table(spark, data_dir, "labels"))
 
 
 def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main language and its share, learned outside a held-out quarter."""
-    docs, held_out = spread(table(spark, data_dir, "documents")), in_fold(2, 4)
+    docs, held_out = spread(_documents(spark, data_dir)), in_fold(2, 4)
     found = LanguageModel.fit(docs.where(~held_out)).transform(docs)
     languages = F.array_join("languages.lang", ",").alias("languages")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", languages)
@@ -100,12 +100,12 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitman_yor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-probability under a model learned outside a held-out seventh."""
-    return PitmanYorScorer().score(spread(table(spark, data_dir, "documents")), in_fold(2, 7))
+    return PitmanYorScorer().score(spread(_documents(spark, data_dir)), in_fold(2, 7))
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component and links, at 85% similarity of four-word shingles."""
-    return JaccardJoin(width=4, percent=85).classes(spread(table(spark, data_dir, "documents")))
+    return JaccardJoin(width=4, percent=85).classes(spread(_documents(spark, data_dir)))
 
 
 JACCARD_CLASSES_SQL = r"""
@@ -145,7 +145,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data: counts and a digest of the certain spans, and all spans."""
-    docs = table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     found = PiiDetector().fit(made_up_examples(docs)).find(spread(docs))
 
     def certain(kind: str) -> Column:
@@ -167,9 +167,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     codec = BytePairCodec(tokenizer_file(MULTILINGUAL_RANKS))
-    return codec.encode(spread(table(spark, data_dir, "documents"))).select(
+    return codec.round_trip(spread(_documents(spark, data_dir))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
+    return table(spark, data_dir, "documents")
