@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm.byte_pairs import BytePairCodec
-from featureworks.llm.corpus import whole_text
+from featureworks.llm.corpus import limit_arrow_batches, whole_text
 from featureworks.llm.decontamination import SpacedSeeds
 from featureworks.llm.jaccard_join import JaccardJoin
 from featureworks.llm.pii import PiiDetector
@@ -26,12 +26,14 @@ from featureworks.runtime.scratch import ScratchTable
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier trained on the folder's ``labels`` finds clean."""
+    limit_arrow_batches(spark)
     labelled = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
     return ToxicityClassifier().fit(*labelled).keep_clean(spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that five-word shingles link at 80% similarity."""
+    limit_arrow_batches(spark)
     return JaccardJoin(width=5, percent=80).deduplicate(docs)
 
 
@@ -41,13 +43,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with marks in place of personal data and ``n_chars`` counted anew."""
-    redacted = PiiDetector().fit(made_up_examples(docs)).redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document, with marks in place of personal data and ``n_chars`` adjusted."""
+    limit_arrow_batches(spark)
+    model, length = PiiDetector().fit(made_up_examples(docs)), F.zeroifnull(F.length("text"))
+    redacted = model.redact(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document ``doc_id``, ``n_tokens``, ``ids``, and whether they decode to its text again."""
+    limit_arrow_batches(spark)
     codec = BytePairCodec(tokenizer_file(MULTILINGUAL_RANKS))
     texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("checksum"))
     return codec.round_trip(texts).select(
