@@ -9,7 +9,7 @@ three leaves, and a piece of n bytes takes O(n log n) however long it is.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from featureworks.llm.corpus import per_text, record, with_fields
 from featureworks.llm.tokenization import ids_column, remembering
@@ -83,14 +84,12 @@ class PairMerger:
 
     def __init__(self, definition: bytes):
         self._ranks = ranks = _parse_ranks(definition)
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._merges = _Merges(ranks)
 
     def __call__(self, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings, end to end, and how many each string has."""
-        split = [self._split(text.decode()) for text in strings]
-        pieces = [piece.encode() for piece in chain.from_iterable(split)]
+        pieces = [piece.encode() for piece in _pieces([text.decode() for text in strings])]
         sizes = np.fromiter(map(len, pieces), np.int64)
         starts = offsets(sizes)[:-1]
         single_bytes = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
@@ -192,6 +191,24 @@ class _PairTrees:
                     node, least = node >> 1, min(least, tree[node ^ 1])
 
 
+def _pieces(texts: list[str]) -> Iterator[str]:
+    """The matches of the split pattern in all texts, by the tokenizer libraries' Unicode tables.
+
+    The ``regex`` module is faster, but may follow another version of Unicode. It is used when both
+    agree on which of the characters at hand are letters and numbers.
+    """
+    characters = "".join(set("".join(texts)))
+    kinds = (r"\p{L}+", r"\p{N}+")
+    agree = all(regex.findall(kind, characters) == _matcher(kind)(characters) for kind in kinds)
+    split = regex.compile(SPLIT_PATTERN).findall if agree else _matcher(SPLIT_PATTERN)
+    return chain.from_iterable(map(split, texts))
+
+
+def _matcher(pattern: str) -> Callable[[str], list[str]]:
+    matches = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    return lambda text: [match for match, _ in matches.pre_tokenize_str(text)]
+
+
 def _spelt(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
     """The last of ``tokens`` is null, and stands for every unknown id."""
     unknown = len(tokens) - 1

@@ -2,9 +2,12 @@
 
 import base64
 import random
+import sys
+from unicodedata import category
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,7 +37,7 @@ def merger(path):
 
 
 @settings(deadline=None)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aab .\n'sé1"))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])) | st.text("aab .\n'sé1"))
 @pytest.mark.parametrize("copies", [1, 30], ids=["one by one", "in lockstep"])
 def test_both_trees_merge_as_the_library_does(merger, library, copies, text):
     ids, lengths = merger([text.encode()] * copies)
@@ -42,6 +45,14 @@ def test_both_trees_merge_as_the_library_does(merger, library, copies, text):
     assert ids.tolist() == expected * copies and (lengths == len(expected)).all()
 
 
+def test_the_newest_letters_and_numbers_split_as_in_the_library(merger, library):
+    unassigned = (chr(point) for point in range(sys.maxunicode) if category(chr(point)) == "Cn")
+    newest = regex.findall(r"[\p{L}\p{N}]", "".join(unassigned))
+    texts = [f"a{character}'s 1{character}'ll" for character in newest]
+    ids, _ = merger([text.encode() for text in texts])
+    assert ids.tolist() == [token for text in texts for token in library.encode_ordinary(text)]
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     tokens = [*(bytes([byte]) for byte in range(256)), b"aa"]
     lines = (b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
