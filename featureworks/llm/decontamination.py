@@ -20,7 +20,7 @@ from featureworks.runtime.scratch import ScratchTable, materialize, temporary_ta
 # Words are runs of letters and digits in lower case, so punctuation and spacing never matter.
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
-# The copies of a benchmark too large to broadcast, over which a frequent seed is spread.
+# The copies of a benchmark too large to broadcast, over which a frequent seed or item is spread.
 _SALTS = 16
 
 
@@ -88,25 +88,22 @@ class SpacedSeeds:
         ):
             hit = match_keys(docs, _text_key(), alignments.select("text_key"), "semi")
             texts = hit.select(_text_key(), _words()).dropDuplicates(["text_key"])
-            aligned = (
+            passages = (
                 alignments.join(texts, "text_key")
                 .withColumn("in_text", F.slice("words", F.col("doc_start") + 1, "length"))
                 .drop("words")
-                .join(items, "item_key")
-                .withColumn("in_item", F.slice("words", F.col("item_start") + 1, "length"))
             )
-            return ScratchTable.of(self._verified(aligned)).rows
+            item_bytes = NARROW_ROW_BYTES + 8 * F.size("words").cast("long")
+            aligned = _join_benchmark(passages, items, "item_key", item_bytes, F.col("text_key"))
+            in_item = F.slice("words", F.col("item_start") + 1, "length")
+            return ScratchTable.of(self._verified(aligned.withColumn("in_item", in_item))).rows
 
     def _alignments(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """The distinct ways in which seeds lay an item over a text, as far as both have words."""
         wanted = self._seeds(items, "item_key").toDF("item_key", "item_size", "item_at", "seed")
         offered = self._seeds(docs.select(_text_key(), _words()), "text_key")
-        if wanted.count() * NARROW_ROW_BYTES <= BROADCAST_BYTES.of(docs.sparkSession):
-            hits = offered.join(F.broadcast(wanted), "seed")
-        else:
-            copies = wanted.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-            salted = offered.withColumn("salt", F.spark_partition_id() % _SALTS)
-            hits = salted.join(copies, ["seed", "salt"])
+        seed_bytes = F.lit(NARROW_ROW_BYTES)
+        hits = _join_benchmark(offered, wanted, "seed", seed_bytes, F.spark_partition_id())
         before = F.least("at", "item_at")
         onward = F.least(F.col("size") - F.col("at"), F.col("item_size") - F.col("item_at"))
         return hits.select(
@@ -159,6 +156,18 @@ class SpacedSeeds:
         )
 
 
+def _join_benchmark(
+    rows: DataFrame, table: DataFrame, key: str, row_bytes: Column, spread_by: Column
+) -> DataFrame:
+    """Join a table made of the benchmark, without sending all ``rows`` of one key to one task."""
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    if size <= BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.join(F.broadcast(table), key)
+    copies = table.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    salted = rows.withColumn("salt", F.pmod(spread_by, F.lit(_SALTS)))
+    return salted.join(copies, [key, "salt"]).drop("salt")
+
+
 def _ones(mask: str) -> list[int]:
     return [offset for offset, digit in enumerate(mask) if digit == "1"]
 
