@@ -4,7 +4,8 @@
 2. Points meet in buckets through their rarest shingles (:mod:`~featureworks.llm.shingles`). A
    bucket is named after its anchor, the least set that has such a shingle, so the many shingles
    that two near copies share lead to one bucket.
-3. A large bucket is cut into blocks, and each pair of blocks is a tile of bounded size.
+3. A large bucket is cut into blocks, and each pair of blocks is a tile of bounded size. Close
+   copies that are provably all linked (:mod:`~featureworks.llm.cliques`) are counted instead.
 4. In a tile, R-trees of count vectors (:mod:`~featureworks.llm.count_tree`) rule out pairs. Only
    the points that still have a partner get their shingles.
 5. The surviving pairs are verified. A tile gives one row per linked point, never the pairs.
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featureworks.llm.cliques import clique_links
 from featureworks.llm.components import connected_components
 from featureworks.llm.corpus import match_keys, per_text, row_key
 from featureworks.llm.shingles import index_shingles, shingle_sets
@@ -43,6 +45,9 @@ _SET_WEIGHT = 256
 # Up to this many blocks of a bucket, all their tiles cost less than a first pass to avoid some.
 _FEW_BLOCKS = 8
 
+# That first pass. Given the documents and the crowded entries, it has one row of links per set.
+_Shortcut = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -67,17 +72,18 @@ class JaccardJoin:
 
         The component is the least ``doc_id`` that links lead to, its own included, and null if all
         of them are null. ``n_links`` counts the other rows that it is linked with directly.
+        A huge group of copies takes linear time as far as they are close to one common text.
         """
         component = F.col("first.doc_id").alias("component_id")
-        classified = self._classified(docs, self._all_links)
+        classified = self._classified(docs, self._cliques)
         return classified.select("doc_id", "n_shingles", component, "n_links")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One unchanged document of each component: that with the least ``doc_id``, nulls last.
 
-        This needs no link counts, so a huge group of close copies takes only linear time.
+        This needs no link counts, so any huge group that is well connected takes only linear time.
         """
-        linked = self._classified(docs, self._connecting_links).where("n_links > 0")
+        linked = self._classified(docs, self._early_components).where("n_links > 0")
         stays = (F.col("row_key") == F.col("first.row_key")).alias("stays")
         verdicts = ScratchTable.of(linked.groupBy("row_key", stays).count()).rows
         others = match_keys(docs, row_key(), _keys(verdicts, "NOT stays OR count > 1"), "anti")
@@ -87,9 +93,7 @@ class JaccardJoin:
         once = match_keys(docs, row_key(), repeated, "semi").dropDuplicates(["doc_id", "text"])
         return others.union(once)
 
-    def _classified(
-        self, docs: DataFrame, find_links: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
+    def _classified(self, docs: DataFrame, shortcut: _Shortcut) -> DataFrame:
         """Every document's row of the index, with ``n_links`` and its component's ``first`` row."""
         members, prefixes = index_shingles(docs, self.width, self.percent, self.block_bytes)
         same = (F.min(name).alias(name) for name in ("row_key", "n_shingles", "counts"))
@@ -97,7 +101,7 @@ class JaccardJoin:
         with temporary_table(sets.join(_anchors(prefixes.rows), "set_id")) as points:
             prefixes.free()
             entries = points.withColumn("anchor", F.explode("anchors")).drop("anchors")
-            links = find_links(docs, entries)
+            links = self._all_links(docs, entries.withColumn("circle", F.col("set_id")), shortcut)
 
         first = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row_key")
         filled = members.where("n_shingles > 0")
@@ -115,33 +119,49 @@ class JaccardJoin:
         alone = {"first": F.coalesce("first", first), "n_links": F.zeroifnull("n_links")}
         return salted_lookup(members, by_set, "set_id").withColumns(alone)
 
-    def _all_links(self, docs: DataFrame, entries: DataFrame) -> DataFrame:
-        return self._links(docs, self._tiles(entries.withColumn("settled", F.lit(False))))
-
-    def _connecting_links(self, docs: DataFrame, entries: DataFrame) -> DataFrame:
-        """Enough links to connect all that :meth:`_all_links` connects.
+    def _all_links(self, docs: DataFrame, entries: DataFrame, shortcut: _Shortcut) -> DataFrame:
+        """The links that ``shortcut`` finds in crowded buckets, and those of all other pairs.
 
-        A crowded bucket is first dealt into blocks in two ways, and only compared within them.
-        That connects most of a group of copies, whose sets then need not meet each other again.
+        The sets that the shortcut gives one root form a circle, and never meet each other again.
         """
         sized = entries.groupBy("anchor").agg(self._blocks(F.lit(True)).alias("blocks"))
         crowded = broadcast_if_small(sized.where(F.col("blocks") > _FEW_BLOCKS))
         if crowded.isEmpty():
-            return self._all_links(docs, entries)
-        block = 2 * F.pmod(F.xxhash64("set_id", "way"), "blocks") + F.col("way")
-        dealt = entries.join(crowded, "anchor").withColumn("way", F.explode(F.lit([0, 1])))
-        early = self._links(docs, dealt.withColumns({"low": block, "high": block}))
+            return self._links(docs, self._tiles(entries.withColumn("settled", F.lit(False))))
+        early = shortcut(docs, entries.join(crowded, "anchor"))
 
-        roots = connected_components(early.select("set_id", "root")).toDF("set_id", "root")
-        rooted = entries.join(roots, "set_id", "left")
+        rooted = entries.join(early.select("set_id", "root"), "set_id", "left")
         sizes = rooted.join(crowded, "anchor").groupBy("anchor", "root").count().dropna()
         largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root")).alias("largest"))
-        marked = rooted.join(broadcast_if_small(largest), "anchor", "left").select(
-            *entries.columns,
-            F.coalesce("root", "set_id").eqNullSafe(F.col("largest.root")).alias("settled"),
+        settled = F.col("circle").eqNullSafe(F.col("largest.root")).alias("settled")
+        marked = (
+            rooted.withColumn("circle", F.coalesce("root", "set_id"))
+            .join(broadcast_if_small(largest), "anchor", "left")
+            .select(*entries.columns, settled)
         )
         return early.union(self._links(docs, self._tiles(marked)))
 
+    def _cliques(self, docs: DataFrame, crowd: DataFrame) -> DataFrame:
+        """Circles whose sets are all linked with each other, sought in each set's largest bucket."""
+        group = F.max_by("anchor", F.struct("blocks", "anchor")).alias("group")
+        with (
+            temporary_table(crowd.groupBy("set_id", "row_key", "copies").agg(group)) as grouped,
+            temporary_table(grouped.join(self._shingles(docs, grouped), "row_key")) as sets,
+        ):
+            return clique_links(sets, self.percent)
+
+    def _early_components(self, docs: DataFrame, crowd: DataFrame) -> DataFrame:
+        """Circles whose sets are connected. ``linked`` only tells that a set has some link.
+
+        Each bucket is dealt into blocks in two ways, and only compared within them. That connects
+        most of a group of copies.
+        """
+        block = 2 * F.pmod(F.xxhash64("set_id", "way"), "blocks") + F.col("way")
+        dealt = crowd.withColumn("way", F.explode(F.lit([0, 1])))
+        links = self._links(docs, dealt.withColumns({"low": block, "high": block}))
+        roots = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
+        return roots.union(roots.select("root", "root").distinct()).withColumn("linked", F.lit(1))
+
     def _blocks(self, chosen: Column) -> Column:
         """As an aggregate, the number of blocks that the chosen entries fill."""
         weight = F.sum(F.when(chosen, F.col("n_shingles") + _SET_WEIGHT))
@@ -177,15 +197,19 @@ class JaccardJoin:
             return by_tile.applyInArrow(lambda tile: step(tile, percent), schema)
 
         with temporary_table(per_tile(tiles, survivors, tiles.schema)) as hopeful:
-            needed = match_keys(docs, row_key(), hopeful.select("row_key"), "semi")
-            shingles = per_text(partial(_shingle_lists, self.width), "array<long>")
-            sets = needed.select(row_key(), shingles.alias("shingles")).dropDuplicates(["row_key"])
+            sets = self._shingles(docs, hopeful)
             buckets = hopeful.groupBy("row_key").agg(F.collect_set("anchor").alias("earlier"))
             earlier = F.filter("earlier", lambda anchor: anchor < F.col("anchor"))
             filled = hopeful.join(buckets, "row_key").join(sets, "row_key")
             links = per_tile(filled.withColumn("earlier", earlier), verified, _LINKS)
             return ScratchTable.of(links).rows
 
+    def _shingles(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The ``shingles`` of each ``row_key`` in the stored table ``wanted``."""
+        needed = match_keys(docs, row_key(), wanted.select("row_key"), "semi")
+        shingles = per_text(partial(_shingle_lists, self.width), "array<long>")
+        return needed.select(row_key(), shingles.alias("shingles")).dropDuplicates(["row_key"])
+
 
 def _shingle_lists(width: int, texts: pa.Array) -> pa.ListArray:
     hashes, sizes = shingle_sets(texts, width)

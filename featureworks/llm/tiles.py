@@ -2,8 +2,8 @@
 
 A tile is the blocks ``low`` and ``high`` of one bucket, which may be the same block. Each row is a
 set with its ``set_id``, ``n_shingles``, ``copies`` and count vector ``counts``, and whether it is
-``in_low``. A pair is verified in the first bucket that has both sets, and in one tile of it, so
-every link is found exactly once.
+``in_low``. Pairs within one ``circle`` are accounted for already. Any other pair is verified in the
+first bucket that has both sets, and in one tile of it, so every link is found exactly once.
 """
 
 from __future__ import annotations
@@ -51,18 +51,20 @@ def verified(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _candidates(tile: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that pass the trees."""
+    """The pairs of rows from different circles that pass the trees."""
+    circles = tile["circle"].to_numpy()
     points = binary_bytes(tile["counts"].combine_chunks())[0].view(np.int32).reshape(-1, GROUPS)
     if tile["low"][0] == tile["high"][0]:
         lefts = rights = np.arange(len(tile))
     else:
         in_low = tile["in_low"].to_numpy()
         lefts, rights = np.flatnonzero(in_low), np.flatnonzero(~in_low)
-    if not (len(lefts) and len(rights)):
+    if not (len(lefts) and len(rights)) or (circles == circles[0]).all():
         return
     tree = CountTree(points[lefts])
     for a, b in tree.pairs(tree if rights is lefts else CountTree(points[rights]), percent):
-        yield lefts[a], rights[b]
+        apart = circles[lefts[a]] != circles[rights[b]]
+        yield lefts[a[apart]], rights[b[apart]]
 
 
 class _BitSets:

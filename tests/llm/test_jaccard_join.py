@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from featureworks.llm import jaccard_join, parcels
+from featureworks.llm.cliques import clique_links
 from featureworks.llm.components import connected_components
 from featureworks.llm.count_tree import CountTree
 from featureworks.llm.jaccard_join import JaccardJoin
@@ -69,7 +70,9 @@ def test_one_unchanged_document_of_each_component_stays(documents, block):
     assert_rows(JaccardJoin(block_shingles=block).deduplicate(documents(rows)), documents(firsts))
 
 
-def test_a_huge_group_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the rows of all tiles."""
     seen = spark.sparkContext.accumulator(0)
 
     def counted(tile, percent):
@@ -77,9 +80,47 @@ def test_a_huge_group_of_close_copies_is_not_compared_pair_by_pair(spark, monkey
         return survivors(tile, percent)
 
     monkeypatch.setattr(jaccard_join, "survivors", counted)
-    docs = spark.range(3000).selectExpr("id AS doc_id", f"'{prose(0, 60)} ' || id AS text")
-    assert_rows(JaccardJoin(block_shingles=10_000).deduplicate(docs).select("doc_id"), [(0,)])
-    assert seen.value == 2 * 3000
+    return seen
+
+
+@pytest.fixture
+def close_copies(spark):
+    return spark.range(3000).selectExpr("id AS doc_id", f"'{prose(0, 60)} ' || id AS text")
+
+
+def test_a_huge_group_of_close_copies_is_not_compared_pair_by_pair(close_copies, compared):
+    kept = JaccardJoin(block_shingles=10_000).deduplicate(close_copies)
+    assert_rows(kept.select("doc_id"), [(0,)])
+    assert compared.value == 2 * 3000
+
+
+def test_the_links_of_close_copies_are_counted_without_any_comparison(close_copies, compared):
+    found = JaccardJoin(block_shingles=10_000).classes(close_copies)
+    assert_rows(found.select("component_id", "n_links"), [(0, 2999)] * 3000)
+    assert compared.value == 0
+
+
+def test_link_counts_are_exact_in_and_around_cliques(documents, as_if_huge):
+    draw, texts = random.Random(2), []
+    for family, edits in product(range(2), [0, 1, 1, 1, 1, 2, 3, 5] * 8):
+        words = prose(family, 130).split()
+        for _ in range(edits):
+            words[draw.randrange(len(words))] = draw.choice(["", "one", "two more"])
+        texts += [" ".join(words)] * draw.randint(1, 2)
+    rows = [*enumerate(texts), *odd_rows()]
+    found = JaccardJoin(4, 85, block_shingles=1500).classes(documents(rows))
+    assert_rows(found, compared_by_hand(rows, 4, 85)[0])
+
+
+def test_a_clique_ends_at_half_the_allowed_difference(make):
+    centre = list(range(40))
+    near = [centre, centre[4:], centre[:-4], [*centre, *range(50, 55)]]
+    far = [centre[5:], [*centre, *range(60, 66)]]
+    sets = [(at, 0, at + 1, shingles) for at, shingles in enumerate(near + far)]
+    without_centre = [(10, 1, 1, [1]), (11, 1, 1, [2])]
+    schema = "set_id long, group long, copies long, shingles array<long>"
+    found = clique_links(make(schema, *sets, *without_centre), 80)
+    assert_rows(found, [(0, 0, 9), (1, 0, 8), (2, 0, 7), (3, 0, 6)])
 
 
 def test_the_sample_gives_the_classes_of_the_sql(spark, sample_dir):
