@@ -28,6 +28,16 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(4 * SLICE_BYTES))
 
 
+def release_memory() -> None:
+    """Inside a task, give freed memory back to the system.
+
+    Spark reuses its Python workers. Arrow and NumPy allocate from different heaps, and each would
+    otherwise keep the most that any earlier step has needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, empty where it is null."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
@@ -55,7 +65,9 @@ def per_text(
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            release_memory()
             yield from (compute(texts[part]) for part in slices(texts, slice_bytes))
+        release_memory()
 
     # Spark would evaluate a deterministic function again for every filter on its result.
     return F.arrow_udf(over_slices, returns).asNondeterministic()(whole_text())
