@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.llm.words import SLICE_BYTES, slices
-from featureworks.runtime.limits import BROADCAST_BYTES
+from featureworks.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS
+from featureworks.runtime.scratch import materialize
 from featureworks.runtime.session import small_table
 
 # A generous size for a row of a few numbers in a broadcast hash table.
@@ -93,8 +94,24 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Count a stored narrow table, and mark it for broadcast if it is within the limit."""
-    fits = stored.count() * NARROW_ROW_BYTES <= BROADCAST_BYTES.of(stored.sparkSession)
-    return F.broadcast(stored) if fits else stored
+    return F.broadcast(stored) if _few(stored) else stored
+
+
+def balanced_join(rows: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a stored narrow table in plain SQL, however many ``rows`` are copies with one ``key``.
+
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A small table is broadcast. Otherwise
+    ``rows`` are counted first, and those of a hot key are spread over as many tasks as they fill.
+    """
+    if _few(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    salt = _unused_name(*rows.columns, *stored.columns)
+    tasks = F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession)).alias(salt)
+    hot = broadcast_if_few(materialize(rows.groupBy(key).agg(tasks).where(F.col(salt) > 1)))
+    ways = F.coalesce(salt, F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn(salt, F.spark_partition_id() % ways + 1)
+    copies = stored.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(1), ways)))
+    return salted.join(copies, [key, salt], how).drop(salt)
 
 
 def match_keys(docs: DataFrame, key: Column, stored_keys: DataFrame, how: str) -> DataFrame:
@@ -102,9 +119,16 @@ def match_keys(docs: DataFrame, key: Column, stored_keys: DataFrame, how: str) -
 
     While the keys are few enough to broadcast, no text is shuffled.
     """
-    name = "_" * max(map(len, docs.columns)) + "key"
-    keys = broadcast_if_few(stored_keys.toDF(name))
-    return docs.withColumn(name, key).join(keys, name, how).drop(name)
+    name = _unused_name(*docs.columns)
+    return balanced_join(docs.withColumn(name, key), stored_keys.toDF(name), name, how).drop(name)
+
+
+def _few(stored: DataFrame) -> bool:
+    return stored.count() * NARROW_ROW_BYTES <= BROADCAST_BYTES.of(stored.sparkSession)
+
+
+def _unused_name(*names: str) -> str:
+    return "_" * max(map(len, names)) + "key"
 
 
 @dataclass(frozen=True)

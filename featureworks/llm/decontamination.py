@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.llm.corpus import NARROW_ROW_BYTES, broadcast_if_few, match_keys, whole_text
+from featureworks.llm.corpus import NARROW_ROW_BYTES, balanced_join, match_keys, whole_text
 from featureworks.runtime.limits import BROADCAST_BYTES
 from featureworks.runtime.scratch import ScratchTable, materialize, temporary_table
 
@@ -57,8 +57,8 @@ class SpacedSeeds:
         ``doc_start`` and ``item_start`` are word positions from 0. ``n_words`` reaches from the
         first overlapping window to the end of the last, and ``n_changed`` of these words differ.
         """
-        found = broadcast_if_few(self._overlaps_by_text(docs, benchmark))
-        return docs.select("doc_id", _text_key()).join(found, "text_key").drop("text_key")
+        keyed, found = docs.select("doc_id", _text_key()), self._overlaps_by_text(docs, benchmark)
+        return balanced_join(keyed, found, "text_key", "inner").drop("text_key")
 
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per document: ``contaminated``, ``n_items``, and of the longest overlap ``n_words``.
@@ -68,8 +68,7 @@ class SpacedSeeds:
         items, longest = F.count_distinct(F.struct("item_id")), F.max("n_words")
         found = self._overlaps_by_text(docs, benchmark).groupBy("text_key")
         found = materialize(found.agg(items.alias("n_items"), longest.alias("n_words")))
-        keyed = docs.select("doc_id", _text_key())
-        joined = keyed.join(broadcast_if_few(found), "text_key", "left")
+        joined = balanced_join(docs.select("doc_id", _text_key()), found, "text_key", "left")
         counts = (F.zeroifnull(name).cast("long").alias(name) for name in ("n_items", "n_words"))
         return joined.select("doc_id", F.isnotnull("n_items").alias("contaminated"), *counts)
 

@@ -142,7 +142,7 @@ class JaccardJoin:
         return early.union(self._links(docs, self._tiles(marked)))
 
     def _cliques(self, docs: DataFrame, crowd: DataFrame) -> DataFrame:
-        """Circles whose sets are all linked with each other, sought in each set's largest bucket."""
+        """Circles in which every pair is linked, sought in each set's largest bucket."""
         group = F.max_by("anchor", F.struct("blocks", "anchor")).alias("group")
         with (
             temporary_table(crowd.groupBy("set_id", "row_key", "copies").agg(group)) as grouped,
