@@ -15,8 +15,9 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
 
     def last_id() -> int:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
-        count = history.executionsCount()
-        return history.executionsList(count - 1, 1).head().executionId() if count else -1
+        # One call, because Spark may evict old executions between two.
+        newest = history.executionsList().lastOption()
+        return newest.get().executionId() if newest.isDefined() else -1
 
     plans, before = [], last_id()
     yield plans
