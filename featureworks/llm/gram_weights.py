@@ -3,6 +3,9 @@
 Two filters of bounded size keep the shuffle small, and neither changes a result. The most used
 n-grams are looked up where the text is, and a Bloom filter discards most of those that the table
 lacks. Each block of documents asks the shards once for each n-gram that is left.
+
+A large table is joined in several passes over the documents, each for one range of the hashes. Both
+filters then serve that range alone, and only its part of the shuffle is on disk.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.llm.corpus import whole_text
+from featureworks.llm.corpus import balanced_join, whole_text
 from featureworks.llm.parcels import Delivery, Parcel, Post, gather, stow, unstow
 from featureworks.llm.ranks import Ranked
 from featureworks.llm.words import END_MARK, START_MARK, padded, split_words, window_hashes
@@ -32,8 +36,12 @@ _BLOCK_BYTES = 4 << 20
 # There is a shard for so many weights, and one for so many blocks, which ask for little each.
 _SHARD_WEIGHTS, _SHARD_BLOCKS = 500_000, 4
 
-# A key sets one bit of a Bloom filter word for each of these six-bit fields of itself.
-_FILTER_FIELDS = (40, 46, 52, 58)
+# Every pass reads all documents, so their number stops growing with the table here.
+_MOST_PASSES = 5
+
+# A key sets one bit of a Bloom filter word for each of these six-bit fields of itself. The highest
+# bits are no use, because they are alike within a pass.
+_FILTER_FIELDS = (32, 38, 44, 50)
 
 
 class _Nearby(NamedTuple):
@@ -59,21 +67,48 @@ def sum_weights(
     ``weights`` is a stored table of ``gram``, a window hash of up to ``order`` marked tokens, its
     ``weight``, and its ``uses`` in the text that it is from.
     """
-    spark, count = docs.sparkSession, weights.count()
     # The frequent n-grams and the filter each get an eighth of the broadcast limit.
-    room = BROADCAST_BYTES.of(spark) // 8
+    count, room = weights.count(), BROADCAST_BYTES.of(docs.sparkSession) // 8
+    passes = min(_MOST_PASSES, 2 * count // max(room, 1) + 1)
+    blocks = Post.sized_for(docs, _BLOCK_BYTES).shards
+    shards = blocks // _SHARD_BLOCKS + count // _SHARD_WEIGHTS + 1
+    post = Post(_BLOCK_BYTES, math.ceil(shards / passes))
+
+    text_key = F.xxhash64(whole_text()).alias("text_key")
+    texts = docs.select(F.struct(*carried).alias("carried"), text_key, whole_text())
+    bounds = (2**64 * number // passes - 2**63 for number in range(passes + 1))
+    first, *others = ((low, end - 1) for low, end in pairwise(bounds))
+    summed = partial(_sum_range, weights, order, post, shards, room)
+    totals = summed(texts, first)
+    if others:
+        bare = texts.drop("carried")
+        parts = (summed(bare, span).dropDuplicates(["text_key"]) for span in others)
+        rest = reduce(DataFrame.union, parts).groupBy("text_key").agg(F.sum("total").alias("rest"))
+        totals = balanced_join(totals, ScratchTable.of(rest).rows, "text_key", "inner")
+        totals = totals.withColumn("total", F.col("total") + F.col("rest"))
+    return totals.select("carried", "n_tokens", "total")
+
+
+def _sum_range(
+    weights: DataFrame,
+    order: int,
+    post: Post,
+    shards: int,
+    room: int,
+    texts: DataFrame,
+    span: tuple[int, int],
+) -> DataFrame:
+    """Store ``n_tokens`` and the ``total`` of the n-grams in ``span``, in place of each text."""
+    spark, weights = texts.sparkSession, weights.where(F.col("gram").between(*span))
     frequent = F.col("uses") >= _least_frequent_uses(weights, room // 12)
     head = weights.where(frequent).select("gram", "weight").toArrow().sort_by("gram")
-    bloom = _bloom_filter(weights, min(count // 2, room // 8))
+    bloom = _bloom_filter(weights, min(weights.count() // 2, room // 8))
     nearby = spark.sparkContext.broadcast([*(values.to_numpy() for values in head.columns), bloom])
 
-    blocks = Post.sized_for(docs, _BLOCK_BYTES).shards
-    post = Post(_BLOCK_BYTES, blocks // _SHARD_BLOCKS + count // _SHARD_WEIGHTS + 1)
-    texts = docs.select(F.struct(*carried).alias("carried"), whole_text())
-    asked = post.from_blocks(texts, partial(_ask, order, post.shards, nearby))
+    asked = post.from_blocks(texts, partial(_ask, order, span, shards, nearby))
     nearby.destroy()
     rare = weights.where(~frequent).select("gram", "weight")
-    held = post.from_blocks(rare, partial(_deal_weights, post.shards))
+    held = post.from_blocks(rare, partial(_deal_weights, shards))
     answers = post.from_step(_answer, grams=asked["grams"], held=held["weights"])
     held.free()
     asked.free("grams")
@@ -112,7 +147,7 @@ def _may_be_known(grams: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return bloom[grams & len(bloom) - 1] & bits == bits
 
 
-def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+def shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
     """Equal ranges of the hashes, so that ascending n-grams have ascending shards."""
     return ((grams >> 32) + 2**31) * shards >> 32
 
@@ -128,7 +163,12 @@ def _look_up(asked: np.ndarray, grams: np.ndarray, weights: np.ndarray) -> np.nd
 
 
 def _ask(
-    order: int, shards: int, shared: Broadcast, block: int, rows: pa.RecordBatch
+    order: int,
+    span: tuple[int, int],
+    shards: int,
+    shared: Broadcast,
+    block: int,
+    rows: pa.RecordBatch,
 ) -> Iterator[Parcel]:
     nearby, (tokens, lengths) = _Nearby(*shared.value), marked_tokens(rows["text"], order)
     position, text = positions_within(lengths), owners(lengths).astype(np.int32)
@@ -137,7 +177,8 @@ def _ask(
         grams = window_hashes(tokens, size).view(np.int64)
         # The shorter n-grams that end at the last start mark are the first word's contexts.
         counted = position >= max(order - 2, size - 1)
-        places = np.flatnonzero(counted & _may_be_known(grams, nearby.bloom))
+        places = np.flatnonzero(counted & (grams >= span[0]) & (grams <= span[1]))
+        places = places[_may_be_known(grams[places], nearby.bloom)]
         ranked = Ranked.of(grams[places])
         found = _look_up(ranked.distinct, nearby.grams, nearby.weights)[ranked.places]
         totals += np.bincount(text[places], np.nan_to_num(found), len(rows))
@@ -147,12 +188,12 @@ def _ask(
     distinct, uses = np.unique(grams, return_counts=True)
     per_text = [stow(rows.drop_columns("text")), lengths - order + 1, totals]
     yield Parcel("documents", block, [*per_text, text[grams.argsort()], uses])
-    yield Parcel("grams", _shard_of(distinct, shards), [distinct])
+    yield Parcel("grams", shard_of(distinct, shards), [distinct])
 
 
 def _deal_weights(shards: int, _: int, rows: pa.RecordBatch) -> Iterator[Parcel]:
     grams, weights = (values.to_numpy() for values in rows.sort_by("gram").columns)
-    yield Parcel("weights", _shard_of(grams, shards), [grams, weights])
+    yield Parcel("weights", shard_of(grams, shards), [grams, weights])
 
 
 def _answer(
@@ -169,4 +210,4 @@ def _total(_: int, documents: Delivery, answers: Delivery | None = None) -> pa.T
     stowed, n_tokens, totals, text, uses = documents.arrays
     if answers:
         totals += np.bincount(text, np.repeat(answers.arrays[0], uses), len(totals))
-    return pa.table({"carried": unstow(stowed)["carried"], "n_tokens": n_tokens, "total": totals})
+    return unstow(stowed).append_column("n_tokens", [n_tokens]).append_column("total", [totals])

@@ -15,17 +15,15 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureworks.llm.corpus import SampleBound, broadcast_if_few, sliced, whole_text
-from featureworks.llm.gram_weights import marked_tokens, sum_weights
-from featureworks.llm.words import WINDOW_ROTATION
-from featureworks.operators.skew import salted_lookup
-from featureworks.runtime.arrays import positions_within
-from featureworks.runtime.scratch import ScratchTable, materialize
+from featureworks.llm import gram_levels
+from featureworks.llm.corpus import broadcast_if_few, match_keys, whole_text
+from featureworks.llm.gram_levels import TALLY_SCHEMA, WEIGHT_SCHEMA, Smoothing, Waves
+from featureworks.llm.gram_weights import sum_weights
+from featureworks.llm.parcels import Parcels, Post, as_rows
+from featureworks.runtime.scratch import materialize, releasing_shuffles, scratch_path
 
 # The discounts for counts of 1, 2 and more, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -33,6 +31,9 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Thresholds are exact quantiles of log10 perplexity, rounded up to this many steps per unit.
 _STEPS_PER_DECADE = 1000
 
+# Fitting has a shard for so much text, and a wave for so many shards, up to the most waves.
+_SHARD_BYTES, _WAVE_SHARDS, _MOST_WAVES = 3 << 20, 10, 6
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -48,31 +49,15 @@ class KneserNeyModel:
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3) -> KneserNeyModel:
         """Estimate the model from all of ``docs``. Without any, every text has probability 1."""
-        words = [f"word_{back}" for back in reversed(range(order))]
-        schema = ", ".join(f"{name} long" for name in [*words, "uses"])
-        grams = docs.select(whole_text()).mapInArrow(partial(_count_grams, words), schema)
-
-        # The longest n-grams count their uses, and shorter ones the words seen before them.
-        levels, count = [], F.sum("uses")
-        for first in range(order):
-            totals = count.alias("count"), F.sum("uses").alias("uses")
-            levels.insert(0, ScratchTable.of(grams.groupBy(*words[first:]).agg(*totals)))
-            grams, count = levels[0].rows, F.count("*")
-
-        lower, unknown = _unigrams(_discounted(levels[0].rows))
-        parts, needed = [lower.select("gram", "weight", "uses")], levels[:1]
-        for size, level in enumerate(levels[1:], start=2):
-            contexts, interpolated = _interpolate(level, words[-size:], lower)
-            needed += contexts, interpolated
-            lower = interpolated.rows
-            parts.append(lower.select("gram", "weight", "uses"))
-            parts.append(contexts.rows.select("context", F.log10("backoff"), "uses"))
-        merged = reduce(DataFrame.union, parts).groupBy("gram")
-        weight = F.sum("weight").cast("float").alias("weight")
-        weights = ScratchTable.of(merged.agg(weight, F.max("uses").alias("uses"))).rows
-        for table in needed:
-            table.free()
-        return cls(order, weights, math.log10(unknown))
+        fitting = _Fitting(docs, order)
+        tallies = {size: fitting.count(size) for size in range(order, 0, -1)}
+        amounts = {size: discounts(tally[2:]) for size, tally in tallies.items()}
+
+        # Unigrams back off to a uniform choice among the known words and one unknown word.
+        total, words, ones, twos, *_ = tallies[1]
+        freed = math.sumprod(amounts[1], (ones, twos, words - ones - twos))
+        unknown = freed / total / (words + 1) if words else 1.0
+        return cls(order, fitting.weights(Smoothing(amounts, total, unknown)), math.log10(unknown))
 
     def score(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
         """Per document, the ``carried`` columns, ``n_tokens``, ``log10_prob`` and ``perplexity``.
@@ -92,14 +77,13 @@ class KneserNeyModel:
 class PerplexityFilter:
     """Keeps the documents that a model of trusted text finds no stranger than trusted text.
 
-    Trusted texts are halved by a hash. The model is fitted on a ``sample`` of one half. All of the
+    Trusted texts are halved by a hash. The model counts every distinct text of one half. All of the
     other half, which the model has not seen, sets each language's threshold at its ``quantile``.
     """
 
     order: int = 3
     quantile: float = 0.99
     min_documents: int = 20
-    sample: SampleBound = SampleBound(rows=20_000, text_bytes=16 << 20)
 
     def apply(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """Per document, ``doc_id``, ``lang``, its scores, ``threshold`` and ``kept``.
@@ -109,9 +93,10 @@ class PerplexityFilter:
         languages. If there is none, the threshold is null and everything is kept. Ties are kept.
         """
         verdicts = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("label"))
-        trusted = verdicts.where("label > 0")
+        trusted = materialize(verdicts.where("label > 0").select("doc_id"))
         unseen = F.pmod(F.xxhash64(whole_text()), 2) == 0
-        model = KneserNeyModel.fit(self.sample.draw(docs.where(~unseen), trusted), self.order)
+        training = match_keys(docs.where(~unseen), F.col("doc_id"), trusted, "semi")
+        model = KneserNeyModel.fit(training.select(whole_text()).distinct(), self.order)
         scored = model.score(docs, "doc_id", "lang", unseen.alias("unseen"))
         scored = scored.withColumn("step", F.ceil(F.log10("perplexity") * _STEPS_PER_DECADE))
 
@@ -150,64 +135,67 @@ def discounts(count_of_counts: Sequence[int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discounted(grams: DataFrame) -> DataFrame:
-    amounts = discounts(grams.agg(*(F.count_if(F.col("count") == k) for k in (1, 2, 3, 4))).first())
-    return grams.withColumn("discount", F.lit(list(amounts))[F.least("count", F.lit(3)) - 1])
-
-
-def _unigrams(level: DataFrame) -> tuple[DataFrame, float]:
-    """The lowest order, over a uniform choice among the known words and one unknown word."""
-    total, freed, words = level.agg(F.sum("count"), F.sum("discount"), F.count("*")).first()
-    unknown = freed / total / (words + 1) if words else 1.0
-    probability = (F.col("count") - F.col("discount")) / (total or 1) + unknown
-    weight = F.log10(probability / unknown)
-    added = {"gram": F.col("word_0"), "probability": probability, "weight": weight}
-    return level.withColumns(added), unknown
-
-
-def _keyed(level: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Name each n-gram, its context and its suffix as ``window_hashes`` does."""
-
-    def extended(key: Column, word: Column) -> Column:
-        wrapped = F.shiftrightunsigned(key, 64 - WINDOW_ROTATION)
-        return F.shiftleft(key, WINDOW_ROTATION).bitwiseOR(wrapped).bitwiseXOR(word)
-
-    spans = {"gram": words, "context": words[:-1], "suffix": words[1:]}
-    keys = (reduce(extended, map(F.col, span)).alias(name) for name, span in spans.items())
-    return level.select(*keys, "count", "discount", "uses")
-
-
-def _interpolate(
-    level: ScratchTable, words: Sequence[str], lower: DataFrame
-) -> tuple[ScratchTable, ScratchTable]:
-    """Use up a level's counts, and store its contexts' ``backoff`` and its n-grams' ``weight``."""
-    keyed = _keyed(_discounted(level.rows), words)
-    backoff = (F.sum("discount") / F.sum("count")).alias("backoff")
-    totals = F.sum("count").alias("total"), F.sum("uses").alias("uses")
-    contexts = ScratchTable.of(keyed.groupBy("context").agg(backoff, *totals))
-
-    # Each join is stored by itself, so that the files of only one shuffle exist at a time.
-    suffixes = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-    with_lower = ScratchTable.of(salted_lookup(keyed, suffixes, "suffix").drop("suffix"))
-    level.free()
-    backed_off = F.col("backoff") * F.col("lower")
-    probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-    interpolated = ScratchTable.of(
-        salted_lookup(with_lower.rows, contexts.rows.drop("uses"), "context").select(
-            "gram",
-            "uses",
-            probability.cast("float").alias("probability"),
-            F.log10(probability / backed_off).cast("float").alias("weight"),
-        )
-    )
-    with_lower.free()
-    return contexts, interpolated
-
-
-def _count_grams(words: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
-        tokens, lengths = marked_tokens(batch["text"], len(words))
-        firsts = np.flatnonzero(positions_within(lengths) >= len(words) - 1) - len(words) + 1
-        grams = pa.table([tokens[firsts + at].view(np.int64) for at in range(len(words))], words)
-        counted = grams.group_by(words, use_threads=False).aggregate([([], "count_all")])
-        yield from counted.rename_columns([*words, "uses"]).to_batches()
+class _Fitting:
+    """Runs the steps of :mod:`featureworks.llm.gram_levels`, and frees what they have used up."""
+
+    def __init__(self, docs: DataFrame, order: int):
+        texts = docs.select(whole_text())
+        self._spark, self._order = docs.sparkSession, order
+        with releasing_shuffles(self._spark):
+            self._post = Post.sized_for(texts, _SHARD_BYTES)
+        shards = self._post.shards
+        self._waves = Waves(shards, min(_MOST_WAVES, math.ceil(shards / _WAVE_SHARDS)))
+        self._tokens = self._post.from_blocks(texts, partial(gram_levels.tokenize, order))
+        self._counted: dict[int, list[Parcels]] = {}
+
+    def count(self, size: int) -> list[int]:
+        """Count the n-grams of one size, after all longer ones, and return their tally."""
+        step = partial(gram_levels.count, self._waves)
+        self._counted[size] = [
+            self._post.from_step(step, grams=_topic(sent, f"grams{wave}"))
+            for wave, sent in enumerate(self._sent_to(size))
+        ]
+        tallies = as_rows(_topic(self._counted[size], "tally"), TALLY_SCHEMA)
+        return [number or 0 for number in tallies.groupBy().sum().first()]
+
+    def weights(self, smoothing: Smoothing) -> DataFrame:
+        """Use up the counts, shortest n-grams first, and store the weights."""
+        path, answers = scratch_path(self._spark, "weights"), []
+        for size in range(1, self._order + 1):
+            step, weighed = partial(gram_levels.weigh, size, smoothing, self._waves), []
+            for wave, sent in enumerate(self._sent_to(size)):
+                sources = {"grams": sent, "contexts": sent, "lower": answers, "backoffs": answers}
+                inputs = {name: _topic(held, f"{name}{wave}") for name, held in sources.items()}
+                weighed.append(self._post.from_step(step, **inputs))
+                for name, held in sources.items():
+                    _free(held, f"{name}{wave}")
+            _free([*answers, *self._counted.pop(size)])
+            if size == self._order:
+                self._tokens.free()
+            # This version of the format stores ascending hashes by their differences.
+            writer = as_rows(_topic(weighed, "weights"), WEIGHT_SCHEMA).write.mode("append")
+            writer.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
+            _free(weighed, "weights")
+            answers = weighed
+        _free(answers)
+        return self._spark.read.schema(WEIGHT_SCHEMA).parquet(path)
+
+    def _sent_to(self, size: int) -> Iterator[list[Parcels]]:
+        """Each wave's parcels. The longest n-grams are too many to keep, and are made anew."""
+        for wave in range(self._waves.count):
+            if size < self._order:
+                yield self._counted[size + 1]
+            else:
+                step = partial(gram_levels.deal, size, self._waves, wave)
+                dealt = self._post.from_kept(self._tokens["tokens"], step)
+                yield [dealt]
+                dealt.free()
+
+
+def _topic(held: Sequence[Parcels], topic: str) -> DataFrame | None:
+    return reduce(DataFrame.union, (parcels[topic] for parcels in held)) if held else None
+
+
+def _free(held: Sequence[Parcels], *topics: str) -> None:
+    for parcels in held:
+        parcels.free(*topics)

@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featureworks.llm.corpus import sliced, text_bytes
 from featureworks.llm.packing import Packer
 from featureworks.llm.words import scramble
-from featureworks.runtime.arrays import rebatch, run_starts
+from featureworks.runtime.arrays import rebatch, run_starts, single_rows
 from featureworks.runtime.scratch import releasing_shuffles, scratch_folder
 
 # With more shards than this, a block has too few keys for each to make a parcel worth its row.
@@ -115,6 +116,17 @@ class Post(NamedTuple):
 
         return self._stored(gather(send, _SCHEMA, **inputs))
 
+    def from_kept(self, kept: DataFrame, step: Callable[..., Iterable[Parcel]]) -> Parcels:
+        """Like :meth:`from_step` without its shuffle, for one parcel that each block kept."""
+        relays = self.relays
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in single_rows(batches):
+                block = row["address"][0].as_py()
+                yield _sealed(block, _addressed(step(block, _opened(row)), relays))
+
+        return self._stored(kept.mapInArrow(send, _SCHEMA))
+
     def _stored(self, rows: DataFrame) -> Parcels:
         if self.relays:
             senders = F.pmod(F.xxhash64("sender"), F.lit(self.relays))
@@ -139,6 +151,16 @@ def gather(step: Callable[..., pa.Table], schema: str, **inputs: DataFrame | Non
     return reduce(DataFrame.unionByName, named).groupBy("address").applyInArrow(receive, schema)
 
 
+def as_rows(parcels: DataFrame, schema: str) -> DataFrame:
+    """Parcels of equally long arrays, each sent to a single address, with one row per element."""
+    names = StructType.fromDDL(schema).names
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(_opened(row).arrays, names) for row in single_rows(batches))
+
+    return parcels.mapInArrow(unpacked, schema)
+
+
 def stow(rows: pa.RecordBatch) -> np.ndarray:
     """Columns of any types as one array that a parcel can hold."""
     sink = pa.BufferOutputStream()

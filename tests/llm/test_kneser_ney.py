@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featureworks.llm import kneser_ney, parcels
 from featureworks.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
     KneserNeyModel,
@@ -72,6 +73,16 @@ def test_scores_are_those_of_the_recursion_on_either_route(documents, set_limit,
         assert_rows(found, [expected(*row) for row in rows], tolerance=1e-5)
 
 
+def test_shards_waves_and_relays_do_not_change_the_model(documents, monkeypatch):
+    docs = documents([*enumerate(prose(i % 25, 60, "a b Ca d") for i in range(30)), (30, None)])
+    in_one_shard = KneserNeyModel.fit(docs)
+    monkeypatch.setattr(kneser_ney, "_SHARD_BYTES", 500)
+    monkeypatch.setattr(parcels, "DIRECT_SHARDS", 4)
+    in_waves = KneserNeyModel.fit(docs)
+    assert in_waves.unknown == in_one_shard.unknown
+    assert sorted(in_waves.weights.collect()) == sorted(in_one_shard.weights.collect())
+
+
 def test_each_language_has_its_own_threshold(documents, make):
     styles = {"plain": "a b", "rich": "ka lo mi nu pe"}
     trusted = [(i, prose(i, 80, styles[lang]), lang) for i, lang in enumerate([*styles] * 150)]
@@ -93,6 +104,26 @@ def test_each_language_has_its_own_threshold(documents, make):
         assert limits.to_numpy() == pytest.approx(quantile, rel=0.003)
 
 
+def test_the_model_counts_every_distinct_trusted_text_of_its_half(spark):
+    text = F.format_string("a%d b%d", F.col("id") % 7, F.col("id") % 42_000).alias("text")
+    docs = spark.range(44_000).select(F.col("id").alias("doc_id"), text, F.lit("en").alias("lang"))
+    is_trusted = F.col("doc_id") % 100 != 0
+    labels = docs.select("doc_id", is_trusted.cast("int").alias("quality"))
+    seen = docs.where(is_trusted & (F.pmod(F.xxhash64("text"), 2) == 1))
+    training = {row.text for row in seen.collect()}
+    assert len(training) > 20_000
+    probability, _ = textbook_model(training, 2)
+
+    judged = PerplexityFilter(order=2).apply(docs, labels)
+    found = dict(judged.select("doc_id", "log10_prob").collect())
+    expected = {
+        row.doc_id: sum(math.log10(probability(gram)) for gram in grams_of(row.text, 2))
+        for row in docs.collect()
+    }
+    assert found.keys() == expected.keys()
+    assert max(abs(found[doc_id] - expected[doc_id]) for doc_id in expected) < 1e-4
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text", "en"), (2, None, None)]])
 def test_without_trusted_text_everything_is_kept(documents, make, rows):
     judged = PerplexityFilter(order=2).apply(documents(rows, WITH_LANGUAGE), make(LABELS))
