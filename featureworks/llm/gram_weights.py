@@ -4,14 +4,15 @@ Two filters of bounded size keep the shuffle small, and neither changes a result
 n-grams are looked up where the text is, and a Bloom filter discards most of those that the table
 lacks. Each block of documents asks the shards once for each n-gram that is left.
 
-A large table is joined in several passes over the documents, each for one range of the hashes. Both
-filters then serve that range alone, and only its part of the shuffle is on disk.
+A large table is joined in a fixed number of passes over the texts, each for one range of the
+hashes. Both filters then serve that range alone, and only its part of the shuffle is on disk. The
+passes' totals meet in the shard of their text's hash, and a document's row is made at the very end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,25 +24,41 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.llm.corpus import balanced_join, whole_text
-from featureworks.llm.parcels import Delivery, Parcel, Post, gather, stow, unstow
-from featureworks.llm.ranks import Ranked
-from featureworks.llm.words import END_MARK, START_MARK, padded, split_words, window_hashes
-from featureworks.runtime.arrays import owners, positions_within
+from featureworks.llm.corpus import whole_text
+from featureworks.llm.parcels import Delivery, Parcel, Parcels, Post, gather, stow, unstow
+from featureworks.llm.words import (
+    END_MARK,
+    START_MARK,
+    hash_running_words,
+    padded,
+    slices,
+    window_hashes,
+)
+from featureworks.runtime.arrays import owners, positions_within, run_starts
 from featureworks.runtime.limits import BROADCAST_BYTES
 from featureworks.runtime.scratch import ScratchTable, releasing_shuffles
 
 _BLOCK_BYTES = 4 << 20
 
+# The n-grams of so much text stay in a core's cache while they are hashed and filtered.
+_CACHED_BYTES = 512 << 10
+
 # There is a shard for so many weights, and one for so many blocks, which ask for little each.
 _SHARD_WEIGHTS, _SHARD_BLOCKS = 500_000, 4
 
-# Every pass reads all documents, so their number stops growing with the table here.
-_MOST_PASSES = 5
+# A shard adds up the passes' totals for the texts of so many blocks.
+_TOTAL_SHARD_BLOCKS = 64
+
+# Every pass reads all texts. If the passes grew with the table, which grows with the corpus too,
+# the work would grow with the product of both.
+_PASSES = 4
 
-# A key sets one bit of a Bloom filter word for each of these six-bit fields of itself. The highest
+# A key sets one bit of a Bloom filter word for each of these six-bit fields of itself.
+_FILTER_FIELDS = (0, 6, 12, 18)
+
+# The bits just below this one choose the word, so neighbours in a sorted table share theirs. Higher
 # bits are no use, because they are alike within a pass.
-_FILTER_FIELDS = (32, 38, 44, 50)
+_FILTER_WORD_END = 64 - (_PASSES - 1).bit_length()
 
 
 class _Nearby(NamedTuple):
@@ -54,9 +71,8 @@ class _Nearby(NamedTuple):
 
 def marked_tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's start marks, lowered words and end mark, and how many they are."""
-    words = split_words(pc.ascii_lower(texts))
-    tokens = padded(words.hashes(), words.lengths, [START_MARK] * (order - 1), [END_MARK])
-    return tokens, words.lengths + order
+    hashes, lengths = hash_running_words(pc.ascii_lower(texts))
+    return padded(hashes, lengths, [START_MARK] * (order - 1), [END_MARK]), lengths + order
 
 
 def sum_weights(
@@ -69,7 +85,7 @@ def sum_weights(
     """
     # The frequent n-grams and the filter each get an eighth of the broadcast limit.
     count, room = weights.count(), BROADCAST_BYTES.of(docs.sparkSession) // 8
-    passes = min(_MOST_PASSES, 2 * count // max(room, 1) + 1)
+    passes = 1 if 2 * count < room else _PASSES
     blocks = Post.sized_for(docs, _BLOCK_BYTES).shards
     shards = blocks // _SHARD_BLOCKS + count // _SHARD_WEIGHTS + 1
     post = Post(_BLOCK_BYTES, math.ceil(shards / passes))
@@ -77,16 +93,20 @@ def sum_weights(
     text_key = F.xxhash64(whole_text()).alias("text_key")
     texts = docs.select(F.struct(*carried).alias("carried"), text_key, whole_text())
     bounds = (2**64 * number // passes - 2**63 for number in range(passes + 1))
-    first, *others = ((low, end - 1) for low, end in pairwise(bounds))
-    summed = partial(_sum_range, weights, order, post, shards, room)
-    totals = summed(texts, first)
-    if others:
-        bare = texts.drop("carried")
-        parts = (summed(bare, span).dropDuplicates(["text_key"]) for span in others)
-        rest = reduce(DataFrame.union, parts).groupBy("text_key").agg(F.sum("total").alias("rest"))
-        totals = balanced_join(totals, ScratchTable.of(rest).rows, "text_key", "inner")
-        totals = totals.withColumn("total", F.col("total") + F.col("rest"))
-    return totals.select("carried", "n_tokens", "total")
+    *others, last = ((low, end - 1) for low, end in pairwise(bounds))
+    by_text = Post(_BLOCK_BYTES, blocks // _TOTAL_SHARD_BLOCKS + 1)
+    summed = partial(_sum_range, weights, order, post, shards, room, by_text)
+    sent = [summed(texts.drop("carried"), span, _send_totals) for span in others]
+    waiting = summed(texts, last, _await_totals)
+    totals = {f"totals{number}": parcels["totals"] for number, parcels in enumerate(sent)}
+    added = by_text.from_step(_add_totals, texts=waiting["texts"], **totals)
+
+    schema = f"{texts.select('carried').schema.toDDL()}, n_tokens long, total double"
+    rows = gather(_as_documents, schema, documents=waiting["documents"], rest=added["totals"])
+    stored = ScratchTable.of(rows).rows
+    for parcels in (*sent, waiting, added):
+        parcels.free()
+    return stored
 
 
 def _sum_range(
@@ -95,10 +115,12 @@ def _sum_range(
     post: Post,
     shards: int,
     room: int,
+    by_text: Post,
     texts: DataFrame,
     span: tuple[int, int],
-) -> DataFrame:
-    """Store ``n_tokens`` and the ``total`` of the n-grams in ``span``, in place of each text."""
+    onward: Callable[[int, int, pa.Table], Iterator[Parcel]],
+) -> Parcels:
+    """What ``onward`` sends for each block, given its texts' ``total`` of n-grams in ``span``."""
     spark, weights = texts.sparkSession, weights.where(F.col("gram").between(*span))
     frequent = F.col("uses") >= _least_frequent_uses(weights, room // 12)
     head = weights.where(frequent).select("gram", "weight").toArrow().sort_by("gram")
@@ -108,17 +130,15 @@ def _sum_range(
     asked = post.from_blocks(texts, partial(_ask, order, span, shards, nearby))
     nearby.destroy()
     rare = weights.where(~frequent).select("gram", "weight")
-    held = post.from_blocks(rare, partial(_deal_weights, shards))
-    answers = post.from_step(_answer, grams=asked["grams"], held=held["weights"])
-    held.free()
+    held = post.in_passing(rare, partial(_deal_weights, shards))
+    answers = post.from_step(_answer, grams=asked["grams"], held=held)
     asked.free("grams")
 
-    schema = f"{texts.drop('text').schema.toDDL()}, n_tokens long, total double"
-    totals = gather(_total, schema, documents=asked["documents"], answers=answers["weights"])
-    stored = ScratchTable.of(totals).rows
+    step = partial(_total, partial(onward, by_text.shards))
+    summed = by_text.from_step(step, documents=asked["documents"], answers=answers["weights"])
     asked.free()
     answers.free()
-    return stored
+    return summed
 
 
 def _least_frequent_uses(weights: DataFrame, room: int) -> float:
@@ -134,7 +154,7 @@ def _least_frequent_uses(weights: DataFrame, room: int) -> float:
 def _bloom_filter(weights: DataFrame, most_words: int) -> np.ndarray:
     size = 1 << max(most_words.bit_length() - 1, 0)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {at}) & 63))" for at in _FILTER_FIELDS)
-    word = F.col("gram").bitwiseAND(size - 1).alias("word")
+    word = F.shiftright("gram", _word_shift(size)).bitwiseAND(size - 1).alias("word")
     with releasing_shuffles(weights.sparkSession):
         filled = weights.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
     words = np.zeros(size, np.int64)
@@ -144,7 +164,11 @@ def _bloom_filter(weights: DataFrame, most_words: int) -> np.ndarray:
 
 def _may_be_known(grams: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     bits = reduce(np.bitwise_or, (np.int64(1) << (grams >> at & 63) for at in _FILTER_FIELDS))
-    return bloom[grams & len(bloom) - 1] & bits == bits
+    return bloom[grams >> _word_shift(len(bloom)) & len(bloom) - 1] & bits == bits
+
+
+def _word_shift(words: int) -> int:
+    return _FILTER_WORD_END - (words - 1).bit_length()
 
 
 def shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
@@ -162,6 +186,23 @@ def _look_up(asked: np.ndarray, grams: np.ndarray, weights: np.ndarray) -> np.nd
     return found
 
 
+def _candidates(
+    order: int, span: tuple[int, int], bloom: np.ndarray, texts: pa.Array, part: slice
+) -> tuple[np.ndarray, ...]:
+    """The token counts of a ``part`` of the texts, the n-grams to look up, and their texts."""
+    tokens, lengths = marked_tokens(texts[part], order)
+    position, text = positions_within(lengths), (owners(lengths) + part.start).astype(np.int32)
+    found = []
+    for size in range(1, order + 1):
+        grams = window_hashes(tokens, size).view(np.int64)
+        # The shorter n-grams that end at the last start mark are the first word's contexts.
+        counted = position >= max(order - 2, size - 1)
+        places = np.flatnonzero(counted & (grams >= span[0]) & (grams <= span[1]))
+        places = places.compress(_may_be_known(grams[places], bloom))
+        found.append((grams[places], text[places]))
+    return lengths - order + 1, *map(np.concatenate, zip(*found))
+
+
 def _ask(
     order: int,
     span: tuple[int, int],
@@ -170,24 +211,21 @@ def _ask(
     block: int,
     rows: pa.RecordBatch,
 ) -> Iterator[Parcel]:
-    nearby, (tokens, lengths) = _Nearby(*shared.value), marked_tokens(rows["text"], order)
-    position, text = positions_within(lengths), owners(lengths).astype(np.int32)
-    totals, far = np.zeros(len(rows)), []
-    for size in range(1, order + 1):
-        grams = window_hashes(tokens, size).view(np.int64)
-        # The shorter n-grams that end at the last start mark are the first word's contexts.
-        counted = position >= max(order - 2, size - 1)
-        places = np.flatnonzero(counted & (grams >= span[0]) & (grams <= span[1]))
-        places = places[_may_be_known(grams[places], nearby.bloom)]
-        ranked = Ranked.of(grams[places])
-        found = _look_up(ranked.distinct, nearby.grams, nearby.weights)[ranked.places]
-        totals += np.bincount(text[places], np.nan_to_num(found), len(rows))
-        far.append([values[places[np.isnan(found)]] for values in (grams, text)])
-
-    grams, text = map(np.concatenate, zip(*far))
-    distinct, uses = np.unique(grams, return_counts=True)
-    per_text = [stow(rows.drop_columns("text")), lengths - order + 1, totals]
-    yield Parcel("documents", block, [*per_text, text[grams.argsort()], uses])
+    nearby = _Nearby(*shared.value)
+    candidates = partial(_candidates, order, span, nearby.bloom, rows["text"])
+    parts = map(candidates, slices(rows["text"], _CACHED_BYTES))
+    n_tokens, grams, text = map(np.concatenate, zip(*parts))
+    ranking = grams.argsort()
+    grams, text = grams[ranking], text[ranking]
+    starts = run_starts(grams)
+    distinct, uses = grams[starts], np.diff(starts, append=len(grams))
+
+    found = _look_up(distinct, nearby.grams, nearby.weights)
+    totals = np.bincount(text, np.repeat(np.nan_to_num(found), uses), len(rows)).astype(float)
+    far = np.isnan(found)
+    distinct, text, uses = distinct[far], text[np.repeat(far, uses)], uses[far]
+    per_text = [stow(rows.drop_columns("text")), n_tokens, totals]
+    yield Parcel("documents", block, [*per_text, text, uses])
     yield Parcel("grams", shard_of(distinct, shards), [distinct])
 
 
@@ -206,8 +244,40 @@ def _answer(
         yield Parcel("weights", grams.senders, [np.nan_to_num(found)])
 
 
-def _total(_: int, documents: Delivery, answers: Delivery | None = None) -> pa.Table:
+def _total(
+    onward: Callable[[int, pa.Table], Iterator[Parcel]],
+    block: int,
+    documents: Delivery,
+    answers: Delivery | None = None,
+) -> Iterator[Parcel]:
     stowed, n_tokens, totals, text, uses = documents.arrays
     if answers:
         totals += np.bincount(text, np.repeat(answers.arrays[0], uses), len(totals))
-    return unstow(stowed).append_column("n_tokens", [n_tokens]).append_column("total", [totals])
+    rows = unstow(stowed).append_column("n_tokens", [n_tokens]).append_column("total", [totals])
+    return onward(block, rows)
+
+
+def _send_totals(shards: int, _: int, rows: pa.Table) -> Iterator[Parcel]:
+    keys, firsts = np.unique(rows["text_key"].to_numpy(), return_index=True)
+    yield Parcel("totals", shard_of(keys, shards), [keys, rows["total"].to_numpy()[firsts]])
+
+
+def _await_totals(shards: int, block: int, rows: pa.Table) -> Iterator[Parcel]:
+    keys, places = np.unique(rows["text_key"].to_numpy(), return_inverse=True)
+    [kept] = rows.select(["carried", "n_tokens"]).to_batches()
+    yield Parcel("documents", block, [stow(kept), rows["total"].to_numpy(), places])
+    yield Parcel("texts", shard_of(keys, shards), [keys])
+
+
+def _add_totals(_: int, texts: Delivery, **passes: Delivery) -> Iterator[Parcel]:
+    """Answer with each text's sum over the ``passes``, in which its copies count once."""
+    sums = np.zeros(len(texts.senders))
+    for keys, totals in (sent.arrays for sent in passes.values()):
+        order = keys.argsort()
+        sums += _look_up(*texts.arrays, keys[order], totals[order])
+    yield Parcel("totals", texts.senders, [sums])
+
+
+def _as_documents(_: int, documents: Delivery, rest: Delivery) -> pa.Table:
+    stowed, totals, places = documents.arrays
+    return unstow(stowed).append_column("total", [totals + rest.arrays[0][places]])

@@ -95,6 +95,10 @@ class Post(NamedTuple):
 
     def from_blocks(self, rows: DataFrame, step: Callable[..., Iterable[Parcel]]) -> Parcels:
         """What ``step(number, block)`` sends for each block of ``rows``."""
+        return Parcels(self.in_passing(rows, step))
+
+    def in_passing(self, rows: DataFrame, step: Callable[..., Iterable[Parcel]]) -> DataFrame:
+        """Like :meth:`from_blocks` without storing, for stored rows that await no answer."""
         size, relays = self.block_bytes, self.relays
         blocks = sliced if "text" in rows.columns else rebatch
 
@@ -103,7 +107,7 @@ class Post(NamedTuple):
             for number, block in enumerate(blocks(batches, size), start=first):
                 yield _sealed(number, _addressed(step(number, block), relays))
 
-        return self._stored(rows.mapInArrow(send, _SCHEMA))
+        return self._relayed(rows.mapInArrow(send, _SCHEMA))
 
     def from_step(
         self, step: Callable[..., Iterable[Parcel]], **inputs: DataFrame | None
@@ -128,10 +132,13 @@ class Post(NamedTuple):
         return self._stored(kept.mapInArrow(send, _SCHEMA))
 
     def _stored(self, rows: DataFrame) -> Parcels:
+        return Parcels(self._relayed(rows))
+
+    def _relayed(self, rows: DataFrame) -> DataFrame:
         if self.relays:
             senders = F.pmod(F.xxhash64("sender"), F.lit(self.relays))
             rows = rows.groupBy("topic", "address", senders).applyInArrow(_forwarded, _SCHEMA)
-        return Parcels(rows)
+        return rows
 
 
 def gather(step: Callable[..., pa.Table], schema: str, **inputs: DataFrame | None) -> DataFrame:

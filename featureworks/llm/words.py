@@ -31,6 +31,12 @@ WINDOW_ROTATION = 21
 # The hashes that stand for the start and the end of a text. No word contains a space.
 START_MARK, END_MARK = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
 
+# Words up to this long are hashed side by side, and the few longer ones one by one.
+_SHORT_WORD_BYTES = 48
+
+# The masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of several texts, end to end, as ``codes`` into their distinct ``vocabulary``."""
@@ -86,6 +92,32 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
 
 
+def hash_running_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word that :func:`split_words` finds, and how many each text has.
+
+    Words are hashed where they stand, eight bytes at a time, which spares building a vocabulary.
+    The hashes are not those of :func:`hash_words`.
+    """
+    data, sizes = binary_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()), b" " * 8, b""))
+    is_blank = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    starts, ends = np.flatnonzero(np.diff(is_blank, prepend=True)).reshape(-1, 2).T
+    eights = np.ndarray(len(data[7:]), "<u8", data, strides=(1,))
+
+    def mixed(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scramble(hashes ^ eights[at] & _FIRST_BYTES.take(left, mode="clip"))
+
+    lengths = ends - starts
+    hashes = mixed(lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = mixed(hashes[longer], starts[longer] + done, left)
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes, np.diff(starts.searchsorted(offsets(sizes)))
+
+
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all words as numbers, end to end, and the length of each word."""
     wide = binary_bytes(words)[0].tobytes().decode().encode("utf-32-le")

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +15,11 @@ from featureworks.llm.kneser_ney import (
     PerplexityFilter,
     discounts,
 )
+from featureworks.llm.words import hash_running_words
 from featureworks.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.compare import assert_rows, rows_of
-from tests.llm.texts import lowered_words, odd_rows, prose
+from tests.llm.texts import DOCUMENTS, ODD_TEXTS, lowered_words, odd_rows, prose, words_of
+from tests.plans import recorded_plans
 
 WITH_LANGUAGE = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int"
@@ -73,6 +76,39 @@ def test_scores_are_those_of_the_recursion_on_either_route(documents, set_limit,
         assert_rows(found, [expected(*row) for row in rows], tolerance=1e-5)
 
 
+def test_a_larger_model_costs_no_more_reads_or_rows_per_document(spark, make, set_limit):
+    docs = make(DOCUMENTS, *((i % 28, prose(i % 25, 20, "a b Ca d")) for i in range(30)))
+    model = KneserNeyModel.fit(docs, 1)
+    in_one_pass = rows_of(model.score(docs, "doc_id"))
+
+    def costs(bytes_per_weight):
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        set_limit(BROADCAST_BYTES, bytes_per_weight * model.weights.count())
+        with recorded_plans(spark) as plans:
+            scored = model.score(docs.mapInArrow(counted, docs.schema), "doc_id")
+        assert_rows(scored, in_one_pass)
+        return reads.value, sum("n_tokens" in plan for plan in plans)
+
+    reads, tables_of_documents = costs(12)
+    assert costs(2) == (reads, tables_of_documents)
+    assert tables_of_documents == 1
+
+
+def test_running_words_share_a_hash_only_if_they_are_equal():
+    alike = ("x" * size + end for size in range(60) for end in ("", "y", "\x00", "y" + "x" * 8))
+    texts = [*filter(None, ODD_TEXTS), "", *alike] * 2
+    hashes, lengths = hash_running_words(pa.array(["cut off", *texts])[1:])
+    assert list(lengths) == [len(words_of(text)) for text in texts]
+    words = [word for text in texts for word in words_of(text)]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 def test_shards_waves_and_relays_do_not_change_the_model(documents, monkeypatch):
     docs = documents([*enumerate(prose(i % 25, 60, "a b Ca d") for i in range(30)), (30, None)])
     in_one_shard = KneserNeyModel.fit(docs)
