@@ -66,6 +66,37 @@ def test_steps_follow_the_published_adam_rule(random):
     assert parameters == pytest.approx(expected)
 
 
+def test_layers_before_a_closed_one_cost_no_updates(random, monkeypatch):
+    sizes = (3, 50, 2, 2, 1)
+    parameters = initial_parameters(sizes, 0)
+    as_layers(parameters, sizes)[2][0][:] = -1
+    before, updated, sqrt = parameters.copy(), [], np.sqrt
+
+    def counted_sqrt(values, out):
+        updated.append(len(values))
+        return sqrt(values, out=out)
+
+    monkeypatch.setattr(np, "sqrt", counted_sqrt)
+    inputs, targets = random.standard_normal((9, 3), np.float32), np.ones(9, np.float32)
+    Learner(parameters, sizes, 0.25, random).step(inputs, targets, 0.01)
+    assert list(np.flatnonzero(parameters != before)) == [len(parameters) - 1]
+    assert sum(updated) == parameter_count(sizes[-2:])
+
+
+def test_a_layer_that_opens_and_closes_keeps_to_the_adam_rule(random):
+    parameters = np.array([1.0, 0.0, 2.0, 0.0])
+    expected, mean, square = parameters.copy(), 0.0, 0.0
+    learner = Learner(parameters, (1, 1, 1), 0.0, random)
+    for step, value in enumerate([-1.0, -2.0, 1.0, -1.0, -3.0, 2.0], 1):
+        hidden = max(expected[0] * value + expected[1], 0)
+        error, passed = expected[2] * hidden + expected[3] - 5, expected[2] * (hidden > 0)
+        gradient = error * np.array([passed * value, passed, hidden, 1])
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        expected -= 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        learner.step(np.array([[value]]), np.array([5.0]), 0.01)
+        assert parameters == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("hidden", [(), (5, 3), tapered_units(), DEFAULT_HIDDEN_UNITS])
 def test_equal_rows_get_exactly_equal_outputs(random, hidden):
     sizes = (12, *hidden, 1)
