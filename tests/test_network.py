@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from featureworks.models import learning_layers
 from featureworks.models.network import (
     Learner,
     as_layers,
@@ -97,6 +98,60 @@ def test_a_layer_that_opens_and_closes_keeps_to_the_adam_rule(random):
         assert parameters == pytest.approx(expected)
 
 
+def test_closed_units_of_a_wide_layer_cost_no_updates_until_they_open(random, monkeypatch):
+    sizes, updated, sqrt = (512, 256, 1), [], np.sqrt
+    parameters = initial_parameters(sizes, 0).astype(float)
+    as_layers(parameters, sizes)[0][0][:, ::2] = -0.01
+    expected, targets = parameters.copy(), np.ones(100)
+    batches = [random.normal(mean, size=(100, 512)) for mean in (0.3, -0.3, 0.3)]
+    plain = Learner(expected, sizes, 0.0, random)
+    for inputs in batches:
+        plain.step(inputs, targets, 1e-4)
+
+    def counted_sqrt(values, out):
+        updated[-1] += len(values)
+        return sqrt(values, out=out)
+
+    monkeypatch.setattr(np, "sqrt", counted_sqrt)
+    monkeypatch.setattr(learning_layers, "_exact_run", lambda *shape: 128)
+    learner = Learner(parameters, sizes, 0.0, random)
+    with learner.skipping_closed_units(100, 100):
+        for inputs in batches:
+            updated.append(0)
+            learner.step(inputs, targets, 1e-4)
+    assert updated == [len(parameters) - 128 * 513, len(parameters), len(parameters)]
+    assert np.allclose(parameters, expected, rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize("hidden", [DEFAULT_HIDDEN_UNITS, (900, 700, 401, 2, 2)])
+def test_skipping_closed_units_changes_no_bit(hidden):
+    sizes = (12, *hidden, 1)
+
+    def trained(announced_steps):
+        random, parameters = np.random.default_rng(0), initial_parameters(sizes, 0)
+        as_layers(parameters, sizes)[1][1][:] = random.uniform(-1, 0.5, hidden[1])
+        learner = Learner(parameters, sizes, 0.25, random)
+
+        def step(rows):
+            inputs = random.standard_normal((rows, 12), np.float32)
+            learner.step(inputs, inputs[:, 0] ** 2, 0.0015)
+
+        with learner.skipping_closed_units(announced_steps, 100):
+            for _ in range(40):
+                step(100)
+        step(3)
+        return parameters
+
+    assert (trained(1000) == trained(0)).all()
+
+
+def test_a_unit_that_stays_closed_leaves_no_subnormal_numbers(random):
+    learner = Learner(np.array([1, 0, 2, 0], np.float32), (1, 1, 1), 0.0, random)
+    with np.errstate(under="raise"):
+        for value in [1] + [-1] * 1200:
+            learner.step(np.full((1, 1), value, np.float32), np.full(1, 5, np.float32), 0.001)
+
+
 @pytest.mark.parametrize("hidden", [(), (5, 3), tapered_units(), DEFAULT_HIDDEN_UNITS])
 def test_equal_rows_get_exactly_equal_outputs(random, hidden):
     sizes = (12, *hidden, 1)

@@ -109,6 +109,29 @@ def test_retried_tasks_do_not_change_the_weights(inputs):
     assert (trained(flaky, settings)[1].network == trained(inputs.data, settings)[1].network).all()
 
 
+def test_many_shards_get_a_task_each(spark, rows, inputs, tmp_path, monkeypatch):
+    parts = 2 * spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(training_data, "MOST_SHARD_ROWS", inputs.data.train.rows // parts)
+    sides = split_by_key(rows.coalesce(1), ["id"])
+    shards = TrainingInputs.from_transform(inputs.features, *sides, f"{tmp_path}/a b").data.train
+    found = shards.table.select(F.spark_partition_id().alias("task"), "part", "rows").toPandas()
+    assert shards.parts >= parts and sorted(found.part) == list(range(shards.parts))
+    assert found.rows.sum() == inputs.data.train.rows
+    assert found.task.is_unique
+
+
+def test_wide_weights_are_not_rows_of_the_plan(spark, inputs):
+    layout = InputLayout({"kind": 70_000}, inputs.data.layout.deep)
+    trainer = Trainer(replace(inputs.data, layout=layout), SMALL)
+    wide = np.arange(layout.wide_size) / inputs.data.units.label_unit
+    tokens = trainer.weights(replace(trainer.initial_state(), wide=wide)).tokens
+    leaves = tokens._jdf.queryExecution().analyzed().collectLeaves()
+    found = map(leaves.apply, range(leaves.size()))
+    assert sum(leaf.data().size() for leaf in found if leaf.nodeName() == "LocalRelation") < 10
+    numbered = spark.range(layout.wide_size).selectExpr("id AS bucket", "float(id) AS weight")
+    assert_rows(tokens, layout.to_tokens(numbered))
+
+
 def test_step_budgets_count_batches_over_all_shards(inputs):
     trainer, state = trained(inputs.data, replace(SMALL, max_steps=23, eval_steps=1))
     assert inputs.data.train.parts == 3
